@@ -1,0 +1,66 @@
+"""From text to the terms that a model sees."""
+
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from moodwire.functions import text as words
+from moodwire.sources.stop_lists import DEFAULT_LANG, StopLists
+
+# Words that negate what follows, in English, German, Spanish and French. The "t" is the end of
+# "didn't" and its like.
+NEGATORS = ("not", "no", "never", "t", "nicht", "kein", "keine", "nunca", "ne", "pas")
+NEGATION_REACH = 2
+
+
+@dataclass(frozen=True)
+class Analyzer:
+    """A token pattern and a stop list; a model keeps the one it was trained with.
+
+    With ``word_order``, negated words are marked and pairs of neighbours become terms too.
+    """
+
+    stop_words: tuple[str, ...] = ()
+    pattern: str = words.ASCII_TOKEN
+    word_order: bool = False
+
+    @classmethod
+    def standard(cls, stop_lists: StopLists) -> "Analyzer":
+        """ASCII tokens less the English stop words, whatever the language of the text."""
+        return cls(stop_lists[DEFAULT_LANG])
+
+    @classmethod
+    def for_language(cls, stop_lists: StopLists, lang: str) -> "Analyzer":
+        """Whole words in any script, less the language's stop words or else the English ones."""
+        return cls(stop_lists.get(lang, stop_lists[DEFAULT_LANG]), words.UNICODE_TOKEN)
+
+    def tokens(self, text: Column | str) -> Column:
+        """All tokens of ``text`` in order."""
+        return words.tokens(text, self.pattern)
+
+    def terms(self, text: Column | str) -> Column:
+        """The terms of ``text`` in order, repeats kept."""
+        terms = words.without(self.tokens(text), self.stop_words)
+        if self.word_order:
+            return words.with_pairs(words.mark_negated(terms, NEGATORS, NEGATION_REACH))
+        return terms
+
+
+def with_terms(headlines: DataFrame, analyzer: Analyzer) -> DataFrame:
+    """Add each title's ``tokens``, and its ``terms``: the tokens that are no stop words."""
+    tokenised = headlines.withColumn("tokens", analyzer.tokens("title"))
+    return tokenised.withColumn("terms", words.without(F.col("tokens"), analyzer.stop_words))
+
+
+def with_language_terms(headlines: DataFrame, stop_lists: StopLists) -> DataFrame:
+    """Add each title's ``terms`` by the analyzer of its language, and that ``stop_lang``."""
+    lang = F.lower("lang")
+    stop_lang = F.when(lang.isin(*stop_lists), lang).otherwise(DEFAULT_LANG)
+    terms = F.coalesce(
+        *(
+            F.when(F.col("stop_lang") == name, Analyzer.for_language(stop_lists, name).terms("title"))
+            for name in stop_lists
+        )
+    )
+    return headlines.withColumn("stop_lang", stop_lang).withColumn("terms", terms)

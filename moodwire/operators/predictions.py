@@ -1,0 +1,38 @@
+"""The rows of a predictions table, built the same way in batch and on a stream."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from moodwire.functions.sentiment import p_negative, p_positive
+from moodwire.functions.times import parse_time, utc_day
+from moodwire.model.classifier import SentimentModel
+
+COLUMNS = ("title", "source", "url", "prob", "prediction", "published_at", "ingested_at")
+
+
+def flat_columns() -> list[Column | str]:
+    """``COLUMNS`` with ``p_negative`` and ``p_positive`` in the place of ``prob``."""
+    place = COLUMNS.index("prob")
+    return [*COLUMNS[:place], p_negative(), p_positive(), *COLUMNS[place + 1 :]]
+
+
+def with_published_at(queue: DataFrame) -> DataFrame:
+    """Replace the queue's ``published_raw`` text by the instant ``published_at``."""
+    return queue.withColumn("published_at", parse_time(F.col("published_raw"))).drop("published_raw")
+
+
+def predict(headlines: DataFrame, model: SentimentModel, *keep: str) -> DataFrame:
+    """Score the titles. The result has the columns in ``keep``, ``COLUMNS`` and ``utc_day``."""
+    return model.score(headlines).select(*keep, *COLUMNS, utc_day("ingested_at"))
+
+
+def predict_queue(queue: DataFrame, model: SentimentModel) -> DataFrame:
+    """A prediction for every queued headline, under its ``seq``."""
+    return predict(with_published_at(queue), model, "seq")
+
+
+def outdated(predictions: DataFrame, model: SentimentModel) -> DataFrame:
+    """The rows that ``model`` scores differently, with its ``prob`` and ``prediction``."""
+    scores = F.struct("prob", "prediction")
+    rescored = model.score(predictions.withColumn("_stored", scores))
+    return rescored.where(scores != F.col("_stored")).select(*predictions.columns)
