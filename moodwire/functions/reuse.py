@@ -12,7 +12,7 @@ def using(value: Column, body: Callable[[Column], Column]) -> Column:
 
 
 def computed_once(value: Column) -> Column:
-    """``value`` as a one-row generator, for use in ``withColumn``.
+    """``value`` as a one-row generator, for use as a whole column.
 
     The optimizer copies a plain column's expression into each later filter on that column. It
     cannot look through a generator.

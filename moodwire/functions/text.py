@@ -1,5 +1,6 @@
 """Title keys, tokens and terms."""
 
+import re
 from collections.abc import Collection
 
 from pyspark.sql import Column
@@ -8,9 +9,10 @@ from pyspark.sql import functions as F
 from moodwire.functions.reuse import using
 
 # The 29 Unicode white space characters; the highest is the ideographic space.
-WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(ord("　") + 1))))
+WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3000 + 1))))
 
-ASCII_TOKEN = "[a-z0-9_]+"
+ASCII_WORD_CHARACTER = "[a-z0-9_]"
+ASCII_TOKEN = f"{ASCII_WORD_CHARACTER}+"
 UNICODE_TOKEN = r"[\p{L}\p{M}\p{Nd}_]+"
 
 
@@ -34,11 +36,20 @@ def tokens(text: Column | str, pattern: str = ASCII_TOKEN) -> Column:
     return F.regexp_extract_all(F.lower(or_empty(text)), F.lit(pattern), 0)
 
 
+def has_token(text: Column | str, token: str) -> Column:
+    """Whether ``token`` is one of the text's ASCII tokens; much cheaper than listing them."""
+    lowered = F.lower(or_empty(text))
+    whole = f"(?<!{ASCII_WORD_CHARACTER}){re.escape(token)}(?!{ASCII_WORD_CHARACTER})"
+    return lowered.contains(token) & lowered.rlike(whole)
+
+
 def without(words: Column, stop_words: Collection[str]) -> Column:
     """``words`` less the stop words. Unlike ``array_except``, this keeps repeats."""
     if not stop_words:
         return words
-    return F.filter(words, lambda word: ~word.isin(*stop_words))
+    # Written as SQL, the list reaches the JVM in one call instead of several per word.
+    listed = ", ".join(map(_quoted, stop_words))
+    return F.call_function("filter", words, F.expr(f"word -> word NOT IN ({listed})"))
 
 
 def mark_negated(words: Column, negators: Collection[str], reach: int) -> Column:
@@ -66,3 +77,9 @@ def with_pairs(words: Column) -> Column:
         return F.concat(all_words, F.array_compact(pairs))
 
     return using(words, extend)
+
+
+def _quoted(word: str) -> str:
+    """``word`` as a SQL literal. Escaping braces keeps Spark from expanding ``${...}``."""
+    escaped = re.sub(r"(['\\{])", r"\\\1", word)
+    return f"'{escaped}'"

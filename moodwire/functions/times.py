@@ -1,5 +1,7 @@
 """Reading, writing and bucketing instants in UTC, whatever the session's time zone."""
 
+from datetime import UTC, date, datetime, time, timedelta
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -43,6 +45,16 @@ def utc_day(instant: Column | str) -> Column:
     return F.date_from_unix_date(day_number).alias("utc_day")
 
 
+def midnight(day: date) -> datetime:
+    """The instant at which ``day`` begins in UTC."""
+    return datetime.combine(day, time(), UTC)
+
+
+def is_on_day(instant: str, day: date) -> Column:
+    """Whether ``instant`` falls on the UTC ``day``. As a range, this reaches the Parquet scan."""
+    return (F.col(instant) >= midnight(day)) & (F.col(instant) < midnight(day + timedelta(days=1)))
+
+
 def micros_between(start: Column | str, end: Column | str) -> Column:
     """Elapsed microseconds, negative if ``end`` is the earlier instant."""
     return F.unix_micros(end) - F.unix_micros(start)

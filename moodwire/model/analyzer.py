@@ -57,10 +57,8 @@ def with_language_terms(headlines: DataFrame, stop_lists: StopLists) -> DataFram
     """Add each title's ``terms`` by the analyzer of its language, and that ``stop_lang``."""
     lang = F.lower("lang")
     stop_lang = F.when(lang.isin(*stop_lists), lang).otherwise(DEFAULT_LANG)
-    terms = F.coalesce(
-        *(
-            F.when(F.col("stop_lang") == name, Analyzer.for_language(stop_lists, name).terms("title"))
-            for name in stop_lists
-        )
-    )
-    return headlines.withColumn("stop_lang", stop_lang).withColumn("terms", terms)
+    branches = [
+        F.when(F.col("stop_lang") == name, Analyzer.for_language(stop_lists, name).terms("title"))
+        for name in stop_lists
+    ]
+    return headlines.withColumn("stop_lang", stop_lang).withColumn("terms", F.coalesce(*branches))

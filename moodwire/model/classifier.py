@@ -79,7 +79,8 @@ class SentimentModel:
         margin = F.col("intercept") + F.sum("contribution").over(Window.partitionBy("seq"))
         return (
             features.with_tfidf(counts, self.bucket_table(headlines.sparkSession), self.n_docs)
-            .select("seq", "bucket", "term", "tfidf", F.coalesce("weight", F.lit(0.0)).alias("weight"))
+            .select("seq", "bucket", "term", "tfidf", "weight")
+            .fillna(0.0, "weight")
             .withColumn("contribution", F.col("tfidf") * F.col("weight"))
             .withColumn("intercept", F.lit(self.intercept))
             .withColumn("p_positive", _logistic(margin))
@@ -124,7 +125,7 @@ class SentimentModel:
 def load_or_train(
     spark: SparkSession, folder: str, train: Callable[[], SentimentModel]
 ) -> SentimentModel:
-    """The model saved in ``folder``. Only if there is none is ``train`` called and its result saved."""
+    """The model saved in ``folder``. If there is none, call ``train`` and save its result."""
     if storage.is_complete(spark, folder):
         return SentimentModel.load(spark, folder)
     model = train()

@@ -1,28 +1,32 @@
 """Measuring a training recipe on examples that it has not seen."""
 
 from collections.abc import Sequence
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
+from functools import reduce
 from itertools import product
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from moodwire import storage
+from moodwire import storage, tables
 from moodwire.functions.sentiment import p_positive
-from moodwire.functions.times import utc_day
+from moodwire.functions.times import midnight, utc_day
 from moodwire.model.analyzer import Analyzer
 from moodwire.model.classifier import SentimentModel
 from moodwire.model.labels import split_at
 from moodwire.model.routing import score_routed
-from moodwire.model.training import Solver, train, train_each
+from moodwire.model.training import STANDARD_SOLVER, Solver, prepare, side_by_side, train
 from moodwire.operators.evaluation import label_counts, roc_auc
 
 PENALTIES = (0.0, 0.01, 0.1)
 FOLDS = 3
+BACKTEST_SCHEMA = (
+    "example_id bigint, week_start date, label int, train_rows bigint, p_positive double"
+)
 
 
 def holdout(
-    examples: DataFrame, split: datetime, analyzer: Analyzer, solver: Solver = Solver()
+    examples: DataFrame, split: datetime, analyzer: Analyzer, solver: Solver = STANDARD_SOLVER
 ) -> DataFrame:
     """The examples labelled from ``split`` on, scored by a model of the ``train_rows`` before."""
     earlier, later = split_at(examples, split)
@@ -44,12 +48,16 @@ def cross_validate(
     """
     folded = examples.withColumn("fold", F.pmod("example_id", F.lit(folds)).cast("int"))
     candidates = dict(enumerate(penalties, start=1))
+    spark = examples.sparkSession
+    other_folds = side_by_side(
+        spark, range(folds), lambda fold: prepare(folded.where(F.col("fold") != fold), analyzer)
+    )
 
     def fit(key: tuple[int, int]) -> SentimentModel:
         candidate, fold = key
-        return train(folded.where(F.col("fold") != fold), analyzer, Solver(candidates[candidate]))
+        return other_folds[fold].fit(Solver(candidates[candidate]))
 
-    models = train_each(examples.sparkSession, product(candidates, range(folds)), fit)
+    models = side_by_side(spark, product(candidates, range(folds)), fit)
     routes = [
         ((F.col("candidate") == candidate) & (F.col("fold") == fold), model)
         for (candidate, fold), model in models.items()
@@ -72,28 +80,28 @@ def cross_validate(
 
 
 def weekly_backtest(examples: DataFrame, analyzer: Analyzer) -> DataFrame:
-    """Each week's examples, scored by a model of all earlier weeks once those hold both labels."""
-    week = F.col("week_start")
-    dated = examples.where(F.col("labelled_at").isNotNull()).withColumn(
-        "week_start", F.trunc(utc_day("labelled_at"), "week")
-    )
-    models = train_each(
-        examples.sparkSession,
-        _testable_weeks(dated),
-        lambda monday: train(dated.where(week < monday), analyzer),
-    )
-    routes = [(week == monday, model) for monday, model in models.items()]
-    sizes = [F.when(condition, model.n_docs) for condition, model in routes]
-    train_rows = F.coalesce(*sizes, F.lit(None).cast("long")).alias("train_rows")
-    scored = score_routed(dated.where(week.isin(list(models))), routes, "text")
-    return scored.select("example_id", week, "label", train_rows, p_positive())
+    """Each week's examples, scored by a model of all earlier weeks once those hold both labels.
+
+    A week's scores are stored as soon as its model is fitted, so models do not pile up.
+    """
+    spark = examples.sparkSession
+    nothing = tables.empty(spark, BACKTEST_SCHEMA)
+
+    def test_week(monday: date) -> DataFrame:
+        so_far, _ = split_at(examples, midnight(monday + timedelta(weeks=1)))
+        scored = holdout(so_far, midnight(monday), analyzer).withColumn("week_start", F.lit(monday))
+        return storage.materialize(scored.select(*nothing.columns))
+
+    weeks = side_by_side(spark, _testable_weeks(examples), test_week)
+    return reduce(DataFrame.union, weeks.values(), nothing)
 
 
-def _testable_weeks(dated: DataFrame) -> list[date]:
-    """The weeks after the one in which the second label first appeared."""
-    weeks = dated.groupBy("week_start").agg(*label_counts()).collect()
+def _testable_weeks(examples: DataFrame) -> list[date]:
+    """The Mondays of the weeks with examples, after the one in which the second label appeared."""
+    monday = F.trunc(utc_day("labelled_at"), "week").alias("monday")
+    weeks = examples.dropna(subset="labelled_at").groupBy(monday).agg(*label_counts()).collect()
     both_seen = max(
-        min((row["week_start"] for row in weeks if row[label]), default=date.max)
+        min((week["monday"] for week in weeks if week[label]), default=date.max)
         for label in ("positives", "negatives")
     )
-    return sorted(row["week_start"] for row in weeks if row["week_start"] > both_seen)
+    return sorted(week["monday"] for week in weeks if week["monday"] > both_seen)

@@ -5,9 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from moodwire.functions.reuse import computed_once
 from moodwire.model.analyzer import Analyzer
 from moodwire.model.classifier import SentimentModel, with_prediction
-from moodwire.model.training import train, train_each
+from moodwire.model.training import side_by_side, train
 from moodwire.operators.evaluation import label_counts
 from moodwire.sources.stop_lists import StopLists
 
@@ -24,13 +25,15 @@ def score_routed(
 
     Only that model is evaluated for the row. A row that meets no condition gets null scores.
     """
-    names = [f"_margin_{number}" for number in range(len(routes))]
-    choices = []
-    for name, (condition, model) in zip(names, routes):
-        rows = model.with_margin(rows, text, name)
-        choices.append(F.when(condition, F.col(name)))
-    margin = F.coalesce(*choices, F.lit(None).cast("double"))
-    return with_prediction(rows.withColumn("_margin", margin).drop(*names), "_margin")
+    chosen = [F.when(condition, number) for number, (condition, _) in enumerate(routes)]
+    # With the choice out of its way, the optimizer moves each model into its own branch below.
+    routed = rows.withColumn("_route", computed_once(F.coalesce(*chosen)))
+    branches = []
+    for number, (_, model) in enumerate(routes):
+        routed = model.with_margin(routed, text, f"_margin_{number}")
+        branches.append(F.when(F.col("_route") == number, F.col(f"_margin_{number}")))
+    margin = F.coalesce(*branches).alias("_margin")
+    return with_prediction(routed.select(*rows.columns, margin), "_margin")
 
 
 def train_language_models(
@@ -47,11 +50,11 @@ def train_language_models(
             return train(examples, Analyzer.standard(stop_lists))
         return train(examples.where(lang == language), Analyzer.for_language(stop_lists, language))
 
-    return train_each(examples.sparkSession, [None, *languages], fit)
+    return side_by_side(examples.sparkSession, [None, *languages], fit)
 
 
 def score_by_language(headlines: DataFrame, models: LanguageModels) -> DataFrame:
-    """Score each headline with its language's model, named in ``model_lang``, or the general one."""
+    """Score each headline with the model named in ``model_lang``; null means the general one."""
     lang = F.lower("lang")
     own = [language for language in models if language is not None]
     routes = [(F.col("model_lang").eqNullSafe(name), model) for name, model in models.items()]

@@ -2,19 +2,19 @@
 
 import logging
 import math
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from typing import TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import IDF, CountVectorizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from moodwire import storage
 from moodwire.model import features
 from moodwire.model.analyzer import Analyzer
 from moodwire.model.classifier import BUCKET_SCHEMA, SentimentModel
@@ -27,6 +27,7 @@ MAX_EXAMPLES_PER_TASK = 1_000_000
 CONCURRENT_FITS = 9
 
 Key = TypeVar("Key")
+Result = TypeVar("Result")
 
 
 @dataclass(frozen=True)
@@ -43,60 +44,91 @@ class Solver:
     standardize: bool = True
 
 
-def train(examples: DataFrame, analyzer: Analyzer, solver: Solver = Solver()) -> SentimentModel:
-    """Fit term weighting and classifier on ``text`` and ``label``, which is 0 or 1."""
-    n_docs, positives = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
-    documents = _bucket_documents(examples, analyzer, n_docs).persist()
+STANDARD_SOLVER = Solver()
+
+
+@dataclass(frozen=True)
+class TrainingSet:
+    """Examples as stored TF-IDF vectors, from which several models can be fitted.
+
+    The vectors leave out the buckets that no example uses: those would get no weight anyway, but
+    the solver would carry them through every step. ``buckets`` describes the places that remain.
+    """
+
+    analyzer: Analyzer
+    size: int
+    buckets: dict[str, Sequence]
+    vectors: DataFrame
+
+    def fit(self, solver: Solver = STANDARD_SOLVER) -> SentimentModel:
+        """Fit a two-class logistic regression with an intercept."""
+        if self.buckets["bucket"]:
+            regression = LogisticRegression(
+                family="binomial",
+                regParam=solver.penalty,
+                maxIter=solver.max_iterations,
+                tol=solver.tolerance,
+                standardization=solver.standardize,
+            ).fit(self.vectors)
+            intercept, weights = regression.intercept, regression.coefficients.toArray()
+        else:
+            log.warning("No terms in %d examples: every text will get the same score", self.size)
+            positives = self.vectors.where(F.col("label") == 1).count()
+            intercept, weights = math.log((positives + 0.5) / (self.size - positives + 0.5)), []
+        table = pa.table({**self.buckets, "weight": weights}, schema=BUCKET_SCHEMA)
+        return SentimentModel(self.analyzer, self.size, intercept, table.sort_by("bucket"))
+
+
+def prepare(examples: DataFrame, analyzer: Analyzer) -> TrainingSet:
+    """Fit the term weighting on ``text`` and ``label``, which is 0 or 1, and apply it."""
+    size = examples.count()
+    documents = _bucket_names(_balanced(examples, size), analyzer).persist()
     try:
         counting = CountVectorizer(
             inputCol="buckets", outputCol="counts", vocabSize=features.BUCKETS
         ).fit(documents)
-        buckets = [int(name) for name in counting.vocabulary]
-        if not buckets:
-            log.warning("No terms in %d examples: every text will get the same score", n_docs)
-            prior = math.log((positives + 0.5) / (n_docs - positives + 0.5))
-            return SentimentModel(analyzer, n_docs, prior, BUCKET_SCHEMA.empty_table())
-        weighting, regression = _estimator(solver).fit(counting.transform(documents)).stages
+        in_use = [int(name) for name in counting.vocabulary]
+        if not in_use:
+            return TrainingSet(analyzer, size, {"bucket": [], "doc_freq": [], "idf": []}, examples)
+        counts = counting.transform(documents)
+        idf = IDF(inputCol="counts", outputCol="features").fit(counts)
+        # Cut off from its lineage, each solver task is shipped without the fitted stages.
+        vectors = storage.materialize(idf.transform(counts).select("label", "features"))
     finally:
         documents.unpersist()
-    columns = [buckets, weighting.docFreq, weighting.idf.toArray(), regression.coefficients.toArray()]
-    table = pa.table(columns, schema=BUCKET_SCHEMA).sort_by("bucket")
-    return SentimentModel(analyzer, n_docs, regression.intercept, table)
+    buckets = {"bucket": in_use, "doc_freq": idf.docFreq, "idf": idf.idf.toArray()}
+    return TrainingSet(analyzer, size, buckets, vectors)
+
+
+def train(
+    examples: DataFrame, analyzer: Analyzer, solver: Solver = STANDARD_SOLVER
+) -> SentimentModel:
+    """Fit the term weighting and the classifier."""
+    with storage.scratch_scope(examples.sparkSession):
+        return prepare(examples, analyzer).fit(solver)
 
 
-def train_each(
-    spark: SparkSession, keys: Iterable[Key], fit: Callable[[Key], SentimentModel]
-) -> dict[Key, SentimentModel]:
-    """``fit(key)`` for every key, side by side: one fit leaves the cluster idle between steps."""
+def side_by_side(
+    spark: SparkSession, keys: Iterable[Key], fit: Callable[[Key], Result]
+) -> dict[Key, Result]:
+    """``fit(key)`` for every key, concurrently: one fit leaves the cluster idle between steps."""
     with ThreadPoolExecutor(CONCURRENT_FITS) as pool:
         fits = {key: pool.submit(inheritable_thread_target(spark)(fit), key) for key in keys}
         return {key: future.result() for key, future in fits.items()}
 
 
-def _bucket_documents(examples: DataFrame, analyzer: Analyzer, n_docs: int) -> DataFrame:
-    """Each example's label and the names of its terms' buckets, repeats kept.
-
-    Counting these names gives the hashed vectors without the buckets that no example uses. Those
-    would get no weight anyway, but the solver would carry them through every step. The sort makes
-    the floating-point sums, and so the model, independent of the order in which rows arrive.
-    """
+def _balanced(examples: DataFrame, size: int) -> DataFrame:
+    """Evenly filled tasks, sorted so that floating-point sums do not follow the arrival order."""
     cores = examples.sparkSession.sparkContext.defaultParallelism
-    tasks = max(min(n_docs // MIN_EXAMPLES_PER_TASK, cores), n_docs // MAX_EXAMPLES_PER_TASK + 1)
-    spread = examples.select("text", "label").repartition(tasks).sortWithinPartitions("text", "label")
+    tasks = max(min(size // MIN_EXAMPLES_PER_TASK, cores), size // MAX_EXAMPLES_PER_TASK + 1)
+    return examples.select("text", "label").repartition(tasks).sortWithinPartitions("text", "label")
+
+
+def _bucket_names(examples: DataFrame, analyzer: Analyzer) -> DataFrame:
+    """Each example's ``label`` and, as ``buckets``, the bucket number of each term as text."""
     names = F.zip_with(
         *features.entries("counts"),
         lambda bucket, count: F.array_repeat(bucket.cast("string"), count.cast("int")),
     )
-    counted = features.with_counts(spread, analyzer.terms("text"))
+    counted = features.with_counts(examples, analyzer.terms("text"))
     return counted.select("label", F.flatten(names).alias("buckets"))
-
-
-def _estimator(solver: Solver) -> Pipeline:
-    regression = LogisticRegression(
-        family="binomial",
-        regParam=solver.penalty,
-        maxIter=solver.max_iterations,
-        tol=solver.tolerance,
-        standardization=solver.standardize,
-    )
-    return Pipeline(stages=[IDF(inputCol="counts", outputCol="features"), regression])

@@ -42,7 +42,7 @@ def _best_neighbours(edges: DataFrame, pass_number: int) -> DataFrame:
         return F.xxhash64(F.lit((pass_number + 1) // 2), node)
 
     better = F.when(rank("left") < rank("right"), F.col("left")).otherwise(F.col("right"))
-    ends = edges.select(better.alias("component"), F.explode(F.array("left", "right")).alias("node"))
+    ends = edges.select(F.explode(F.array("left", "right")), better).toDF("node", "component")
     return ends.groupBy("node").agg(F.min_by("component", rank("component")).alias("component"))
 
 

@@ -19,9 +19,14 @@ def newest_first(tie_break: str = "seq") -> list[Column]:
     return [F.desc_nulls_last("ingested_at"), F.desc(tie_break)]
 
 
+def newest(headlines: DataFrame, rows: int, tie_break: str = "seq") -> DataFrame:
+    """The most recently ingested rows. Nothing is sorted whole: each task keeps its own newest."""
+    return headlines.orderBy(*newest_first(tie_break)).limit(rows)
+
+
 def latest(predictions: DataFrame, rows: int = LIST_ROWS, tie_break: str = "seq") -> DataFrame:
-    """The newest predictions with their ``sentiment``. Each task keeps only its own newest."""
-    return predictions.orderBy(*newest_first(tie_break)).limit(rows).select("*", sentiment())
+    """The newest predictions with their ``sentiment``."""
+    return newest(predictions, rows, tie_break).select("*", sentiment())
 
 
 def recent_counts(predictions: DataFrame, rows: int = CHART_ROWS) -> DataFrame:
@@ -75,4 +80,4 @@ def merge_counts(partials: DataFrame) -> DataFrame:
         F.sum("cnt").alias("cnt"),
         F.count("*").alias("partials"),
     )
-    return totals.select("scope", or_empty("source").alias("source"), "sentiment", "cnt", "partials")
+    return totals.fillna("", "source").select("scope", "source", "sentiment", "cnt", "partials")

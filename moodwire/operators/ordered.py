@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from moodwire import storage
+from moodwire.functions.reuse import computed_once
 
 SLICES_PER_TASK = 4
 MAX_SLICES = 20_000
@@ -33,11 +34,10 @@ def aggregate_earlier(
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     rows = storage.materialize(rows)
     cuts = cut_points(rows, [*group, *order], min(SLICES_PER_TASK * tasks, MAX_SLICES))
-    sliced = rows.withColumns(
-        {
-            "_slice": slice_number([*group, *order], cuts),
-            **{name: value for name, (_, value) in measures.items()},
-        }
+    sliced = rows.select(
+        "*",
+        computed_once(slice_number([*group, *order], cuts)).alias("_slice"),
+        *(value.alias(name) for name, (_, value) in measures.items()),
     )
 
     def over_earlier(window) -> dict[str, Column]:
@@ -94,6 +94,8 @@ def _touches_cut(group: Sequence[str], cuts: Column) -> Column:
     """Whether a row's group may go on in a neighbouring slice."""
     if not group:
         return F.lit(True)
-    lower, upper = F.get(cuts, F.col("_slice") - 1), F.get(cuts, F.col("_slice"))
-    own = F.struct(*group)
-    return own.isin(*(F.struct(*(cut[name].alias(name) for name in group)) for cut in (lower, upper)))
+
+    def group_at(place: Column) -> Column:
+        return F.struct(*(F.get(cuts, place)[name].alias(name) for name in group))
+
+    return F.struct(*group).isin(group_at(F.col("_slice") - 1), group_at(F.col("_slice")))

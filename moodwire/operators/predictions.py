@@ -18,7 +18,8 @@ def flat_columns() -> list[Column | str]:
 
 def with_published_at(queue: DataFrame) -> DataFrame:
     """Replace the queue's ``published_raw`` text by the instant ``published_at``."""
-    return queue.withColumn("published_at", parse_time(F.col("published_raw"))).drop("published_raw")
+    published_at = parse_time(F.col("published_raw"))
+    return queue.withColumn("published_at", published_at).drop("published_raw")
 
 
 def predict(headlines: DataFrame, model: SentimentModel, *keep: str) -> DataFrame:

@@ -5,7 +5,7 @@ import re
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from moodwire.functions.text import ASCII_TOKEN, tokens
+from moodwire.functions.text import ASCII_TOKEN, has_token, tokens
 from moodwire.operators.joins import broadcast_if_small
 from moodwire.operators.ranking import top_per_group
 
@@ -23,12 +23,11 @@ def search(headlines: DataFrame, terms: str | None = None, lang: str | None = No
     wanted = re.findall(ASCII_TOKEN, (terms or "").lower())
     if lang is not None:
         headlines = headlines.where(F.col("lang") == lang)
-    # A substring test rules out most rows far more cheaply than splitting them into tokens.
+    in_title = F.lit(True)
     for token in wanted:
-        headlines = headlines.where(F.lower(_full_text()).contains(token))
-    needed = F.lit(wanted).cast("array<string>")
-    matches = headlines.where(_holds_all(tokens(_full_text()), needed))
-    return matches.withColumn("in_title", _holds_all(tokens("title"), needed))
+        headlines = headlines.where(has_token("title", token) | has_token("description", token))
+        in_title &= has_token("title", token)
+    return headlines.withColumn("in_title", in_title)
 
 
 def newest_page(headlines: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
@@ -36,15 +35,18 @@ def newest_page(headlines: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
     return headlines.orderBy(*_newest_first()).limit(page_size)
 
 
-def newest_pages(headlines: DataFrame, searches: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
+def newest_pages(
+    headlines: DataFrame, searches: DataFrame, page_size: int = PAGE_SIZE
+) -> DataFrame:
     """For every saved search, its most recently published matches, numbered by ``page_pos``."""
     wanted = searches.select(
         "feed_id", F.col("lang").alias("feed_lang"), tokens("search_terms").alias("needed")
     )
-    matches = _join_searches(headlines, _full_text(), wanted).where(
+    matches = _join_searches(headlines, F.concat_ws(" ", "title", "description"), wanted).where(
         F.col("feed_lang").isNull() | (F.col("feed_lang") == F.col("lang"))
     )
-    return top_per_group(matches.drop("feed_lang"), "feed_id", _newest_first(), page_size, "page_pos")
+    pages = top_per_group(matches, "feed_id", _newest_first(), page_size, "page_pos")
+    return pages.drop("feed_lang")
 
 
 def title_matches(headlines: DataFrame, searches: DataFrame) -> DataFrame:
@@ -69,18 +71,10 @@ def _join_searches(headlines: DataFrame, text: Column, searches: DataFrame) -> D
         headlines.withColumn("held", F.array_distinct(tokens(text)))
         .withColumn("anchor", offered)
         .join(broadcast_if_small(searches.withColumn("anchor", anchor)), "anchor")
-        .where(_holds_all(F.col("held"), F.col("needed")))
+        .where(F.size(F.array_except("needed", "held")) == 0)
         .drop("anchor", "held", "needed")
     )
 
 
-def _holds_all(held: Column, needed: Column) -> Column:
-    return F.size(F.array_except(needed, held)) == 0
-
-
-def _full_text() -> Column:
-    return F.concat_ws(" ", "title", "description")
-
-
 def _newest_first() -> list[Column]:
     return [F.desc_nulls_last("published_at"), F.desc("seq")]

@@ -90,7 +90,9 @@ def daily_auc(judged: DataFrame) -> DataFrame:
     )
 
 
-def frequent_terms(headlines: DataFrame, analyzer: Analyzer, min_share: float = 0.0045) -> DataFrame:
+def frequent_terms(
+    headlines: DataFrame, analyzer: Analyzer, min_share: float = 0.0045
+) -> DataFrame:
     """The terms estimated to make up at least ``min_share`` of all term occurrences.
 
     The default leaves room for the sketch's error on both sides: every term with half a percent
@@ -107,13 +109,13 @@ def frequent_terms(headlines: DataFrame, analyzer: Analyzer, min_share: float =
             F.expr(f"approx_top_k_accumulate(term, {TERM_COUNTERS})").alias("sketch"),
             F.count("*").alias("terms"),
         )
+        # Without a grouping key, a task that has no rows would combine nothing, which fails.
+        .groupBy(F.lit("all"))
         .agg(
             F.expr(f"approx_top_k_combine(sketch, {TERM_COUNTERS})").alias("sketch"),
             F.sum("terms").alias("total_terms"),
         )
     )
     leaders = F.expr(f"approx_top_k_estimate(sketch, {TERM_COUNTERS})")
-    return (
-        sketches.select(F.inline(leaders).alias("term", "occurrences"), "total_terms")
-        .where(F.col("occurrences") >= min_share * F.col("total_terms"))
-    )
+    terms = sketches.select(F.inline(leaders).alias("term", "occurrences"), "total_terms")
+    return terms.where(F.col("occurrences") >= min_share * F.col("total_terms"))

@@ -112,4 +112,5 @@ def _version_starts(sightings: DataFrame) -> DataFrame:
         previous=(F.max, F.struct("ingested_at", "seq", "title_key")),
     )
     changed = ~F.col("title_key").eqNullSafe(F.col("previous.title_key"))
-    return placed.where(changed).fillna(0, "place").select("url", "place", "title_key", "ingested_at")
+    starts = placed.where(changed).fillna(0, "place")
+    return starts.select("url", "place", "title_key", "ingested_at")

@@ -47,7 +47,8 @@ def flag_faults(predictions: DataFrame) -> DataFrame:
 def unseen_headlines(headlines: DataFrame, predictions: DataFrame) -> DataFrame:
     """The first sighting of each title that ``predictions`` does not hold."""
     held = keyed(predictions).select("title_key").distinct()
-    return first_sightings(headlines).join(held, "title_key", "left_anti").select(*headlines.columns)
+    unseen = first_sightings(headlines).join(held, "title_key", "left_anti")
+    return unseen.select(*headlines.columns)
 
 
 def _is_distribution() -> Column:

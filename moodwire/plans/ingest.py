@@ -15,7 +15,7 @@ ARTICLE = ("title", "description", "source", "url", "published_at")
 
 def response_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flatten the readable responses of both provider shapes into one table of articles."""
-    articles = responses.articles(RESPONSES.read(spark, data_dir))
+    articles = responses.articles(RESPONSES.read_spread(spark, data_dir))
     return articles.select("response_id", "article_pos", *ARTICLE, "lang", "fetched_at")
 
 
@@ -29,13 +29,13 @@ def ingest_polled_headlines(
     """
     out_dir = inputs.output_folder(spark, out_dir)
     failed = F.col("failure").isNotNull()
-    parsed = responses.parse_responses(RESPONSES.read(spark, data_dir))
+    parsed = responses.parse_responses(RESPONSES.read_spread(spark, data_dir))
     parsed = storage.materialize(parsed.withColumn("body", F.when(failed, F.col("body"))))
     tables.append_missing(
         parsed.where(failed).drop("page"), f"{out_dir}/failed_responses", "response_id"
     )
-    articles = responses.explode_articles(parsed.select("response_id", "lang", "fetched_at", "page"))
-    headlines = titles.first_articles(articles).select(
+    pages = parsed.select("response_id", "lang", "fetched_at", "page")
+    headlines = titles.first_articles(responses.explode_articles(pages)).select(
         "title_key",
         *ARTICLE,
         F.col("fetched_at").alias("ingested_at"),
@@ -48,7 +48,7 @@ def ingest_polled_headlines(
 
 def decode_topic_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode each message of the headline topic once, and flag the corrupt ones."""
-    decoded = messages.distinct_messages(MESSAGES.read(spark, data_dir))
+    decoded = messages.distinct_messages(MESSAGES.read_spread(spark, data_dir))
     return decoded.select(*messages.POSITION, *ARTICLE, "ingested_at", "corrupt")
 
 
@@ -57,7 +57,8 @@ def publish_headline_messages(
 ) -> DataFrame:
     """Encode queued headlines as topic messages in ``outbox``, a folder that a stream can watch."""
     outbox = f"{inputs.output_folder(spark, out_dir)}/outbox"
-    published = tables.append_missing(messages.encode(QUEUE.read(spark, data_dir)), outbox, "seq")
+    encoded = messages.encode(QUEUE.read_spread(spark, data_dir))
+    published = tables.append_missing(encoded, outbox, "seq")
     return published.select("seq", "topic", F.col("msg_value").cast("string").alias("message"))
 
 
@@ -74,9 +75,17 @@ def keyword_language_search(
     return matches.select("seq", "title", "source", "url", "ingested_at", "in_title")
 
 
+def newest_search_page(
+    spark: SparkSession, data_dir: str, terms: str = "technology", lang: str = "en"
+) -> DataFrame:
+    """Answer one search as a provider would: with its 50 most recently published matches."""
+    matches = with_published_at(search.search(QUEUE.read(spark, data_dir), terms, lang))
+    return search.newest_page(matches).select("seq", *ARTICLE)
+
+
 def feed_newest_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer every saved search with its 50 most recently published matches."""
-    headlines = with_published_at(QUEUE.read(spark, data_dir))
+    headlines = with_published_at(QUEUE.read_spread(spark, data_dir))
     pages = search.newest_pages(headlines, SEARCHES.read(spark, data_dir))
     return pages.select("feed_id", "page_pos", "seq", "title", "source", "published_at")
 
@@ -85,7 +94,7 @@ def channel_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each title in the responses, on the topic and in the queue, to see what each lost."""
     return titles.rows_per_channel(
         {
-            "poll": responses.articles(RESPONSES.read(spark, data_dir)),
+            "poll": responses.articles(RESPONSES.read_spread(spark, data_dir)),
             "topic": messages.distinct_messages(MESSAGES.read(spark, data_dir)),
             "queue": QUEUE.read(spark, data_dir),
         }
@@ -94,22 +103,22 @@ def channel_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def poll_yield(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show per feed and day the failed polls and the blank, new and repeated articles."""
-    return health.poll_yield(RESPONSES.read(spark, data_dir))
+    return health.poll_yield(RESPONSES.read_spread(spark, data_dir))
 
 
 def feed_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each feed's runs of failed polls, and when it recovered."""
-    return health.outages(RESPONSES.read(spark, data_dir))
+    return health.outages(RESPONSES.read_spread(spark, data_dir))
 
 
 def page_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find pages that share no title with the page before: headlines may have been missed."""
-    return health.page_overlap(RESPONSES.read(spark, data_dir))
+    return health.page_overlap(RESPONSES.read_spread(spark, data_dir))
 
 
 def topic_partition_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure redelivery, corruption and lateness in every partition of every topic."""
-    return health.partition_health(MESSAGES.read(spark, data_dir))
+    return health.partition_health(MESSAGES.read_spread(spark, data_dir))
 
 
 def source_first_reports(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -45,6 +45,12 @@ SELECT seq, title, source, url, ingested_at,
 FROM queued_headlines
 WHERE lang = 'en' AND list_contains({FULL_TEXT_TOKENS}, 'technology')"""
 
+NEWEST_SEARCH_PAGE = f"""
+SELECT seq, title, description, source, url, {parse_time('published_raw')} AS published_at
+FROM queued_headlines
+WHERE lang = 'en' AND list_contains({FULL_TEXT_TOKENS}, 'technology')
+ORDER BY published_at DESC NULLS LAST, seq DESC LIMIT 50"""
+
 FEED_NEWEST_PAGES = f"""
 WITH headlines AS (
     SELECT *, {parse_time('published_raw')} AS published_at, {FULL_TEXT_TOKENS} AS held

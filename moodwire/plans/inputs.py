@@ -39,7 +39,8 @@ def trained_model(spark: SparkSession, data_dir: str) -> classifier.SentimentMod
 
 def saved_model(spark: SparkSession, data_dir: str, out_dir: str) -> classifier.SentimentModel:
     """The model in ``<out_dir>/model``; the standard one is fitted and saved if there is none."""
-    return classifier.load_or_train(spark, f"{out_dir}/model", lambda: trained_model(spark, data_dir))
+    folder = f"{out_dir}/model"
+    return classifier.load_or_train(spark, folder, lambda: trained_model(spark, data_dir))
 
 
 def output_folder(spark: SparkSession, out_dir: str | None) -> str:
@@ -55,5 +56,5 @@ def target(spark: SparkSession, out_dir: str | None, name: str, every: str | Non
 
 def replay(spark: SparkSession, data_dir: str, dataset: Dataset, into: Target) -> Replay:
     """A stored table as a stream for one job, in the order in which its rows once arrived."""
-    rows = dataset.read(spark, data_dir)
+    rows = dataset.read_spread(spark, data_dir)
     return Replay.in_order(dataset, rows, dataset.arrival_order, into.folder)

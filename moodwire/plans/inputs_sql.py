@@ -59,8 +59,8 @@ def with_bucket(table: str) -> str:
         return f"({times(value, 2**bits)} | (({value}) >> {32 - bits}))"
 
     def word(start: str) -> str:
-        letters = (f"ascii(substr(term, {start} + {i + 1}, 1))::BIGINT * {256**i}" for i in range(4))
-        return f"({' + '.join(letters)})::UBIGINT"
+        codes = (f"ascii(substr(term, {start} + {i + 1}, 1))::BIGINT * {256**i}" for i in range(4))
+        return f"({' + '.join(codes)})::UBIGINT"
 
     def scrambled(value: str) -> str:
         return times(rotated(times(value, 0xCC9E2D51), 15), 0x1B873593)

@@ -35,7 +35,8 @@ def train_sentiment_model(
     """Train the classifier, score its own examples and report their area under the ROC curve.
 
     The model is saved as ``model``, where every scoring job with the same ``out_dir`` finds it.
-    Examples that cannot be used go to ``rejected_examples`` with the reason.
+    A saved model is never replaced: retrain into a new ``out_dir``. Examples that cannot be used
+    go to ``rejected_examples`` with the reason.
     """
     out_dir = inputs.output_folder(spark, out_dir)
     rejected = labels.unusable(LABELLED.read(spark, data_dir))
@@ -47,7 +48,9 @@ def train_sentiment_model(
     )
 
 
-def load_or_train_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def load_or_train_model(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Start up twice on one model folder and score the queue with both models, side by side.
 
     The first start trains and saves; the second only loads. Their scores must agree.
@@ -55,7 +58,7 @@ def load_or_train_model(spark: SparkSession, data_dir: str, out_dir: str | None
     out_dir = inputs.output_folder(spark, out_dir)
     trained = inputs.saved_model(spark, data_dir, out_dir)
     loaded = inputs.saved_model(spark, data_dir, out_dir)
-    first = trained.score(QUEUE.read(spark, data_dir))
+    first = trained.score(QUEUE.read_spread(spark, data_dir))
     both = loaded.score(first.select("seq", "title", p_positive().alias("p_trained")))
     return both.select("seq", "title", "p_trained", p_positive().alias("p_loaded"), "prediction")
 
@@ -88,7 +91,8 @@ def regularised_weights(spark: SparkSession, data_dir: str, penalty: float = 0.0
     """Fit a penalised classifier to convergence and list its weights with readable terms."""
     examples = inputs.examples(spark, data_dir)
     solver = training.Solver(penalty, **CONVERGED)
-    return training.train(examples, inputs.analyzer(spark, data_dir), solver).named_weights(examples)
+    model = training.train(examples, inputs.analyzer(spark, data_dir), solver)
+    return model.named_weights(examples)
 
 
 def explain_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,7 +105,7 @@ def language_models(spark: SparkSession, data_dir: str) -> DataFrame:
     models = routing.train_language_models(
         inputs.examples(spark, data_dir), inputs.stop_lists(spark, data_dir)
     )
-    scored = routing.score_by_language(QUEUE.read(spark, data_dir), models)
+    scored = routing.score_by_language(QUEUE.read_spread(spark, data_dir), models)
     return scored.select("seq", "title", "model_lang", p_positive(), "prediction")
 
 
@@ -112,7 +116,7 @@ def negation_aware_model(
 
     ``has_cue`` marks the examples with a word that the standard stop list would have erased.
     """
-    analyzer = Analyzer(word_order=True)
-    scored = experiments.holdout(inputs.examples(spark, data_dir), split, analyzer, WORD_ORDER_SOLVER)
+    examples, analyzer = inputs.examples(spark, data_dir), Analyzer(word_order=True)
+    scored = experiments.holdout(examples, split, analyzer, WORD_ORDER_SOLVER)
     has_cue = F.arrays_overlap(analyzer.tokens("text"), F.lit(CUE_WORDS)).alias("has_cue")
     return scored.select("example_id", "label", has_cue, "p_positive", "prediction")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from moodwire import tables
 from moodwire.functions.sentiment import is_positive, p_positive
 from moodwire.functions.text import is_blank
-from moodwire.functions.times import utc_day
+from moodwire.functions.times import is_on_day, utc_day
 from moodwire.operators import predictions, seen_filter, titles, upkeep
 from moodwire.plans import inputs
 from moodwire.sources.datasets import PREDICTIONS, QUEUE
@@ -25,7 +25,7 @@ def backfill_predictions(
     out_dir = inputs.output_folder(spark, out_dir)
     headlines = titles.first_sightings(QUEUE.read(spark, data_dir).drop("description", "lang"))
     if day is not None:
-        headlines = headlines.where(utc_day("ingested_at") == day)
+        headlines = headlines.where(is_on_day("ingested_at", day))
     scored = predictions.predict_queue(headlines, inputs.saved_model(spark, data_dir, out_dir))
     return tables.replace_days(scored, f"{out_dir}/backfill").select(
         "seq", "title", "source", "url", "ingested_at", "utc_day", p_positive(), "prediction"
@@ -70,7 +70,9 @@ def rescore_stored_predictions(
     )
 
 
-def compact_predictions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def compact_predictions(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Rewrite the stored predictions as ``compacted``, with each title's earliest row only.
 
     Rows without a title, which malformed messages leave behind, go to ``untitled``.
@@ -89,8 +91,7 @@ def validate_predictions(
     """Write the stored predictions that would mislead a report to ``quarantine``, with flags."""
     path = f"{inputs.output_folder(spark, out_dir)}/quarantine"
     flagged = upkeep.flag_faults(PREDICTIONS.read(spark, data_dir))
-    quarantine = tables.replace_days(flagged.select("*", utc_day("ingested_at")), path)
-    return quarantine.select("seq", *upkeep.FLAGS)
+    return tables.append_missing(flagged, path, "seq").select("seq", *upkeep.FLAGS)
 
 
 def approx_seen_titles(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

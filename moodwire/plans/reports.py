@@ -5,16 +5,17 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from moodwire import tables
-from moodwire.functions.times import utc_day
-from moodwire.operators import dashboard, sketches, trends
+from moodwire.functions.times import is_on_day
+from moodwire.operators import dashboard, sketches, titles, trends
 from moodwire.plans import inputs
 from moodwire.sources.datasets import PREDICTIONS, QUEUE, SEARCHES
 
 
 def latest_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard's list: the 50 most recently ingested predictions."""
-    newest = dashboard.latest(PREDICTIONS.read(spark, data_dir))
-    return newest.select("seq", "sentiment", "title", "source", "url", "published_at", "ingested_at")
+    return dashboard.latest(PREDICTIONS.read(spark, data_dir)).select(
+        "seq", "sentiment", "title", "source", "url", "published_at", "ingested_at"
+    )
 
 
 def recent_sentiment_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,6 +23,19 @@ def recent_sentiment_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.recent_counts(PREDICTIONS.read(spark, data_dir))
 
 
+def queue_sentiment_counts(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """The chart straight from the queue: sentiment counts over its 200 newest distinct titles.
+
+    Needs no predictions table, and scores only the titles that the chart shows.
+    """
+    queue = QUEUE.read(spark, data_dir).select("seq", "title", "ingested_at")
+    newest = dashboard.newest(titles.first_sightings(queue), dashboard.CHART_ROWS)
+    model = inputs.saved_model(spark, data_dir, inputs.output_folder(spark, out_dir))
+    return dashboard.recent_counts(model.score(newest))
+
+
 def merge_sentiment_counts(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, day: date | None = None
 ) -> DataFrame:
@@ -32,7 +46,7 @@ def merge_sentiment_counts(
     path = f"{inputs.output_folder(spark, out_dir)}/daily_counts"
     predictions = PREDICTIONS.read(spark, data_dir)
     if day is not None:
-        predictions = predictions.where(utc_day("ingested_at") == day)
+        predictions = predictions.where(is_on_day("ingested_at", day))
     return dashboard.merge_counts(tables.replace_days(dashboard.partial_counts(predictions), path))
 
 
@@ -53,7 +67,8 @@ def hourly_sentiment_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_sentiment_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the daily sentiment of the titles that match each saved search."""
-    return trends.daily_by_search(PREDICTIONS.read(spark, data_dir), SEARCHES.read(spark, data_dir))
+    predictions = PREDICTIONS.read_spread(spark, data_dir)
+    return trends.daily_by_search(predictions, SEARCHES.read(spark, data_dir))
 
 
 def source_sentiment_shifts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,17 +6,18 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodwire import storage
 from moodwire.functions.sentiment import p_positive
+from moodwire.functions.times import utc_day
 from moodwire.operators.predictions import flat_columns
 from moodwire.plans import inputs
 from moodwire.sources import broker
-from moodwire.sources.datasets import MESSAGES, PREDICTIONS, RESPONSES
-from moodwire.sources.messages import HEADLINE_TOPIC, POSITION
+from moodwire.sources.datasets import MESSAGES, PREDICTIONS
+from moodwire.sources.messages import HEADLINE_TOPIC, POSITION, decode
 from moodwire.streaming import scoring, service
 from moodwire.streaming.replay import play
 from moodwire.streaming.service import Mode
 from moodwire.streaming.target import CONTINUOUSLY, append_to_table, running
+from moodwire.streaming.topic import consume
 
 PANEL_HEADLINE = ("recency", "listed", "title", "source", "url", "published_at", "ingested_at")
 
@@ -33,12 +34,12 @@ def serve_history(
     The model is ready before the stream starts. New titles are scored into the named table, and
     the panels are read from there. A second start on the same ``out_dir`` adds nothing.
     """
-    dataset = MESSAGES if Mode(mode) is Mode.TOPIC else RESPONSES
+    mode = Mode(mode)
     out_dir = inputs.output_folder(spark, out_dir)
     model = inputs.saved_model(spark, data_dir, out_dir)
     target = inputs.target(spark, out_dir, f"{mode}_service")
     target = replace(target, table=table or target.table)
-    history = inputs.replay(spark, data_dir, dataset, target)
+    history = inputs.replay(spark, data_dir, mode.dataset, target)
     play(lambda: service.start(mode, history.stream, model, target), history)
     panels = service.read_panels(spark, target)
     return panels.select(*PANEL_HEADLINE, p_positive(), "sentiment", "sentiment_cnt")
@@ -71,12 +72,13 @@ def live_topic_subscription(
     model = inputs.saved_model(spark, data_dir, out_dir)
     target = inputs.target(spark, out_dir, "subscription", CONTINUOUSLY)
     if servers:
-        live = broker.subscribe(spark, servers, topic)
-        with running(scoring.score_topic(live, model, target, topic)) as query:
+        decoded = decode(broker.subscribe(spark, servers, topic))
+        with running(scoring.score_messages(decoded, model, target)) as query:
             query.awaitTermination(listen_seconds)
     else:
         history = inputs.replay(spark, data_dir, MESSAGES, target)
-        with running(scoring.score_topic(history.stream, model, target, topic)) as query:
+        decoded = consume(history.stream, topic)
+        with running(scoring.score_messages(decoded, model, target)) as query:
             for delivery in history.deliveries:
                 history.deliver_to(query, delivery)
     return target.read(spark).select(*POSITION, *flat_columns(), "corrupt")
@@ -92,12 +94,13 @@ def dashboard_while_streaming(
     """
     target = inputs.target(spark, None, "live_predictions", CONTINUOUSLY)
     history = inputs.replay(spark, data_dir, PREDICTIONS, target)
-    shown = []
-    with running(append_to_table(history.stream, target)) as query:
-        for delivery, number in zip(history.deliveries, service.refreshes(query, refresh_seconds)):
+    dated = history.stream.select("*", utc_day("ingested_at"))
+    refreshes = []
+    with running(append_to_table(dated, target, "utc_day")) as query:
+        panels = service.watch_panels(spark, target, query, refresh_seconds, tie_break="seq")
+        for delivery in history.deliveries:
             history.deliver_to(query, delivery)
-            panels = service.read_panels(spark, target, tie_break="seq").select(
-                F.lit(number).alias("refresh_no"), "seq", *PANEL_HEADLINE, "sentiment", "sentiment_cnt"
-            )
-            shown.append(storage.materialize(panels))
-    return reduce(DataFrame.union, shown)
+            refreshes.append(next(panels).withColumn("refresh_no", F.lit(delivery + 1)))
+    return reduce(DataFrame.union, refreshes).select(
+        "refresh_no", "seq", *PANEL_HEADLINE, "sentiment", "sentiment_cnt"
+    )

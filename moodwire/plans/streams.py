@@ -49,7 +49,8 @@ def topic_stream_predictions(
     model = inputs.saved_model(spark, data_dir, out_dir)
     target = inputs.target(spark, out_dir, "topic_predictions")
     messages = inputs.replay(spark, data_dir, MESSAGES, target)
-    play(lambda: scoring.score_topic(messages.stream, model, target), messages)
+    decoded = topic.consume(messages.stream)
+    play(lambda: scoring.score_messages(decoded, model, target), messages)
     return target.read(spark).select(*POSITION, *flat_columns(), "corrupt")
 
 
@@ -88,8 +89,8 @@ def stream_model_refresh(
         folder = f"{out_dir}/models/{version}"
         return classifier.load_or_train(spark, folder, lambda: training.train(known, analyzer))
 
-    models = training.train_each(spark, cutoffs, versioned_model)
-    rows = QUEUE.read(spark, data_dir)
+    models = training.side_by_side(spark, cutoffs, versioned_model)
+    rows = QUEUE.read_spread(spark, data_dir)
     queue = Replay.in_two(QUEUE, rows, rows["ingested_at"] >= retrained_at, target.folder)
     for delivery, (version, model) in enumerate(models.items()):
         queue.deliver(delivery)
@@ -116,7 +117,8 @@ def stream_titles_with_expiry(
 ) -> DataFrame:
     """Admit a title at most once in 24 hours, remembering no title for longer."""
     target = inputs.target(spark, out_dir, "admitted_titles")
-    queue = Replay.in_order(QUEUE, QUEUE.read(spark, data_dir), ["ingested_at", "seq"], target.folder)
+    rows = QUEUE.read(spark, data_dir)
+    queue = Replay.in_order(QUEUE, rows, ["ingested_at", "seq"], target.folder)
     play(lambda: expiry.admit_with_expiry(queue.stream, target), queue)
     return target.read(spark).select(*expiry.COLUMNS)
 

@@ -11,20 +11,23 @@ from moodwire.sources.datasets import PREDICTIONS, QUEUE
 
 def headline_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split every title into tokens, and into the terms that are left without stop words."""
-    analysed = analyzer.with_terms(QUEUE.read(spark, data_dir), inputs.analyzer(spark, data_dir))
-    return analysed.select("seq", _joined("tokens"), _joined("terms"), _size("tokens"), _size("terms"))
+    queue = QUEUE.read_spread(spark, data_dir)
+    return analyzer.with_terms(queue, inputs.analyzer(spark, data_dir)).select(
+        "seq", _joined("tokens"), _joined("terms"), _size("tokens"), _size("terms")
+    )
 
 
 def language_aware_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split every title into whole words of any script, less its own language's stop words."""
     stop_lists = inputs.stop_lists(spark, data_dir)
-    analysed = analyzer.with_language_terms(QUEUE.read(spark, data_dir), stop_lists)
+    analysed = analyzer.with_language_terms(QUEUE.read_spread(spark, data_dir), stop_lists)
     return analysed.select("seq", "stop_lang", _joined("terms"), _size("terms"))
 
 
 def hashed_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count every title's terms per hash bucket."""
-    counts = features.term_counts(QUEUE.read(spark, data_dir), inputs.analyzer(spark, data_dir))
+    queue = QUEUE.read_spread(spark, data_dir)
+    counts = features.term_counts(queue, inputs.analyzer(spark, data_dir))
     return counts.select("seq", "bucket", "term_count")
 
 
@@ -35,9 +38,8 @@ def bucket_idf(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def headline_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weight the queued titles' term counts by the corpus: the classifier's feature vectors."""
-    weighted = features.tfidf(
-        QUEUE.read(spark, data_dir), inputs.examples(spark, data_dir), inputs.analyzer(spark, data_dir)
-    )
+    queue, examples = QUEUE.read_spread(spark, data_dir), inputs.examples(spark, data_dir)
+    weighted = features.tfidf(queue, examples, inputs.analyzer(spark, data_dir))
     return weighted.select("seq", "bucket", "tfidf")
 
 
@@ -48,14 +50,13 @@ def bucket_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vocabulary_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show by day and language how much of the incoming text the corpus has never seen."""
-    return terms.coverage(
-        QUEUE.read(spark, data_dir), inputs.examples(spark, data_dir), inputs.analyzer(spark, data_dir)
-    )
+    queue, examples = QUEUE.read_spread(spark, data_dir), inputs.examples(spark, data_dir)
+    return terms.coverage(queue, examples, inputs.analyzer(spark, data_dir))
 
 
 def term_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show for every term how positive the headlines that mention it are."""
-    predictions = PREDICTIONS.read(spark, data_dir)
+    predictions = PREDICTIONS.read_spread(spark, data_dir)
     return terms.sentiment_by_term(predictions, inputs.analyzer(spark, data_dir))
 
 
@@ -66,7 +67,8 @@ def trending_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_frequent_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the terms that dominate the feed, as candidates for the stop list, from a sketch."""
-    return sketches.frequent_terms(QUEUE.read(spark, data_dir), inputs.analyzer(spark, data_dir))
+    queue = QUEUE.read_spread(spark, data_dir)
+    return sketches.frequent_terms(queue, inputs.analyzer(spark, data_dir))
 
 
 def _joined(words: str) -> Column:

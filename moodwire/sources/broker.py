@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from moodwire.sources.messages import HEADLINE_TOPIC
 
+CONNECTOR = "kafka"
 # The connector's columns and our names for them.
 COLUMNS = {
     "offset": "msg_offset",
@@ -39,5 +40,5 @@ def subscribe(
         "startingOffsets": "latest",
         **(options or {}),
     }
-    records = spark.readStream.format("kafka").options(**settings).load()
+    records = spark.readStream.format(CONNECTOR).options(**settings).load()
     return records.select(*(F.col(theirs).alias(ours) for theirs, ours in COLUMNS.items()))

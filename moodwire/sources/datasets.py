@@ -17,9 +17,26 @@ class Dataset:
         """The Parquet file or folder ``<data_dir>/<name>.parquet``."""
         return spark.read.schema(self.schema).parquet(f"{data_dir}/{self.name}.parquet")
 
-    def watch(self, spark: SparkSession, inbox: str, file_format: str = "parquet") -> DataFrame:
-        """A stream of the files that appear anywhere below ``inbox``."""
-        reader = spark.readStream.schema(self.schema).option("recursiveFileLookup", True)
+    def read_spread(self, spark: SparkSession, data_dir: str) -> DataFrame:
+        """The table for work that is costly per row, such as parsing or scoring.
+
+        A table too small for its files to occupy the cores is first shuffled over all of them.
+        A large one is read as it is.
+        """
+        rows = self.read(spark, data_dir)
+        cores = spark.sparkContext.defaultParallelism
+        if rows.rdd.getNumPartitions() * 2 >= cores:
+            return rows
+        return rows.repartition(cores, *self.arrival_order)
+
+    def watch(
+        self, spark: SparkSession, inbox: str, file_format: str = "parquet", **options: str
+    ) -> DataFrame:
+        """A stream of the files that appear anywhere below ``inbox``.
+
+        ``options`` go to Spark's file source, for example ``maxFilesPerTrigger``.
+        """
+        reader = spark.readStream.schema(self.schema).options(recursiveFileLookup=True, **options)
         return reader.format(file_format).load(inbox)
 
 

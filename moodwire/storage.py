@@ -6,11 +6,16 @@ them. Paths are plain strings in any scheme that the cluster's Hadoop configurat
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_scratch_scope: ContextVar[list[str]] = ContextVar("scratch_scope")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The cluster's shared folder. Only a local session may fall back to a temporary one."""
@@ -32,17 +37,35 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a scratch table and return that table.
 
-    This cuts the lineage and gives the optimizer a measured size to choose joins by. The scratch
-    folder made here is removed when the application ends.
+    This cuts the lineage and gives the optimizer a measured size to choose joins by. The folder
+    made here is removed at the end of the enclosing ``scratch_scope``, or else of the application.
     """
     spark = rows.sparkSession
     folder = fresh_folder(spark, "scratch")
     rows.write.parquet(folder)
-    file_system, path = _locate(spark, folder)
-    file_system.deleteOnExit(path)
+    scope = _scratch_scope.get(None)
+    if scope is None:
+        file_system, path = _locate(spark, folder)
+        file_system.deleteOnExit(path)
+    else:
+        scope.append(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch tables that this thread makes inside the block when the block ends."""
+    made: list[str] = []
+    token = _scratch_scope.set(made)
+    try:
+        yield
+    finally:
+        _scratch_scope.reset(token)
+        for folder in made:
+            file_system, path = _locate(spark, folder)
+            file_system.delete(path, True)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
     file_system, located = _locate(spark, path)

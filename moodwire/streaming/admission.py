@@ -4,7 +4,7 @@ Both kinds of input are first brought into one shape, "arrivals": a headline's c
 ``arrival``, and for unusable input a ``problem`` and the ``payload`` as it came.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +14,7 @@ from moodwire.functions.text import stripped
 from moodwire.sources.datasets import MESSAGES
 from moodwire.sources.messages import HEADLINE_TOPIC, decode_topic
 from moodwire.sources.responses import explode_articles, parse_responses
-from moodwire.streaming.batch_tables import AppendTable
+from moodwire.streaming.batch_tables import BATCH_ID, AppendTable
 from moodwire.streaming.dedup import first_arrivals
 from moodwire.streaming.target import Target, for_each_batch
 
@@ -49,6 +49,7 @@ def admit(
     arrivals: DataFrame,
     target: Target,
     prepare: Callable[[DataFrame], DataFrame] = lambda headlines: headlines,
+    partition_by: Sequence[str] = (),
 ) -> StreamingQuery:
     """Append each new title's headline to the table, after passing it through ``prepare``.
 
@@ -65,7 +66,7 @@ def admit(
     def rejects(rows: DataFrame) -> DataFrame:
         return rows.where(unusable).select("arrival", "problem", "payload")
 
-    table = AppendTable(target, headlines(news))
+    table = AppendTable(target, headlines(news), [*partition_by, BATCH_ID])
     quarantine = AppendTable(target.beside(QUARANTINE), rejects(news))
 
     def write(batch: DataFrame, batch_id: int) -> None:

@@ -21,7 +21,8 @@ class AppendTable:
     def __init__(self, target: Target, like: DataFrame, partition_by: Sequence[str] = (BATCH_ID,)):
         self._target = target
         self._spark = like.sparkSession
-        if not target.is_registered(self._spark):
+        target.check_name(self._spark)
+        if not self._spark.catalog.tableExists(target.table):
             self._register(like.withColumn(BATCH_ID, F.lit(0).cast("long")), partition_by)
         self._columns = self._spark.table(target.table).columns
 
@@ -59,10 +60,11 @@ class UpsertTable:
         versions = target.beside("versions")
         self._versions = AppendTable(versions, like)
         key_list = ", ".join(keys)
-        values = (f"max_by({name}, {BATCH_ID}) AS {name}" for name in like.columns if name not in keys)
+        others = [name for name in like.columns if name not in keys]
+        latest = ", ".join(f"max_by({name}, {BATCH_ID}) AS {name}" for name in others)
         like.sparkSession.sql(
             f"CREATE OR REPLACE VIEW {target.table} AS "
-            f"SELECT {key_list}, {', '.join(values)} FROM {versions.table} GROUP BY {key_list}"
+            f"SELECT {key_list}, {latest} FROM {versions.table} GROUP BY {key_list}"
         )
 
     def write(self, rows: DataFrame, batch_id: int) -> None:

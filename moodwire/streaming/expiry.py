@@ -8,19 +8,19 @@ the order of those times; the rows within a batch need not.
 from datetime import timedelta
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from moodwire import storage
+from moodwire.functions.times import micros_between
 from moodwire.operators.joins import lookup
-from moodwire.operators.ranking import top_per_group
 from moodwire.operators.titles import keyed
 from moodwire.streaming.batch_tables import AppendTable, SnapshotTable
 from moodwire.streaming.target import Target, for_each_batch
 
 SUPPRESSION = timedelta(hours=24)
-SIGHTINGS_PER_PASS = 10_000
+CANDIDATES_PER_PERIOD = 500
 COLUMNS = ("seq", "title_key", "title", "source", "ingested_at")
 
 
@@ -40,7 +40,7 @@ def admit_with_expiry(
         now = batch.agg(F.max(_micros())).first()[0]
         suppressed = memory.before(batch_id)
         if now is not None:
-            admitted = admissions(batch, suppressed, span, now)
+            admitted = admissions(batch, suppressed, span)
             table.write(admitted, batch_id)
             suppressed = suppressed.union(_suppressions(admitted, span)).where(F.col("until") > now)
         memory.write(suppressed, batch_id)
@@ -49,47 +49,53 @@ def admit_with_expiry(
 
 
 def admissions(
-    sightings: DataFrame,
-    suppressed: DataFrame,
-    span: int,
-    now: int,
-    per_pass: int = SIGHTINGS_PER_PASS,
+    sightings: DataFrame, suppressed: DataFrame, span: int, candidates: int = CANDIDATES_PER_PERIOD
 ) -> DataFrame:
-    """The sightings to admit from a batch that ends at ``now``. Times are in microseconds.
+    """The sightings to admit, given each title's ``until``. Times are in microseconds.
 
-    Each admission depends on the one before, so a title's sightings are walked in order. One pass
-    walks only a title's earliest ``per_pass``, which bounds the work of a task. The few titles
-    with more, and with time left for another admission, go into a further pass.
+    Each admission depends on the one before, so a title's sightings are walked in order, but not
+    all of them. Cut the time from ``until`` on into periods of one ``span``: each holds at most
+    one admission, and for a busy title it is among the period's earliest few ``candidates``.
+    Where it is not, a further pass resumes from the last certain admission.
     """
     pending = lookup(sightings, suppressed, "title_key", "left")
     passes = []
     while True:
-        free = pending.where(F.col("until").isNull() | (_micros() >= F.col("until")))
-        walked = storage.materialize(_walk(free, span, per_pass))
+        walked = storage.materialize(_walk(pending, span, candidates))
         passes.append(walked.select(F.inline("admitted")).select(*COLUMNS))
-        last = walked.where("cut_short").select(F.inline(F.slice("admitted", -1, 1)))
-        unfinished = _suppressions(last, span).where(F.col("until") <= now)
+        unfinished = walked.where("unfinished").select(F.inline(F.slice("admitted", -1, 1)))
         if unfinished.isEmpty():
             return reduce(DataFrame.union, passes)
-        pending = lookup(sightings, unfinished, "title_key")
-
-
-def _walk(sightings: DataFrame, span: int, limit: int) -> DataFrame:
-    """Per title, the ``admitted`` among its earliest sightings, and whether it may have more."""
-    earliest = top_per_group(sightings, "title_key", ["ingested_at", "seq"], limit)
-    in_order = F.sort_array(F.collect_list(F.struct("rank", *COLUMNS)))
+        pending = lookup(sightings, _suppressions(unfinished, span), "title_key")
+
+
+def _walk(pending: DataFrame, span: int, candidates: int) -> DataFrame:
+    """Per title, the sightings that are certainly ``admitted``, and whether more may follow."""
+    period = F.floor((_micros() - F.coalesce("until", F.lit(0))) / span)
+    in_period = Window.partitionBy("title_key", "period").orderBy("ingested_at", "seq")
+    titles = (
+        pending.where(F.col("until").isNull() | (_micros() >= F.col("until")))
+        .withColumn("period", period)
+        .withColumn("rank", F.row_number().over(in_period))
+        .where(F.col("rank") <= candidates)
+        .groupBy("title_key")
+        .agg(
+            F.sort_array(F.collect_list(F.struct("period", "rank", *COLUMNS))).alias("earliest"),
+            F.collect_list(F.when(F.col("rank") == candidates, F.col("period"))).alias("crowded"),
+        )
+    )
 
-    def step(admitted: Column, sighting: Column) -> Column:
-        waited = _micros(sighting["ingested_at"]) - _micros(F.element_at(admitted, -1)["ingested_at"])
-        return F.when(waited >= span, F.concat(admitted, F.array(sighting))).otherwise(admitted)
+    def step(chain: Column, sighting: Column) -> Column:
+        waited = micros_between(F.element_at(chain, -1)["ingested_at"], sighting["ingested_at"])
+        return F.when(waited >= span, F.concat(chain, F.array(sighting))).otherwise(chain)
 
+    # A crowded period without an admission may hide one among the sightings that were left out.
+    doubtful = F.col("first_doubtful")
+    certain = F.filter("chain", lambda row: doubtful.isNull() | (row["period"] < doubtful))
     return (
-        earliest.groupBy("title_key")
-        .agg(in_order.alias("all"))
-        .select(
-            F.aggregate("all", F.slice("all", 1, 1), step).alias("admitted"),
-            (F.size("all") == limit).alias("cut_short"),
-        )
+        titles.withColumn("chain", F.aggregate("earliest", F.slice("earliest", 1, 1), step))
+        .withColumn("first_doubtful", F.array_min(F.array_except("crowded", "chain.period")))
+        .select(certain.alias("admitted"), doubtful.isNotNull().alias("unfinished"))
     )
 
 
@@ -97,5 +103,5 @@ def _suppressions(admitted: DataFrame, span: int) -> DataFrame:
     return admitted.select("title_key", (_micros() + span).alias("until"))
 
 
-def _micros(instant: Column | str = "ingested_at") -> Column:
-    return F.unix_micros(instant)
+def _micros() -> Column:
+    return F.unix_micros("ingested_at")

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from moodwire import tables
 from moodwire.functions.sentiment import sentiment
 from moodwire.functions.times import MICROS_PER_SECOND, micros_between, period_number
 from moodwire.model.labels import usable
@@ -34,9 +35,7 @@ def match_labels(
     seconds = int(horizon.total_seconds())
     events = _events(predictions, labelled).withColumn("period", period_number("time", seconds))
     journal = AppendTable(target.beside("journal"), events, ["period", BATCH_ID])
-    matches = UpsertTable(
-        target, events.sparkSession.createDataFrame([], MATCH_SCHEMA), ["example_id"]
-    )
+    matches = UpsertTable(target, tables.empty(events.sparkSession, MATCH_SCHEMA), ["example_id"])
 
     def write(batch: DataFrame, batch_id: int) -> None:
         journal.write(batch.distinct(), batch_id)

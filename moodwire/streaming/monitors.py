@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from moodwire import tables
 from moodwire.functions.sentiment import is_positive, sentiment_counts
 from moodwire.functions.text import or_empty
 from moodwire.operators import dashboard
@@ -17,9 +18,7 @@ from moodwire.streaming.target import Target, for_each_batch
 def keep_recent(predictions: DataFrame, target: Target) -> StreamingQuery:
     """Keep the dashboard's panels in a small table: the newest of its own rows and the batch's."""
     shown = predictions.select("seq", "prediction", "title", "source", "url", "ingested_at")
-    table = SnapshotTable(
-        target, dashboard.panels(shown.sparkSession.createDataFrame([], shown.schema))
-    )
+    table = SnapshotTable(target, dashboard.panels(tables.empty(shown.sparkSession, shown.schema)))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         candidates = batch.union(table.before(batch_id).select(*batch.columns)).distinct()

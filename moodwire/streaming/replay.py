@@ -21,13 +21,16 @@ class Replay:
     first ended.
     """
 
-    def __init__(self, dataset: Dataset, rows: DataFrame, delivery: Column, count: int, folder: str):
+    def __init__(
+        self, dataset: Dataset, rows: DataFrame, delivery: Column, count: int, folder: str
+    ):
         self.deliveries = range(count)
         self._spark = rows.sparkSession
         self._waiting = f"{folder}/{dataset.name}/waiting"
         self._inbox = f"{folder}/{dataset.name}/inbox"
         if not storage.is_complete(self._spark, self._waiting):
-            rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(self._waiting)
+            numbered = rows.withColumn("delivery", delivery)
+            numbered.write.partitionBy("delivery").parquet(self._waiting)
         storage.make_folder(self._spark, self._inbox)
         self.stream = dataset.watch(self._spark, self._inbox)
 

@@ -6,9 +6,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from moodwire.model.classifier import SentimentModel
 from moodwire.operators.predictions import predict, predict_queue
-from moodwire.sources.messages import HEADLINE_TOPIC, POSITION
+from moodwire.sources.messages import POSITION
 from moodwire.streaming.target import Target, append_to_table
-from moodwire.streaming.topic import consume
 
 
 def score_queue(
@@ -22,9 +21,6 @@ def score_queue(
     return append_to_table(predictions, target, "utc_day")
 
 
-def score_topic(
-    messages: DataFrame, model: SentimentModel, target: Target, topic: str = HEADLINE_TOPIC
-) -> StreamingQuery:
-    """Score every message of the topic once. A corrupt one is flagged and scores as empty text."""
-    predictions = predict(consume(messages, topic), model, *POSITION, "corrupt")
-    return append_to_table(predictions, target, "utc_day")
+def score_messages(decoded: DataFrame, model: SentimentModel, target: Target) -> StreamingQuery:
+    """Score every decoded message. A corrupt one keeps its flag and scores as empty text."""
+    return append_to_table(predict(decoded, model, *POSITION, "corrupt"), target, "utc_day")

@@ -2,7 +2,6 @@
 
 import time
 from collections.abc import Iterator
-from datetime import date
 from enum import StrEnum
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,11 +10,13 @@ from pyspark.sql.streaming import StreamingQuery
 from moodwire.model.classifier import SentimentModel
 from moodwire.operators import dashboard
 from moodwire.operators.predictions import predict
+from moodwire.sources.datasets import MESSAGES, RESPONSES, Dataset
 from moodwire.sources.messages import HEADLINE_TOPIC
 from moodwire.streaming.admission import admit, poll_arrivals, topic_arrivals
 from moodwire.streaming.target import Target
 
 REFRESH_SECONDS = 3.0
+SHORTEST_WAIT_SECONDS = 0.01
 
 
 class Mode(StrEnum):
@@ -24,6 +25,10 @@ class Mode(StrEnum):
     QUEUE = "queue"
     TOPIC = "topic"
 
+    @property
+    def dataset(self) -> Dataset:
+        return MESSAGES if self is Mode.TOPIC else RESPONSES
+
 
 def start(
     mode: Mode | str,
@@ -34,22 +39,38 @@ def start(
 ) -> StreamingQuery:
     """Score the first arrival of every title into the predictions table."""
     arrivals = topic_arrivals(stream, topic) if Mode(mode) is Mode.TOPIC else poll_arrivals(stream)
-    return admit(arrivals.drop("description"), target, lambda new: predict(new, model, "arrival"))
+    return admit(
+        arrivals.drop("description"),
+        target,
+        prepare=lambda headlines: predict(headlines, model, "arrival"),
+        partition_by=["utc_day"],
+    )
+
 
+def read_panels(spark: SparkSession, target: Target) -> DataFrame:
+    """Both dashboard panels from what the service's table holds now."""
+    return dashboard.panels(target.read(spark), "arrival")
 
-def read_panels(
-    spark: SparkSession, target: Target, tie_break: str = "arrival", since: date | None = None
-) -> DataFrame:
-    """Both dashboard panels from what the table holds now."""
-    return dashboard.panels(target.read(spark), tie_break, since)
 
+def watch_panels(
+    spark: SparkSession,
+    target: Target,
+    query: StreamingQuery,
+    seconds: float = REFRESH_SECONDS,
+    tie_break: str = "arrival",
+) -> Iterator[DataFrame]:
+    """The panels at a steady pace while ``query`` appends to the table, and once after its end.
 
-def refreshes(query: StreamingQuery, seconds: float = REFRESH_SECONDS) -> Iterator[int]:
-    """Count from 1 at a steady pace for as long as ``query`` runs, and raise its error if it fails."""
-    number = 0
+    A row that has dropped out of the panels cannot return, so each refresh reads only the days
+    from its predecessor's oldest row on. If the query fails, its error is raised here.
+    """
+    since, ended = None, False
     while True:
         due = time.monotonic() + seconds
-        number += 1
-        yield number
-        if query.awaitTermination(max(due - time.monotonic(), 0.001)):
+        shown = dashboard.panels(target.read(spark), tie_break, since).orderBy("recency").toArrow()
+        if len(shown) == dashboard.CHART_ROWS:
+            since = shown["utc_day"][-1].as_py()
+        yield spark.createDataFrame(shown)
+        if ended:
             return
+        ended = query.awaitTermination(max(due - time.monotonic(), SHORTEST_WAIT_SECONDS))

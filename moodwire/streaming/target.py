@@ -57,20 +57,19 @@ class Target:
         spark.catalog.refreshTable(self.table)
         return spark.table(self.table)
 
-    def is_registered(self, spark: SparkSession) -> bool:
-        """Whether the catalog knows the table. A namesake in another folder is an error."""
+    def check_name(self, spark: SparkSession) -> None:
+        """Refuse a name that the catalog has for another folder, whose table we would write to."""
         if not spark.catalog.tableExists(self.table):
-            return False
-        details = {row[0]: row[1] for row in spark.sql(f"DESCRIBE EXTENDED {self.table}").collect()}
-        location = details.get("Location")
-        if not location or storage.qualified(spark, location) != storage.qualified(spark, self.rows_path):
+            return
+        details = spark.sql(f"DESCRIBE EXTENDED {self.table}").collect()
+        locations = [storage.qualified(spark, row[1]) for row in details if row[0] == "Location"]
+        if storage.qualified(spark, self.rows_path) not in locations:
             raise ValueError(f"the name {self.table} is taken by a table outside {self.folder}")
-        return True
 
 
 def append_to_table(stream: DataFrame, target: Target, *partition_by: str) -> StreamingQuery:
     """Append a stream's rows exactly once: the file sink's log skips a replayed batch."""
-    target.is_registered(stream.sparkSession)
+    target.check_name(stream.sparkSession)
     with _writer(stream, target) as writer:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
@@ -81,8 +80,13 @@ def for_each_batch(
     stream: DataFrame, target: Target, write: Callable[[DataFrame, int], None]
 ) -> StreamingQuery:
     """Call ``write(rows, batch_id)`` with each batch's new or changed rows, at least once."""
+
+    def write_and_tidy(rows: DataFrame, batch_id: int) -> None:
+        with storage.scratch_scope(rows.sparkSession):
+            write(rows, batch_id)
+
     with _writer(stream, target) as writer:
-        return writer.outputMode("update").foreachBatch(write).start()
+        return writer.outputMode("update").foreachBatch(write_and_tidy).start()
 
 
 def preview(stream: DataFrame, view: str, max_rows: int = 1_000) -> StreamingQuery:
@@ -110,7 +114,7 @@ def _writer(stream: DataFrame, target: Target) -> Iterator[DataStreamWriter]:
         conf.set(key, STATE_DEFAULTS[key])
     trigger = {"processingTime": target.every} if target.every else {"availableNow": True}
     try:
-        yield stream.writeStream.option("checkpointLocation", target.progress_path).trigger(**trigger)
+        yield stream.writeStream.trigger(**trigger).options(checkpointLocation=target.progress_path)
     finally:
         for key in added:
             conf.unset(key)

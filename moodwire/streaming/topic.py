@@ -1,4 +1,8 @@
-"""Consuming a topic whose messages may be delivered more than once."""
+"""Consuming an archived or mirrored topic, whose messages may be delivered more than once.
+
+This costs one state entry per message. A stream from the Kafka connector does not need it: Spark
+reads each offset once, so ``messages.decode_topic`` is enough there.
+"""
 
 from datetime import datetime
 

@@ -9,10 +9,15 @@ from moodwire import storage
 DAY = "utc_day"
 
 
+def empty(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """No rows, in a form that the optimizer removes from joins and unions."""
+    return spark.createDataFrame([], schema).limit(0)
+
+
 def read(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """The table at ``path``, which is empty until something has been written there."""
     if not storage.exists(spark, path):
-        return spark.createDataFrame([], schema).limit(0)
+        return empty(spark, schema)
     return spark.read.schema(schema).parquet(path).select(*schema.names)
 
 
