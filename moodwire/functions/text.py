@@ -11,8 +11,8 @@ from moodwire.functions.reuse import using
 # The 29 Unicode white space characters; the highest is the ideographic space.
 WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3000 + 1))))
 
-ASCII_WORD_CHARACTER = "[a-z0-9_]"
-ASCII_TOKEN = f"{ASCII_WORD_CHARACTER}+"
+# In Spark's patterns a word character is an ASCII letter, a digit or the underscore.
+ASCII_TOKEN = r"\w+"
 UNICODE_TOKEN = r"[\p{L}\p{M}\p{Nd}_]+"
 
 
@@ -39,8 +39,7 @@ def tokens(text: Column | str, pattern: str = ASCII_TOKEN) -> Column:
 def has_token(text: Column | str, token: str) -> Column:
     """Whether ``token`` is one of the text's ASCII tokens; much cheaper than listing them."""
     lowered = F.lower(or_empty(text))
-    whole = f"(?<!{ASCII_WORD_CHARACTER}){re.escape(token)}(?!{ASCII_WORD_CHARACTER})"
-    return lowered.contains(token) & lowered.rlike(whole)
+    return lowered.contains(token) & lowered.rlike(rf"(?<!\w){re.escape(token)}(?!\w)")
 
 
 def without(words: Column, stop_words: Collection[str]) -> Column:

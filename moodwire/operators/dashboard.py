@@ -43,10 +43,12 @@ def panels(predictions: DataFrame, tie_break: str = "seq", since: date | None =
     """
     if since is not None:
         predictions = predictions.where(F.col("utc_day") >= since)
-    recency = F.row_number().over(Window.orderBy(*newest_first(tie_break)))
+    sortable = F.struct("ingested_at", tie_break, F.struct("*").alias("row"))
     return (
         latest(predictions, CHART_ROWS, tie_break)
-        .withColumn("recency", recency)
+        .agg(F.sort_array(F.collect_list(sortable), asc=False).alias("chart"))
+        .select(F.posexplode("chart.row").alias("place", "row"))
+        .select("row.*", (F.col("place") + 1).alias("recency"))
         .withColumn("listed", F.col("recency") <= LIST_ROWS)
         .withColumn("sentiment_cnt", F.count("*").over(Window.partitionBy("sentiment")))
     )

@@ -20,7 +20,7 @@ def search(headlines: DataFrame, terms: str | None = None, lang: str | None = No
     Either test is skipped if its argument is ``None``. ``in_title`` tells whether the title alone
     matches. Works in batch and on a stream.
     """
-    wanted = re.findall(ASCII_TOKEN, (terms or "").lower())
+    wanted = re.findall(ASCII_TOKEN, (terms or "").lower(), re.ASCII)
     if lang is not None:
         headlines = headlines.where(F.col("lang") == lang)
     in_title = F.lit(True)

@@ -11,8 +11,10 @@ from moodwire.operators.titles import keyed
 
 # 2**14 HyperLogLog registers give a standard error of 0.8%.
 REGISTER_BITS = 14
-# An estimated quantile is off by at most one part in this many of the rows.
-QUANTILE_ACCURACY = 2_000
+# An estimated quantile is off by at most one part in this many of the rows. Summaries grow with
+# it, and a busy source has one to merge from every task.
+DELAY_ACCURACY = 500
+SCORE_ACCURACY = 2_000
 DELAY_PERCENTILES = (50, 90, 99)
 QUANTILES_PER_LABEL = 500
 # With this many counters, a term's count is off by less than 0.00025 of all occurrences.
@@ -50,7 +52,7 @@ def ingest_delays(predictions: DataFrame) -> DataFrame:
     """Per source, percentiles and the maximum of the seconds from publication to ingestion."""
     delay = seconds_between("published_at", "ingested_at")
     shares = [percentile / 100 for percentile in DELAY_PERCENTILES]
-    quantiles = F.percentile_approx(delay, shares, QUANTILE_ACCURACY)
+    quantiles = F.percentile_approx(delay, shares, DELAY_ACCURACY)
     return (
         predictions.where(F.col("published_at").isNotNull() & F.col("ingested_at").isNotNull())
         .groupBy(or_empty("source").alias("source"))
@@ -66,10 +68,10 @@ def daily_auc(judged: DataFrame) -> DataFrame:
     """Per day, exact label counts and an estimate of the area under the ROC curve.
 
     Evenly spaced quantiles stand in for each label's scores. Unlike fixed score bands, they bound
-    the error however the scores cluster: by 1 / QUANTILES_PER_LABEL + 2 / QUANTILE_ACCURACY.
+    the error however the scores cluster: by 1 / QUANTILES_PER_LABEL + 2 / SCORE_ACCURACY.
     """
     shares = ", ".join(f"{(i + 0.5) / QUANTILES_PER_LABEL}D" for i in range(QUANTILES_PER_LABEL))
-    quantiles = F.percentile_approx("p_positive", F.expr(f"array({shares})"), QUANTILE_ACCURACY)
+    quantiles = F.percentile_approx("p_positive", F.expr(f"array({shares})"), SCORE_ACCURACY)
     label, day = F.col("label"), Window.partitionBy("utc_day")
 
     def rows_labelled(value: int) -> Column:

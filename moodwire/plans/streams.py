@@ -24,8 +24,8 @@ def stream_poll_ingest(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Admit each title's first article as responses arrive; failed ones are quarantined."""
     target = inputs.target(spark, out_dir, "polled_headlines")
     responses = inputs.replay(spark, data_dir, RESPONSES, target)
-    arrivals = admission.poll_arrivals(responses.stream)
-    play(lambda: admission.admit(arrivals, target), responses)
+    admitted = admission.admit(admission.poll_arrivals(responses.stream))
+    play(lambda: admission.store(admitted, target), responses)
     return target.read(spark).select("title_key", *admission.HEADLINE, "ingested_at", "arrival.*")
 
 

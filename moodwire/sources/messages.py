@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from moodwire.functions.json import parse_object
 from moodwire.functions.reuse import computed_once
-from moodwire.functions.text import is_blank, or_empty
+from moodwire.functions.text import is_blank, or_empty, stripped
 from moodwire.functions.times import format_time, parse_time
 
 HEADLINE_TOPIC = "news-headlines"
@@ -24,7 +24,7 @@ def decode(messages: DataFrame) -> DataFrame:
     """
     members = ", ".join(f"{name} string" for name in (*TEXT_MEMBERS, *TIME_MEMBERS))
     text = F.try_validate_utf8(F.col("msg_value").cast("string"))
-    empty = F.col("msg_value").isNull() | (text.isNotNull() & is_blank(text))
+    empty = F.col("msg_value").isNull() | stripped(text).eqNullSafe("")
     content = F.col("content")
     columns = {
         **{name: content[name] for name in TEXT_MEMBERS},

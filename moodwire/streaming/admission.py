@@ -4,9 +4,7 @@ Both kinds of input are first brought into one shape, "arrivals": a headline's c
 ``arrival``, and for unusable input a ``problem`` and the ``payload`` as it came.
 """
 
-from collections.abc import Callable, Sequence
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -45,29 +43,24 @@ def topic_arrivals(messages: DataFrame, topic: str = HEADLINE_TOPIC) -> DataFram
     )
 
 
-def admit(
-    arrivals: DataFrame,
-    target: Target,
-    prepare: Callable[[DataFrame], DataFrame] = lambda headlines: headlines,
-    partition_by: Sequence[str] = (),
-) -> StreamingQuery:
-    """Append each new title's headline to the table, after passing it through ``prepare``.
+def admit(arrivals: DataFrame) -> DataFrame:
+    """Each title's first arrival with its ``title_key``, and each unusable input once."""
+    keys = {"title_key": stripped("title"), "problem_key": F.when(_unusable(), F.col("arrival"))}
+    candidates = arrivals.withColumns(keys).where(_unusable() | (F.col("title_key") != ""))
+    return first_arrivals(candidates, list(keys), F.col("arrival")).drop("problem_key")
+
 
-    Blank titles are dropped. Unusable input goes to ``<table>_quarantine``, once per arrival.
-    """
-    unusable = F.col("problem").isNotNull()
-    keys = {"title_key": stripped("title"), "problem_key": F.when(unusable, F.col("arrival"))}
-    candidates = arrivals.withColumns(keys).where(unusable | (F.col("title_key") != ""))
-    news = first_arrivals(candidates, list(keys), F.col("arrival")).drop("problem_key")
+def store(admitted: DataFrame, target: Target, *partition_by: str) -> StreamingQuery:
+    """Append admitted headlines to the table, and unusable input to ``<table>_quarantine``."""
 
     def headlines(rows: DataFrame) -> DataFrame:
-        return prepare(rows.where(~unusable).drop("problem", "payload"))
+        return rows.where(~_unusable()).drop("problem", "payload")
 
     def rejects(rows: DataFrame) -> DataFrame:
-        return rows.where(unusable).select("arrival", "problem", "payload")
+        return rows.where(_unusable()).select("arrival", "problem", "payload")
 
-    table = AppendTable(target, headlines(news), [*partition_by, BATCH_ID])
-    quarantine = AppendTable(target.beside(QUARANTINE), rejects(news))
+    table = AppendTable(target, headlines(admitted), [*partition_by, BATCH_ID])
+    quarantine = AppendTable(target.beside(QUARANTINE), rejects(admitted))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
@@ -77,4 +70,8 @@ def admit(
         finally:
             batch.unpersist()
 
-    return for_each_batch(news, target, write)
+    return for_each_batch(admitted, target, write)
+
+
+def _unusable() -> Column:
+    return F.col("problem").isNotNull()

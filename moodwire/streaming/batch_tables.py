@@ -21,28 +21,32 @@ class AppendTable:
     def __init__(self, target: Target, like: DataFrame, partition_by: Sequence[str] = (BATCH_ID,)):
         self._target = target
         self._spark = like.sparkSession
+        self._partition_by = partition_by
         target.check_name(self._spark)
         if not self._spark.catalog.tableExists(target.table):
-            self._register(like.withColumn(BATCH_ID, F.lit(0).cast("long")), partition_by)
-        self._columns = self._spark.table(target.table).columns
+            self._register(like.withColumn(BATCH_ID, F.lit(0).cast("long")))
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
-        """Store one batch. Without rows, nothing is written."""
-        stamped = rows.withColumn(BATCH_ID, F.lit(batch_id)).select(*self._columns)
-        stamped.write.insertInto(self._target.table, overwrite=True)
+        """Store one batch in well-sized files. Without rows, nothing is written."""
+        # Starting from the table gives its column order, and also our own session: a stateful
+        # query's session has no adaptive execution and would leave a file per state partition.
+        layout = self._spark.table(self._target.table).limit(0)
+        stamped = layout.unionByName(rows.withColumn(BATCH_ID, F.lit(batch_id)))
+        balanced = stamped.hint("rebalance", *self._partition_by)
+        balanced.write.insertInto(self._target.table, overwrite=True)
 
     def read(self) -> DataFrame:
         """All stored rows with their ``batch_id``."""
         return self._target.read(self._spark)
 
-    def _register(self, like: DataFrame, partition_by: Sequence[str]) -> None:
+    def _register(self, like: DataFrame) -> None:
         columns = ", ".join(f"`{name}` {kind}" for name, kind in like.dtypes)
         table, path = self._target.table, self._target.rows_path
         written_before = storage.exists(self._spark, path)
         self._spark.sql(
             f"CREATE TABLE {table} ({columns}) USING parquet "
             "OPTIONS (partitionOverwriteMode 'dynamic') "
-            f"PARTITIONED BY ({', '.join(partition_by)}) LOCATION :path",
+            f"PARTITIONED BY ({', '.join(self._partition_by)}) LOCATION :path",
             args={"path": storage.qualified(self._spark, path)},
         )
         if written_before:

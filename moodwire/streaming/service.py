@@ -7,12 +7,12 @@ from enum import StrEnum
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from moodwire.functions.times import utc_day
 from moodwire.model.classifier import SentimentModel
 from moodwire.operators import dashboard
-from moodwire.operators.predictions import predict
 from moodwire.sources.datasets import MESSAGES, RESPONSES, Dataset
 from moodwire.sources.messages import HEADLINE_TOPIC
-from moodwire.streaming.admission import admit, poll_arrivals, topic_arrivals
+from moodwire.streaming.admission import admit, poll_arrivals, store, topic_arrivals
 from moodwire.streaming.target import Target
 
 REFRESH_SECONDS = 3.0
@@ -39,12 +39,8 @@ def start(
 ) -> StreamingQuery:
     """Score the first arrival of every title into the predictions table."""
     arrivals = topic_arrivals(stream, topic) if Mode(mode) is Mode.TOPIC else poll_arrivals(stream)
-    return admit(
-        arrivals.drop("description"),
-        target,
-        prepare=lambda headlines: predict(headlines, model, "arrival"),
-        partition_by=["utc_day"],
-    )
+    scored = model.score(admit(arrivals.drop("description")))
+    return store(scored.select("*", utc_day("ingested_at")).drop("title_key"), target, "utc_day")
 
 
 def read_panels(spark: SparkSession, target: Target) -> DataFrame:

@@ -50,8 +50,8 @@ def test_each_title_is_admitted_at_its_first_arrival(spark, inbox, target):
         [response(4, "b ", "c")],
     ]
 
-    arrivals = admission.poll_arrivals(polls.stream)
-    run_with_crashes(lambda: admission.admit(arrivals, target), target, polls, batches)
+    news = admission.admit(admission.poll_arrivals(polls.stream))
+    run_with_crashes(lambda: admission.store(news, target), target, polls, batches)
 
     admitted = rows(target.read(spark), "title", "arrival.*")
     assert admitted == [(" a", 1, 1), ("b", 2, 0), ("c", 4, 1)]
@@ -61,18 +61,18 @@ def test_each_title_is_admitted_at_its_first_arrival(spark, inbox, target):
 
 def test_a_job_finds_its_table_again_when_the_catalog_has_forgotten_it(spark, inbox, target):
     polls = inbox(RESPONSES)
-    arrivals = admission.poll_arrivals(polls.stream)
+    news = admission.admit(admission.poll_arrivals(polls.stream))
     polls.add([response(1, "a")])
-    admission.admit(arrivals, target).awaitTermination()
+    admission.store(news, target).awaitTermination()
 
     spark.sql(f"DROP TABLE {target.table}")
     polls.add([response(2, "a", "b")])
-    admission.admit(arrivals, target).awaitTermination()
+    admission.store(news, target).awaitTermination()
 
     assert rows(target.read(spark), "title", "arrival.response_id") == [("a", 1), ("b", 2)]
     assert all(spark.conf.get(key, None) is None for key in STATE_DEFAULTS)
     with pytest.raises(ValueError, match="is taken"):
-        admission.admit(arrivals, replace(target, folder=f"{target.folder}-other"))
+        admission.store(news, replace(target, folder=f"{target.folder}-other"))
 
 
 def test_a_table_name_cannot_carry_sql():
