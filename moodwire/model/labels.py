@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moodwire.functions.sentiment import LABELS, POSITIVE
-from moodwire.operators.joins import lookup
+from moodwire.operators.joins import salted_lookup
 from moodwire.operators.ordered import aggregate_earlier
 
 
@@ -50,4 +50,4 @@ def with_frequency_index(labelled: DataFrame) -> DataFrame:
         place=(F.sum, F.lit(1)),
     )
     index = F.coalesce("place", F.lit(0)).cast("int").alias("frequency_index")
-    return lookup(rows, ranked.select("_label", index), "_label").drop("_label")
+    return salted_lookup(rows, ranked.select("_label", index), "_label").drop("_label")

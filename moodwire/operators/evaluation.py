@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from moodwire import storage
 from moodwire.functions.sentiment import is_positive, is_probability, p_positive, score_band
 from moodwire.functions.text import or_empty
-from moodwire.operators.joins import lookup
+from moodwire.operators.joins import salted_lookup
 from moodwire.operators.ordered import aggregate_earlier
 
 
@@ -20,7 +20,7 @@ def with_labels(predictions: DataFrame, examples: DataFrame) -> DataFrame:
     labels = examples.groupBy(F.col("text").alias("title")).agg(
         F.max_by("label", "example_id").alias("label")
     )
-    return lookup(predictions, labels, "title")
+    return salted_lookup(predictions, labels, "title")
 
 
 def judge(predictions: DataFrame, examples: DataFrame) -> DataFrame:

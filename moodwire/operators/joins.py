@@ -1,26 +1,52 @@
-"""Joins that hold up when one key has a large share of the rows."""
+"""Joins that hold up when one key has a large share of the rows.
+
+In both lookups, ``rows`` may be skewed, while ``table`` may be of any size but holds a key once.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from moodwire.session import shuffle_partitions
+
 BROADCAST_BYTES = 64 * 1024 * 1024
+# A key is hot from about 5,000 rows on. Any beyond the most frequent ones have under 0.5% of all.
+SAMPLE_SHARE = 0.002
+MIN_SAMPLED_ROWS = 10
+MAX_HOT_KEYS = 200
 
 
 def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """Join skewed ``rows`` to a ``table`` of any size that holds each ``key`` once.
+    """A join whose hot keys adaptive execution splits over many tasks. Reads ``rows`` only once.
 
-    Adaptive execution splits a hot key over many tasks, but not if the join shares a shuffle
-    with an aggregation on the same key before or after it. Joining on the key's hash as well
-    gives the join shuffles of its own, so the split always applies.
+    Spark does not split a join that shares a shuffle with an aggregation on the same key before
+    or after it. Joining on the key's hash as well gives the join shuffles of its own.
     """
+    joined = _hashed(rows, key).join(_hashed(table, key), ["_key_hash", key], how)
+    return joined.drop("_key_hash")
+
 
-    def hashed(side: DataFrame) -> DataFrame:
-        return side.withColumn("_key_hash", F.xxhash64(key))
+def salted_lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """A join whose hot keys are found in a sample and salted; for ``rows`` that are cheap to read.
 
-    return hashed(rows).join(hashed(table), ["_key_hash", key], how).drop("_key_hash")
+    Adaptive execution goes by compressed bytes, so it underrates a key whose rows are all alike.
+    The salt is the number of the reading task, which a retry of that task reproduces.
+    """
+    sampled = _hashed(rows, key).sample(SAMPLE_SHARE, seed=0).groupBy("_key_hash").count()
+    hot = sampled.where(F.col("count") >= MIN_SAMPLED_ROWS).sort(F.desc("count")).take(MAX_HOT_KEYS)
+    if not hot:
+        return lookup(rows, table, key, how)
+    is_hot = F.xxhash64(key).isin([row["_key_hash"] for row in hot])
+    salts = F.when(is_hot, shuffle_partitions(rows.sparkSession)).otherwise(1)
+    salted = rows.withColumn("_salt", F.spark_partition_id() % salts)
+    copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.join(copied, [key, "_salt"], how).drop("_salt")
 
 
 def broadcast_if_small(table: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
     """Measure ``table`` and mark it for broadcast if it fits; a larger one is left to a shuffle."""
     size = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
     return F.broadcast(table) if size <= max_bytes else table
+
+
+def _hashed(side: DataFrame, key: str) -> DataFrame:
+    return side.withColumn("_key_hash", F.xxhash64(key))

@@ -13,6 +13,7 @@ from pyspark.sql.types import ArrayType
 
 from moodwire import storage
 from moodwire.functions.reuse import computed_once
+from moodwire.session import shuffle_partitions
 
 SLICES_PER_TASK = 4
 MAX_SLICES = 20_000
@@ -31,7 +32,7 @@ def aggregate_earlier(
     ``order`` is ascending and must be unique within a group. A group's first row gets null. The
     previous row itself is the ``F.max`` of a struct that begins with the order columns.
     """
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_partitions(rows.sparkSession)
     rows = storage.materialize(rows)
     cuts = cut_points(rows, [*group, *order], min(SLICES_PER_TASK * tasks, MAX_SLICES))
     sliced = rows.select(

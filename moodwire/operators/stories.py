@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from moodwire import storage
 from moodwire.functions.times import MICROS_PER_SECOND, micros_between
 from moodwire.operators.components import connected_components
-from moodwire.operators.joins import lookup
+from moodwire.operators.joins import salted_lookup
 from moodwire.operators.ordered import aggregate_earlier
 from moodwire.operators.titles import keyed
 
@@ -25,7 +25,7 @@ def first_reports(headlines: DataFrame) -> DataFrame:
     )
     lag = micros_between("broke_at", "reported_at")
     return (
-        lookup(reports, shared, "title_key", "left")
+        salted_lookup(reports, shared, "title_key", "left")
         .groupBy("source")
         .agg(
             F.count("*").alias("titles"),
@@ -50,7 +50,7 @@ def revisions(headlines: DataFrame) -> DataFrame:
         .where("edited")
         .drop("edited")
     )
-    starts = _version_starts(lookup(sightings, end_marks, "url", "left_semi"))
+    starts = _version_starts(salted_lookup(sightings, end_marks, "url", "left_semi"))
     closed = aggregate_earlier(
         starts.unionByName(end_marks, allowMissingColumns=True),
         group=["url"],
@@ -84,13 +84,15 @@ def story_groups(headlines: DataFrame) -> DataFrame:
             F.min("seq").alias("node"), F.sum("sightings").alias("sightings")
         )
     )
-    links = lookup(pairs.where(F.col("url") != ""), titles, "title_key").select("url", "node")
+    links = storage.materialize(
+        salted_lookup(pairs.where(F.col("url") != ""), titles, "title_key").select("url", "node")
+    )
     hubs = links.groupBy("url").agg(F.min("node").alias("hub"), F.count("*").alias("titles"))
-    edges = lookup(links, hubs.where(F.col("titles") > 1), "url").select("hub", "node")
+    edges = salted_lookup(links, hubs.where(F.col("titles") > 1), "url").select("hub", "node")
     components = connected_components(edges.toDF("left", "right"))
 
     members = storage.materialize(
-        lookup(titles, components, "node", "left").withColumn(
+        titles.join(components, "node", "left").withColumn(
             "component", F.coalesce("component", "node")
         )
     )
@@ -99,7 +101,7 @@ def story_groups(headlines: DataFrame) -> DataFrame:
         F.count("*").alias("story_titles"),
         F.sum("sightings").alias("story_sightings"),
     )
-    return lookup(members.select("title_key", "component"), stories, "component").drop("component")
+    return salted_lookup(members, stories, "component").drop("component", "node", "sightings")
 
 
 def _version_starts(sightings: DataFrame) -> DataFrame:

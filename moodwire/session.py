@@ -1,15 +1,17 @@
-"""A Spark session for the command line. Library functions work with any session."""
+"""Spark sessions. The command line builds its own; library functions work with any."""
 
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 SETTINGS = {
     # Only for display: no result depends on the session's zone.
     "spark.sql.session.timeZone": "UTC",
     # Unlike the INT96 default, this type has statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Recording the call site of every column expression doubles the time to build a plan.
+    # Recording the call site of every column expression slows down the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -20,3 +22,13 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. The master and all sizes come from ``settings`` or spark-submit."""
     builder = SparkSession.builder.appName("moodwire")
     return builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks that a shuffle feeds, before any adaptation."""
+    return int(spark.conf.get(SHUFFLE_PARTITIONS))
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run on this machine."""
+    return spark.sparkContext.master.startswith("local")

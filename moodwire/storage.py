@@ -12,7 +12,11 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from moodwire.session import is_local
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+# A Parquet row group is read by one task. Small ones let many tasks share what a few have written.
+SPLITTABLE = {"parquet.block.size": str(4 * 1024 * 1024)}
 
 _scratch_scope: ContextVar[list[str]] = ContextVar("scratch_scope")
 
@@ -23,7 +27,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not context.master.startswith("local"):
+    if not is_local(spark):
         raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="moodwire-"))
     return context.getCheckpointDir()
@@ -42,7 +46,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = fresh_folder(spark, "scratch")
-    rows.write.parquet(folder)
+    rows.write.options(**SPLITTABLE).parquet(folder)
     scope = _scratch_scope.get(None)
     if scope is None:
         file_system, path = _locate(spark, folder)

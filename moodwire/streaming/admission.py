@@ -12,7 +12,7 @@ from moodwire.functions.text import stripped
 from moodwire.sources.datasets import MESSAGES
 from moodwire.sources.messages import HEADLINE_TOPIC, decode_topic
 from moodwire.sources.responses import explode_articles, parse_responses
-from moodwire.streaming.batch_tables import BATCH_ID, AppendTable
+from moodwire.streaming.batch_tables import AppendTable
 from moodwire.streaming.dedup import first_arrivals
 from moodwire.streaming.target import Target, for_each_batch
 
@@ -59,7 +59,7 @@ def store(admitted: DataFrame, target: Target, *partition_by: str) -> StreamingQ
     def rejects(rows: DataFrame) -> DataFrame:
         return rows.where(_unusable()).select("arrival", "problem", "payload")
 
-    table = AppendTable(target, headlines(admitted), [*partition_by, BATCH_ID])
+    table = AppendTable(target, headlines(admitted), *partition_by)
     quarantine = AppendTable(target.beside(QUARANTINE), rejects(admitted))
 
     def write(batch: DataFrame, batch_id: int) -> None:

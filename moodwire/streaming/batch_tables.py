@@ -2,6 +2,8 @@
 
 Spark hands a batch over again if the job stopped before recording it. Each batch therefore writes
 only partitions of its own, and a second delivery replaces them with the same rows.
+
+Every constructor takes ``like``: any DataFrame, streaming or not, with the table's columns.
 """
 
 from collections.abc import Sequence
@@ -16,15 +18,21 @@ BATCH_ID = "batch_id"
 
 
 class AppendTable:
-    """Rows that never change once written. ``like`` is any DataFrame with the table's columns."""
+    """Rows that never change once written, each with its ``batch_id``.
+
+    Below any ``partition_by`` columns, the table is partitioned by ``batch_column``, which has
+    one value per batch.
+    """
 
-    def __init__(self, target: Target, like: DataFrame, partition_by: Sequence[str] = (BATCH_ID,)):
+    def __init__(
+        self, target: Target, like: DataFrame, *partition_by: str, batch_column: str = BATCH_ID
+    ):
         self._target = target
         self._spark = like.sparkSession
         self._partition_by = partition_by
         target.check_name(self._spark)
         if not self._spark.catalog.tableExists(target.table):
-            self._register(like.withColumn(BATCH_ID, F.lit(0).cast("long")))
+            self._register(like, [*partition_by, batch_column])
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
         """Store one batch in well-sized files. Without rows, nothing is written."""
@@ -36,17 +44,18 @@ class AppendTable:
         balanced.write.insertInto(self._target.table, overwrite=True)
 
     def read(self) -> DataFrame:
-        """All stored rows with their ``batch_id``."""
+        """All rows stored so far."""
         return self._target.read(self._spark)
 
-    def _register(self, like: DataFrame) -> None:
+    def _register(self, like: DataFrame, partition_by: Sequence[str]) -> None:
+        """Enter the table in the catalog, with the partitions that an earlier run has left."""
         columns = ", ".join(f"`{name}` {kind}" for name, kind in like.dtypes)
         table, path = self._target.table, self._target.rows_path
         written_before = storage.exists(self._spark, path)
         self._spark.sql(
-            f"CREATE TABLE {table} ({columns}) USING parquet "
+            f"CREATE TABLE {table} ({columns}, {BATCH_ID} bigint) USING parquet "
             "OPTIONS (partitionOverwriteMode 'dynamic') "
-            f"PARTITIONED BY ({', '.join(self._partition_by)}) LOCATION :path",
+            f"PARTITIONED BY ({', '.join(partition_by)}) LOCATION :path",
             args={"path": storage.qualified(self._spark, path)},
         )
         if written_before:
@@ -86,7 +95,7 @@ class SnapshotTable:
     def __init__(self, target: Target, like: DataFrame):
         slots = target.beside("slots")
         self._columns = like.columns
-        self._slots = AppendTable(slots, like.withColumn("slot", F.lit(0)), ["slot"])
+        self._slots = AppendTable(slots, like.withColumn("slot", F.lit(0)), batch_column="slot")
         like.sparkSession.sql(
             f"CREATE OR REPLACE VIEW {target.table} AS SELECT {', '.join(like.columns)} "
             f"FROM {slots.table} WHERE {BATCH_ID} = (SELECT max({BATCH_ID}) FROM {slots.table})"

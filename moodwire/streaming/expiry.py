@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from moodwire import storage
 from moodwire.functions.times import micros_between
-from moodwire.operators.joins import lookup
+from moodwire.operators.joins import salted_lookup
 from moodwire.operators.titles import keyed
 from moodwire.streaming.batch_tables import AppendTable, SnapshotTable
 from moodwire.streaming.target import Target, for_each_batch
@@ -58,7 +58,7 @@ def admissions(
     one admission, and for a busy title it is among the period's earliest few ``candidates``.
     Where it is not, a further pass resumes from the last certain admission.
     """
-    pending = lookup(sightings, suppressed, "title_key", "left")
+    pending = salted_lookup(sightings, suppressed, "title_key", "left")
     passes = []
     while True:
         walked = storage.materialize(_walk(pending, span, candidates))
@@ -66,7 +66,7 @@ def admissions(
         unfinished = walked.where("unfinished").select(F.inline(F.slice("admitted", -1, 1)))
         if unfinished.isEmpty():
             return reduce(DataFrame.union, passes)
-        pending = lookup(sightings, _suppressions(unfinished, span), "title_key")
+        pending = salted_lookup(sightings, _suppressions(unfinished, span), "title_key")
 
 
 def _walk(pending: DataFrame, span: int, candidates: int) -> DataFrame:

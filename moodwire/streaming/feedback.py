@@ -16,7 +16,7 @@ from moodwire import tables
 from moodwire.functions.sentiment import sentiment
 from moodwire.functions.times import MICROS_PER_SECOND, micros_between, period_number
 from moodwire.model.labels import usable
-from moodwire.operators.joins import lookup
+from moodwire.operators.joins import salted_lookup
 from moodwire.operators.ordered import aggregate_earlier
 from moodwire.streaming.batch_tables import BATCH_ID, AppendTable, UpsertTable
 from moodwire.streaming.target import Target, for_each_batch
@@ -34,14 +34,14 @@ def match_labels(
     """
     seconds = int(horizon.total_seconds())
     events = _events(predictions, labelled).withColumn("period", period_number("time", seconds))
-    journal = AppendTable(target.beside("journal"), events, ["period", BATCH_ID])
+    journal = AppendTable(target.beside("journal"), events, "period")
     matches = UpsertTable(target, tables.empty(events.sparkSession, MATCH_SCHEMA), ["example_id"])
 
     def write(batch: DataFrame, batch_id: int) -> None:
         journal.write(batch.distinct(), batch_id)
         periods = [row["period"] for row in batch.select("period").distinct().collect()]
         nearby = {period + step for period in periods for step in (-1, 0, 1)}
-        related = lookup(
+        related = salted_lookup(
             journal.read().where(F.col("period").isin(nearby)),
             batch.select("title").distinct(),
             "title",

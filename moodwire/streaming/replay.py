@@ -29,8 +29,8 @@ class Replay:
         self._waiting = f"{folder}/{dataset.name}/waiting"
         self._inbox = f"{folder}/{dataset.name}/inbox"
         if not storage.is_complete(self._spark, self._waiting):
-            numbered = rows.withColumn("delivery", delivery)
-            numbered.write.partitionBy("delivery").parquet(self._waiting)
+            writer = rows.withColumn("delivery", delivery).write.partitionBy("delivery")
+            writer.options(**storage.SPLITTABLE).parquet(self._waiting)
         storage.make_folder(self._spark, self._inbox)
         self.stream = dataset.watch(self._spark, self._inbox)
 

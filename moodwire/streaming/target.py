@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from moodwire import storage
+from moodwire.session import SHUFFLE_PARTITIONS, is_local, shuffle_partitions
 
 TABLE_NAME = re.compile(r"\w+(\.\w+){0,2}", re.ASCII)
 # An interval for ``Target.every``: start each batch as soon as the one before has ended.
@@ -70,10 +71,11 @@ class Target:
 def append_to_table(stream: DataFrame, target: Target, *partition_by: str) -> StreamingQuery:
     """Append a stream's rows exactly once: the file sink's log skips a replayed batch."""
     target.check_name(stream.sparkSession)
+    path = storage.qualified(stream.sparkSession, target.rows_path)
     with _writer(stream, target) as writer:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        return writer.format("parquet").option("path", target.rows_path).toTable(target.table)
+        return writer.format("parquet").option("path", path).toTable(target.table)
 
 
 def for_each_batch(
@@ -109,12 +111,19 @@ def running(query: StreamingQuery) -> Iterator[StreamingQuery]:
 def _writer(stream: DataFrame, target: Target) -> Iterator[DataStreamWriter]:
     """A query copies the session's settings as it starts, so ours can be taken back afterwards."""
     conf = stream.sparkSession.conf
-    added = [key for key in STATE_DEFAULTS if conf.get(key, None) is None]
+    defaults = {**STATE_DEFAULTS, SHUFFLE_PARTITIONS: _state_partitions(stream.sparkSession)}
+    added = [key for key in defaults if conf.get(key, None) is None]
     for key in added:
-        conf.set(key, STATE_DEFAULTS[key])
+        conf.set(key, defaults[key])
     trigger = {"processingTime": target.every} if target.every else {"availableNow": True}
     try:
         yield stream.writeStream.trigger(**trigger).options(checkpointLocation=target.progress_path)
     finally:
         for key in added:
             conf.unset(key)
+
+
+def _state_partitions(spark: SparkSession) -> int:
+    """For a session that names no number. Spark never adapts that of a stream's state."""
+    cores = spark.sparkContext.defaultParallelism
+    return cores if is_local(spark) else max(cores, shuffle_partitions(spark))

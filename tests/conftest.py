@@ -65,4 +65,5 @@ def trained_dir(spark, sample_model, tmp_path):
 
 @pytest.fixture
 def target(tmp_path):
-    return Target(f"table_{uuid.uuid4().hex}", str(tmp_path / "table"))
+    """The path is relative and has a space, both of which catalogs like to reinterpret."""
+    return Target(f"table_{uuid.uuid4().hex}", os.path.relpath(tmp_path / "a table"))
