@@ -100,7 +100,7 @@ class SentimentModel:
         return spark.createDataFrame(self.buckets)
 
     def save(self, spark: SparkSession, folder: str) -> None:
-        """Write the model to a new folder as a single Parquet row."""
+        """Write the model to a new or empty folder as a single Parquet row."""
         row = {
             "labels": LABELS,
             "n_buckets": features.BUCKETS,
@@ -109,7 +109,7 @@ class SentimentModel:
             "intercept": self.intercept,
             "buckets": self.buckets.to_pylist(),
         }
-        spark.createDataFrame(pa.Table.from_pylist([row], SAVED_SCHEMA)).write.parquet(folder)
+        storage.write_new(spark.createDataFrame(pa.Table.from_pylist([row], SAVED_SCHEMA)), folder)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "SentimentModel":

@@ -28,12 +28,9 @@ def ingest_polled_headlines(
     unreadable responses go to ``failed_responses`` with the reason. A rerun adds to neither.
     """
     out_dir = inputs.output_folder(spark, out_dir)
-    failed = F.col("failure").isNotNull()
-    parsed = responses.parse_responses(RESPONSES.read_spread(spark, data_dir))
-    parsed = storage.materialize(parsed.withColumn("body", F.when(failed, F.col("body"))))
-    tables.append_missing(
-        parsed.where(failed).drop("page"), f"{out_dir}/failed_responses", "response_id"
-    )
+    parsed = storage.materialize(responses.parse_responses(RESPONSES.read_spread(spark, data_dir)))
+    failed = parsed.where(F.col("failure").isNotNull()).drop("page")
+    tables.append_missing(failed, f"{out_dir}/failed_responses", "response_id")
     pages = parsed.select("response_id", "lang", "fetched_at", "page")
     headlines = titles.first_articles(responses.explode_articles(pages)).select(
         "title_key",

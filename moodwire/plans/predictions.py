@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodwire import tables
+from moodwire import storage, tables
 from moodwire.functions.sentiment import is_positive, p_positive
 from moodwire.functions.text import is_blank
 from moodwire.functions.times import is_on_day, utc_day
@@ -75,7 +75,8 @@ def compact_predictions(
 ) -> DataFrame:
     """Rewrite the stored predictions as ``compacted``, with each title's earliest row only.
 
-    Rows without a title, which malformed messages leave behind, go to ``untitled``.
+    Rows without a title, which malformed messages leave behind, go to ``untitled``. Tables that
+    are already there are kept, so each compaction needs an ``out_dir`` of its own.
     """
     out_dir = inputs.output_folder(spark, out_dir)
     stored = PREDICTIONS.read(spark, data_dir)
@@ -95,7 +96,11 @@ def validate_predictions(
 
 
 def approx_seen_titles(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Test the queued titles against ``seen_filter``, a saved Bloom filter of the scored ones."""
+    """Test the queued titles against ``seen_filter``, a saved Bloom filter of the scored ones.
+
+    The filter is built from the stored predictions only if ``out_dir`` does not hold one yet.
+    """
     path = f"{inputs.output_folder(spark, out_dir)}/seen_filter"
-    summary = tables.create(seen_filter.summarise(PREDICTIONS.read(spark, data_dir)), path)
-    return seen_filter.maybe_seen(QUEUE.read(spark, data_dir), summary)
+    if not storage.is_complete(spark, path):
+        storage.write_new(seen_filter.summarise(PREDICTIONS.read(spark, data_dir)), path)
+    return seen_filter.maybe_seen(QUEUE.read(spark, data_dir), spark.read.parquet(path))

@@ -25,7 +25,7 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     """Add ``page`` and ``failure``, of which exactly one is null.
 
     ``page`` lists the response's articles in a common shape. ``failure`` says why there are none:
-    ``no_answer``, ``http_error`` or ``unreadable_body``.
+    ``no_answer``, ``http_error`` or ``unreadable_body``. Only a failed response keeps its ``body``.
     """
     status = F.col("http_status")
     content = F.when(status < FIRST_ERROR_STATUS, _parse_body(F.col("body")))
@@ -34,11 +34,13 @@ def parse_responses(responses: DataFrame) -> DataFrame:
         .when(status >= FIRST_ERROR_STATUS, "http_error")
         .when(F.col("content").isNull(), "unreadable_body")
     )
-    return (
-        responses.withColumn("content", computed_once(content))
-        .withColumns({"failure": failure, "page": _page(F.col("content"))})
-        .drop("content")
-    )
+    columns = {
+        "failure": failure,
+        "page": _page(F.col("content")),
+        "body": F.when(F.col("content").isNull(), F.col("body")),
+    }
+    parsed = responses.withColumn("content", computed_once(content))
+    return parsed.withColumns(columns).drop("content")
 
 
 def explode_articles(parsed: DataFrame, keep_failed: bool = False) -> DataFrame:

@@ -17,6 +17,7 @@ from moodwire.session import is_local
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 # A Parquet row group is read by one task. Small ones let many tasks share what a few have written.
 SPLITTABLE = {"parquet.block.size": str(4 * 1024 * 1024)}
+MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 _scratch_scope: ContextVar[list[str]] = ContextVar("scratch_scope")
 
@@ -76,8 +77,17 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(located)
 
 
+def write_new(rows: DataFrame, folder: str, *partition_by: str, **options: str) -> None:
+    """Write Parquet to a missing or empty folder. Content of any kind there is an error."""
+    file_system, path = _locate(rows.sparkSession, folder)
+    if file_system.exists(path) and len(file_system.listStatus(path)) > 0:
+        raise FileExistsError(f"{folder} is not empty")
+    writer = rows.write.options(**MARK_SUCCESS, **options).partitionBy(list(partition_by))
+    writer.mode("append").parquet(folder)
+
+
 def is_complete(spark: SparkSession, folder: str) -> bool:
-    """Whether a Spark write to ``folder`` ran to its end."""
+    """Whether a ``write_new`` to ``folder`` ran to its end."""
     return exists(spark, f"{folder}/_SUCCESS")
 
 

@@ -22,13 +22,12 @@ QUARANTINE = "quarantine"
 
 def poll_arrivals(responses: DataFrame) -> DataFrame:
     """The articles of responses in storage order, stamped with the time of their poll."""
-    failure = F.col("failure")
     return explode_articles(parse_responses(responses), keep_failed=True).select(
         F.struct("response_id", "article_pos").alias("arrival"),
         *HEADLINE,
         F.col("fetched_at").alias("ingested_at"),
-        failure.alias("problem"),
-        F.when(failure.isNotNull(), F.col("body").cast("binary")).alias("payload"),
+        F.col("failure").alias("problem"),
+        F.col("body").cast("binary").alias("payload"),
     )
 
 

@@ -18,7 +18,7 @@ class Replay:
 
     The table is written out once, and a delivery then arrives by a single rename, so that a
     running stream never sees a part of one. A second replay on the same folder goes on where the
-    first ended.
+    first ended, with the rows that the first was given.
     """
 
     def __init__(
@@ -29,8 +29,8 @@ class Replay:
         self._waiting = f"{folder}/{dataset.name}/waiting"
         self._inbox = f"{folder}/{dataset.name}/inbox"
         if not storage.is_complete(self._spark, self._waiting):
-            writer = rows.withColumn("delivery", delivery).write.partitionBy("delivery")
-            writer.options(**storage.SPLITTABLE).parquet(self._waiting)
+            numbered = rows.withColumn("delivery", delivery)
+            storage.write_new(numbered, self._waiting, "delivery", **storage.SPLITTABLE)
         storage.make_folder(self._spark, self._inbox)
         self.stream = dataset.watch(self._spark, self._inbox)
 

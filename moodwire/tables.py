@@ -1,4 +1,4 @@
-"""Parquet tables that batch jobs write. Every way of writing here can safely be run again."""
+"""Parquet tables that batch jobs write. Except for ``append``, repeating a write is harmless."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +25,10 @@ def create(rows: DataFrame, path: str, by_day: bool = False) -> DataFrame:
     """Write ``rows`` as a new table unless a finished one is there, and return the table."""
     spark = rows.sparkSession
     if not storage.is_complete(spark, path):
-        (_day_writer(rows) if by_day else rows.write).parquet(path)
+        if by_day:
+            storage.write_new(_balanced_by_day(rows), path, DAY)
+        else:
+            storage.write_new(rows, path)
     return read(spark, path, rows.schema)
 
 
@@ -43,7 +46,8 @@ def append_missing(rows: DataFrame, path: str, key: str) -> DataFrame:
 
 def replace_days(rows: DataFrame, path: str) -> DataFrame:
     """Replace the ``utc_day`` partitions that occur in ``rows``, and return the whole table."""
-    _day_writer(rows).option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(path)
+    writer = _balanced_by_day(rows).write.partitionBy(DAY)
+    writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(path)
     return read(rows.sparkSession, path, rows.schema)
 
 
@@ -54,14 +58,15 @@ def upsert(rows: DataFrame, path: str, key: str) -> DataFrame:
     """
     rows = storage.materialize(rows)
     table = read(rows.sparkSession, path, rows.schema)
-    days = [row[DAY] for row in rows.select(DAY).distinct().collect()]
+    day = F.unix_date(DAY)
+    days = [number for (number,) in rows.select(day).distinct().collect()]
     if not days:
         return table
-    touched = F.col(DAY).isin(days) | (F.col(DAY).isNull() & F.lit(None in days))
+    touched = day.isin(days) | (day.isNull() & F.lit(None in days))
     kept = table.where(touched).join(rows.select(key), key, "left_anti")
     return replace_days(rows.unionByName(kept), path)
 
 
-def _day_writer(rows: DataFrame):
+def _balanced_by_day(rows: DataFrame) -> DataFrame:
     """Rebalancing gives small days one file each and spreads a large day over many tasks."""
-    return rows.hint("rebalance", DAY).write.partitionBy(DAY)
+    return rows.hint("rebalance", DAY)

@@ -1,7 +1,6 @@
 import math
 
 import pytest
-from pyspark.errors import AnalysisException
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import IDF, HashingTF
@@ -85,11 +84,11 @@ def test_a_corpus_with_nothing_to_learn_gives_a_constant_model(spark, tmp_path,
 
 
 def test_the_second_start_loads_the_same_model_without_training(spark, model, tmp_path):
-    folder = f"{tmp_path}/model"
+    folder = str(tmp_path)
 
     assert load_or_train(spark, folder, lambda: model) is model
     assert load_or_train(spark, folder, lambda: pytest.fail("trained again")) == model
-    with pytest.raises(AnalysisException, match="already exists"):
+    with pytest.raises(FileExistsError):
         model.save(spark, folder)
 
 
