@@ -1,12 +1,15 @@
 """From text to the terms that a model sees."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import Column
 
 from moodwire.functions import text as words
-from moodwire.sources.stop_lists import DEFAULT_LANG, StopLists
+
+# Stop words by language. The default language is always there.
+StopLists = Mapping[str, tuple[str, ...]]
+DEFAULT_LANG = "en"
 
 # Words that negate what follows, in English, German, Spanish and French. The "t" is the end of
 # "didn't" and its like.
@@ -45,20 +48,3 @@ class Analyzer:
         if self.word_order:
             return words.with_pairs(words.mark_negated(terms, NEGATORS, NEGATION_REACH))
         return terms
-
-
-def with_terms(headlines: DataFrame, analyzer: Analyzer) -> DataFrame:
-    """Add each title's ``tokens``, and its ``terms``: the tokens that are no stop words."""
-    tokenised = headlines.withColumn("tokens", analyzer.tokens("title"))
-    return tokenised.withColumn("terms", words.without(F.col("tokens"), analyzer.stop_words))
-
-
-def with_language_terms(headlines: DataFrame, stop_lists: StopLists) -> DataFrame:
-    """Add each title's ``terms`` by the analyzer of its language, and that ``stop_lang``."""
-    lang = F.lower("lang")
-    stop_lang = F.when(lang.isin(*stop_lists), lang).otherwise(DEFAULT_LANG)
-    branches = [
-        F.when(F.col("stop_lang") == name, Analyzer.for_language(stop_lists, name).terms("title"))
-        for name in stop_lists
-    ]
-    return headlines.withColumn("stop_lang", stop_lang).withColumn("terms", F.coalesce(*branches))

@@ -11,9 +11,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from moodwire import storage
+from moodwire.functions.analyzer import Analyzer
 from moodwire.functions.sentiment import LABELS, implied_class
 from moodwire.model import features
-from moodwire.model.analyzer import Analyzer
 
 BUCKET_SCHEMA = pa.schema(
     {"bucket": pa.int32(), "doc_freq": pa.int64(), "idf": pa.float64(), "weight": pa.float64()}

@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moodwire import storage, tables
+from moodwire.functions.analyzer import Analyzer
 from moodwire.functions.sentiment import p_positive
 from moodwire.functions.times import midnight, utc_day
-from moodwire.model.analyzer import Analyzer
 from moodwire.model.classifier import SentimentModel
 from moodwire.model.labels import split_at
 from moodwire.model.routing import score_routed

@@ -7,7 +7,7 @@ from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from moodwire.model.analyzer import Analyzer
+from moodwire.functions.analyzer import Analyzer
 
 BUCKETS = 2**18
 

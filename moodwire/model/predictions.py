@@ -4,8 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodwire.functions.sentiment import p_negative, p_positive
-from moodwire.functions.times import parse_time, utc_day
+from moodwire.functions.times import utc_day
 from moodwire.model.classifier import SentimentModel
+from moodwire.sources.queued import with_published_at
 
 COLUMNS = ("title", "source", "url", "prob", "prediction", "published_at", "ingested_at")
 
@@ -16,12 +17,6 @@ def flat_columns() -> list[Column | str]:
     return [*COLUMNS[:place], p_negative(), p_positive(), *COLUMNS[place + 1 :]]
 
 
-def with_published_at(queue: DataFrame) -> DataFrame:
-    """Replace the queue's ``published_raw`` text by the instant ``published_at``."""
-    published_at = parse_time(F.col("published_raw"))
-    return queue.withColumn("published_at", published_at).drop("published_raw")
-
-
 def predict(headlines: DataFrame, model: SentimentModel, *keep: str) -> DataFrame:
     """Score the titles. The result has the columns in ``keep``, ``COLUMNS`` and ``utc_day``."""
     return model.score(headlines).select(*keep, *COLUMNS, utc_day("ingested_at"))

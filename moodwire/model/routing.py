@@ -5,12 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from moodwire.functions.analyzer import Analyzer, StopLists
 from moodwire.functions.reuse import computed_once
-from moodwire.model.analyzer import Analyzer
 from moodwire.model.classifier import SentimentModel, with_prediction
 from moodwire.model.training import side_by_side, train
 from moodwire.operators.evaluation import label_counts
-from moodwire.sources.stop_lists import StopLists
 
 MIN_EXAMPLES_PER_LABEL = 50
 

@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodwire import storage
+from moodwire.functions.analyzer import Analyzer
 from moodwire.model import features
-from moodwire.model.analyzer import Analyzer
 from moodwire.model.classifier import BUCKET_SCHEMA, SentimentModel
 
 log = logging.getLogger(__name__)

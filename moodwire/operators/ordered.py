@@ -5,11 +5,13 @@ Here the sorted rows are cut into slices of about equal size, wherever the cuts
 gets its own window, and only a one-row summary is carried across each cut.
 """
 
+import json
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, StructType
 
 from moodwire import storage
 from moodwire.functions.reuse import computed_once
@@ -24,6 +26,14 @@ EXACT_JSON = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone":
 Measure = tuple[Callable[[str], Column], Column]
 
 
+@dataclass(frozen=True)
+class Cuts:
+    """Where slices begin: rising sort keys, as JSON objects with the fields of ``key_type``."""
+
+    keys: list[dict]
+    key_type: StructType
+
+
 def aggregate_earlier(
     rows: DataFrame, group: Sequence[str], order: Sequence[str], **measures: Measure
 ) -> DataFrame:
@@ -35,13 +45,11 @@ def aggregate_earlier(
     tasks = shuffle_partitions(rows.sparkSession)
     rows = storage.materialize(rows)
     cuts = cut_points(rows, [*group, *order], min(SLICES_PER_TASK * tasks, MAX_SLICES))
-    sliced = rows.select(
-        "*",
-        computed_once(slice_number([*group, *order], cuts)).alias("_slice"),
-        *(value.alias(name) for name, (_, value) in measures.items()),
+    sliced = with_slice(rows, cuts, "_slice").withColumns(
+        {name: value for name, (_, value) in measures.items()}
     )
 
-    def over_earlier(window) -> dict[str, Column]:
+    def over_earlier(window: WindowSpec) -> dict[str, Column]:
         frame = window.rowsBetween(Window.unboundedPreceding, -1)
         return {name: combine(name).over(frame) for name, (combine, _) in measures.items()}
 
@@ -61,42 +69,47 @@ def aggregate_earlier(
     )
 
 
-def cut_points(rows: DataFrame, order: Sequence[str], slices: int) -> Column:
-    """A constant, sorted array of ``order`` structs that cuts ``rows`` into similar slices.
+def cut_points(rows: DataFrame, order: Sequence[str], slices: int) -> Cuts:
+    """Cuts that divide ``rows``, sorted by ``order``, into slices of similar size.
 
-    The cuts come from a small sample. They decide the balance of the work, never a result.
+    They come from a small sample, and decide the balance of the work, never a result.
     """
     share = min(1.0, slices * SAMPLED_ROWS_PER_SLICE / max(rows.count(), 1))
-    keys = rows.select(F.struct(*order).alias("key"))
-    sample = keys.sample(share, seed=0).agg(F.sort_array(F.collect_list("key")).alias("keys"))
+    sample = rows.select(*order).sample(share, seed=0)
+    # Keys are sorted as JSON gives them back, which differs for text that is not valid UTF-8.
+    key = F.from_json(F.to_json(F.struct(*order), EXACT_JSON), sample.schema, EXACT_JSON)
+    in_order = sample.agg(F.sort_array(F.collect_list(key)).alias("keys"))
     cuts = F.transform(
         F.sequence(F.lit(1), F.lit(slices)),
         lambda cut: F.get("keys", (cut / slices * F.size("keys")).cast("int")),
     )
-    text = sample.select(F.to_json(F.array_compact(cuts), EXACT_JSON)).first()[0]
-    return F.sort_array(
-        F.from_json(F.lit(text), ArrayType(keys.schema["key"].dataType), EXACT_JSON)
-    )
-
+    text = in_order.select(F.to_json(F.array_compact(cuts), EXACT_JSON)).first()[0]
+    return Cuts(json.loads(text), sample.schema)
 
-def slice_number(order: Sequence[str], cuts: Column) -> Column:
-    """The number of ``cuts`` at or below a row, found by binary search."""
-    highest_bit = F.floor(F.log2(F.size(cuts) + 1)).cast("int")
-    key = F.struct(*order)
 
-    def advance(found: Column, bit: Column) -> Column:
-        further = found + F.call_function("shiftleft", F.lit(1), bit)
-        return F.when(F.get(cuts, further - 1) <= key, further).otherwise(found)
+def with_slice(rows: DataFrame, cuts: Cuts, name: str) -> DataFrame:
+    """Add the number of ``cuts`` at or below each row.
 
-    return F.aggregate(F.sequence(highest_bit, F.lit(0)), F.lit(0), advance)
+    The binary search is written out, one step per bit of that number, each with only the cuts it
+    can meet. Unlike a lambda, this is compiled, and several times faster.
+    """
+    found, key = F.col(name), F.struct(*cuts.key_type.names)
+    rows = rows.withColumn(name, F.lit(0))
+    for bit in reversed(range(len(cuts.keys).bit_length())):
+        midpoints = _literal(cuts.keys[2**bit - 1 :: 2 ** (bit + 1)], cuts.key_type)
+        reached = F.when(F.get(midpoints, found) <= key, 1).otherwise(0)
+        rows = rows.withColumn(name, found * 2 + reached)
+    return rows.withColumn(name, computed_once(found))
 
 
-def _touches_cut(group: Sequence[str], cuts: Column) -> Column:
+def _touches_cut(group: Sequence[str], cuts: Cuts) -> Column:
     """Whether a row's group may go on in a neighbouring slice."""
     if not group:
         return F.lit(True)
+    groups = _literal(cuts.keys, StructType([cuts.key_type[name] for name in group]))
+    return F.struct(*group).isin(F.get(groups, F.col("_slice") - 1), F.get(groups, "_slice"))
 
-    def group_at(place: Column) -> Column:
-        return F.struct(*(F.get(cuts, place)[name].alias(name) for name in group))
 
-    return F.struct(*group).isin(group_at(F.col("_slice") - 1), group_at(F.col("_slice")))
+def _literal(keys: list[dict], key_type: StructType) -> Column:
+    """An array of structs, sent in one call; the optimizer folds the parsing away."""
+    return F.from_json(F.lit(json.dumps(keys)), ArrayType(key_type), EXACT_JSON)

@@ -3,9 +3,9 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from moodwire.functions.analyzer import Analyzer
 from moodwire.functions.text import or_empty
 from moodwire.functions.times import seconds_between, utc_day
-from moodwire.model.analyzer import Analyzer
 from moodwire.operators.evaluation import area_under_curve, label_counts
 from moodwire.operators.titles import keyed
 

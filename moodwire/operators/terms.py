@@ -1,13 +1,13 @@
-"""Reports on the words of headlines."""
+"""The words of headlines, and reports on them."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from moodwire import storage
+from moodwire.functions.analyzer import DEFAULT_LANG, Analyzer, StopLists
 from moodwire.functions.sentiment import positive_share, sentiment_counts
-from moodwire.functions.text import or_empty
+from moodwire.functions.text import or_empty, without
 from moodwire.functions.times import utc_day
-from moodwire.model.analyzer import Analyzer
 from moodwire.operators.joins import broadcast_if_small, lookup
 from moodwire.operators.ranking import top_per_group
 from moodwire.operators.titles import keyed
@@ -15,6 +15,23 @@ from moodwire.operators.titles import keyed
 TRENDING_TERMS = 20
 
 
+def with_terms(headlines: DataFrame, analyzer: Analyzer) -> DataFrame:
+    """Add each title's ``tokens``, and its ``terms``: the tokens that are no stop words."""
+    tokenised = headlines.withColumn("tokens", analyzer.tokens("title"))
+    return tokenised.withColumn("terms", without(F.col("tokens"), analyzer.stop_words))
+
+
+def with_language_terms(headlines: DataFrame, stop_lists: StopLists) -> DataFrame:
+    """Add each title's ``terms`` by the analyzer of its language, and that ``stop_lang``."""
+    lang = F.lower("lang")
+    stop_lang = F.when(lang.isin(*stop_lists), lang).otherwise(DEFAULT_LANG)
+    branches = [
+        F.when(F.col("stop_lang") == name, Analyzer.for_language(stop_lists, name).terms("title"))
+        for name in stop_lists
+    ]
+    return headlines.withColumn("stop_lang", stop_lang).withColumn("terms", F.coalesce(*branches))
+
+
 def sentiment_by_term(predictions: DataFrame, analyzer: Analyzer) -> DataFrame:
     """For each term, the sentiment of the titles that hold it and their number of sources."""
     term = F.explode(F.array_distinct(analyzer.terms("title"))).alias("term")

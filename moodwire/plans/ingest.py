@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from moodwire import storage, tables
 from moodwire.operators import health, search, stories, titles
-from moodwire.operators.predictions import with_published_at
 from moodwire.plans import inputs
 from moodwire.sources import messages, responses
 from moodwire.sources.datasets import MESSAGES, QUEUE, RESPONSES, SEARCHES
+from moodwire.sources.queued import with_published_at
 
 ARTICLE = ("title", "description", "source", "url", "published_at")
 

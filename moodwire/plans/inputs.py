@@ -6,8 +6,8 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from moodwire import storage
+from moodwire.functions.analyzer import Analyzer
 from moodwire.model import classifier, labels, training
-from moodwire.model.analyzer import Analyzer
 from moodwire.sources.datasets import LABELLED, STOP_WORDS, Dataset
 from moodwire.sources.stop_lists import StopLists, load_stop_lists
 from moodwire.streaming.replay import Replay

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodwire import tables
+from moodwire.functions.analyzer import Analyzer
 from moodwire.functions.sentiment import p_positive
 from moodwire.model import experiments, labels, routing, training
-from moodwire.model.analyzer import Analyzer
 from moodwire.operators import evaluation
 from moodwire.plans import inputs
 from moodwire.sources.datasets import LABELLED, QUEUE

@@ -9,7 +9,8 @@ from moodwire import storage, tables
 from moodwire.functions.sentiment import is_positive, p_positive
 from moodwire.functions.text import is_blank
 from moodwire.functions.times import is_on_day, utc_day
-from moodwire.operators import predictions, seen_filter, titles, upkeep
+from moodwire.model import predictions
+from moodwire.operators import seen_filter, titles, upkeep
 from moodwire.plans import inputs
 from moodwire.sources.datasets import PREDICTIONS, QUEUE
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from moodwire.functions.sentiment import p_positive
 from moodwire.functions.times import utc_day
-from moodwire.operators.predictions import flat_columns
+from moodwire.model.predictions import flat_columns
 from moodwire.plans import inputs
 from moodwire.sources import broker
 from moodwire.sources.datasets import MESSAGES, PREDICTIONS

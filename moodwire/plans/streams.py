@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from moodwire.functions.sentiment import p_positive
 from moodwire.model import classifier, labels, training
-from moodwire.operators.predictions import flat_columns
+from moodwire.model.predictions import flat_columns
 from moodwire.plans import inputs
 from moodwire.sources.datasets import LABELLED, MESSAGES, PREDICTIONS, QUEUE, RESPONSES, SEARCHES
 from moodwire.sources.messages import POSITION, decode_topic

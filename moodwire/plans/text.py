@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodwire.model import analyzer, features
+from moodwire.model import features
 from moodwire.operators import sketches, terms
 from moodwire.plans import inputs
 from moodwire.sources.datasets import PREDICTIONS, QUEUE
@@ -12,7 +12,7 @@ from moodwire.sources.datasets import PREDICTIONS, QUEUE
 def headline_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split every title into tokens, and into the terms that are left without stop words."""
     queue = QUEUE.read_spread(spark, data_dir)
-    return analyzer.with_terms(queue, inputs.analyzer(spark, data_dir)).select(
+    return terms.with_terms(queue, inputs.analyzer(spark, data_dir)).select(
         "seq", _joined("tokens"), _joined("terms"), _size("tokens"), _size("terms")
     )
 
@@ -20,7 +20,7 @@ def headline_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_aware_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split every title into whole words of any script, less its own language's stop words."""
     stop_lists = inputs.stop_lists(spark, data_dir)
-    analysed = analyzer.with_language_terms(QUEUE.read_spread(spark, data_dir), stop_lists)
+    analysed = terms.with_language_terms(QUEUE.read_spread(spark, data_dir), stop_lists)
     return analysed.select("seq", "stop_lang", _joined("terms"), _size("terms"))
 
 

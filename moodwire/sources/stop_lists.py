@@ -1,14 +1,12 @@
 """Stop lists: settings of the text analysis, small enough to travel with a model."""
 
 from collections import defaultdict
-from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
-DEFAULT_LANG = "en"
-MAX_STOP_WORDS = 100_000
+from moodwire.functions.analyzer import DEFAULT_LANG, StopLists
 
-StopLists = Mapping[str, tuple[str, ...]]
+MAX_STOP_WORDS = 100_000
 
 
 def load_stop_lists(stop_words: DataFrame, max_words: int = MAX_STOP_WORDS) -> StopLists:

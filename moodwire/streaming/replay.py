@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from moodwire import storage
-from moodwire.operators.ordered import cut_points, slice_number
+from moodwire.operators.ordered import cut_points, with_slice
 from moodwire.sources.datasets import Dataset
 
 DELIVERIES = 3
@@ -21,15 +21,13 @@ class Replay:
     first ended, with the rows that the first was given.
     """
 
-    def __init__(
-        self, dataset: Dataset, rows: DataFrame, delivery: Column, count: int, folder: str
-    ):
+    def __init__(self, dataset: Dataset, numbered: DataFrame, count: int, folder: str):
+        """``numbered`` holds the rows, each with a ``delivery`` below ``count``."""
         self.deliveries = range(count)
-        self._spark = rows.sparkSession
+        self._spark = numbered.sparkSession
         self._waiting = f"{folder}/{dataset.name}/waiting"
         self._inbox = f"{folder}/{dataset.name}/inbox"
         if not storage.is_complete(self._spark, self._waiting):
-            numbered = rows.withColumn("delivery", delivery)
             storage.write_new(numbered, self._waiting, "delivery", **storage.SPLITTABLE)
         storage.make_folder(self._spark, self._inbox)
         self.stream = dataset.watch(self._spark, self._inbox)
@@ -39,13 +37,13 @@ class Replay:
         cls, dataset: Dataset, rows: DataFrame, order: Sequence[str], folder: str
     ) -> "Replay":
         """Deliveries of similar size that follow each other in ``order``."""
-        delivery = slice_number(order, cut_points(rows, order, DELIVERIES))
-        return cls(dataset, rows, delivery, DELIVERIES, folder)
+        cuts = cut_points(rows, order, DELIVERIES)
+        return cls(dataset, with_slice(rows, cuts, "delivery"), DELIVERIES, folder)
 
     @classmethod
     def in_two(cls, dataset: Dataset, rows: DataFrame, later: Column, folder: str) -> "Replay":
         """The rows for which ``later`` is true in a second delivery, all others in the first."""
-        return cls(dataset, rows, F.when(later, 1).otherwise(0), 2, folder)
+        return cls(dataset, rows.withColumn("delivery", F.when(later, 1).otherwise(0)), 2, folder)
 
     def deliver(self, number: int) -> None:
         """Let a delivery arrive, unless it is empty or has arrived before."""

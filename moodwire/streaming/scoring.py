@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from moodwire.model.classifier import SentimentModel
-from moodwire.operators.predictions import predict, predict_queue
+from moodwire.model.predictions import predict, predict_queue
 from moodwire.sources.messages import POSITION
 from moodwire.streaming.target import Target, append_to_table
 

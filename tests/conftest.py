@@ -3,7 +3,7 @@ import uuid
 
 import pytest
 
-from moodwire.model.analyzer import Analyzer
+from moodwire.functions.analyzer import Analyzer
 from moodwire.model.training import train
 from moodwire.plans import inputs
 from moodwire.session import build_session

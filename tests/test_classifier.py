@@ -7,9 +7,9 @@ from pyspark.ml.feature import IDF, HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
+from moodwire.functions.analyzer import Analyzer
 from moodwire.functions.sentiment import p_positive
 from moodwire.model import features, labels
-from moodwire.model.analyzer import Analyzer
 from moodwire.model.classifier import SentimentModel, load_or_train
 from moodwire.model.routing import score_routed
 from moodwire.model.training import Solver, train

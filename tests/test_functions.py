@@ -4,8 +4,8 @@ from datetime import UTC, date, datetime
 from pyspark.sql import functions as F
 
 from moodwire.functions import sentiment, text, times
+from moodwire.functions.analyzer import Analyzer
 from moodwire.functions.json import parse_object
-from moodwire.model.analyzer import Analyzer
 from tests.support import frame
 
 TEN = datetime(2024, 3, 1, 10, tzinfo=UTC)

@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from moodwire.operators.predictions import predict_queue
+from moodwire.model.predictions import predict_queue
 from moodwire.operators.titles import keyed
 from moodwire.plans import ingest, reports
 from moodwire.sources import messages, responses
@@ -51,5 +51,12 @@ def test_repeated_titles_are_reduced_before_the_shuffle(spark, awkward_dir):
     assert "partial_min_by" in plan.split("Exchange")[1]
 
 
+def test_slice_cuts_are_a_literal_and_not_parsed_for_every_row(spark, awkward_dir):
+    plan = final_plan(ingest.feed_outages(spark, awkward_dir))
+
+    assert "hashpartitioning(_slice" in plan
+    assert "from_json" not in plan
+
+
 def test_the_language_filter_reaches_the_scan(spark, awkward_dir):
     assert "EqualTo(lang,en)" in final_plan(ingest.keyword_language_search(spark, awkward_dir))

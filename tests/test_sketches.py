@@ -7,7 +7,7 @@ from datetime import timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from moodwire.model.analyzer import Analyzer
+from moodwire.functions.analyzer import Analyzer
 from moodwire.operators import seen_filter, sketches
 from moodwire.plans import predictions, quality, reports, text
 from moodwire.sources.datasets import PREDICTIONS, QUEUE

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, SimpleDataSourceStreamReader
 
-from moodwire.operators.predictions import flat_columns, predict, predict_queue
+from moodwire.model.predictions import flat_columns, predict, predict_queue
 from moodwire.plans import ingest, inputs, reports, serving, streams
 from moodwire.sources import broker
 from moodwire.sources.datasets import MESSAGES, QUEUE
