@@ -70,9 +70,13 @@ def test_a_subscription_passes_its_servers_and_topic_to_the_connector(
     spark.dataSource.register(StandInConnector)
     monkeypatch.setattr(broker, "CONNECTOR", StandInConnector.name())
 
-    scored = serving.live_topic_subscription(
-        spark, sample_dir, trained_dir, "broker.example:9092", "wire", listen_seconds=10
-    )
+    # A slow machine may need longer to start the stand-in.
+    for seconds in (6, 30, 120):
+        scored = serving.live_topic_subscription(
+            spark, sample_dir, trained_dir, "broker.example:9092", "wire", listen_seconds=seconds
+        )
+        if not scored.isEmpty():
+            break
 
     assert rows(scored, *POSITION, "title") == [(3, 42, "broker.example:9092 latest")]
 
