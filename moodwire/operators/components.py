@@ -9,8 +9,8 @@ pass, so passes are logarithmic in number and get cheaper as they go (Bögeholz,
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from moodwire import storage
-from moodwire.operators.joins import lookup
+from moodwire import storage, tables
+from moodwire.operators.joins import hot_keys, salted_lookup
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -18,16 +18,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     A component is named after one of its nodes. Nodes linked only to themselves are left out.
     """
-    edges = storage.materialize(edges.where(F.col("left") != F.col("right")))
     renamings = []
-    while not edges.isEmpty():
-        renaming = storage.materialize(_best_neighbours(edges, len(renamings)))
-        edges = storage.materialize(_contract(edges, renaming))
-        renamings.append(renaming)
+    with storage.successive_tables(edges.sparkSession) as replace_table:
+        edges = replace_table(edges.where(F.col("left") != F.col("right")))
+        while not edges.isEmpty():
+            renamings.append(storage.materialize(_best_neighbours(edges, len(renamings))))
+            edges = replace_table(_contract(edges, renamings[-1]))
 
-    components = edges.toDF("node", "component")
+    components = tables.empty(edges.sparkSession, "node bigint, component bigint")
     for renaming in reversed(renamings):
-        components = _rename(renaming, "component", components)
+        components = _rename(renaming, "component", components, hot_keys(renaming, "component"))
     return components
 
 
@@ -47,7 +47,8 @@ def _best_neighbours(edges: DataFrame, pass_number: int) -> DataFrame:
 
 
 def _contract(edges: DataFrame, renaming: DataFrame) -> DataFrame:
-    renamed = _rename(_rename(edges, "left", renaming), "right", renaming)
+    hubs = hot_keys(edges.select(F.explode(F.array("left", "right")).alias("node")), "node")
+    renamed = _rename(_rename(edges, "left", renaming, hubs), "right", renaming, hubs)
     return (
         renamed.where(F.col("left") != F.col("right"))
         .select(F.least("left", "right").alias("left"), F.greatest("left", "right").alias("right"))
@@ -55,7 +56,7 @@ def _contract(edges: DataFrame, renaming: DataFrame) -> DataFrame:
     )
 
 
-def _rename(rows: DataFrame, column: str, renaming: DataFrame) -> DataFrame:
+def _rename(rows: DataFrame, column: str, renaming: DataFrame, hot: list[int]) -> DataFrame:
     """Replace the nodes in ``column`` that ``renaming`` knows."""
-    joined = lookup(rows, renaming.toDF(column, "_new_name"), column, "left")
+    joined = salted_lookup(rows, renaming.toDF(column, "_new_name"), column, "left", hot)
     return joined.withColumn(column, F.coalesce("_new_name", column)).select(*rows.columns)

@@ -25,17 +25,25 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> D
     return joined.drop("_key_hash")
 
 
-def salted_lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """A join whose hot keys are found in a sample and salted; for ``rows`` that are cheap to read.
+def hot_keys(rows: DataFrame, key: str) -> list[int]:
+    """The hashes of the most frequent keys, from a sample. They decide balance, never a result."""
+    sampled = _hashed(rows, key).sample(SAMPLE_SHARE, seed=0).groupBy("_key_hash").count()
+    hot = sampled.where(F.col("count") >= MIN_SAMPLED_ROWS).sort(F.desc("count")).take(MAX_HOT_KEYS)
+    return [row["_key_hash"] for row in hot]
+
+
+def salted_lookup(
+    rows: DataFrame, table: DataFrame, key: str, how: str = "inner", hot: list[int] | None = None
+) -> DataFrame:
+    """A join whose ``hot`` keys are salted. Unless they are given, ``rows`` is read to find them.
 
     Adaptive execution goes by compressed bytes, so it underrates a key whose rows are all alike.
     The salt is the number of the reading task, which a retry of that task reproduces.
     """
-    sampled = _hashed(rows, key).sample(SAMPLE_SHARE, seed=0).groupBy("_key_hash").count()
-    hot = sampled.where(F.col("count") >= MIN_SAMPLED_ROWS).sort(F.desc("count")).take(MAX_HOT_KEYS)
+    hot = hot_keys(rows, key) if hot is None else hot
     if not hot:
         return lookup(rows, table, key, how)
-    is_hot = F.xxhash64(key).isin([row["_key_hash"] for row in hot])
+    is_hot = F.xxhash64(key).isin(hot)
     salts = F.when(is_hot, shuffle_partitions(rows.sparkSession)).otherwise(1)
     salted = rows.withColumn("_salt", F.spark_partition_id() % salts)
     copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))

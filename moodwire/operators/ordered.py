@@ -40,11 +40,12 @@ def aggregate_earlier(
     """Add each measure over the rows that come strictly before a row in its group.
 
     ``order`` is ascending and must be unique within a group. A group's first row gets null. The
-    previous row itself is the ``F.max`` of a struct that begins with the order columns.
+    previous row itself is the ``F.max`` of a struct that begins with the order columns. Cuts hold
+    a group's hash in place of its columns, so those may be of any length; ``order`` should be short.
     """
     tasks = shuffle_partitions(rows.sparkSession)
-    rows = storage.materialize(rows)
-    cuts = cut_points(rows, [*group, *order], min(SLICES_PER_TASK * tasks, MAX_SLICES))
+    rows = storage.materialize(rows.withColumn("_group", F.xxhash64(F.lit(0), *group)))
+    cuts = cut_points(rows, ["_group", *order], min(SLICES_PER_TASK * tasks, MAX_SLICES))
     sliced = with_slice(rows, cuts, "_slice").withColumns(
         {name: value for name, (_, value) in measures.items()}
     )
@@ -55,7 +56,7 @@ def aggregate_earlier(
 
     # At most two groups of a slice touch a cut, so this table is bounded by MAX_SLICES.
     carried = (
-        sliced.where(_touches_cut(group, cuts))
+        sliced.where(touches_cut(cuts, "_group", "_slice"))
         .groupBy("_slice", *group)
         .agg(*(combine(name).alias(name) for name, (combine, _) in measures.items()))
         .withColumns(over_earlier(Window.partitionBy(*group).orderBy("_slice")))
@@ -65,7 +66,7 @@ def aggregate_earlier(
         .unionByName(carried.withColumn("_own", F.lit(False)), allowMissingColumns=True)
         .withColumns(over_earlier(Window.partitionBy("_slice", *group).orderBy("_own", *order)))
         .where("_own")
-        .drop("_slice", "_own")
+        .drop("_group", "_slice", "_own")
     )
 
 
@@ -102,12 +103,10 @@ def with_slice(rows: DataFrame, cuts: Cuts, name: str) -> DataFrame:
     return rows.withColumn(name, computed_once(found))
 
 
-def _touches_cut(group: Sequence[str], cuts: Cuts) -> Column:
-    """Whether a row's group may go on in a neighbouring slice."""
-    if not group:
-        return F.lit(True)
-    groups = _literal(cuts.keys, StructType([cuts.key_type[name] for name in group]))
-    return F.struct(*group).isin(F.get(groups, F.col("_slice") - 1), F.get(groups, "_slice"))
+def touches_cut(cuts: Cuts, column: str, slice_name: str) -> Column:
+    """Whether rows with this value of the sort key's ``column`` may lie in the next slices too."""
+    groups = _literal(cuts.keys, StructType([cuts.key_type[column]]))
+    return F.struct(column).isin(F.get(groups, F.col(slice_name) - 1), F.get(groups, slice_name))
 
 
 def _literal(keys: list[dict], key_type: StructType) -> Column:

@@ -6,7 +6,7 @@ them. Paths are plain strings in any scheme that the cluster's Hadoop configurat
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -45,16 +45,31 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage and gives the optimizer a measured size to choose joins by. The folder
     made here is removed at the end of the enclosing ``scratch_scope``, or else of the application.
     """
-    spark = rows.sparkSession
-    folder = fresh_folder(spark, "scratch")
-    rows.write.options(**SPLITTABLE).parquet(folder)
+    folder, table = _write_scratch(rows)
     scope = _scratch_scope.get(None)
     if scope is None:
-        file_system, path = _locate(spark, folder)
+        file_system, path = _locate(rows.sparkSession, folder)
         file_system.deleteOnExit(path)
     else:
         scope.append(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return table
+
+
+@contextmanager
+def successive_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A ``materialize`` for loops: each table is removed once the next one has been written."""
+    made: list[str] = []
+
+    def replace_table(rows: DataFrame) -> DataFrame:
+        folder, table = _write_scratch(rows)
+        _remove_scratch(spark, made)
+        made.append(folder)
+        return table
+
+    try:
+        yield replace_table
+    finally:
+        _remove_scratch(spark, made)
 
 
 @contextmanager
@@ -66,9 +81,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         yield
     finally:
         _scratch_scope.reset(token)
-        for folder in made:
-            file_system, path = _locate(spark, folder)
-            file_system.delete(path, True)
+        _remove_scratch(spark, made)
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -110,6 +123,19 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(located).toString()
 
 
+def _write_scratch(rows: DataFrame) -> tuple[str, DataFrame]:
+    folder = fresh_folder(rows.sparkSession, "scratch")
+    rows.write.options(**SPLITTABLE).parquet(folder)
+    return folder, rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+def _remove_scratch(spark: SparkSession, made: list[str]) -> None:
+    """Empty a list of folders that ``_write_scratch`` made, deleting each."""
+    while made:
+        file_system, path = _locate(spark, made.pop())
+        file_system.delete(path, True)
+
+
 def _locate(spark: SparkSession, path: str):
     """Hadoop's file system and path objects, for which PySpark has no wrapper."""
     located = spark._jvm.org.apache.hadoop.fs.Path(path)
