@@ -1,5 +1,9 @@
 """Strict JSON parsing under a declared schema."""
 
+from collections.abc import Sequence
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -10,6 +14,10 @@ STRICT = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "error",
 }
+# What precedes a number outside strings, and the number.
+NEXT_NUMBER = r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)(-?[0-9][0-9.eE+-]*+)'
+# How Spark prints a number that it has read as a double, or as a zero that had a sign.
+REWRITTEN_NUMBER = r'\A(0|-?[0-9]+\.[0-9]+(E-?[0-9]+)?|"-?Infinity")\z'
 
 
 def parse_object(text: Column, members: str) -> Column:
@@ -19,16 +27,45 @@ def parse_object(text: Column, members: str) -> Column:
     null therefore means that ``text`` is not a valid JSON object.
 
     Left alone, ``from_json`` ignores whatever follows the first object and returns the readable
-    part of a cut-off one. Parsing the text inside an envelope brings both faults to light.
+    part of a cut-off one. So the text is parsed in an array between two seals that hold its own
+    hash. Text that closes the array or adds to it cannot put the seals back in their places.
+    """
+
+    def between_seals(digest: Column) -> Column:
+        seal = F.concat(F.lit('{"_seal":"'), digest, F.lit('"}'))
+        objects = F.concat_ws(",", seal, text, seal)
+        envelope = F.from_json(
+            F.concat(F.lit('{"objects":['), objects, F.lit("]}")),
+            f"objects array<struct<{members}, _seal string>>, error string",
+            STRICT,
+        )
+
+        def only_object(parsed: Column) -> Column:
+            found = parsed["objects"]
+            sealed = (F.get(found, 0)["_seal"] == digest) & (F.get(found, 2)["_seal"] == digest)
+            whole = parsed["error"].isNull() & (F.size(found) == 3) & sealed
+            return F.when(whole, F.get(found, 1).dropFields("_seal"))
+
+        return using(envelope, only_object)
+
+    return using(F.sha1(text), between_seals)
+
+
+def parse_text_members(text: Column, names: Sequence[str]) -> Column:
+    """``parse_object`` for string members, of which a number keeps the spelling it had.
+
+    Spark would give ``1.50`` as ``1.5``. The rare object that may hold such a member is parsed a
+    second time, with quotes around its numbers.
     """
-    envelope = F.from_json(
-        F.concat(F.lit('{"objects":['), text, F.lit('],"closed":true}')),
-        f"objects array<struct<{members}>>, closed boolean, error string",
-        STRICT,
-    )
+    members = ", ".join(f"{name} string" for name in names)
+
+    def respelled(parsed: Column) -> Column:
+        def from_quoted(quoted: Column) -> Column:
+            values = (F.when(odd[name], quoted[name]).otherwise(parsed[name]) for name in names)
+            return F.struct(*(value.alias(name) for name, value in zip(names, values)))
 
-    def only_object(parsed: Column) -> Column:
-        whole = parsed["error"].isNull() & parsed["closed"] & (F.size(parsed["objects"]) == 1)
-        return F.when(whole, parsed["objects"][0])
+        odd = {name: parsed[name].rlike(REWRITTEN_NUMBER) for name in names}
+        again = F.from_json(F.regexp_replace(text, NEXT_NUMBER, '$1"$2"'), members)
+        return F.when(reduce(or_, odd.values()), using(again, from_quoted)).otherwise(parsed)
 
-    return using(envelope, only_object)
+    return using(parse_object(text, members), respelled)

@@ -11,18 +11,25 @@ SECONDS_PER_DAY = 86_400
 
 # The time text that providers and publishers send.
 DATE_AND_TIME = r"\A(?!0000)\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(?:\.\d+)?"
-ZONE = r"(?:Z|[+-]\d{2}:\d{2})"
+OFFSET = r"[+-](?:[01]\d|2[0-3]):[0-5]\d"
 
 
 def parse_time(text: Column) -> Column:
     """Read ISO time text, as UTC if it names no zone. Other text and impossible dates give null.
 
-    The shape is checked first because Spark's cast also accepts fragments such as ``2024``.
+    The shape is checked first because Spark's cast also accepts fragments such as ``2024``. An
+    offset is subtracted here because the cast refuses those beyond 18 hours.
     """
-    zoned = F.when(text.rlike(rf"{DATE_AND_TIME}{ZONE}\z"), text).when(
-        text.rlike(rf"{DATE_AND_TIME}\z"), F.concat(text, F.lit("Z"))
+    offset_length = len("+00:00")
+    local = F.left(text, F.length(text) - offset_length)
+    offset = F.right(text, F.lit(offset_length)).try_cast("interval hour to minute")
+
+    def in_utc(zoneless: Column) -> Column:
+        return F.concat(zoneless, F.lit("Z")).try_cast("timestamp")
+
+    return F.when(text.rlike(rf"{DATE_AND_TIME}Z?\z"), in_utc(F.rtrim(text, F.lit("Z")))).when(
+        text.rlike(rf"{DATE_AND_TIME}{OFFSET}\z"), in_utc(local) - offset
     )
-    return zoned.try_cast("timestamp")
 
 
 def format_time(instant: Column) -> Column:

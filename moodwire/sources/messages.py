@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from moodwire.functions.json import parse_object
+from moodwire.functions.json import parse_text_members
 from moodwire.functions.reuse import computed_once
 from moodwire.functions.text import is_blank, or_empty, stripped
 from moodwire.functions.times import format_time, parse_time
@@ -22,7 +22,7 @@ def decode(messages: DataFrame) -> DataFrame:
     A value that is not exactly one JSON object in valid UTF-8 is corrupt and gives nulls. A null
     or blank value gives nulls too, but is a legitimate empty message.
     """
-    members = ", ".join(f"{name} string" for name in (*TEXT_MEMBERS, *TIME_MEMBERS))
+    members = (*TEXT_MEMBERS, *TIME_MEMBERS)
     text = F.try_validate_utf8(F.col("msg_value").cast("string"))
     empty = F.col("msg_value").isNull() | stripped(text).eqNullSafe("")
     content = F.col("content")
@@ -31,7 +31,7 @@ def decode(messages: DataFrame) -> DataFrame:
         **{column: parse_time(content[name]) for name, column in TIME_MEMBERS.items()},
         "corrupt": content.isNull() & ~empty,
     }
-    parsed = messages.withColumn("content", computed_once(parse_object(text, members)))
+    parsed = messages.withColumn("content", computed_once(parse_text_members(text, members)))
     return parsed.withColumns(columns).drop("content")
 
 

@@ -21,11 +21,12 @@ RESULTS_PAGE_SIZE = 50
 FIRST_ERROR_STATUS = 400
 
 
-def parse_responses(responses: DataFrame) -> DataFrame:
+def parse_responses(responses: DataFrame, page_size: int = RESULTS_PAGE_SIZE) -> DataFrame:
     """Add ``page`` and ``failure``, of which exactly one is null.
 
     ``page`` lists the response's articles in a common shape. ``failure`` says why there are none:
     ``no_answer``, ``http_error`` or ``unreadable_body``. Only a failed response keeps its ``body``.
+    Of a list of ``results``, the first ``page_size`` are taken.
     """
     status = F.col("http_status")
     content = F.when(status < FIRST_ERROR_STATUS, _parse_body(F.col("body")))
@@ -36,7 +37,7 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     )
     columns = {
         "failure": failure,
-        "page": _page(F.col("content")),
+        "page": _page(F.col("content"), page_size),
         "body": F.when(F.col("content").isNull(), F.col("body")),
     }
     parsed = responses.withColumn("content", computed_once(content))
@@ -67,9 +68,9 @@ def explode_articles(parsed: DataFrame, keep_failed: bool = False) -> DataFrame:
     )
 
 
-def articles(responses: DataFrame) -> DataFrame:
+def articles(responses: DataFrame, page_size: int = RESULTS_PAGE_SIZE) -> DataFrame:
     """One row per article of every readable response."""
-    return explode_articles(parse_responses(responses).drop("body", "failure"))
+    return explode_articles(parse_responses(responses, page_size).drop("body", "failure"))
 
 
 def _parse_body(body: Column) -> Column:
@@ -80,22 +81,20 @@ def _parse_body(body: Column) -> Column:
     """
     typed = ", ".join(f"{name} array<struct<{members}>>" for name, members in LISTS.items())
     untyped = ", ".join(f"{name} string" for name in LISTS)
+    lists = F.struct(*(_parse_elements(body, name).alias(name) for name in LISTS))
+    by_element = F.when(parse_object(body, untyped).isNotNull(), lists)
+    return F.coalesce(parse_object(body, typed), by_element)
 
-    def by_element(lists: Column) -> Column:
-        parsed = [_parse_elements(lists[name], LISTS[name]).alias(name) for name in LISTS]
-        return F.when(lists.isNotNull(), F.struct(*parsed))
 
-    return F.coalesce(parse_object(body, typed), using(parse_object(body, untyped), by_element))
+def _parse_elements(body: Column, name: str) -> Column:
+    """As a variant, a string stays a string even if its text looks like a list or an object."""
+    elements = F.from_json(body, f"{name} array<variant>")[name]
+    return F.transform(elements, lambda element: F.from_json(F.to_json(element), LISTS[name]))
 
 
-def _parse_elements(list_text: Column, members: str) -> Column:
-    elements = F.from_json(list_text, "array<string>")
-    return F.transform(elements, lambda element: F.from_json(element, members))
-
-
-def _page(content: Column) -> Column:
+def _page(content: Column, page_size: int) -> Column:
     from_results = F.transform(
-        F.slice(content["results"], 1, RESULTS_PAGE_SIZE),
+        F.slice(content["results"], 1, page_size),
         lambda item: _article(item, item["source_id"], item["link"], item["pubDate"]),
     )
     from_articles = F.transform(

@@ -64,6 +64,9 @@ def test_only_full_iso_times_are_read(spark):
         "2024-03-01T10:00:00Z": TEN,
         "2024-03-01 10:00:00": TEN,
         "2024-03-01T15:30:00+05:30": TEN,
+        "2024-03-02T09:59:00+23:59": TEN,
+        "2024-03-01T09:30:00-00:30": TEN,
+        "2024-03-10T09:00:00+05:00": datetime(2024, 3, 10, 4, tzinfo=UTC),
         "2024-03-01 05:00:00.1234567891-05:00": TEN.replace(microsecond=123_456),
     }
     unreadable = [
@@ -75,6 +78,7 @@ def test_only_full_iso_times_are_read(spark):
         "2024-3-1 10:00:00",
         "2024-03-01T10:00:00Z\n",
         "2024-03-01T10:00:00+0530",
+        "2024-03-01T10:00:00+24:00",
         "2024-03-01T24:00:00",
         "2023-02-29 10:00:00",
         "0000-01-01 00:00:00",
@@ -120,6 +124,11 @@ def test_only_one_whole_json_object_is_parsed(spark):
         '{"a": "x"} tail',
         '{"a": "x"},{"a": "y"}',
         '{"a": "x"}]}',
+        '{"a": "x"}],"junk":[',
+        '{"a": "x"}],"junk":[{}',
+        '{"a": "x"}],"closed":true} garbage',
+        '{"a": "x"},{}]} garbage',
+        '{}],"objects":[{},{"a": "x"}',
         "{'a': 'x'}",
         '{"a": NaN}',
         '{"b": "raw\nbreak", "a": "x"}',
