@@ -6,21 +6,23 @@ import typing
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from moodwire.operators.dashboard import LIST_ROWS
 from moodwire.plans import ingest, inputs, models, predictions, quality, reports, serving, streams
 from moodwire.plans import text as text_jobs
 from moodwire.session import build_session
 from moodwire.sources import broker
+from moodwire.sources.datasets import SEARCHES
 from moodwire.sources.messages import HEADLINE_TOPIC
+from moodwire.sources.responses import RESULTS_PAGE_SIZE
 from moodwire.streaming import service
-from moodwire.streaming.service import Mode
+from moodwire.streaming.admission import Intake, Mode
 from moodwire.streaming.target import Target, running
 
 Job = Callable[..., DataFrame]
 
 JOB_MODULES = (ingest, text_jobs, models, predictions, reports, quality, streams, serving)
+SWITCHES = {"true": True, "false": False}
 
 
 def jobs() -> dict[str, Job]:
@@ -63,6 +65,12 @@ def _parser() -> argparse.ArgumentParser:
     source.add_argument("--inbox", help="a folder in which Parquet files arrive")
     source.add_argument("--servers", help="Kafka servers, for topic mode")
     serve.add_argument("--topic", default=HEADLINE_TOPIC)
+    serve.add_argument("--terms", help="admit only headlines that hold all these words")
+    serve.add_argument("--lang", help="admit only responses in this language")
+    serve.add_argument("--saved-searches", action="store_true", help="serve each of poll_feeds")
+    serve.add_argument("--all-titles", action="store_true", help="keep blank and repeated titles")
+    serve.add_argument("--page-size", type=int, default=RESULTS_PAGE_SIZE)
+    serve.add_argument("--rate", type=int, help="files or offsets per batch; the rest waits")
     serve.add_argument("--table", default="headline_predictions")
     serve.add_argument("--every", default="10 seconds", help="the interval between batches")
     serve.add_argument("--once", action="store_true", help="process what has arrived, then end")
@@ -89,21 +97,41 @@ def _serve(args: argparse.Namespace) -> None:
     if args.servers and args.mode is not Mode.TOPIC:
         raise SystemExit("--servers needs topic mode")
     spark = build_session()
-    if args.servers:
-        stream = broker.subscribe(spark, args.servers, args.topic)
-    else:
-        stream = args.mode.dataset.watch(spark, args.inbox)
+    intake = Intake(
+        args.mode,
+        args.topic,
+        args.page_size,
+        args.terms,
+        args.lang,
+        searches=SEARCHES.read(spark, args.data_dir) if args.saved_searches else None,
+        distinct_titles=not args.all_titles,
+        redeliveries=not args.servers,
+    )
     model = inputs.saved_model(spark, args.data_dir, args.out_dir)
     target = Target(args.table, f"{args.out_dir}/{args.table}", None if args.once else args.every)
-    with running(service.start(args.mode, stream, model, target, args.topic)) as query:
+    with running(service.start(intake, _live_input(spark, args), model, target)) as query:
         for panels in service.watch_panels(spark, target, query, args.refresh):
-            listed = panels.where("listed").select("sentiment", "title", "source", "ingested_at")
-            listed.show(LIST_ROWS, truncate=60)
-            panels.select("sentiment", "sentiment_cnt").distinct().orderBy("sentiment").show()
+            _print_panels(panels, ["feed_id"] if args.saved_searches else [])
+
+
+def _live_input(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    if args.servers:
+        rate = {"maxOffsetsPerTrigger": args.rate} if args.rate else {}
+        return broker.subscribe(spark, args.servers, args.topic, rate)
+    rate = {"maxFilesPerTrigger": args.rate} if args.rate else {}
+    return args.mode.dataset.watch(spark, args.inbox, **rate)
+
+
+def _print_panels(panels: DataFrame, group: list[str]) -> None:
+    listed = panels.where("listed").orderBy(*group, "recency")
+    bars = panels.select(*group, "sentiment", "sentiment_cnt").distinct()
+    rows = panels.count()
+    listed.select(*group, "sentiment", "title", "source", "ingested_at").show(rows, truncate=60)
+    bars.orderBy(*group, "sentiment").show(rows)
 
 
 def _parse_setting(job: Job, setting: str) -> tuple[str, object]:
-    """Read ``name=value`` as the type of the job's parameter. Times without a zone are UTC."""
+    """Read ``name=value`` as the type of the job's parameter. Lists are separated by commas."""
     name, _, text = setting.partition("=")
     known = dict(list(inspect.signature(job).parameters.items())[2:])
     if name not in known:
@@ -111,9 +139,20 @@ def _parse_setting(job: Job, setting: str) -> tuple[str, object]:
     annotation = known[name].annotation
     kind = (typing.get_args(annotation) or [annotation])[0]
     try:
-        value = kind.fromisoformat(text) if issubclass(kind, date) else kind(text)
+        if typing.get_origin(annotation) is tuple:
+            return name, tuple(_parse_value(kind, part) for part in text.split(","))
+        return name, _parse_value(kind, text)
     except ValueError as error:
         raise SystemExit(f"{name}: {error}") from error
+
+
+def _parse_value(kind: type, text: str) -> object:
+    """Times without a zone are UTC."""
+    if kind is bool:
+        if text not in SWITCHES:
+            raise ValueError(f"expected true or false, not {text}")
+        return SWITCHES[text]
+    value = kind.fromisoformat(text) if issubclass(kind, date) else kind(text)
     if isinstance(value, datetime) and value.tzinfo is None:
-        value = value.replace(tzinfo=UTC)
-    return name, value
+        return value.replace(tzinfo=UTC)
+    return value

@@ -99,8 +99,8 @@ class SentimentModel:
         """``buckets`` as a DataFrame."""
         return spark.createDataFrame(self.buckets)
 
-    def save(self, spark: SparkSession, folder: str) -> None:
-        """Write the model to a new or empty folder as a single Parquet row."""
+    def save(self, spark: SparkSession, folder: str, **notes: Column) -> None:
+        """Write the model as the newest version in ``folder``: one Parquet row, with ``notes``."""
         row = {
             "labels": LABELS,
             "n_buckets": features.BUCKETS,
@@ -109,12 +109,16 @@ class SentimentModel:
             "intercept": self.intercept,
             "buckets": self.buckets.to_pylist(),
         }
-        storage.write_new(spark.createDataFrame(pa.Table.from_pylist([row], SAVED_SCHEMA)), folder)
+        saved = spark.createDataFrame(pa.Table.from_pylist([row], SAVED_SCHEMA))
+        storage.write_new(saved.withColumns(notes), storage.next_version(spark, folder))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "SentimentModel":
-        """Read a saved model, refusing one whose scores would mean something else."""
-        (row,) = spark.read.parquet(folder).toArrow().to_pylist()
+        """Read the newest finished version, refusing one whose scores would mean something else."""
+        version = storage.newest_version(spark, folder)
+        if version is None:
+            raise FileNotFoundError(f"{folder} holds no finished model")
+        (row,) = spark.read.parquet(version).toArrow().to_pylist()
         if (tuple(row["labels"]), row["n_buckets"]) != (LABELS, features.BUCKETS):
             raise ValueError(f"the model in {folder} has other labels or buckets than this version")
         settings = {**row["analyzer"], "stop_words": tuple(row["analyzer"]["stop_words"])}
@@ -126,7 +130,7 @@ def load_or_train(
     spark: SparkSession, folder: str, train: Callable[[], SentimentModel]
 ) -> SentimentModel:
     """The model saved in ``folder``. If there is none, call ``train`` and save its result."""
-    if storage.is_complete(spark, folder):
+    if storage.newest_version(spark, folder):
         return SentimentModel.load(spark, folder)
     model = train()
     model.save(spark, folder)

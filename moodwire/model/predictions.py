@@ -25,10 +25,3 @@ def predict(headlines: DataFrame, model: SentimentModel, *keep: str) -> DataFram
 def predict_queue(queue: DataFrame, model: SentimentModel) -> DataFrame:
     """A prediction for every queued headline, under its ``seq``."""
     return predict(with_published_at(queue), model, "seq")
-
-
-def outdated(predictions: DataFrame, model: SentimentModel) -> DataFrame:
-    """The rows that ``model`` scores differently, with its ``prob`` and ``prediction``."""
-    scores = F.struct("prob", "prediction")
-    rescored = model.score(predictions.withColumn("_stored", scores))
-    return rescored.where(scores != F.col("_stored")).select(*predictions.columns)

@@ -4,6 +4,7 @@ import logging
 import math
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from dataclasses import dataclass
 from typing import TypeVar
 
@@ -104,7 +105,7 @@ def train(
     examples: DataFrame, analyzer: Analyzer, solver: Solver = STANDARD_SOLVER
 ) -> SentimentModel:
     """Fit the term weighting and the classifier."""
-    with storage.scratch_scope(examples.sparkSession):
+    with storage.scratch_scope():
         return prepare(examples, analyzer).fit(solver)
 
 
@@ -113,7 +114,10 @@ def side_by_side(
 ) -> dict[Key, Result]:
     """``fit(key)`` for every key, concurrently: one fit leaves the cluster idle between steps."""
     with ThreadPoolExecutor(CONCURRENT_FITS) as pool:
-        fits = {key: pool.submit(inheritable_thread_target(spark)(fit), key) for key in keys}
+        fits = {
+            key: pool.submit(copy_context().run, inheritable_thread_target(spark)(fit), key)
+            for key in keys
+        }
         return {key: future.result() for key, future in fits.items()}
 
 

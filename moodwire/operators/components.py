@@ -19,7 +19,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     A component is named after one of its nodes. Nodes linked only to themselves are left out.
     """
     renamings = []
-    with storage.successive_tables(edges.sparkSession) as replace_table:
+    with storage.successive_tables() as replace_table:
         edges = replace_table(edges.where(F.col("left") != F.col("right")))
         while not edges.isEmpty():
             renamings.append(storage.materialize(_best_neighbours(edges, len(renamings))))

@@ -1,7 +1,5 @@
 """The dashboard: a list of the newest predictions and a chart of recent sentiment."""
 
-from datetime import date
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,19 +12,19 @@ LIST_ROWS = 50
 CHART_ROWS = 200
 
 
-def newest_first(tie_break: str = "seq") -> list[Column]:
+def newest_first() -> list[Column]:
     """By ingestion time, nulls last; of equal times the one stored later comes first."""
-    return [F.desc_nulls_last("ingested_at"), F.desc(tie_break)]
+    return [F.desc_nulls_last("ingested_at"), F.desc("seq")]
 
 
-def newest(headlines: DataFrame, rows: int, tie_break: str = "seq") -> DataFrame:
+def newest(headlines: DataFrame, rows: int) -> DataFrame:
     """The most recently ingested rows. Nothing is sorted whole: each task keeps its own newest."""
-    return headlines.orderBy(*newest_first(tie_break)).limit(rows)
+    return headlines.orderBy(*newest_first()).limit(rows)
 
 
-def latest(predictions: DataFrame, rows: int = LIST_ROWS, tie_break: str = "seq") -> DataFrame:
+def latest(predictions: DataFrame, rows: int = LIST_ROWS) -> DataFrame:
     """The newest predictions with their ``sentiment``."""
-    return newest(predictions, rows, tie_break).select("*", sentiment())
+    return newest(predictions, rows).select("*", sentiment())
 
 
 def recent_counts(predictions: DataFrame, rows: int = CHART_ROWS) -> DataFrame:
@@ -34,23 +32,27 @@ def recent_counts(predictions: DataFrame, rows: int = CHART_ROWS) -> DataFrame:
     return latest(predictions, rows).groupBy("sentiment").agg(F.count("*").alias("cnt"))
 
 
-def panels(predictions: DataFrame, tie_break: str = "seq", since: date | None = None) -> DataFrame:
+def panels(predictions: DataFrame) -> DataFrame:
     """Both panels from one read, so that they agree even while a stream appends.
 
     The result is the chart's rows, numbered by ``recency``. ``listed`` marks the rows of the list,
-    and ``sentiment_cnt`` is the height of the row's bar. On a table laid out by ``utc_day``,
-    ``since`` skips the days before it.
+    and ``sentiment_cnt`` is the height of the row's bar.
     """
-    if since is not None:
-        predictions = predictions.where(F.col("utc_day") >= since)
-    sortable = F.struct("ingested_at", tie_break, F.struct("*").alias("row"))
-    return (
-        latest(predictions, CHART_ROWS, tie_break)
+    sortable = F.struct("ingested_at", "seq", F.struct("*").alias("row"))
+    chart = (
+        latest(predictions, CHART_ROWS)
         .agg(F.sort_array(F.collect_list(sortable), asc=False).alias("chart"))
         .select(F.posexplode("chart.row").alias("place", "row"))
         .select("row.*", (F.col("place") + 1).alias("recency"))
-        .withColumn("listed", F.col("recency") <= LIST_ROWS)
-        .withColumn("sentiment_cnt", F.count("*").over(Window.partitionBy("sentiment")))
+    )
+    return _with_list_and_bars(chart)
+
+
+def panels_by(predictions: DataFrame, group: str) -> DataFrame:
+    """The ``panels`` of every value of ``group``."""
+    named = predictions.select("*", sentiment())
+    return _with_list_and_bars(
+        top_per_group(named, group, newest_first(), CHART_ROWS, "recency"), group
     )
 
 
@@ -83,3 +85,8 @@ def merge_counts(partials: DataFrame) -> DataFrame:
         F.count("*").alias("partials"),
     )
     return totals.fillna("", "source").select("scope", "source", "sentiment", "cnt", "partials")
+
+
+def _with_list_and_bars(chart: DataFrame, *group: str) -> DataFrame:
+    bar = F.count("*").over(Window.partitionBy(*group, "sentiment"))
+    return chart.withColumns({"listed": F.col("recency") <= LIST_ROWS, "sentiment_cnt": bar})

@@ -17,7 +17,7 @@ POLL_ORDER = ("fetched_at", "response_id")
 
 def poll_yield(responses: DataFrame) -> DataFrame:
     """Per feed and day: polls, failures, and how many articles were blank, new or repeated."""
-    polls = storage.materialize(_title_keys(responses).select("*", utc_day("fetched_at")))
+    polls = storage.materialize(title_keys(responses).select("*", utc_day("fetched_at")))
     totals = polls.groupBy("feed_id", "utc_day").agg(
         F.count("*").alias("polls"),
         F.count("failure").alias("failed"),
@@ -74,7 +74,7 @@ def outages(responses: DataFrame) -> DataFrame:
 def page_overlap(responses: DataFrame) -> DataFrame:
     """How many titles each page shares with its feed's page before. None suggests a gap."""
     pages = (
-        _title_keys(responses)
+        title_keys(responses)
         .select("feed_id", *POLL_ORDER, F.array_except("keys", F.lit([""])).alias("keys"))
         .where(F.array_size("keys") > 0)
     )
@@ -114,7 +114,7 @@ def partition_health(messages: DataFrame) -> DataFrame:
     )
 
 
-def _title_keys(responses: DataFrame) -> DataFrame:
+def title_keys(responses: DataFrame) -> DataFrame:
     """Each poll with the stripped titles of its page as ``keys``, null if it failed."""
     keys = F.transform("page", lambda article: stripped(article["title"])).alias("keys")
     return parse_responses(responses).select("feed_id", *POLL_ORDER, "failure", keys)

@@ -1,6 +1,6 @@
 """Joins that hold up when one key has a large share of the rows.
 
-In both lookups, ``rows`` may be skewed, while ``table`` may be of any size but holds a key once.
+In all lookups, ``rows`` may be skewed, while ``table`` may be of any size but holds a key once.
 """
 
 from pyspark.sql import DataFrame
@@ -50,10 +50,20 @@ def salted_lookup(
     return salted.join(copied, [key, "_salt"], how).drop("_salt")
 
 
+def measured_lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """A broadcast join if ``table`` proves small enough, and otherwise a salted one."""
+    if _bytes_of(table) <= BROADCAST_BYTES:
+        return rows.join(F.broadcast(table), key, how)
+    return salted_lookup(rows, table, key, how)
+
+
 def broadcast_if_small(table: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
     """Measure ``table`` and mark it for broadcast if it fits; a larger one is left to a shuffle."""
-    size = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    return F.broadcast(table) if size <= max_bytes else table
+    return F.broadcast(table) if _bytes_of(table) <= max_bytes else table
+
+
+def _bytes_of(table: DataFrame) -> int:
+    return table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
 
 
 def _hashed(side: DataFrame, key: str) -> DataFrame:

@@ -24,7 +24,11 @@ def first_per_key(
 
 
 def top_per_group(
-    rows: DataFrame, group: str, order: Sequence[Column | str], limit: int, rank: str = "rank"
+    rows: DataFrame,
+    group: str | Sequence[str],
+    order: Sequence[Column | str],
+    limit: int,
+    rank: str = "rank",
 ) -> DataFrame:
     """The first ``limit`` rows of each group, numbered from 1 in the column ``rank``.
 
@@ -37,4 +41,5 @@ def top_per_group(
         return candidates.withColumn(rank, place).where(F.col(rank) <= limit)
 
     salted = rows.withColumn("_salt", F.spark_partition_id() % TASKS_PER_GROUP)
-    return leaders(leaders(salted, group, "_salt").drop("_salt", rank), group)
+    keys = [group] if isinstance(group, str) else group
+    return leaders(leaders(salted, *keys, "_salt").drop("_salt", rank), *keys)

@@ -10,24 +10,27 @@ from moodwire.operators.joins import broadcast_if_small
 from moodwire.operators.ranking import top_per_group
 
 PAGE_SIZE = 50
-# Every headline offers this anchor, so that a search without tokens finds them all.
-ANY_TOKEN = ""
+# A search without tokens is filed under this many numbered anchors, and a headline offers one.
+ANY_TOKEN_ANCHORS = 256
 
 
-def search(headlines: DataFrame, terms: str | None = None, lang: str | None = None) -> DataFrame:
-    """The headlines in ``lang`` whose title and description together hold all ``terms``.
+def matches(terms: str | None = None, lang: str | None = None) -> Column:
+    """Whether a headline is in ``lang`` and its title and description together hold all ``terms``.
 
-    Either test is skipped if its argument is ``None``. ``in_title`` tells whether the title alone
-    matches. Works in batch and on a stream.
+    Either test is skipped if its argument is ``None``.
     """
-    wanted = re.findall(ASCII_TOKEN, (terms or "").lower(), re.ASCII)
-    if lang is not None:
-        headlines = headlines.where(F.col("lang") == lang)
+    found = F.lit(True) if lang is None else F.col("lang") == lang
+    for token in _search_tokens(terms):
+        found &= has_token("title", token) | has_token("description", token)
+    return found
+
+
+def search(headlines: DataFrame, terms: str | None = None, lang: str | None = None) -> DataFrame:
+    """The headlines that ``matches`` accepts. ``in_title`` tells whether the title alone would do."""
     in_title = F.lit(True)
-    for token in wanted:
-        headlines = headlines.where(has_token("title", token) | has_token("description", token))
+    for token in _search_tokens(terms):
         in_title &= has_token("title", token)
-    return headlines.withColumn("in_title", in_title)
+    return headlines.where(matches(terms, lang)).withColumn("in_title", in_title)
 
 
 def newest_page(headlines: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
@@ -39,14 +42,27 @@ def newest_pages(
     headlines: DataFrame, searches: DataFrame, page_size: int = PAGE_SIZE
 ) -> DataFrame:
     """For every saved search, its most recently published matches, numbered by ``page_pos``."""
+    found = saved_matches(headlines, searches)
+    return top_per_group(found, "feed_id", _newest_first(), page_size, "page_pos")
+
+
+def saved_matches(
+    headlines: DataFrame, searches: DataFrame, exempt: Column | None = None
+) -> DataFrame:
+    """A headline with ``feed_id`` for every saved search that it ``matches``. Works on a stream.
+
+    An ``exempt`` row is not tested and passes once, with a null ``feed_id``.
+    """
     wanted = searches.select(
         "feed_id", F.col("lang").alias("feed_lang"), tokens("search_terms").alias("needed")
     )
-    matches = _join_searches(headlines, F.concat_ws(" ", "title", "description"), wanted).where(
-        F.col("feed_lang").isNull() | (F.col("feed_lang") == F.col("lang"))
+    any_token = _any_token(F.pmod(F.hash("title", "ingested_at"), F.lit(ANY_TOKEN_ANCHORS)))
+    offered = F.array_append(F.col("held"), any_token)
+    found = _join_searches(
+        headlines, F.concat_ws(" ", "title", "description"), offered, wanted, exempt
     )
-    pages = top_per_group(matches, "feed_id", _newest_first(), page_size, "page_pos")
-    return pages.drop("feed_lang")
+    in_lang = F.col("feed_lang").isNull() | (F.col("feed_lang") == F.col("lang"))
+    return found.where(in_lang).drop("feed_lang")
 
 
 def title_matches(headlines: DataFrame, searches: DataFrame) -> DataFrame:
@@ -55,26 +71,46 @@ def title_matches(headlines: DataFrame, searches: DataFrame) -> DataFrame:
     Languages are ignored and a search without tokens matches nothing. Works on a stream too.
     """
     wanted = searches.select("feed_id", tokens("search_terms").alias("needed"))
-    return _join_searches(headlines, F.col("title"), wanted.where(F.size("needed") > 0))
+    wanted = wanted.where(F.size("needed") > 0)
+    return _join_searches(headlines, F.col("title"), F.col("held"), wanted)
 
 
-def _join_searches(headlines: DataFrame, text: Column, searches: DataFrame) -> DataFrame:
-    """Pair headlines with the searches whose ``needed`` tokens are all in ``text``.
+def _join_searches(
+    headlines: DataFrame,
+    text: Column,
+    offered: Column,
+    searches: DataFrame,
+    exempt: Column | None = None,
+) -> DataFrame:
+    """Pair headlines with the searches whose ``needed`` tokens are all ``held`` by ``text``.
 
-    A search is filed under its longest token, usually the rarest. The join on that token tests
-    each headline against only the searches it could match.
+    A search is filed under its longest token, usually the rarest. The join on the ``offered``
+    anchors tests each headline against only the searches it could match.
     """
     by_length = F.transform("needed", lambda token: F.struct(F.length(token), token.alias("token")))
-    anchor = F.coalesce(F.array_max(by_length)["token"], F.lit(ANY_TOKEN))
-    offered = F.explode(F.array_append(F.col("held"), ANY_TOKEN))
+    anchors = F.when(F.size("needed") > 0, F.array(F.array_max(by_length)["token"])).otherwise(
+        F.transform(F.sequence(F.lit(0), F.lit(ANY_TOKEN_ANCHORS - 1)), _any_token)
+    )
+    filed = broadcast_if_small(searches.withColumn("anchor", F.explode(anchors)))
+    passes = F.size(F.array_except("needed", "held")) == 0
+    if exempt is not None:
+        offered, passes = F.when(exempt, F.array(F.lit(""))).otherwise(offered), passes | exempt
     return (
         headlines.withColumn("held", F.array_distinct(tokens(text)))
-        .withColumn("anchor", offered)
-        .join(broadcast_if_small(searches.withColumn("anchor", anchor)), "anchor")
-        .where(F.size(F.array_except("needed", "held")) == 0)
+        .withColumn("anchor", F.explode_outer(offered))
+        .join(filed, "anchor", "inner" if exempt is None else "left")
+        .where(passes)
         .drop("anchor", "held", "needed")
     )
 
 
+def _any_token(number: Column) -> Column:
+    return F.concat(F.lit("*"), number.cast("string"))
+
+
+def _search_tokens(terms: str | None) -> list[str]:
+    return re.findall(ASCII_TOKEN, (terms or "").lower(), re.ASCII)
+
+
 def _newest_first() -> list[Column]:
     return [F.desc_nulls_last("published_at"), F.desc("seq")]

@@ -8,7 +8,7 @@ from moodwire.functions.analyzer import DEFAULT_LANG, Analyzer, StopLists
 from moodwire.functions.sentiment import positive_share, sentiment_counts
 from moodwire.functions.text import or_empty, without
 from moodwire.functions.times import utc_day
-from moodwire.operators.joins import broadcast_if_small, lookup
+from moodwire.operators.joins import measured_lookup
 from moodwire.operators.ranking import top_per_group
 from moodwire.operators.titles import keyed
 
@@ -81,9 +81,9 @@ def coverage(headlines: DataFrame, examples: DataFrame, analyzer: Analyzer) -> D
         or_empty("lang").alias("lang"),
         F.explode_outer(analyzer.terms("title")).alias("term"),
     )
-    known = broadcast_if_small(vocabulary).withColumn("known", F.lit(True))
+    known = vocabulary.withColumn("known", F.lit(True))
     per_headline = (
-        lookup(occurrences, known, "term", "left")
+        measured_lookup(occurrences, known, "term", "left")
         .groupBy("seq", "utc_day", "lang")
         .agg(F.count("term").alias("terms"), F.count("known").alias("known"))
     )

@@ -1,7 +1,7 @@
 """Ready-made jobs: each takes a session and the folder of input tables and returns its result.
 
 Jobs that write tables or models take an optional ``out_dir``. Running one again on the same
-``out_dir`` goes on from what is there; without one it works in a fresh shared folder.
+``out_dir`` brings it up to date with the input; without one it works in a fresh shared folder.
 
 Beside each module of jobs, a ``*_sql`` module states their results in DuckDB SQL for the tests.
 """

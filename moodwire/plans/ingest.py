@@ -4,33 +4,42 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodwire import storage, tables
-from moodwire.operators import health, search, stories, titles
+from moodwire.functions.times import utc_day
+from moodwire.operators import health, outlets, polling, search, stories, titles
 from moodwire.plans import inputs
 from moodwire.sources import messages, responses
 from moodwire.sources.datasets import MESSAGES, QUEUE, RESPONSES, SEARCHES
 from moodwire.sources.queued import with_published_at
+from moodwire.sources.responses import RESULTS_PAGE_SIZE
 
 ARTICLE = ("title", "description", "source", "url", "published_at")
 
 
-def response_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+def response_articles(
+    spark: SparkSession, data_dir: str, page_size: int = RESULTS_PAGE_SIZE
+) -> DataFrame:
     """Flatten the readable responses of both provider shapes into one table of articles."""
-    articles = responses.articles(RESPONSES.read_spread(spark, data_dir))
+    articles = responses.articles(RESPONSES.read_spread(spark, data_dir), page_size)
     return articles.select("response_id", "article_pos", *ARTICLE, "lang", "fetched_at")
 
 
 def ingest_polled_headlines(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    page_size: int = RESULTS_PAGE_SIZE,
 ) -> DataFrame:
-    """Add each title's first fetched article to the ``headlines`` table.
+    """Keep each title's first fetched article in the ``headlines`` table.
 
     A headline is stamped with the time of its poll, so nothing depends on the clock. Failed and
-    unreadable responses go to ``failed_responses`` with the reason. A rerun adds to neither.
+    unreadable responses go to ``failed_responses`` with the reason. A rerun writes only the days
+    that new or late responses have changed.
     """
     out_dir = inputs.output_folder(spark, out_dir)
-    parsed = storage.materialize(responses.parse_responses(RESPONSES.read_spread(spark, data_dir)))
+    polls = RESPONSES.read_spread(spark, data_dir)
+    parsed = storage.materialize(responses.parse_responses(polls, page_size))
     failed = parsed.where(F.col("failure").isNotNull()).drop("page")
-    tables.append_missing(failed, f"{out_dir}/failed_responses", "response_id")
+    tables.sync(failed.select("*", utc_day("fetched_at")), f"{out_dir}/failed_responses")
     pages = parsed.select("response_id", "lang", "fetched_at", "page")
     headlines = titles.first_articles(responses.explode_articles(pages)).select(
         "title_key",
@@ -39,8 +48,9 @@ def ingest_polled_headlines(
         "lang",
         "response_id",
         "article_pos",
+        utc_day("fetched_at"),
     )
-    return tables.append_missing(headlines, f"{out_dir}/headlines", "title_key")
+    return tables.sync(headlines, f"{out_dir}/headlines").drop(tables.DAY)
 
 
 def decode_topic_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,17 +83,23 @@ def keyword_language_search(
 
 
 def newest_search_page(
-    spark: SparkSession, data_dir: str, terms: str = "technology", lang: str = "en"
+    spark: SparkSession,
+    data_dir: str,
+    terms: str = "technology",
+    lang: str = "en",
+    page_size: int = search.PAGE_SIZE,
 ) -> DataFrame:
-    """Answer one search as a provider would: with its 50 most recently published matches."""
+    """Answer one search as a provider would: with a page of its most recently published matches."""
     matches = with_published_at(search.search(QUEUE.read(spark, data_dir), terms, lang))
-    return search.newest_page(matches).select("seq", *ARTICLE)
+    return search.newest_page(matches, page_size).select("seq", *ARTICLE)
 
 
-def feed_newest_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Answer every saved search with its 50 most recently published matches."""
+def feed_newest_pages(
+    spark: SparkSession, data_dir: str, page_size: int = search.PAGE_SIZE
+) -> DataFrame:
+    """Answer every saved search with a page of its most recently published matches."""
     headlines = with_published_at(QUEUE.read_spread(spark, data_dir))
-    pages = search.newest_pages(headlines, SEARCHES.read(spark, data_dir))
+    pages = search.newest_pages(headlines, SEARCHES.read(spark, data_dir), page_size)
     return pages.select("feed_id", "page_pos", "seq", "title", "source", "published_at")
 
 
@@ -113,11 +129,27 @@ def page_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     return health.page_overlap(RESPONSES.read_spread(spark, data_dir))
 
 
+def polling_tradeoffs(
+    spark: SparkSession,
+    data_dir: str,
+    page_sizes: tuple[int, ...] = polling.PAGE_SIZES,
+    intervals: tuple[int, ...] = polling.INTERVALS,
+) -> DataFrame:
+    """Show per feed how many titles smaller pages or rarer polls would lose or delay."""
+    return polling.tradeoffs(RESPONSES.read_spread(spark, data_dir), page_sizes, intervals)
+
+
 def topic_partition_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure redelivery, corruption and lateness in every partition of every topic."""
     return health.partition_health(MESSAGES.read_spread(spark, data_dir))
 
 
+def source_aliases(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Map each outlet's names and ids to one name, in a ``source_aliases`` table for reports."""
+    path = f"{inputs.output_folder(spark, out_dir)}/source_aliases"
+    return tables.replace(outlets.aliases(QUEUE.read(spark, data_dir)), path)
+
+
 def source_first_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which sources carry a shared title first, and how far the others trail."""
     return stories.first_reports(QUEUE.read(spark, data_dir))

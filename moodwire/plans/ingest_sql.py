@@ -168,3 +168,44 @@ stories AS (SELECT title_key, min(seq) AS story_id FROM reached GROUP BY title_k
 SELECT title_key, story_id, count(*) OVER story AS story_titles,
     (sum(seen) OVER story)::BIGINT AS story_sightings
 FROM stories JOIN titles USING (title_key) WINDOW story AS (PARTITION BY story_id)"""
+
+POLLING_TRADEOFFS = f"""
+WITH {ARTICLES},
+settings AS (
+    SELECT * FROM unnest([5, 20, 50]) a(page_size), unnest([10, 600, 3600]) b(interval_seconds)),
+kept AS (
+    SELECT feed_id, page_size, interval_seconds, response_id FROM feed_responses, settings
+    QUALIFY row_number() OVER (
+        PARTITION BY feed_id, page_size, interval_seconds,
+            floor(epoch_us(fetched_at) / (interval_seconds * 1000000::BIGINT))
+        ORDER BY fetched_at, response_id) = 1),
+counts AS (SELECT feed_id, page_size, interval_seconds, count(*) AS polls FROM kept GROUP BY ALL),
+firsts AS (
+    SELECT feed_id, title_key, min(fetched_at) AS first_at FROM {keyed('articles')} GROUP BY ALL),
+seen AS (
+    SELECT feed_id, page_size, interval_seconds, title_key, min(fetched_at) AS seen_at
+    FROM {keyed('articles')} JOIN kept USING (feed_id, response_id)
+    WHERE article_pos < page_size GROUP BY ALL)
+SELECT feed_id, page_size, interval_seconds, polls, count(seen_at) AS titles,
+    count(first_at) - count(seen_at) AS lost,
+    avg((epoch_us(seen_at) - epoch_us(first_at)) / 1e6) AS mean_delay_seconds
+FROM counts LEFT JOIN firsts USING (feed_id)
+    LEFT JOIN seen USING (feed_id, page_size, interval_seconds, title_key)
+GROUP BY ALL"""
+
+SOURCE_ALIASES = """
+WITH named AS (
+    SELECT source, url,
+        nullif(lower(regexp_extract(url, '^[Hh][Tt][Tt][Pp][Ss]?://([^/?#:]*)', 1)), '') AS host
+    FROM queued_headlines WHERE source <> ''),
+sites AS (SELECT host FROM named GROUP BY host HAVING count(DISTINCT url) > 1),
+homes AS (
+    SELECT source, host AS home_host FROM named JOIN sites USING (host) GROUP BY source, host
+    QUALIFY row_number() OVER (PARTITION BY source ORDER BY count(DISTINCT url) DESC, host) = 1),
+sources AS (
+    SELECT source, count(*) AS sightings, home_host FROM named LEFT JOIN homes USING (source)
+    GROUP BY ALL)
+SELECT *, first_value(source) OVER (one_outlet ORDER BY sightings DESC, source) AS outlet,
+    (sum(sightings) OVER one_outlet)::BIGINT AS outlet_sightings
+FROM sources
+WINDOW one_outlet AS (PARTITION BY home_host, CASE WHEN home_host IS NULL THEN source END)"""

@@ -4,17 +4,21 @@ import zlib
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from moodwire import storage
 from moodwire.functions.analyzer import Analyzer
 from moodwire.model import classifier, labels, training
-from moodwire.sources.datasets import LABELLED, STOP_WORDS, Dataset
+from moodwire.sources.datasets import LABELLED, PREDICTIONS, STOP_WORDS, Dataset
 from moodwire.sources.stop_lists import StopLists, load_stop_lists
+from moodwire.streaming import batch_tables
 from moodwire.streaming.replay import Replay
-from moodwire.streaming.target import Target
+from moodwire.streaming.target import TABLE_NAME, Target
 
 # The default for jobs that divide history into a "before" and an "after".
 CUTOVER = datetime(2024, 3, 18, tzinfo=UTC)
+# The folder in an ``out_dir`` whose newest version all scoring jobs load.
+SERVING_MODEL = "model"
 
 
 def stop_lists(spark: SparkSession, data_dir: str) -> StopLists:
@@ -24,7 +28,16 @@ def stop_lists(spark: SparkSession, data_dir: str) -> StopLists:
 
 def analyzer(spark: SparkSession, data_dir: str) -> Analyzer:
     """The standard model's text analysis."""
-    return Analyzer.standard(stop_lists(spark, data_dir))
+    return Analyzer.standard(load_stop_lists(STOP_WORDS.read(spark, data_dir), languages=()))
+
+
+def predictions(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """The stored predictions, or those of a ``table`` given by its name or its stream's folder."""
+    if table is None:
+        return PREDICTIONS.read(spark, data_dir)
+    is_name = TABLE_NAME.fullmatch(table)
+    rows = spark.table(table) if is_name else batch_tables.read_folder(spark, table)
+    return rows.select(*StructType.fromDDL(PREDICTIONS.schema).names)
 
 
 def examples(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,8 +51,8 @@ def trained_model(spark: SparkSession, data_dir: str) -> classifier.SentimentMod
 
 
 def saved_model(spark: SparkSession, data_dir: str, out_dir: str) -> classifier.SentimentModel:
-    """The model in ``<out_dir>/model``; the standard one is fitted and saved if there is none."""
-    folder = f"{out_dir}/model"
+    """The model in service in ``out_dir``; the standard one is fitted and saved if there is none."""
+    folder = f"{out_dir}/{SERVING_MODEL}"
     return classifier.load_or_train(spark, folder, lambda: trained_model(spark, data_dir))
 
 

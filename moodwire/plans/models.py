@@ -5,11 +5,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodwire import tables
+from moodwire import storage, tables
 from moodwire.functions.analyzer import Analyzer
 from moodwire.functions.sentiment import p_positive
-from moodwire.model import experiments, labels, routing, training
-from moodwire.operators import evaluation
+from moodwire.functions.times import utc_day
+from moodwire.model import experiments, labels, release, routing, training
+from moodwire.operators import evaluation, upkeep
 from moodwire.plans import inputs
 from moodwire.sources.datasets import LABELLED, QUEUE
 
@@ -34,14 +35,13 @@ def train_sentiment_model(
 ) -> DataFrame:
     """Train the classifier, score its own examples and report their area under the ROC curve.
 
-    The model is saved as ``model``, where every scoring job with the same ``out_dir`` finds it.
-    A saved model is never replaced: retrain into a new ``out_dir``. Examples that cannot be used
-    go to ``rejected_examples`` with the reason.
+    Every run saves a new version of ``model``, which the scoring jobs with the same ``out_dir``
+    load from then on. Examples that cannot be used go to ``rejected_examples`` with the reason.
     """
     out_dir = inputs.output_folder(spark, out_dir)
-    rejected = labels.unusable(LABELLED.read(spark, data_dir))
-    tables.append_missing(rejected, f"{out_dir}/rejected_examples", "example_id")
-    model = inputs.saved_model(spark, data_dir, out_dir)
+    tables.replace(labels.unusable(LABELLED.read(spark, data_dir)), f"{out_dir}/rejected_examples")
+    model = inputs.trained_model(spark, data_dir)
+    model.save(spark, f"{out_dir}/{inputs.SERVING_MODEL}")
     scored = model.score(inputs.examples(spark, data_dir), "text")
     return evaluation.with_auc(
         scored.select("example_id", "label", p_positive(), "prediction"), "training_auc"
@@ -63,6 +63,46 @@ def load_or_train_model(
     return both.select("seq", "title", "p_trained", p_positive().alias("p_loaded"), "prediction")
 
 
+def retrain_and_promote(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    table: str | None = None,
+    tolerance: float = release.TOLERANCE,
+) -> DataFrame:
+    """Retrain, and put the new model in service unless the stored scores are clearly better.
+
+    Both are measured on labelled predictions whose titles the candidate never saw. Every candidate
+    is saved in ``candidates`` with the verdict. Only a promoted one becomes the newest ``model`` and
+    rescores ``released``, a copy of the predictions; otherwise that copy only gains new rows.
+    """
+    out_dir = inputs.output_folder(spark, out_dir)
+    stored = upkeep.without_replays(inputs.predictions(spark, data_dir, table))
+    stored = storage.materialize(stored.select("*", utc_day("ingested_at")))
+    examples, analyzer = inputs.examples(spark, data_dir), inputs.analyzer(spark, data_dir)
+    judged = evaluation.judge(stored, examples).select("seq", "title", "label", "p_positive")
+    judged = storage.materialize(judged)
+    candidate = release.train_candidate(judged, examples, analyzer, tolerance)
+    model, verdict, path = candidate.model, candidate.verdict(), f"{out_dir}/released"
+
+    model.save(spark, f"{out_dir}/candidates", **verdict)
+    if candidate.promoted:
+        model.save(spark, f"{out_dir}/{inputs.SERVING_MODEL}", **verdict)
+        content = model.score(stored)
+    else:
+        held = tables.read(spark, path, stored.schema)
+        content = held.unionByName(stored.join(held, "seq", "left_anti"))
+    labelled = tables.sync(content, path).join(judged.select("seq", "label"), "seq", "left")
+    return model.score(labelled.withColumnRenamed("prediction", "final")).select(
+        "seq",
+        "label",
+        p_positive().alias("p_candidate"),
+        F.lit(model.n_docs).cast("bigint").alias("train_rows"),
+        *(value.alias(name) for name, value in verdict.items()),
+        F.col("final").alias("prediction"),
+    )
+
+
 def holdout_evaluation(
     spark: SparkSession, data_dir: str, split: datetime = inputs.CUTOVER
 ) -> DataFrame:

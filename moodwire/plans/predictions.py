@@ -21,14 +21,14 @@ def backfill_predictions(
     """Score each title's first sighting into ``backfill``, a table laid out by ingestion day.
 
     With ``day``, only that day is scored and replaced. First sightings are always judged against
-    the whole history, so a rerun day does not take in titles that belong to an earlier one.
+    the whole history, so a rerun day gives up titles that turn out to belong to an earlier one.
     """
     out_dir = inputs.output_folder(spark, out_dir)
     headlines = titles.first_sightings(QUEUE.read(spark, data_dir).drop("description", "lang"))
     if day is not None:
         headlines = headlines.where(is_on_day("ingested_at", day))
     scored = predictions.predict_queue(headlines, inputs.saved_model(spark, data_dir, out_dir))
-    return tables.replace_days(scored, f"{out_dir}/backfill").select(
+    return tables.replace_days(scored, f"{out_dir}/backfill", day and [day.isoformat()]).select(
         "seq", "title", "source", "url", "ingested_at", "utc_day", p_positive(), "prediction"
     )
 
@@ -38,70 +38,70 @@ def merge_unseen_predictions(
 ) -> DataFrame:
     """Copy the stored predictions to ``merged``, then score and add the titles that it lacks.
 
-    ``origin`` tells the two apart. Stored scores come from other models and are not reported.
+    ``origin`` tells the two apart. Stored scores come from other models and are not reported. A
+    rerun scores only titles that are new again, and drops an added row that has been superseded.
     """
     out_dir = inputs.output_folder(spark, out_dir)
     path = f"{out_dir}/merged"
     stored = upkeep.without_replays(PREDICTIONS.read(spark, data_dir))
-    table = tables.create(stored.withColumn("origin", F.lit("stored")), path)
-    unseen = upkeep.unseen_headlines(QUEUE.read(spark, data_dir).drop("description", "lang"), table)
-    new = predictions.predict_queue(unseen, inputs.saved_model(spark, data_dir, out_dir))
-    merged = tables.append(new.withColumn("origin", F.lit("new")).select(*table.columns), path)
+    stored = stored.select("*", utc_day("ingested_at"), F.lit("stored").alias("origin"))
+    queue = QUEUE.read(spark, data_dir).drop("description", "lang")
+    unseen = storage.materialize(upkeep.unseen_headlines(queue, PREDICTIONS.read(spark, data_dir)))
+    added = tables.read(spark, path, stored.schema).where(F.col("origin") == "new")
+    model = inputs.saved_model(spark, data_dir, out_dir)
+    new = predictions.predict_queue(unseen.join(added, "seq", "left_anti"), model)
+    new = new.withColumn("origin", F.lit("new")).unionByName(added.join(unseen, "seq", "left_semi"))
+    merged = tables.sync(stored.unionByName(new), path)
     score = F.when(F.col("origin") == "new", p_positive()).alias("p_positive")
     return merged.select("origin", "seq", "title", "ingested_at", score, "prediction")
 
 
 def rescore_stored_predictions(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, table: str | None = None
 ) -> DataFrame:
     """Update a copy of the stored predictions with the current model and show what changed.
 
-    The copy, ``rescored``, remembers each row's ``old_prediction``. Only days on which a score
-    differs are rewritten, so a rerun with the same model writes nothing.
+    The copy, ``rescored``, remembers each row's ``old_prediction``. Only days with a new row or
+    another score are rewritten, so a rerun with the same input and model writes nothing.
     """
     out_dir = inputs.output_folder(spark, out_dir)
-    path = f"{out_dir}/rescored"
-    stored = upkeep.without_replays(PREDICTIONS.read(spark, data_dir))
+    stored = upkeep.without_replays(inputs.predictions(spark, data_dir, table))
     copy = stored.select("*", F.col("prediction").alias("old_prediction"), utc_day("ingested_at"))
-    table = tables.create(copy, path, by_day=True)
-    updates = predictions.outdated(table, inputs.saved_model(spark, data_dir, out_dir))
+    rescored = inputs.saved_model(spark, data_dir, out_dir).score(copy)
     changed = (is_positive("old_prediction") != is_positive()).alias("changed")
-    return tables.upsert(updates, path, "seq").select(
+    return tables.sync(rescored, f"{out_dir}/rescored").select(
         "seq", "title", "old_prediction", p_positive(), "prediction", changed
     )
 
 
 def compact_predictions(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, table: str | None = None
 ) -> DataFrame:
     """Rewrite the stored predictions as ``compacted``, with each title's earliest row only.
 
-    Rows without a title, which malformed messages leave behind, go to ``untitled``. Tables that
-    are already there are kept, so each compaction needs an ``out_dir`` of its own.
+    Rows without a title, which malformed messages leave behind, go to ``untitled``.
     """
     out_dir = inputs.output_folder(spark, out_dir)
-    stored = PREDICTIONS.read(spark, data_dir)
-    tables.create(stored.where(is_blank("title")), f"{out_dir}/untitled")
-    return tables.create(upkeep.compact(stored), f"{out_dir}/compacted").select(
+    stored = inputs.predictions(spark, data_dir, table)
+    tables.replace(stored.where(is_blank("title")), f"{out_dir}/untitled")
+    return tables.replace(upkeep.compact(stored), f"{out_dir}/compacted").select(
         "title_key", "seq", "title", "source", "prediction", "ingested_at", "replays", "repeats"
     )
 
 
 def validate_predictions(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, table: str | None = None
 ) -> DataFrame:
     """Write the stored predictions that would mislead a report to ``quarantine``, with flags."""
     path = f"{inputs.output_folder(spark, out_dir)}/quarantine"
-    flagged = upkeep.flag_faults(PREDICTIONS.read(spark, data_dir))
-    return tables.append_missing(flagged, path, "seq").select("seq", *upkeep.FLAGS)
+    flagged = upkeep.flag_faults(inputs.predictions(spark, data_dir, table))
+    return tables.replace(flagged, path).select("seq", *upkeep.FLAGS)
 
 
-def approx_seen_titles(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Test the queued titles against ``seen_filter``, a saved Bloom filter of the scored ones.
-
-    The filter is built from the stored predictions only if ``out_dir`` does not hold one yet.
-    """
+def approx_seen_titles(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, table: str | None = None
+) -> DataFrame:
+    """Save a Bloom filter of the scored titles as ``seen_filter``, and test the queued ones on it."""
     path = f"{inputs.output_folder(spark, out_dir)}/seen_filter"
-    if not storage.is_complete(spark, path):
-        storage.write_new(seen_filter.summarise(PREDICTIONS.read(spark, data_dir)), path)
-    return seen_filter.maybe_seen(QUEUE.read(spark, data_dir), spark.read.parquet(path))
+    summary = seen_filter.summarise(inputs.predictions(spark, data_dir, table))
+    return seen_filter.maybe_seen(QUEUE.read(spark, data_dir), tables.replace(summary, path))

@@ -1,42 +1,43 @@
-"""Watching the quality of stored predictions."""
+"""Watching the quality of the stored predictions, or of a ``table`` that a stream has written."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from moodwire.operators import evaluation, sketches, trends
 from moodwire.plans import inputs
-from moodwire.sources.datasets import PREDICTIONS
 
 
-def prediction_auc(spark: SparkSession, data_dir: str) -> DataFrame:
+def prediction_auc(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
     """Compute the exact area under the ROC curve of the stored scores against the labels."""
-    return evaluation.roc_auc(_judged(spark, data_dir))
+    return evaluation.roc_auc(_judged(spark, data_dir, table))
 
 
-def approx_daily_auc(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_daily_auc(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
     """Estimate the area under the ROC curve day by day, without ranking every score."""
-    return sketches.daily_auc(_judged(spark, data_dir))
+    return sketches.daily_auc(_judged(spark, data_dir, table))
 
 
-def threshold_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+def threshold_curve(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
     """Give the full ROC and precision-recall curve, for choosing a decision threshold."""
-    return evaluation.threshold_curve(_judged(spark, data_dir))
+    return evaluation.threshold_curve(_judged(spark, data_dir, table))
 
 
-def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_calibration(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
     """Compare stored probabilities with the labels in ten score bands."""
-    return evaluation.calibration(_judged(spark, data_dir))
+    return evaluation.calibration(_judged(spark, data_dir, table))
 
 
-def source_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
+def source_confusion(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
     """Show per source how often the displayed sentiment agrees with the label."""
-    predictions, examples = PREDICTIONS.read(spark, data_dir), inputs.examples(spark, data_dir)
+    predictions = inputs.predictions(spark, data_dir, table)
+    examples = inputs.examples(spark, data_dir)
     return evaluation.confusion_by_source(evaluation.with_labels(predictions, examples))
 
 
-def score_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_drift(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
     """Measure how far each day's scores have moved from the first week's, as a cue to retrain."""
-    return trends.score_drift(PREDICTIONS.read(spark, data_dir))
+    return trends.score_drift(inputs.predictions(spark, data_dir, table))
 
 
-def _judged(spark: SparkSession, data_dir: str) -> DataFrame:
-    return evaluation.judge(PREDICTIONS.read(spark, data_dir), inputs.examples(spark, data_dir))
+def _judged(spark: SparkSession, data_dir: str, table: str | None) -> DataFrame:
+    predictions = inputs.predictions(spark, data_dir, table)
+    return evaluation.judge(predictions, inputs.examples(spark, data_dir))

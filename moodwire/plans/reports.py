@@ -1,4 +1,7 @@
-"""The dashboard, and reports on sentiment and traffic."""
+"""The dashboard, and reports on sentiment and traffic.
+
+A report reads the stored predictions, or the ``table`` that a stream has written.
+"""
 
 from datetime import date
 
@@ -8,19 +11,21 @@ from moodwire import tables
 from moodwire.functions.times import is_on_day
 from moodwire.operators import dashboard, sketches, titles, trends
 from moodwire.plans import inputs
-from moodwire.sources.datasets import PREDICTIONS, QUEUE, SEARCHES
+from moodwire.sources.datasets import QUEUE, SEARCHES
 
 
-def latest_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+def latest_predictions(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
     """The dashboard's list: the 50 most recently ingested predictions."""
-    return dashboard.latest(PREDICTIONS.read(spark, data_dir)).select(
+    return dashboard.latest(inputs.predictions(spark, data_dir, table)).select(
         "seq", "sentiment", "title", "source", "url", "published_at", "ingested_at"
     )
 
 
-def recent_sentiment_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def recent_sentiment_counts(
+    spark: SparkSession, data_dir: str, table: str | None = None
+) -> DataFrame:
     """The dashboard's chart: sentiment counts over the 200 most recently ingested predictions."""
-    return dashboard.recent_counts(PREDICTIONS.read(spark, data_dir))
+    return dashboard.recent_counts(inputs.predictions(spark, data_dir, table))
 
 
 def queue_sentiment_counts(
@@ -37,43 +42,56 @@ def queue_sentiment_counts(
 
 
 def merge_sentiment_counts(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, day: date | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    day: date | None = None,
+    table: str | None = None,
 ) -> DataFrame:
     """Keep daily counts per source in ``daily_counts`` and merge them per source and overall.
 
     With ``day``, only that day is counted again; the totals still cover all stored days.
     """
     path = f"{inputs.output_folder(spark, out_dir)}/daily_counts"
-    predictions = PREDICTIONS.read(spark, data_dir)
+    predictions = inputs.predictions(spark, data_dir, table)
     if day is not None:
         predictions = predictions.where(is_on_day("ingested_at", day))
-    return dashboard.merge_counts(tables.replace_days(dashboard.partial_counts(predictions), path))
+    partials = dashboard.partial_counts(predictions)
+    return dashboard.merge_counts(tables.replace_days(partials, path, day and [day.isoformat()]))
 
 
-def source_recent_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+def source_recent_sentiment(
+    spark: SparkSession, data_dir: str, table: str | None = None
+) -> DataFrame:
     """The dashboard for every source at once: counts over its latest 200, and its newest title."""
-    return dashboard.recent_by_source(PREDICTIONS.read(spark, data_dir))
+    return dashboard.recent_by_source(inputs.predictions(spark, data_dir, table))
 
 
-def recent_counts_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def recent_counts_history(
+    spark: SparkSession, data_dir: str, table: str | None = None
+) -> DataFrame:
     """Replay the chart through history: its counts as they stood after each prediction."""
-    return trends.chart_history(PREDICTIONS.read(spark, data_dir))
+    return trends.chart_history(inputs.predictions(spark, data_dir, table))
 
 
-def hourly_sentiment_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def hourly_sentiment_trend(
+    spark: SparkSession, data_dir: str, table: str | None = None
+) -> DataFrame:
     """Count sentiment per hour, with the positive share over the trailing 24 hours."""
-    return trends.hourly_trend(PREDICTIONS.read(spark, data_dir))
+    return trends.hourly_trend(inputs.predictions(spark, data_dir, table))
 
 
-def feed_sentiment_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+def feed_sentiment_daily(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
     """Follow the daily sentiment of the titles that match each saved search."""
-    predictions = PREDICTIONS.read_spread(spark, data_dir)
+    predictions = inputs.predictions(spark, data_dir, table)
     return trends.daily_by_search(predictions, SEARCHES.read(spark, data_dir))
 
 
-def source_sentiment_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+def source_sentiment_shifts(
+    spark: SparkSession, data_dir: str, table: str | None = None
+) -> DataFrame:
     """Measure how far each source's daily sentiment departs from its own previous week."""
-    return trends.source_shifts(PREDICTIONS.read(spark, data_dir))
+    return trends.source_shifts(inputs.predictions(spark, data_dir, table))
 
 
 def approx_distinct_titles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,6 +99,6 @@ def approx_distinct_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.distinct_titles(QUEUE.read(spark, data_dir))
 
 
-def approx_ingest_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_ingest_delay(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
     """Estimate each source's typical and worst delays from publication to ingestion."""
-    return sketches.ingest_delays(PREDICTIONS.read(spark, data_dir))
+    return sketches.ingest_delays(inputs.predictions(spark, data_dir, table))

@@ -1,23 +1,28 @@
 """The service from end to end: train, stream, score, and show the dashboard."""
 
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
 from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodwire.functions.sentiment import p_positive
+from moodwire import storage
+from moodwire.functions.sentiment import p_positive, sentiment
+from moodwire.functions.text import stripped
 from moodwire.functions.times import utc_day
 from moodwire.model.predictions import flat_columns
-from moodwire.plans import inputs
+from moodwire.model.training import side_by_side
+from moodwire.plans import inputs, predictions, reports
 from moodwire.sources import broker
-from moodwire.sources.datasets import MESSAGES, PREDICTIONS
-from moodwire.sources.messages import HEADLINE_TOPIC, POSITION, decode
-from moodwire.streaming import scoring, service
+from moodwire.sources.datasets import MESSAGES, PREDICTIONS, SEARCHES
+from moodwire.sources.messages import HEADLINE_TOPIC
+from moodwire.sources.responses import RESULTS_PAGE_SIZE
+from moodwire.streaming import service
+from moodwire.streaming.admission import PLACE, Intake, Mode
 from moodwire.streaming.replay import play
-from moodwire.streaming.service import Mode
-from moodwire.streaming.target import CONTINUOUSLY, append_to_table, running
-from moodwire.streaming.topic import consume
+from moodwire.streaming.target import CONTINUOUSLY, Target, for_each_batch, running
 
 PANEL_HEADLINE = ("recency", "listed", "title", "source", "url", "published_at", "ingested_at")
 
@@ -28,19 +33,21 @@ def serve_history(
     mode: Mode | str = Mode.QUEUE,
     table: str | None = None,
     out_dir: str | None = None,
+    terms: str | None = None,
+    lang: str | None = None,
+    distinct_titles: bool = True,
+    page_size: int = RESULTS_PAGE_SIZE,
 ) -> DataFrame:
     """Run the service in either mode over stored input, and return both dashboard panels.
 
-    The model is ready before the stream starts. New titles are scored into the named table, and
-    the panels are read from there. A second start on the same ``out_dir`` adds nothing.
+    The model is ready before the stream starts. Headlines that match ``terms`` and ``lang`` are
+    scored into the named table, blank and repeated titles only without ``distinct_titles``. A later
+    start on the same ``out_dir`` adds just what has arrived since.
     """
-    mode = Mode(mode)
-    out_dir = inputs.output_folder(spark, out_dir)
-    model = inputs.saved_model(spark, data_dir, out_dir)
-    target = inputs.target(spark, out_dir, f"{mode}_service")
-    target = replace(target, table=table or target.table)
-    history = inputs.replay(spark, data_dir, mode.dataset, target)
-    play(lambda: service.start(mode, history.stream, model, target), history)
+    intake = Intake(
+        Mode(mode), page_size=page_size, terms=terms, lang=lang, distinct_titles=distinct_titles
+    )
+    target = _serve(spark, data_dir, intake, out_dir, f"{intake.mode}_service", table)
     panels = service.read_panels(spark, target)
     return panels.select(*PANEL_HEADLINE, p_positive(), "sentiment", "sentiment_cnt")
 
@@ -55,33 +62,83 @@ def topic_to_dashboard(spark: SparkSession, data_dir: str, out_dir: str | None =
     return serve_history(spark, data_dir, Mode.TOPIC, out_dir=out_dir)
 
 
+def saved_search_service(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    table: str | None = None,
+    page_size: int = RESULTS_PAGE_SIZE,
+) -> DataFrame:
+    """The service for all saved searches at once, each with its own seen titles and panels.
+
+    Returns every stored match. Those that a search's panels show have a ``recency``.
+    """
+    intake = Intake(page_size=page_size, searches=SEARCHES.read(spark, data_dir))
+    target = _serve(spark, data_dir, intake, out_dir, "search_service", table)
+    shown = service.read_panels(spark, target).select("seq", "recency")
+    matches = target.read(spark).join(shown, "seq", "left")
+    return matches.select(
+        "feed_id",
+        stripped("title").alias("title_key"),
+        *Mode.QUEUE.place(),
+        *("title", "source", "lang", "ingested_at", "recency"),
+        p_positive(),
+        sentiment(),
+    )
+
+
+def service_table_reports(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Fill a table in each mode, and run the panels, validation and compaction on both.
+
+    Topic mode keeps blank and repeated titles here. Each stored row is returned with whether it
+    was ``listed``, ``flagged`` and ``kept``, and with the height of its sentiment's bar.
+    """
+    out_dir = inputs.output_folder(spark, out_dir)
+    inputs.saved_model(spark, data_dir, out_dir)
+
+    def serve_and_report(mode: Mode) -> DataFrame:
+        intake = Intake(mode, distinct_titles=mode is Mode.QUEUE)
+        target = _serve(spark, data_dir, intake, out_dir, f"{mode}_table")
+        return _with_reports(spark, data_dir, target).select(
+            F.lit(mode.value).alias("stream_mode"),
+            *(*PLACE, "seq", "title", "ingested_at"),
+            p_positive(),
+            *("sentiment", "listed", "flagged", "kept", "sentiment_cnt"),
+        )
+
+    return reduce(DataFrame.union, side_by_side(spark, Mode, serve_and_report).values())
+
+
 def live_topic_subscription(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
     servers: str | None = None,
     topic: str = HEADLINE_TOPIC,
-    listen_seconds: float = 60.0,
+    stop_after_seconds: float | None = None,
 ) -> DataFrame:
     """Subscribe to a topic, score its messages as they come, and return all scored so far.
 
-    With ``servers``, the job listens to that Kafka cluster for ``listen_seconds``. Without, the
-    stored messages are delivered to the same running job instead.
+    With ``servers``, the job listens to that Kafka cluster until it is interrupted or the time is
+    up, and then still scores all that has arrived. Without, the stored messages are delivered to
+    the same running job instead.
     """
     out_dir = inputs.output_folder(spark, out_dir)
     model = inputs.saved_model(spark, data_dir, out_dir)
     target = inputs.target(spark, out_dir, "subscription", CONTINUOUSLY)
+    intake = Intake(Mode.TOPIC, topic, distinct_titles=False, redeliveries=not servers)
     if servers:
-        decoded = decode(broker.subscribe(spark, servers, topic))
-        with running(scoring.score_messages(decoded, model, target)) as query:
-            query.awaitTermination(listen_seconds)
+        messages = broker.subscribe(spark, servers, topic)
+        with running(service.start(intake, messages, model, target)) as query:
+            with suppress(KeyboardInterrupt):
+                query.awaitTermination(stop_after_seconds)
+        service.start(intake, messages, model, replace(target, every=None)).awaitTermination()
     else:
         history = inputs.replay(spark, data_dir, MESSAGES, target)
-        decoded = consume(history.stream, topic)
-        with running(scoring.score_messages(decoded, model, target)) as query:
-            for delivery in history.deliveries:
-                history.deliver_to(query, delivery)
-    return target.read(spark).select(*POSITION, *flat_columns(), "corrupt")
+        history.feed(service.start(intake, history.stream, model, target))
+    return target.read(spark).select(*Mode.TOPIC.place(), *flat_columns(), "corrupt")
 
 
 def dashboard_while_streaming(
@@ -89,18 +146,58 @@ def dashboard_while_streaming(
 ) -> DataFrame:
     """Refresh both panels at a steady pace while one running stream appends to their table.
 
-    A delivery of stored predictions arrives before each refresh. The result holds what every
-    refresh showed, numbered by ``refresh_no``; the last one has seen all rows.
+    The stored predictions arrive on a thread of their own, so the clock alone decides when a
+    refresh falls. The result holds what every refresh showed, numbered by ``refresh_no``; the last
+    one has seen all rows.
     """
     target = inputs.target(spark, None, "live_predictions", CONTINUOUSLY)
     history = inputs.replay(spark, data_dir, PREDICTIONS, target)
     dated = history.stream.select("*", utc_day("ingested_at"))
-    refreshes = []
-    with running(append_to_table(dated, target, "utc_day")) as query:
-        panels = service.watch_panels(spark, target, query, refresh_seconds, tie_break="seq")
-        for delivery in history.deliveries:
-            history.deliver_to(query, delivery)
-            refreshes.append(next(panels).withColumn("refresh_no", F.lit(delivery + 1)))
+    query = for_each_batch(dated, target, service.ServedTable(target, dated).write)
+    with ThreadPoolExecutor(1) as pool, running(query):
+        feeding = pool.submit(history.feed, query)
+        refreshes = [
+            storage.materialize(panels.withColumn("refresh_no", F.lit(number)))
+            for number, panels in enumerate(
+                service.watch_panels(spark, target, query, refresh_seconds), start=1
+            )
+        ]
+        feeding.result()
     return reduce(DataFrame.union, refreshes).select(
         "refresh_no", "seq", *PANEL_HEADLINE, "sentiment", "sentiment_cnt"
     )
+
+
+def _serve(
+    spark: SparkSession,
+    data_dir: str,
+    intake: Intake,
+    out_dir: str | None,
+    folder: str,
+    table: str | None = None,
+) -> Target:
+    """Load or train the model, then stream the stored input through the service."""
+    out_dir = inputs.output_folder(spark, out_dir)
+    model = inputs.saved_model(spark, data_dir, out_dir)
+    target = inputs.target(spark, out_dir, folder)
+    target = replace(target, table=table or target.table)
+    history = inputs.replay(spark, data_dir, intake.mode.dataset, target)
+    play(lambda: service.start(intake, history.stream, model, target), history)
+    return target
+
+
+def _with_reports(spark: SparkSession, data_dir: str, target: Target) -> DataFrame:
+    """A service's table, marked with what each report returns for it."""
+    name, folder = target.table, f"{target.folder}/reports"
+    returned = {
+        "listed": reports.latest_predictions(spark, data_dir, name),
+        "flagged": predictions.validate_predictions(spark, data_dir, folder, name),
+        "kept": predictions.compact_predictions(spark, data_dir, folder, name),
+    }
+    rows = target.read(spark).select("*", sentiment())
+    for mark, report in returned.items():
+        rows = rows.join(report.select("seq", F.lit(True).alias(mark)), "seq", "left")
+    # The chart has at most two bars.
+    bars = F.broadcast(reports.recent_sentiment_counts(spark, data_dir, name))
+    marked = rows.join(bars.withColumnRenamed("cnt", "sentiment_cnt"), "sentiment", "left")
+    return marked.fillna(False, list(returned)).fillna(0, "sentiment_cnt")

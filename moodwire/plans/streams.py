@@ -1,12 +1,14 @@
 """The streaming jobs, run over stored history.
 
 Each table is replayed in several deliveries. The job stops after every delivery and resumes from
-its saved progress for the next. The result is read from the table that the job wrote.
+its saved progress for the next. The result is read from the table that the job wrote. A later run
+on the same ``out_dir`` delivers the rows that have been added since.
 """
 
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from moodwire.functions.sentiment import p_positive
 from moodwire.model import classifier, labels, training
@@ -14,19 +16,26 @@ from moodwire.model.predictions import flat_columns
 from moodwire.plans import inputs
 from moodwire.sources.datasets import LABELLED, MESSAGES, PREDICTIONS, QUEUE, RESPONSES, SEARCHES
 from moodwire.sources.messages import POSITION, decode_topic
-from moodwire.streaming import admission, expiry, feedback, monitors, scoring, titles, topic
+from moodwire.sources.responses import RESULTS_PAGE_SIZE
+from moodwire.streaming import expiry, feedback, monitors, scoring, service, titles, topic
+from moodwire.streaming.admission import HEADLINE, Intake, Mode, store_headlines
+from moodwire.streaming.batch_tables import BATCH_ID
 from moodwire.streaming.replay import Replay, play
 
 FIRST_TRAINING = datetime(2024, 3, 4, tzinfo=UTC)
 
 
-def stream_poll_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_poll_ingest(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    page_size: int = RESULTS_PAGE_SIZE,
+) -> DataFrame:
     """Admit each title's first article as responses arrive; failed ones are quarantined."""
     target = inputs.target(spark, out_dir, "polled_headlines")
     responses = inputs.replay(spark, data_dir, RESPONSES, target)
-    admitted = admission.admit(admission.poll_arrivals(responses.stream))
-    play(lambda: admission.store(admitted, target), responses)
-    return target.read(spark).select("title_key", *admission.HEADLINE, "ingested_at", "arrival.*")
+    play(lambda: store_headlines(Intake(page_size=page_size), responses.stream, target), responses)
+    return target.read(spark).select("title_key", *HEADLINE, "ingested_at", *Mode.QUEUE.place())
 
 
 def queue_stream_predictions(
@@ -49,9 +58,9 @@ def topic_stream_predictions(
     model = inputs.saved_model(spark, data_dir, out_dir)
     target = inputs.target(spark, out_dir, "topic_predictions")
     messages = inputs.replay(spark, data_dir, MESSAGES, target)
-    decoded = topic.consume(messages.stream)
-    play(lambda: scoring.score_messages(decoded, model, target), messages)
-    return target.read(spark).select(*POSITION, *flat_columns(), "corrupt")
+    intake = Intake(Mode.TOPIC, distinct_titles=False)
+    play(lambda: service.start(intake, messages.stream, model, target), messages)
+    return target.read(spark).select(*Mode.TOPIC.place(), *flat_columns(), "corrupt")
 
 
 def topic_from_latest_offsets(
@@ -91,10 +100,18 @@ def stream_model_refresh(
 
     models = training.side_by_side(spark, cutoffs, versioned_model)
     rows = QUEUE.read_spread(spark, data_dir)
-    queue = Replay.in_two(QUEUE, rows, rows["ingested_at"] >= retrained_at, target.folder)
-    for delivery, (version, model) in enumerate(models.items()):
+    queue = Replay.in_two(QUEUE, rows, F.col("ingested_at") >= retrained_at, target.folder)
+
+    def score(delivery: int) -> None:
+        version = delivery + 1
+        scoring.score_queue(queue.stream, models[version], target, version).awaitTermination()
+
+    # What an interrupted run has left unscored must meet the model that it was delivered to.
+    if (unfinished := queue.last_delivery()) is not None:
+        score(unfinished)
+    for delivery in queue.deliveries:
         queue.deliver(delivery)
-        scoring.score_queue(queue.stream, model, target, version).awaitTermination()
+        score(delivery)
     return target.read(spark).select(
         "seq", "title", "ingested_at", "model_version", p_positive(), "prediction"
     )
@@ -109,7 +126,7 @@ def stream_distinct_titles(
     messages = inputs.replay(spark, data_dir, MESSAGES, target)
     channels = {"queue": queue.stream, "topic": decode_topic(messages.stream)}
     play(lambda: titles.merge_distinct(channels, target), queue, messages)
-    return target.read(spark)
+    return target.read(spark).drop(BATCH_ID)
 
 
 def stream_titles_with_expiry(
@@ -178,4 +195,4 @@ def stream_label_feedback(
         predictions,
         labelled,
     )
-    return target.read(spark)
+    return target.read(spark).select("example_id", *feedback.MATCH)

@@ -12,6 +12,12 @@ class Dataset:
     name: str
     schema: str
     arrival_order: tuple[str, ...] = ()
+    key_scope: tuple[str, ...] = ()
+
+    @property
+    def key(self) -> tuple[str, ...]:
+        """Rows that agree in these columns are copies."""
+        return (*self.key_scope, *self.arrival_order)
 
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """The Parquet file or folder ``<data_dir>/<name>.parquet``."""
@@ -57,6 +63,7 @@ MESSAGES = Dataset(
     "msg_offset bigint, topic string, msg_partition int, broker_ts timestamp, "
     "msg_key binary, msg_value binary",
     arrival_order=("broker_ts", "msg_partition", "msg_offset"),
+    key_scope=("topic",),
 )
 LABELLED = Dataset(
     "labelled_headlines",

@@ -1,20 +1,19 @@
-"""Stop lists: settings of the text analysis, small enough to travel with a model."""
+"""Stop lists: settings of the text analysis, which travel with a model and do not grow with data."""
 
 from collections import defaultdict
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from moodwire.functions.analyzer import DEFAULT_LANG, StopLists
 
-MAX_STOP_WORDS = 100_000
 
-
-def load_stop_lists(stop_words: DataFrame, max_words: int = MAX_STOP_WORDS) -> StopLists:
-    """The sorted words of each language. The default language is there even if it has none."""
-    rows = stop_words.select("lang", "word").take(max_words + 1)
-    if len(rows) > max_words:
-        raise ValueError(f"the stop lists hold more than {max_words} words")
+def load_stop_lists(stop_words: DataFrame, languages: Collection[str] | None = None) -> StopLists:
+    """The sorted words of ``languages``, or of all. The default language is always there."""
+    if languages is not None:
+        stop_words = stop_words.where(F.col("lang").isin(DEFAULT_LANG, *languages))
     words = defaultdict(set, {DEFAULT_LANG: set()})
-    for lang, word in rows:
+    for lang, word in stop_words.select("lang", "word").collect():
         words[lang].add(word)
     return {lang: tuple(sorted(words[lang])) for lang in sorted(words)}

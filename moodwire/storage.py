@@ -2,6 +2,9 @@
 
 Intermediate results go below ``spark.checkpoint.dir``, so that losing an executor never loses
 them. Paths are plain strings in any scheme that the cluster's Hadoop configuration knows.
+
+Nothing is ever overwritten. What changes is written as a new version beside the old, so a crash
+leaves only an unfinished folder that readers ignore.
 """
 
 import tempfile
@@ -18,8 +21,29 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 # A Parquet row group is read by one task. Small ones let many tasks share what a few have written.
 SPLITTABLE = {"parquet.block.size": str(4 * 1024 * 1024)}
 MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+VERSION = "version="
+
+_scratch_scope: ContextVar[list["OwnFolder"]] = ContextVar("scratch_scope")
+
+
+class OwnFolder:
+    """Rows that this run wrote under a random name. Only such a folder is ever removed."""
 
-_scratch_scope: ContextVar[list[str]] = ContextVar("scratch_scope")
+    def __init__(self, rows: DataFrame, parent: str, label: str, **options: str):
+        self.name = f"{label}-{uuid.uuid4().hex}"
+        self.path = f"{parent}/{self.name}"
+        rows.write.options(**MARK_SUCCESS, **options).parquet(self.path)
+        self._reader = rows.sparkSession.read.schema(rows.schema)
+        self._file_system, self._located = _locate(rows.sparkSession, self.path)
+
+    def read(self) -> DataFrame:
+        return self._reader.parquet(self.path)
+
+    def remove(self) -> None:
+        self._file_system.delete(self._located, True)
+
+    def remove_at_exit(self) -> None:
+        self._file_system.deleteOnExit(self._located)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -45,65 +69,95 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage and gives the optimizer a measured size to choose joins by. The folder
     made here is removed at the end of the enclosing ``scratch_scope``, or else of the application.
     """
-    folder, table = _write_scratch(rows)
+    folder = _write_scratch(rows)
     scope = _scratch_scope.get(None)
     if scope is None:
-        file_system, path = _locate(rows.sparkSession, folder)
-        file_system.deleteOnExit(path)
+        folder.remove_at_exit()
     else:
         scope.append(folder)
-    return table
+    return folder.read()
 
 
 @contextmanager
-def successive_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+def successive_tables() -> Iterator[Callable[[DataFrame], DataFrame]]:
     """A ``materialize`` for loops: each table is removed once the next one has been written."""
-    made: list[str] = []
+    made: list[OwnFolder] = []
 
     def replace_table(rows: DataFrame) -> DataFrame:
-        folder, table = _write_scratch(rows)
-        _remove_scratch(spark, made)
-        made.append(folder)
-        return table
+        made.append(_write_scratch(rows))
+        if len(made) > 1:
+            made.pop(0).remove()
+        return made[0].read()
 
     try:
         yield replace_table
     finally:
-        _remove_scratch(spark, made)
+        for folder in made:
+            folder.remove()
 
 
 @contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[None]:
+def scratch_scope() -> Iterator[None]:
     """Remove the scratch tables that this thread makes inside the block when the block ends."""
-    made: list[str] = []
+    made: list[OwnFolder] = []
     token = _scratch_scope.set(made)
     try:
         yield
     finally:
         _scratch_scope.reset(token)
-        _remove_scratch(spark, made)
-
-
-def exists(spark: SparkSession, path: str) -> bool:
-    """Whether a file or folder is there."""
-    file_system, located = _locate(spark, path)
-    return file_system.exists(located)
+        for folder in made:
+            folder.remove()
 
 
 def write_new(rows: DataFrame, folder: str, *partition_by: str, **options: str) -> None:
     """Write Parquet to a missing or empty folder. Content of any kind there is an error."""
-    file_system, path = _locate(rows.sparkSession, folder)
-    if file_system.exists(path) and len(file_system.listStatus(path)) > 0:
+    if children(rows.sparkSession, folder):
         raise FileExistsError(f"{folder} is not empty")
     writer = rows.write.options(**MARK_SUCCESS, **options).partitionBy(list(partition_by))
     writer.mode("append").parquet(folder)
 
 
 def is_complete(spark: SparkSession, folder: str) -> bool:
-    """Whether a ``write_new`` to ``folder`` ran to its end."""
+    """Whether a write to ``folder`` ran to its end."""
     return exists(spark, f"{folder}/_SUCCESS")
 
 
+def next_version(spark: SparkSession, folder: str) -> str:
+    """A path for a version of ``folder`` that is newer than all others, finished or not."""
+    return f"{folder}/{VERSION}{max(_version_numbers(spark, folder), default=0) + 1}"
+
+
+def versions(spark: SparkSession, folder: str) -> Iterator[str]:
+    """The paths of the finished versions in ``folder``, newest first."""
+    numbers = sorted(_version_numbers(spark, folder), reverse=True)
+    paths = (f"{folder}/{VERSION}{number}" for number in numbers)
+    return (path for path in paths if is_complete(spark, path))
+
+
+def newest_version(spark: SparkSession, folder: str) -> str | None:
+    """The path of the newest finished version in ``folder``, if it has any."""
+    return next(versions(spark, folder), None)
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there."""
+    file_system, located = _locate(spark, path)
+    return file_system.exists(located)
+
+
+def children(spark: SparkSession, folder: str, prefix: str = "") -> list[str]:
+    """The names in ``folder`` that start with ``prefix``; none if the folder is missing."""
+    file_system, path = _locate(spark, folder)
+    listed = file_system.listStatus(path) if file_system.exists(path) else ()
+    return [name for entry in listed if (name := entry.getPath().getName()).startswith(prefix)]
+
+
+def size(spark: SparkSession, folder: str) -> int:
+    """The bytes of all files below ``folder``."""
+    file_system, path = _locate(spark, folder)
+    return file_system.getContentSummary(path).getLength()
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Create ``folder`` and its parents unless they exist."""
     file_system, path = _locate(spark, folder)
@@ -123,20 +177,15 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(located).toString()
 
 
-def _write_scratch(rows: DataFrame) -> tuple[str, DataFrame]:
-    folder = fresh_folder(rows.sparkSession, "scratch")
-    rows.write.options(**SPLITTABLE).parquet(folder)
-    return folder, rows.sparkSession.read.schema(rows.schema).parquet(folder)
+def _write_scratch(rows: DataFrame) -> OwnFolder:
+    return OwnFolder(rows, f"{shared_folder(rows.sparkSession)}/moodwire", "scratch", **SPLITTABLE)
 
 
-def _remove_scratch(spark: SparkSession, made: list[str]) -> None:
-    """Empty a list of folders that ``_write_scratch`` made, deleting each."""
-    while made:
-        file_system, path = _locate(spark, made.pop())
-        file_system.delete(path, True)
+def _version_numbers(spark: SparkSession, folder: str) -> list[int]:
+    return [int(name.removeprefix(VERSION)) for name in children(spark, folder, VERSION)]
 
 
 def _locate(spark: SparkSession, path: str):
     """Hadoop's file system and path objects, for which PySpark has no wrapper."""
-    located = spark._jvm.org.apache.hadoop.fs.Path(path)
+    located = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located

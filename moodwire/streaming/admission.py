@@ -1,75 +1,147 @@
-"""Admitting headlines from provider responses or topic messages: each title's first arrival.
+"""Admitting headlines from provider responses or topic messages.
 
-Both kinds of input are first brought into one shape, "arrivals": a headline's columns, a sortable
-``arrival``, and for unusable input a ``problem`` and the ``payload`` as it came.
+Both kinds of input are first brought into one shape, "arrivals": a headline's columns, its place in
+the input, a sortable ``arrival``, and for unusable input a ``problem`` and the ``payload`` as it came.
 """
 
+from dataclasses import dataclass
+from enum import StrEnum
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from moodwire.functions.text import stripped
-from moodwire.sources.datasets import MESSAGES
+from moodwire.functions.text import is_blank, stripped
+from moodwire.operators import search
+from moodwire.sources.datasets import MESSAGES, RESPONSES, Dataset
 from moodwire.sources.messages import HEADLINE_TOPIC, decode_topic
-from moodwire.sources.responses import explode_articles, parse_responses
+from moodwire.sources.responses import RESULTS_PAGE_SIZE, explode_articles, parse_responses
 from moodwire.streaming.batch_tables import AppendTable
-from moodwire.streaming.dedup import first_arrivals
-from moodwire.streaming.target import Target, for_each_batch
+from moodwire.streaming.dedup import for_first_arrivals
+from moodwire.streaming.target import BatchWriter, Target, for_each_batch
 
 HEADLINE = ("title", "description", "source", "url", "published_at")
+# A response's id and the article's position in it, or a message's offset and partition.
+PLACE = ("input_id", "input_pos")
 QUARANTINE = "quarantine"
 
 
-def poll_arrivals(responses: DataFrame) -> DataFrame:
-    """The articles of responses in storage order, stamped with the time of their poll."""
-    return explode_articles(parse_responses(responses), keep_failed=True).select(
-        F.struct("response_id", "article_pos").alias("arrival"),
-        *HEADLINE,
-        F.col("fetched_at").alias("ingested_at"),
-        F.col("failure").alias("problem"),
-        F.col("body").cast("binary").alias("payload"),
-    )
-
-
-def topic_arrivals(messages: DataFrame, topic: str = HEADLINE_TOPIC) -> DataFrame:
-    """The messages of a topic in the order of their broker times."""
-    return decode_topic(messages, topic).select(
-        F.struct(*MESSAGES.arrival_order).alias("arrival"),
-        *HEADLINE,
-        "ingested_at",
-        F.when(F.col("corrupt"), "corrupt_message").alias("problem"),
-        F.when(F.col("corrupt"), F.col("msg_value")).alias("payload"),
-    )
-
-
-def admit(arrivals: DataFrame) -> DataFrame:
-    """Each title's first arrival with its ``title_key``, and each unusable input once."""
-    keys = {"title_key": stripped("title"), "problem_key": F.when(_unusable(), F.col("arrival"))}
-    candidates = arrivals.withColumns(keys).where(_unusable() | (F.col("title_key") != ""))
-    return first_arrivals(candidates, list(keys), F.col("arrival")).drop("problem_key")
-
-
-def store(admitted: DataFrame, target: Target, *partition_by: str) -> StreamingQuery:
-    """Append admitted headlines to the table, and unusable input to ``<table>_quarantine``."""
+class Mode(StrEnum):
+    """What an input stream carries: provider responses or topic messages."""
+
+    QUEUE = "queue"
+    TOPIC = "topic"
+
+    @property
+    def dataset(self) -> Dataset:
+        return MESSAGES if self is Mode.TOPIC else RESPONSES
+
+    def place(self) -> list[Column]:
+        """The ``PLACE`` columns under the names that they have in this kind of input."""
+        if self is Mode.TOPIC:
+            return [F.col("input_pos").alias("msg_partition"), F.col("input_id").alias("msg_offset")]
+        return [F.col("input_id").alias("response_id"), F.col("input_pos").alias("article_pos")]
+
+
+@dataclass(frozen=True)
+class Intake:
+    """Which headlines of a stream are admitted.
+
+    ``terms`` and ``lang`` are one search. ``searches`` is a table of saved ones, each of which gets
+    rows and seen titles of its own under its ``feed_id``. ``distinct_titles`` drops blank and
+    repeated titles. Without it each article or message is admitted once, corrupt ones too; a source
+    that has no ``redeliveries``, like Spark's Kafka connector, then needs no state at all.
+    """
+
+    mode: Mode = Mode.QUEUE
+    topic: str = HEADLINE_TOPIC
+    page_size: int = RESULTS_PAGE_SIZE
+    terms: str | None = None
+    lang: str | None = None
+    searches: DataFrame | None = None
+    distinct_titles: bool = True
+    redeliveries: bool = True
+
+    def __post_init__(self) -> None:
+        if self.mode == Mode.TOPIC and self.lang is not None:
+            raise ValueError("topic messages name no language to select by")
+
+    def arrivals(self, stream: DataFrame) -> DataFrame:
+        """The ``wanted`` headlines and the unusable input, repeats included."""
+        wanted = search.matches(self.terms, self.lang)
+        if self.distinct_titles:
+            wanted &= ~is_blank("title")
+        if self.mode == Mode.QUEUE or self.searches is not None:
+            wanted &= ~_unusable()
+        rows = self._from_topic(stream) if self.mode == Mode.TOPIC else self._from_polls(stream)
+        rows = rows.withColumn("wanted", wanted).where(F.col("wanted") | _unusable())
+        if self.searches is None:
+            return rows.withColumn("feed_id", F.lit(None).cast("bigint"))
+        return search.saved_matches(rows, self.searches, exempt=_unusable())
+
+    def admit(self, arrivals: DataFrame, target: Target, write: BatchWriter) -> StreamingQuery:
+        """Hand admitted headlines to ``write``, and unusable input to ``<table>_quarantine``."""
+
+        def rejects(rows: DataFrame) -> DataFrame:
+            return rows.where(_unusable()).select(*PLACE, "problem", "payload")
+
+        quarantine = AppendTable(target.beside(QUARANTINE), rejects(arrivals))
+
+        def sort_out(batch: DataFrame, batch_id: int) -> None:
+            wanted, unusable = batch.agg(F.count_if("wanted"), F.count("problem")).first()
+            if wanted:
+                write(batch.where("wanted").drop("payload"), batch_id)
+            if unusable:
+                quarantine.write(rejects(batch), batch_id)
+
+        if not (self.distinct_titles or self.redeliveries):
+            return for_each_batch(arrivals, target, sort_out)
+        by_title = F.col("wanted") & self.distinct_titles
+        keys = {
+            "title_key": F.when(by_title, stripped("title")),
+            "place": F.when(by_title, None).otherwise(F.struct(*PLACE)),
+        }
+        keyed = arrivals.withColumns(keys)
+        return for_first_arrivals(keyed, ["feed_id", *keys], "arrival", target, sort_out)
+
+    def _from_polls(self, responses: DataFrame) -> DataFrame:
+        """The articles of responses in storage order, stamped with the time of their poll."""
+        parsed = parse_responses(responses, self.page_size)
+        return explode_articles(parsed, keep_failed=True).select(
+            F.struct("response_id", "article_pos").alias("arrival"),
+            F.col("response_id").alias("input_id"),
+            F.col("article_pos").alias("input_pos"),
+            *HEADLINE,
+            "lang",
+            F.col("fetched_at").alias("ingested_at"),
+            F.col("failure").alias("problem"),
+            F.col("body").cast("binary").alias("payload"),
+        )
+
+    def _from_topic(self, messages: DataFrame) -> DataFrame:
+        """The messages of the topic in the order of their broker times."""
+        return decode_topic(messages, self.topic).select(
+            F.struct(*MESSAGES.arrival_order).alias("arrival"),
+            F.col("msg_offset").alias("input_id"),
+            F.col("msg_partition").alias("input_pos"),
+            *HEADLINE,
+            F.lit(None).cast("string").alias("lang"),
+            "ingested_at",
+            F.when(F.col("corrupt"), "corrupt_message").alias("problem"),
+            F.when(F.col("corrupt"), F.col("msg_value")).alias("payload"),
+        )
+
+
+def store_headlines(intake: Intake, stream: DataFrame, target: Target) -> StreamingQuery:
+    """Append the admitted headlines, unscored, to the table."""
 
     def headlines(rows: DataFrame) -> DataFrame:
-        return rows.where(~_unusable()).drop("problem", "payload")
-
-    def rejects(rows: DataFrame) -> DataFrame:
-        return rows.where(_unusable()).select("arrival", "problem", "payload")
-
-    table = AppendTable(target, headlines(admitted), *partition_by)
-    quarantine = AppendTable(target.beside(QUARANTINE), rejects(admitted))
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            table.write(headlines(batch), batch_id)
-            quarantine.write(rejects(batch), batch_id)
-        finally:
-            batch.unpersist()
+        key = stripped("title").alias("title_key")
+        return rows.select(key, *HEADLINE, "ingested_at", "lang", "feed_id", *PLACE)
 
-    return for_each_batch(admitted, target, write)
+    arrivals = intake.arrivals(stream)
+    table = AppendTable(target, headlines(arrivals))
+    return intake.admit(arrivals, target, lambda rows, batch: table.write(headlines(rows), batch))
 
 
 def _unusable() -> Column:

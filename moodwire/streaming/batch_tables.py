@@ -1,111 +1,207 @@
 """Tables for ``for_each_batch`` to write.
 
-Spark hands a batch over again if the job stopped before recording it. Each batch therefore writes
-only partitions of its own, and a second delivery replaces them with the same rows.
+Each batch becomes a folder of its own, a segment, so one that Spark hands over again after a crash
+is recognised and skipped. Runs of small segments are compacted into one, which keeps their number
+logarithmic. The table's name always points at the current segments.
 
 Every constructor takes ``like``: any DataFrame, streaming or not, with the table's columns.
 """
 
-from collections.abc import Sequence
+import re
+import time
+from collections import deque
+from collections.abc import Callable, Mapping, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from moodwire import storage
-from moodwire.streaming.target import Target
+from moodwire import storage, tables
+from moodwire.streaming.target import Target, for_each_batch
 
 BATCH_ID = "batch_id"
+SEGMENT_NAME = re.compile(r"batches-(\d+)-(\d+)-\w+")
+SEGMENTS_PER_COMPACTION = 8
+# Segments below the first size all count as equally small; those above the second are final.
+SMALL_BYTES = 4 * 2**20
+FULL_BYTES = 64 * 2**30
+# How long a query may go on reading segments after they have been replaced.
+GRACE_SECONDS = 3_600
 
 
-class AppendTable:
-    """Rows that never change once written, each with its ``batch_id``.
+class Segment(NamedTuple):
+    """The folder ``name`` with the rows of the batches ``first`` to ``last``."""
 
-    Below any ``partition_by`` columns, the table is partitioned by ``batch_column``, which has
-    one value per batch.
-    """
+    first: int
+    last: int
+    name: str
 
-    def __init__(
-        self, target: Target, like: DataFrame, *partition_by: str, batch_column: str = BATCH_ID
-    ):
-        self._target = target
-        self._spark = like.sparkSession
-        self._partition_by = partition_by
-        target.check_name(self._spark)
-        if not self._spark.catalog.tableExists(target.table):
-            self._register(like, [*partition_by, batch_column])
 
-    def write(self, rows: DataFrame, batch_id: int) -> None:
-        """Store one batch in well-sized files. Without rows, nothing is written."""
-        # Starting from the table gives its column order, and also our own session: a stateful
-        # query's session has no adaptive execution and would leave a file per state partition.
-        layout = self._spark.table(self._target.table).limit(0)
-        stamped = layout.unionByName(rows.withColumn(BATCH_ID, F.lit(batch_id)))
-        balanced = stamped.hint("rebalance", *self._partition_by)
-        balanced.write.insertInto(self._target.table, overwrite=True)
+def current_segments(spark: SparkSession, rows_path: str) -> list[Segment]:
+    """The finished segments that no wider one has replaced, oldest first."""
+    matches = filter(None, map(SEGMENT_NAME.fullmatch, storage.children(spark, rows_path)))
+    found = [Segment(int(match[1]), int(match[2]), match[0]) for match in matches]
+    current: list[Segment] = []
+    for segment in sorted(found, key=lambda s: (s.first, -s.last, s.name)):
+        is_replaced = current and segment.first <= current[-1].last
+        if not is_replaced and storage.is_complete(spark, f"{rows_path}/{segment.name}"):
+            current.append(segment)
+    return current
 
-    def read(self) -> DataFrame:
-        """All rows stored so far."""
-        return self._target.read(self._spark)
 
-    def _register(self, like: DataFrame, partition_by: Sequence[str]) -> None:
-        """Enter the table in the catalog, with the partitions that an earlier run has left."""
+def read_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """The table in a job's ``folder``, for a session whose catalog does not know its name."""
+    path = Target("unnamed", folder).rows_path
+    return spark.read.parquet(*(f"{path}/{one.name}" for one in current_segments(spark, path)))
+
+
+def append_to_table(stream: DataFrame, target: Target, *cluster_by: str) -> StreamingQuery:
+    """Append a stream's rows exactly once."""
+    return for_each_batch(stream, target, AppendTable(target, stream, *cluster_by).write)
+
+
+class _SegmentTable:
+    def __init__(self, target: Target, like: DataFrame):
+        self._spark, self._table, self._schema = like.sparkSession, target.table, like.schema
+        self._path = storage.qualified(self._spark, target.rows_path)
+        self._segments = current_segments(self._spark, self._path)
+        self._written: dict[str, storage.OwnFolder] = {}
+        self._replaced: deque[tuple[float, storage.OwnFolder]] = deque()
+        target.check_name(self._spark)
         columns = ", ".join(f"`{name}` {kind}" for name, kind in like.dtypes)
-        table, path = self._target.table, self._target.rows_path
-        written_before = storage.exists(self._spark, path)
         self._spark.sql(
-            f"CREATE TABLE {table} ({columns}, {BATCH_ID} bigint) USING parquet "
-            "OPTIONS (partitionOverwriteMode 'dynamic') "
-            f"PARTITIONED BY ({', '.join(partition_by)}) LOCATION :path",
-            args={"path": storage.qualified(self._spark, path)},
+            f"CREATE TABLE IF NOT EXISTS {self._table} ({columns}) USING parquet LOCATION :path",
+            args={"path": f"{self._path}/none"},
+        )
+        if self._segments:
+            self._publish()
+
+    def read(self) -> DataFrame:
+        """All rows stored so far."""
+        return self._read(self._segments)
+
+    def _read(self, segments: Sequence[Segment]) -> DataFrame:
+        if not segments:
+            return tables.empty(self._spark, self._schema)
+        folders = (f"{self._path}/{segment.name}" for segment in segments)
+        return self._spark.read.schema(self._schema).parquet(*folders)
+
+    def _holds(self, batch_id: int) -> bool:
+        return bool(self._segments) and batch_id <= self._segments[-1].last
+
+    def _store(self, rows: DataFrame, first: int, last: int) -> None:
+        """Put a new segment in the place of all from ``first`` on."""
+        folder = storage.OwnFolder(rows, self._path, f"batches-{first}-{last}")
+        self._written[folder.name] = folder
+        replaced = [segment.name for segment in self._segments if segment.first >= first]
+        self._segments = [segment for segment in self._segments if segment.first < first]
+        self._segments.append(Segment(first, last, folder.name))
+        self._publish()
+        self._tidy(replaced)
+
+    def _publish(self) -> None:
+        """One change of the location shows readers all current segments at once."""
+        names = ",".join(segment.name for segment in self._segments)
+        self._spark.sql(
+            f"ALTER TABLE {self._table} SET LOCATION :path",
+            args={"path": f"{self._path}/{{{names}}}"},
         )
-        if written_before:
-            self._spark.catalog.recoverPartitions(table)
 
+    def _tidy(self, replaced: list[str]) -> None:
+        """Remove replaced segments after the grace period, if this run wrote them."""
+        now = time.monotonic()
+        self._replaced += [(now, self._written.pop(n)) for n in replaced if n in self._written]
+        while self._replaced and now - self._replaced[0][0] >= GRACE_SECONDS:
+            self._replaced.popleft()[1].remove()
 
-class UpsertTable:
-    """One current row per key. A batch costs what it changes, however large the table is.
 
-    Batches add row versions to ``<table>_versions``; the table itself is the view of each key's
-    latest version.
+class AppendTable(_SegmentTable):
+    """Rows that never change once written, each with its ``batch_id``.
+
+    Files are clustered by the ``cluster_by`` columns, so a filter on those skips most of them.
     """
 
-    def __init__(self, target: Target, like: DataFrame, keys: Sequence[str]):
-        versions = target.beside("versions")
-        self._versions = AppendTable(versions, like)
-        key_list = ", ".join(keys)
-        others = [name for name in like.columns if name not in keys]
-        latest = ", ".join(f"max_by({name}, {BATCH_ID}) AS {name}" for name in others)
+    def __init__(self, target: Target, like: DataFrame, *cluster_by: str):
+        super().__init__(target, _stamped(like, 0))
+        self._cluster_by = cluster_by
+
+    def write(
+        self,
+        rows: DataFrame,
+        batch_id: int,
+        shrink: Callable[[DataFrame], DataFrame] | None = None,
+    ) -> None:
+        """Store a batch unless it is there. A compaction keeps what ``shrink`` leaves of old rows."""
+        if self._holds(batch_id):
+            return
+        if due := self._due_for_compaction():
+            old = self._read(due)
+            self._store(self._arranged(shrink(old) if shrink else old), due[0].first, due[-1].last)
+        self._store(self._arranged(_stamped(rows, batch_id)), batch_id, batch_id)
+
+    def last_batch(self) -> DataFrame:
+        """The rows of the newest batch, which is never compacted yet."""
+        return self._read(self._segments[-1:])
+
+    def before(self, batch_id: int) -> DataFrame:
+        """The rows of earlier batches, whether or not this one has been stored."""
+        return self._read([one for one in self._segments if one.last < batch_id]).drop(BATCH_ID)
+
+    def _due_for_compaction(self) -> list[Segment]:
+        """The newest segments, back to one so large that rewriting it would not pay."""
+        if len(self._segments) < SEGMENTS_PER_COMPACTION:
+            return []
+        run, total = [], 0
+        for segment in reversed(self._segments):
+            size = max(storage.size(self._spark, f"{self._path}/{segment.name}"), SMALL_BYTES)
+            if size > FULL_BYTES or (run and size > 2 * total):
+                break
+            run.insert(0, segment)
+            total += size
+        return run if len(run) >= SEGMENTS_PER_COMPACTION else []
+
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        balanced = rows.hint("rebalance", *self._cluster_by)
+        return balanced.sortWithinPartitions(*self._cluster_by) if self._cluster_by else balanced
+
+
+class FoldedTable:
+    """One row per key, folded from the partial rows that batches add to ``<table>_parts``.
+
+    ``folds`` has a SQL aggregate for every other column, which must also accept its own results.
+    Compaction applies them, so the parts stay about as large as the table, which is a view.
+    """
+
+    def __init__(
+        self, target: Target, like: DataFrame, keys: Sequence[str], folds: Mapping[str, str]
+    ):
+        parts = target.beside("parts")
+        self._parts = AppendTable(parts, like)
+        self._keys = keys
+        self._folds = [f"{fold} AS {name}" for name, fold in folds.items()]
         like.sparkSession.sql(
-            f"CREATE OR REPLACE VIEW {target.table} AS "
-            f"SELECT {key_list}, {latest} FROM {versions.table} GROUP BY {key_list}"
+            f"CREATE OR REPLACE VIEW {target.table} AS SELECT {', '.join([*keys, *self._folds])} "
+            f"FROM {parts.table} GROUP BY {', '.join(keys)}"
         )
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
-        """Insert or replace ``rows``, which hold each key at most once."""
-        self._versions.write(rows, batch_id)
+        """Fold a batch's rows, any number per key, into the table."""
+        self._parts.write(self._fold(_stamped(rows, batch_id)), batch_id, self._fold)
 
+    def _fold(self, rows: DataFrame) -> DataFrame:
+        folds = map(F.expr, [*self._folds, f"max({BATCH_ID}) AS {BATCH_ID}"])
+        return rows.groupBy(*self._keys).agg(*folds)
 
-class SnapshotTable:
-    """A table whose content every batch replaces.
 
-    Batches take turns writing the two slots of ``<table>_slots``, so the last good content is
-    never touched by a write that may fail. The table itself is the view of the newer slot.
-    """
+class SnapshotTable(_SegmentTable):
+    """A small table whose content every batch replaces."""
 
-    def __init__(self, target: Target, like: DataFrame):
-        slots = target.beside("slots")
-        self._columns = like.columns
-        self._slots = AppendTable(slots, like.withColumn("slot", F.lit(0)), batch_column="slot")
-        like.sparkSession.sql(
-            f"CREATE OR REPLACE VIEW {target.table} AS SELECT {', '.join(like.columns)} "
-            f"FROM {slots.table} WHERE {BATCH_ID} = (SELECT max({BATCH_ID}) FROM {slots.table})"
-        )
+    def write(self, rows: DataFrame, batch_id: int) -> None:
+        """Make ``rows``, which may be computed from ``read()``, the content."""
+        if not self._holds(batch_id):
+            self._store(rows, 0, batch_id)
 
-    def before(self, batch_id: int) -> DataFrame:
-        """The content that the batch before ``batch_id`` left."""
-        previous = (F.col("slot") != batch_id % 2) & (F.col(BATCH_ID) == batch_id - 1)
-        return self._slots.read().where(previous).select(*self._columns)
 
-    def write(self, rows: DataFrame, batch_id: int) -> None:
-        """Make ``rows`` the content. Every batch must write, even if nothing has changed."""
-        self._slots.write(rows.withColumn("slot", F.lit(batch_id % 2)), batch_id)
+def _stamped(rows: DataFrame, batch_id: int) -> DataFrame:
+    return rows.withColumn(BATCH_ID, F.lit(batch_id).cast("bigint"))

@@ -1,39 +1,31 @@
-"""Emitting each key once. Seen keys live in Spark's state store and never expire.
+"""Handling each key once. Seen keys live in Spark's state store and never expire.
 
-A plain ``dropDuplicates`` on a stream sends every copy of a key to one task. Both operators here
-reduce the copies inside each task before the shuffle.
+A plain ``dropDuplicates`` on a stream keeps an arbitrary copy of a key, and sends all copies to one
+task. Here the state is a running count per key, which each task reduces before the shuffle. A key
+is new if that count equals its number of rows in the batch. So the state holds no row, and no clock
+is involved.
 """
 
 from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from moodwire.operators.ranking import first_per_key
+from moodwire.streaming.target import BatchWriter, Target, for_each_batch
 
 
-def first_arrivals(stream: DataFrame, keys: Sequence[str], order: Column) -> DataFrame:
-    """For each key, the lowest row by ``order`` of the first batch that holds the key.
+def for_first_arrivals(
+    stream: DataFrame, keys: Sequence[str], order: str, target: Target, write: BatchWriter
+) -> StreamingQuery:
+    """Call ``write`` with each batch's new keys, each in its lowest row by a non-null ``order``."""
+    totals = stream.groupBy(*keys).agg((-F.count("*")).alias("_balance"))
+    both = stream.withColumn("_balance", F.lit(1)).unionByName(totals, allowMissingColumns=True)
 
-    Needs update mode. The aggregation reports a key whenever a batch touches it. Because
-    ``current_timestamp`` is one constant per batch, equal first and last values mean that only
-    this batch has ever held the key.
-    """
-    stamped = stream.withColumn("_batch", F.current_timestamp())
-    firsts = first_per_key(stamped, keys, order, _is_new=F.min("_batch") == F.max("_batch"))
-    return firsts.where("_is_new").drop("_is_new", "_batch")
+    def first_arrivals(batch: DataFrame) -> DataFrame:
+        rank = F.when(F.col("_balance") > 0, F.col(order))
+        firsts = first_per_key(batch, keys, rank, _is_new=F.sum("_balance") == 0)
+        return firsts.where("_is_new").select(*stream.columns)
 
-
-def once_per_key(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Any one row for each key. Works in append mode, and the state holds only the keys."""
-    keys = list(keys)
-
-    def thin(chunks):
-        for chunk in chunks:
-            numbered = pa.table(chunk.select(keys)).append_column("row", [np.arange(len(chunk))])
-            firsts = numbered.group_by(keys, use_threads=False).aggregate([("row", "min")])
-            yield chunk.take(firsts["row_min"].combine_chunks())
-
-    return stream.mapInArrow(thin, stream.schema).dropDuplicates(keys)
+    return for_each_batch(both, target, write, first_arrivals)

@@ -8,15 +8,16 @@ the order of those times; the rows within a batch need not.
 from datetime import timedelta
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from moodwire import storage
 from moodwire.functions.times import micros_between
-from moodwire.operators.joins import salted_lookup
+from moodwire.operators.joins import hot_keys, salted_lookup
+from moodwire.operators.ranking import top_per_group
 from moodwire.operators.titles import keyed
-from moodwire.streaming.batch_tables import AppendTable, SnapshotTable
+from moodwire.streaming.batch_tables import AppendTable
 from moodwire.streaming.target import Target, for_each_batch
 
 SUPPRESSION = timedelta(hours=24)
@@ -29,21 +30,23 @@ def admit_with_expiry(
 ) -> StreamingQuery:
     """Append each sighting that comes ``suppression`` or more after its title's last admission.
 
-    ``<table>_suppressed`` is the job's whole memory: the titles suppressed now, and ``until`` when.
+    ``<table>_suppressed`` is the job's whole memory: recent admissions, and ``until`` when each
+    suppresses its title. A batch adds only its own, and compaction forgets those that have expired.
     """
     span = suppression // timedelta(microseconds=1)
     sightings = keyed(queue.where(F.col("ingested_at").isNotNull())).select(*COLUMNS)
     table = AppendTable(target, sightings)
-    memory = SnapshotTable(target.beside("suppressed"), _suppressions(sightings, span))
+    memory = AppendTable(target.beside("suppressed"), _suppressions(sightings, span))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        now = batch.agg(F.max(_micros())).first()[0]
-        suppressed = memory.before(batch_id)
-        if now is not None:
-            admitted = admissions(batch, suppressed, span)
-            table.write(admitted, batch_id)
-            suppressed = suppressed.union(_suppressions(admitted, span)).where(F.col("until") > now)
-        memory.write(suppressed, batch_id)
+        start, end = batch.agg(F.min(_micros()), F.max(_micros())).first()
+
+        def unexpired(suppressions: DataFrame, now: int = start) -> DataFrame:
+            return suppressions.where(F.col("until") > now)
+
+        suppressed = unexpired(memory.before(batch_id)).groupBy("title_key")
+        table.write(admissions(batch, suppressed.agg(F.max("until").alias("until")), span), batch_id)
+        memory.write(unexpired(_suppressions(table.last_batch(), span), end), batch_id, unexpired)
 
     return for_each_batch(sightings, target, write)
 
@@ -56,9 +59,11 @@ def admissions(
     Each admission depends on the one before, so a title's sightings are walked in order, but not
     all of them. Cut the time from ``until`` on into periods of one ``span``: each holds at most
     one admission, and for a busy title it is among the period's earliest few ``candidates``.
-    Where it is not, a further pass resumes from the last certain admission.
+    Where it is not, a further pass takes up what is left of that title's sightings.
     """
-    pending = salted_lookup(sightings, suppressed, "title_key", "left")
+    hot = hot_keys(sightings, "title_key")
+    is_open = F.col("until").isNull() | (_micros() >= F.col("until"))
+    pending = salted_lookup(sightings, suppressed, "title_key", "left", hot).where(is_open)
     passes = []
     while True:
         walked = storage.materialize(_walk(pending, span, candidates))
@@ -66,18 +71,17 @@ def admissions(
         unfinished = walked.where("unfinished").select(F.inline(F.slice("admitted", -1, 1)))
         if unfinished.isEmpty():
             return reduce(DataFrame.union, passes)
-        pending = salted_lookup(sightings, _suppressions(unfinished, span), "title_key")
+        resumed = _suppressions(unfinished, span)
+        pending = salted_lookup(pending.drop("until"), resumed, "title_key", hot=hot)
+        pending = storage.materialize(pending.where(is_open))
 
 
 def _walk(pending: DataFrame, span: int, candidates: int) -> DataFrame:
     """Per title, the sightings that are certainly ``admitted``, and whether more may follow."""
     period = F.floor((_micros() - F.coalesce("until", F.lit(0))) / span)
-    in_period = Window.partitionBy("title_key", "period").orderBy("ingested_at", "seq")
+    dated = pending.withColumn("period", period)
     titles = (
-        pending.where(F.col("until").isNull() | (_micros() >= F.col("until")))
-        .withColumn("period", period)
-        .withColumn("rank", F.row_number().over(in_period))
-        .where(F.col("rank") <= candidates)
+        top_per_group(dated, ["title_key", "period"], ["ingested_at", "seq"], candidates)
         .groupBy("title_key")
         .agg(
             F.sort_array(F.collect_list(F.struct("period", "rank", *COLUMNS))).alias("earliest"),

@@ -2,27 +2,35 @@
 
 A stream-stream join would pair every label of a common title with every prediction of it. Instead
 both streams go into one journal, and a label takes the last prediction before it in time order.
-The journal is partitioned into periods as long as the horizon, so a batch reads back only the
-periods next to its own rows, and there only its own titles.
+
+The table keeps each label's latest match, so a batch need only find the matches that involve one
+of its own rows. From the journal it takes the predictions before its labels and the labels after
+its predictions. Journal files are clustered by side, period and title hash, so the rest is skipped.
 """
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from moodwire import tables
 from moodwire.functions.sentiment import sentiment
-from moodwire.functions.times import MICROS_PER_SECOND, micros_between, period_number
 from moodwire.model.labels import usable
-from moodwire.operators.joins import salted_lookup
+from moodwire.operators.joins import measured_lookup
 from moodwire.operators.ordered import aggregate_earlier
-from moodwire.streaming.batch_tables import BATCH_ID, AppendTable, UpsertTable
+from moodwire.streaming.batch_tables import AppendTable, FoldedTable
 from moodwire.streaming.target import Target, for_each_batch
 
 HORIZON = timedelta(hours=72)
-MATCH_SCHEMA = "example_id bigint, seq bigint, label_str string, sentiment string, correct boolean"
+PERIODS_PER_HORIZON = 12
+TITLE_BUCKETS = 256
+EVENT = ("title", "micros", "is_label", "id", "verdict")
+MATCH = ("seq", "label_str", "sentiment", "correct")
+MATCH_SCHEMA = (
+    "example_id bigint, seq bigint, label_str string, sentiment string, correct boolean, "
+    "ingested_at timestamp"
+)
 
 
 def match_labels(
@@ -32,48 +40,82 @@ def match_labels(
 
     Either side may arrive first, and a late prediction replaces a match with an earlier one.
     """
-    seconds = int(horizon.total_seconds())
-    events = _events(predictions, labelled).withColumn("period", period_number("time", seconds))
-    journal = AppendTable(target.beside("journal"), events, "period")
-    matches = UpsertTable(target, tables.empty(events.sparkSession, MATCH_SCHEMA), ["example_id"])
+    span = horizon // timedelta(microseconds=1)
+    events = as_events(predictions, labelled, span)
+    journal = AppendTable(target.beside("journal"), events, "is_label", "period", "bucket")
+    latest = {name: f"max_by({name}, (ingested_at, seq))" for name in (*MATCH, "ingested_at")}
+    like = tables.empty(events.sparkSession, MATCH_SCHEMA)
+    matches = FoldedTable(target, like, ["example_id"], latest)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        journal.write(batch.distinct(), batch_id)
-        periods = [row["period"] for row in batch.select("period").distinct().collect()]
-        nearby = {period + step for period in periods for step in (-1, 0, 1)}
-        related = salted_lookup(
-            journal.read().where(F.col("period").isin(nearby)),
-            batch.select("title").distinct(),
-            "title",
-            "left_semi",
-        )
-        matches.write(_new_matches(related, batch_id, seconds), batch_id)
+        journal.write(batch, batch_id)
+        partners = possible_partners(journal.before(batch_id), batch, span)
+        matches.write(_matches(batch.select(*EVENT).union(partners), span), batch_id)
+
+    return for_each_batch(events, target, write, lambda batch: batch.distinct())
+
+
+def as_events(predictions: DataFrame, labelled: DataFrame, span: int) -> DataFrame:
+    """Both sides in the journal's columns. ``span`` is the horizon in microseconds."""
+    predicted = predictions.select(
+        "title", F.unix_micros("ingested_at"), F.lit(False), "seq", sentiment()
+    )
+    judged = usable(labelled).select(
+        "text", F.unix_micros("labelled_at"), F.lit(True), "example_id", "label_str"
+    )
+    clustering = {
+        "period": F.floor(F.col("micros") / span * PERIODS_PER_HORIZON),
+        "bucket": F.pmod(F.hash("title"), F.lit(TITLE_BUCKETS)),
+    }
+    events = predicted.union(judged).toDF(*EVENT)
+    return events.dropna(subset=["title", "micros"]).withColumns(clustering)
+
+
+def possible_partners(journal: DataFrame, batch: DataFrame, span: int) -> DataFrame:
+    """The journal's events that can make a latest match with one of the batch's.
 
-    return for_each_batch(events, target, write)
+    Of a title's predictions before its first new label only the last can, so a common title's
+    history is reduced to one row before any shuffle.
+    """
+    sought = batch.groupBy(F.struct("title", (~F.col("is_label")).alias("is_label")).alias("side"))
+    times = sought.agg(F.min("micros").alias("first"), F.max("micros").alias("last"))
+    nearby = journal.where(_near(batch)).withColumn("side", F.struct("title", "is_label"))
+    is_label, micros = F.col("is_label"), F.col("micros")
+    in_reach = F.when(is_label, micros.between(F.col("first"), F.col("last") + span)).otherwise(
+        micros.between(F.col("first") - span, F.col("last"))
+    )
+    stands_alone = F.when(is_label | (micros > F.col("first")), F.col("id"))
+    last = F.max(F.struct("micros", "id", "verdict")).alias("event")
+    kept = measured_lookup(nearby, times, "side").where(in_reach).groupBy("side", stands_alone)
+    return kept.agg(last).select("side.*", "event.*").select(*EVENT)
 
 
-def _events(predictions: DataFrame, labelled: DataFrame) -> DataFrame:
-    predicted = predictions.select("title", "ingested_at", F.lit(False), "seq", sentiment())
-    judged = usable(labelled).select("text", "labelled_at", F.lit(True), "example_id", "label_str")
-    events = predicted.union(judged).toDF("title", "time", "is_label", "id", "verdict")
-    return events.dropna(subset=["title", "time"])
+def _near(batch: DataFrame) -> Column:
+    """A filter for the scan: the other side's periods and title buckets within the horizon."""
+    sides = batch.groupBy("is_label").agg(F.collect_set("period"), F.collect_set("bucket"))
+    clauses = ["false"]
+    for is_label, periods, buckets in sides.collect():
+        steps = range(-PERIODS_PER_HORIZON - 1, 1) if is_label else range(PERIODS_PER_HORIZON + 2)
+        reached = ", ".join({str(period + step) for period in periods for step in steps})
+        titles = ", ".join(map(str, buckets))
+        clauses.append(f"is_label = {not is_label} AND period IN ({reached}) AND bucket IN ({titles})")
+    return F.expr(" OR ".join(clauses))
 
 
-def _new_matches(events: DataFrame, batch_id: int, seconds: int) -> DataFrame:
-    """The matches in which the label or the prediction came with this batch."""
+def _matches(events: DataFrame, span: int) -> DataFrame:
+    """Each label with the last prediction before it, if that is recent enough."""
     is_label = F.col("is_label")
-    events = events.withColumn("is_new", F.col(BATCH_ID) == batch_id)
     preceded = aggregate_earlier(
         events,
         group=["title"],
-        order=["time", "is_label", "id", BATCH_ID],
-        latest=(F.max, F.when(~is_label, F.struct("time", "id", "verdict", "is_new"))),
+        order=["micros", "is_label", "id"],
+        latest=(F.max, F.when(~is_label, F.struct("micros", "id", "verdict"))),
     )
-    in_time = micros_between("latest.time", "time") <= seconds * MICROS_PER_SECOND
-    return preceded.where(is_label & in_time & (F.col("is_new") | F.col("latest.is_new"))).select(
+    return preceded.where(is_label & (F.col("micros") - F.col("latest.micros") <= span)).select(
         F.col("id").alias("example_id"),
         F.col("latest.id").alias("seq"),
         F.col("verdict").alias("label_str"),
         F.col("latest.verdict").alias("sentiment"),
         (F.col("verdict") == F.col("latest.verdict")).alias("correct"),
+        F.timestamp_micros("latest.micros").alias("ingested_at"),
     )

@@ -5,13 +5,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from moodwire import tables
-from moodwire.functions.sentiment import is_positive, sentiment_counts
+from moodwire.functions.sentiment import is_positive
 from moodwire.functions.text import or_empty
 from moodwire.operators import dashboard
 from moodwire.operators.search import title_matches
 from moodwire.operators.titles import keyed
-from moodwire.streaming.batch_tables import AppendTable, SnapshotTable, UpsertTable
-from moodwire.streaming.dedup import first_arrivals, once_per_key
+from moodwire.streaming.batch_tables import AppendTable, FoldedTable, SnapshotTable
+from moodwire.streaming.dedup import for_first_arrivals
 from moodwire.streaming.target import Target, for_each_batch
 
 
@@ -21,7 +21,7 @@ def keep_recent(predictions: DataFrame, target: Target) -> StreamingQuery:
     table = SnapshotTable(target, dashboard.panels(tables.empty(shown.sparkSession, shown.schema)))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        candidates = batch.union(table.before(batch_id).select(*batch.columns)).distinct()
+        candidates = batch.union(table.read().select(*batch.columns)).distinct()
         table.write(dashboard.panels(candidates), batch_id)
 
     return for_each_batch(shown, target, write)
@@ -31,24 +31,27 @@ def keep_sliding_counts(
     predictions: DataFrame, target: Target, length: str = "1 hour", slide: str = "15 minutes"
 ) -> StreamingQuery:
     """Keep sentiment counts per source and sliding window. Without a watermark, no row is late."""
-    timed = predictions.where(F.col("ingested_at").isNotNull()).select(
-        "seq", "ingested_at", or_empty("source").alias("source"), "prediction"
-    )
-    counts = (
-        once_per_key(timed, ["seq"])
-        .groupBy(F.window("ingested_at", length, slide), "source")
-        .agg(*sentiment_counts())
-        .select(F.col("window.start").alias("window_start"), "source", "positives", "negatives")
+
+    def votes(rows: DataFrame) -> DataFrame:
+        return rows.select(
+            F.window("ingested_at", length, slide)["start"].alias("window_start"),
+            or_empty("source").alias("source"),
+            is_positive().cast("bigint").alias("positives"),
+            (~is_positive()).cast("bigint").alias("negatives"),
+        )
+
+    timed = predictions.where(F.col("ingested_at").isNotNull())
+    timed = timed.select("seq", "ingested_at", "source", "prediction")
+    sums = {name: f"sum({name})" for name in ("positives", "negatives")}
+    table = FoldedTable(target, votes(timed), ["window_start", "source"], sums)
+    return for_first_arrivals(
+        timed, ["seq"], "ingested_at", target, lambda rows, batch: table.write(votes(rows), batch)
     )
-    table = UpsertTable(target, counts, ["window_start", "source"])
-    return for_each_batch(counts, target, table.write)
 
 
 def raise_alerts(predictions: DataFrame, searches: DataFrame, target: Target) -> StreamingQuery:
     """Append one alert per saved search and title, for the first negative row that matches."""
     keys = ["feed_id", "title_key"]
     matches = title_matches(keyed(predictions.where(~is_positive())), searches)
-    alerts = first_arrivals(
-        matches.select(*keys, "seq", "source", "url", "ingested_at"), keys, F.col("seq")
-    )
-    return for_each_batch(alerts, target, AppendTable(target, alerts).write)
+    matches = matches.select(*keys, "seq", "source", "url", "ingested_at")
+    return for_first_arrivals(matches, keys, "seq", target, AppendTable(target, matches).write)

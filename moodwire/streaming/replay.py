@@ -1,5 +1,6 @@
 """Feeding a stored table to a streaming job, to catch up on history or rehearse a deployment."""
 
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -7,8 +8,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from moodwire import storage
+from moodwire.operators.joins import salted_lookup
 from moodwire.operators.ordered import cut_points, with_slice
 from moodwire.sources.datasets import Dataset
+from moodwire.streaming.target import running
 
 DELIVERIES = 3
 
@@ -16,52 +19,78 @@ DELIVERIES = 3
 class Replay:
     """A table's rows, unchanged, as numbered deliveries to an inbox that a stream watches.
 
-    The table is written out once, and a delivery then arrives by a single rename, so that a
-    running stream never sees a part of one. A second replay on the same folder goes on where the
-    first ended, with the rows that the first was given.
+    A delivery arrives by a single rename, so that a running stream never sees a part of one. A
+    later replay on the same folder delivers the rows that have not reached the inbox yet, whether
+    they are new or an earlier replay was cut short.
     """
 
-    def __init__(self, dataset: Dataset, numbered: DataFrame, count: int, folder: str):
-        """``numbered`` holds the rows, each with a ``delivery`` below ``count``."""
+    def __init__(
+        self,
+        dataset: Dataset,
+        rows: DataFrame,
+        deal: Callable[[DataFrame], DataFrame],
+        count: int,
+        folder: str,
+    ):
+        """``deal`` adds to each row a ``delivery`` below ``count``."""
         self.deliveries = range(count)
-        self._spark = numbered.sparkSession
-        self._waiting = f"{folder}/{dataset.name}/waiting"
+        self._spark = spark = rows.sparkSession
         self._inbox = f"{folder}/{dataset.name}/inbox"
-        if not storage.is_complete(self._spark, self._waiting):
-            storage.write_new(numbered, self._waiting, "delivery", **storage.SPLITTABLE)
-        storage.make_folder(self._spark, self._inbox)
-        self.stream = dataset.watch(self._spark, self._inbox)
+        self._waiting = f"{folder}/{dataset.name}/waiting-{uuid.uuid4().hex}"
+        if self.last_delivery() is not None:
+            reader = spark.read.schema(dataset.schema).option("recursiveFileLookup", True)
+            key = F.struct(*dataset.key).alias("_key")
+            arrived = reader.parquet(self._inbox).select(key).distinct()
+            rows = salted_lookup(rows.select("*", key), arrived, "_key", "left_anti").drop("_key")
+            rows = storage.materialize(rows)
+        storage.write_new(deal(rows), self._waiting, "delivery", **storage.SPLITTABLE)
+        storage.make_folder(spark, self._inbox)
+        self.stream = dataset.watch(spark, self._inbox)
 
     @classmethod
     def in_order(
         cls, dataset: Dataset, rows: DataFrame, order: Sequence[str], folder: str
     ) -> "Replay":
         """Deliveries of similar size that follow each other in ``order``."""
-        cuts = cut_points(rows, order, DELIVERIES)
-        return cls(dataset, with_slice(rows, cuts, "delivery"), DELIVERIES, folder)
+
+        def deal(unseen: DataFrame) -> DataFrame:
+            return with_slice(unseen, cut_points(unseen, order, DELIVERIES), "delivery")
+
+        return cls(dataset, rows, deal, DELIVERIES, folder)
 
     @classmethod
     def in_two(cls, dataset: Dataset, rows: DataFrame, later: Column, folder: str) -> "Replay":
         """The rows for which ``later`` is true in a second delivery, all others in the first."""
-        return cls(dataset, rows.withColumn("delivery", F.when(later, 1).otherwise(0)), 2, folder)
+        delivery = F.when(later, 1).otherwise(0)
+        return cls(dataset, rows, lambda unseen: unseen.withColumn("delivery", delivery), 2, folder)
+
+    def last_delivery(self) -> int | None:
+        """The number of the delivery that arrived last, in this replay or an earlier one."""
+        arrived = storage.children(self._spark, self._inbox)
+        return int(max(arrived).rpartition("-")[2]) if arrived else None
 
-    def deliver(self, number: int) -> None:
-        """Let a delivery arrive, unless it is empty or has arrived before."""
+    def deliver(self, number: int) -> bool:
+        """Let a delivery arrive, and tell whether it brought any rows."""
         waiting = f"{self._waiting}/delivery={number}"
-        if storage.exists(self._spark, waiting):
-            storage.move(self._spark, waiting, f"{self._inbox}/{number}")
+        if not storage.exists(self._spark, waiting):
+            return False
+        earlier = len(storage.children(self._spark, self._inbox))
+        storage.move(self._spark, waiting, f"{self._inbox}/{earlier:09}-{number}")
+        return True
 
-    def deliver_to(self, query: StreamingQuery, number: int) -> None:
-        """Let a delivery arrive and wait until the running ``query`` has processed it."""
-        self.deliver(number)
-        # The first wait can be ended by a look at the inbox that began before the delivery.
-        query.processAllAvailable()
-        query.processAllAvailable()
+    def feed(self, query: StreamingQuery) -> None:
+        """Let a running ``query`` process the deliveries one after the other, then stop it."""
+        with running(query):
+            for number in self.deliveries:
+                self.deliver(number)
+                # The first wait can be ended by a look at the inbox that began before the delivery.
+                query.processAllAvailable()
+                query.processAllAvailable()
 
 
 def play(start: Callable[[], StreamingQuery], *replays: Replay) -> None:
     """Run a job once per delivery. Each run ends, and the next resumes from the saved progress."""
     for number in replays[0].deliveries:
-        for replay in replays:
-            replay.deliver(number)
-        start().awaitTermination()
+        arrived = [replay.deliver(number) for replay in replays]
+        if number == 0 or any(arrived):
+            start().awaitTermination()

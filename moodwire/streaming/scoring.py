@@ -1,13 +1,13 @@
-"""Scoring streams into a predictions table laid out by ingestion day."""
+"""Scoring a stream of queued headlines into a predictions table clustered by ingestion day."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from moodwire.model.classifier import SentimentModel
-from moodwire.model.predictions import predict, predict_queue
-from moodwire.sources.messages import POSITION
-from moodwire.streaming.target import Target, append_to_table
+from moodwire.model.predictions import predict_queue
+from moodwire.streaming.batch_tables import append_to_table
+from moodwire.streaming.target import Target
 
 
 def score_queue(
@@ -19,8 +19,3 @@ def score_queue(
     """
     predictions = predict_queue(queue, model).withColumn("model_version", F.lit(model_version))
     return append_to_table(predictions, target, "utc_day")
-
-
-def score_messages(decoded: DataFrame, model: SentimentModel, target: Target) -> StreamingQuery:
-    """Score every decoded message. A corrupt one keeps its flag and scores as empty text."""
-    return append_to_table(predict(decoded, model, *POSITION, "corrupt"), target, "utc_day")

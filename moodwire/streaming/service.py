@@ -1,72 +1,88 @@
-"""The whole service: from arriving responses or messages to a live dashboard."""
+"""The whole service: from arriving responses or messages to a live dashboard.
+
+In every mode the table has the columns of stored predictions, so all reports run on it. The batch
+that appends to it also updates the dashboard's few rows in ``<table>_panels``. A refresh reads only
+those, however long the service has been running.
+"""
 
 import time
 from collections.abc import Iterator
-from enum import StrEnum
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from moodwire.functions.times import utc_day
+from moodwire import tables
 from moodwire.model.classifier import SentimentModel
+from moodwire.model.predictions import predict
 from moodwire.operators import dashboard
-from moodwire.sources.datasets import MESSAGES, RESPONSES, Dataset
-from moodwire.sources.messages import HEADLINE_TOPIC
-from moodwire.streaming.admission import admit, poll_arrivals, store, topic_arrivals
+from moodwire.operators.ordered import numbered
+from moodwire.streaming.admission import PLACE, Intake
+from moodwire.streaming.batch_tables import AppendTable, SnapshotTable
 from moodwire.streaming.target import Target
 
+PANELS = "panels"
 REFRESH_SECONDS = 3.0
 SHORTEST_WAIT_SECONDS = 0.01
 
 
-class Mode(StrEnum):
-    """What the service's input stream carries: provider responses or topic messages."""
+class ServedTable:
+    """A predictions table with its panels, which are kept for each ``group`` if one is named."""
+
+    def __init__(self, target: Target, like: DataFrame, group: str | None = None):
+        self._columns = like.columns
+        self._panels_of = partial(dashboard.panels_by, group=group) if group else dashboard.panels
+        self._predictions = AppendTable(target, like, tables.DAY)
+        nothing = tables.empty(like.sparkSession, like.schema)
+        self._panels = SnapshotTable(target.beside(PANELS), self._panels_of(nothing))
+
+    def write(self, predictions: DataFrame, batch_id: int) -> None:
+        """Append a batch. The panels then take it from the table, so they never run ahead."""
+        self._predictions.write(predictions, batch_id)
+        stored, shown = self._predictions.last_batch(), self._panels.read()
+        candidates = stored.select(*self._columns).union(shown.select(*self._columns))
+        self._panels.write(self._panels_of(candidates), batch_id)
+
+    def next_seq(self) -> int:
+        """The number after the highest ``seq`` of the newest batch."""
+        return (self._predictions.last_batch().agg(F.max("seq")).first()[0] or 0) + 1
+
+
+def start(intake: Intake, stream: DataFrame, model: SentimentModel, target: Target) -> StreamingQuery:
+    """Score every admitted headline into the table. ``seq`` counts them in order of arrival."""
 
-    QUEUE = "queue"
-    TOPIC = "topic"
+    def scored(headlines: DataFrame) -> DataFrame:
+        flagged = headlines.withColumn("corrupt", F.col("problem").isNotNull())
+        return predict(flagged, model, "seq", *PLACE, "feed_id", "lang", "corrupt")
 
-    @property
-    def dataset(self) -> Dataset:
-        return MESSAGES if self is Mode.TOPIC else RESPONSES
+    arrivals = intake.arrivals(stream).drop("description")
+    like = scored(arrivals.withColumn("seq", F.lit(0).cast("bigint")))
+    table = ServedTable(target, like, None if intake.searches is None else "feed_id")
 
+    def write(headlines: DataFrame, batch_id: int) -> None:
+        in_order = numbered(headlines, ["arrival", "feed_id"], "seq", table.next_seq())
+        table.write(scored(in_order), batch_id)
 
-def start(
-    mode: Mode | str,
-    stream: DataFrame,
-    model: SentimentModel,
-    target: Target,
-    topic: str = HEADLINE_TOPIC,
-) -> StreamingQuery:
-    """Score the first arrival of every title into the predictions table."""
-    arrivals = topic_arrivals(stream, topic) if Mode(mode) is Mode.TOPIC else poll_arrivals(stream)
-    scored = model.score(admit(arrivals.drop("description")))
-    return store(scored.select("*", utc_day("ingested_at")).drop("title_key"), target, "utc_day")
+    return intake.admit(arrivals, target, write)
 
 
 def read_panels(spark: SparkSession, target: Target) -> DataFrame:
-    """Both dashboard panels from what the service's table holds now."""
-    return dashboard.panels(target.read(spark), "arrival")
+    """Both dashboard panels for what the service's table holds now."""
+    return target.beside(PANELS).read(spark)
 
 
 def watch_panels(
-    spark: SparkSession,
-    target: Target,
-    query: StreamingQuery,
-    seconds: float = REFRESH_SECONDS,
-    tie_break: str = "arrival",
+    spark: SparkSession, target: Target, query: StreamingQuery, seconds: float = REFRESH_SECONDS
 ) -> Iterator[DataFrame]:
     """The panels at a steady pace while ``query`` appends to the table, and once after its end.
 
-    A row that has dropped out of the panels cannot return, so each refresh reads only the days
-    from its predecessor's oldest row on. If the query fails, its error is raised here.
+    If the query fails, its error is raised here.
     """
-    since, ended = None, False
+    ended = False
     while True:
         due = time.monotonic() + seconds
-        shown = dashboard.panels(target.read(spark), tie_break, since).orderBy("recency").toArrow()
-        if len(shown) == dashboard.CHART_ROWS:
-            since = shown["utc_day"][-1].as_py()
-        yield spark.createDataFrame(shown)
+        yield read_panels(spark, target)
         if ended:
             return
         ended = query.awaitTermination(max(due - time.monotonic(), SHORTEST_WAIT_SECONDS))

@@ -1,6 +1,7 @@
 """Where a streaming job writes, and how it is started."""
 
 import re
+import threading
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
@@ -8,7 +9,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from moodwire import storage
+from moodwire import storage, tables
 from moodwire.session import SHUFFLE_PARTITIONS, is_local, shuffle_partitions
 
 TABLE_NAME = re.compile(r"\w+(\.\w+){0,2}", re.ASCII)
@@ -23,6 +24,10 @@ STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+BatchWriter = Callable[[DataFrame, int], object]
+
+_starting = threading.Lock()
+
 
 @dataclass(frozen=True)
 class Target:
@@ -59,45 +64,44 @@ class Target:
         return spark.table(self.table)
 
     def check_name(self, spark: SparkSession) -> None:
-        """Refuse a name that the catalog has for another folder, whose table we would write to."""
+        """Refuse a name that the catalog has for another folder, whose table we would take over."""
         if not spark.catalog.tableExists(self.table):
             return
         details = spark.sql(f"DESCRIBE EXTENDED {self.table}").collect()
         locations = [storage.qualified(spark, row[1]) for row in details if row[0] == "Location"]
-        if storage.qualified(spark, self.rows_path) not in locations:
+        own = f"{storage.qualified(spark, self.rows_path)}/"
+        if not any(location.startswith(own) for location in locations):
             raise ValueError(f"the name {self.table} is taken by a table outside {self.folder}")
 
 
-def append_to_table(stream: DataFrame, target: Target, *partition_by: str) -> StreamingQuery:
-    """Append a stream's rows exactly once: the file sink's log skips a replayed batch."""
-    target.check_name(stream.sparkSession)
-    path = storage.qualified(stream.sparkSession, target.rows_path)
-    with _writer(stream, target) as writer:
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        return writer.format("parquet").option("path", path).toTable(target.table)
-
-
 def for_each_batch(
-    stream: DataFrame, target: Target, write: Callable[[DataFrame, int], None]
+    stream: DataFrame,
+    target: Target,
+    write: BatchWriter,
+    prepare: Callable[[DataFrame], DataFrame] | None = None,
 ) -> StreamingQuery:
-    """Call ``write(rows, batch_id)`` with each batch's new or changed rows, at least once."""
+    """Call ``write(rows, batch_id)`` at least once for each batch that has rows.
 
-    def write_and_tidy(rows: DataFrame, batch_id: int) -> None:
-        with storage.scratch_scope(rows.sparkSession):
-            write(rows, batch_id)
+    The rows, or what ``prepare`` makes of them, are computed once however often ``write`` reads
+    them, and also if it does not: a stateful query must see its batch read to the end.
+    """
+    # A stateful query's own session has no adaptive execution. A union takes the left side's.
+    in_our_session = tables.empty(stream.sparkSession, stream.schema).union
+
+    def write_and_tidy(batch: DataFrame, batch_id: int) -> None:
+        rows = in_our_session(batch)
+        rows = (prepare(rows) if prepare else rows).persist()
+        try:
+            if rows.count():
+                with storage.scratch_scope():
+                    write(rows, batch_id)
+        finally:
+            rows.unpersist()
 
     with _writer(stream, target) as writer:
         return writer.outputMode("update").foreachBatch(write_and_tidy).start()
 
 
-def preview(stream: DataFrame, view: str, max_rows: int = 1_000) -> StreamingQuery:
-    """For debugging: keep a stream's first rows in memory under a view name. Cannot resume."""
-    progress = storage.fresh_folder(stream.sparkSession, "preview")
-    writer = stream.limit(max_rows).writeStream.option("checkpointLocation", progress)
-    return writer.format("memory").queryName(view).start()
-
-
 @contextmanager
 def running(query: StreamingQuery) -> Iterator[StreamingQuery]:
     """Stop ``query`` when the block is left, whatever happens inside."""
@@ -111,16 +115,18 @@ def running(query: StreamingQuery) -> Iterator[StreamingQuery]:
 def _writer(stream: DataFrame, target: Target) -> Iterator[DataStreamWriter]:
     """A query copies the session's settings as it starts, so ours can be taken back afterwards."""
     conf = stream.sparkSession.conf
-    defaults = {**STATE_DEFAULTS, SHUFFLE_PARTITIONS: _state_partitions(stream.sparkSession)}
-    added = [key for key in defaults if conf.get(key, None) is None]
-    for key in added:
-        conf.set(key, defaults[key])
     trigger = {"processingTime": target.every} if target.every else {"availableNow": True}
-    try:
-        yield stream.writeStream.trigger(**trigger).options(checkpointLocation=target.progress_path)
-    finally:
+    writer = stream.writeStream.trigger(**trigger).options(checkpointLocation=target.progress_path)
+    with _starting:
+        defaults = {**STATE_DEFAULTS, SHUFFLE_PARTITIONS: _state_partitions(stream.sparkSession)}
+        added = [key for key in defaults if conf.get(key, None) is None]
         for key in added:
-            conf.unset(key)
+            conf.set(key, defaults[key])
+        try:
+            yield writer
+        finally:
+            for key in added:
+                conf.unset(key)
 
 
 def _state_partitions(spark: SparkSession) -> int:

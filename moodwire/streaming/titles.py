@@ -7,11 +7,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from moodwire.operators.ranking import first_per_key
-from moodwire.operators.titles import keyed, sighting_order
-from moodwire.streaming.batch_tables import UpsertTable
-from moodwire.streaming.dedup import once_per_key
-from moodwire.streaming.target import Target, append_to_table, for_each_batch
+from moodwire.operators.titles import keyed
+from moodwire.streaming.batch_tables import AppendTable, FoldedTable
+from moodwire.streaming.dedup import for_first_arrivals
+from moodwire.streaming.target import Target, for_each_batch
+
+EARLIEST_FIRST = "struct(first_seen IS NULL, first_seen, first_seq)"
+REGISTRY_FOLDS = {
+    "sightings": "sum(sightings)",
+    "first_seen": "min(first_seen)",
+    "last_seen": "max(last_seen)",
+    "first_seq": f"min_by(first_seq, {EARLIEST_FIRST})",
+    "first_source": f"min_by(first_source, {EARLIEST_FIRST})",
+}
 
 
 def merge_distinct(channels: Mapping[str, DataFrame], target: Target) -> StreamingQuery:
@@ -21,23 +29,19 @@ def merge_distinct(channels: Mapping[str, DataFrame], target: Target) -> Streami
         for name, stream in channels.items()
     )
     merged = reduce(DataFrame.unionByName, sightings)
-    return append_to_table(once_per_key(merged, ["title_key"]), target)
+    table = AppendTable(target, merged)
+    return for_first_arrivals(merged, ["title_key"], "channel", target, table.write)
 
 
 def keep_registry(queue: DataFrame, target: Target) -> StreamingQuery:
     """Keep each title's number of sightings and its first and last, however late rows arrive."""
-    registry = first_per_key(
-        keyed(queue).select("title_key", "ingested_at", "seq", "source"),
-        ["title_key"],
-        sighting_order(),
-        sightings=F.count("*"),
-        last_seen=F.max("ingested_at"),
-    ).select(
+    sightings = keyed(queue).select(
         "title_key",
-        "sightings",
+        F.lit(1).cast("bigint").alias("sightings"),
         F.col("ingested_at").alias("first_seen"),
-        "last_seen",
+        F.col("ingested_at").alias("last_seen"),
         F.col("seq").alias("first_seq"),
         F.col("source").alias("first_source"),
     )
-    return for_each_batch(registry, target, UpsertTable(target, registry, ["title_key"]).write)
+    registry = FoldedTable(target, sightings, ["title_key"], REGISTRY_FOLDS)
+    return for_each_batch(sightings, target, registry.write)

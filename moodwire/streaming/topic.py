@@ -10,20 +10,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from moodwire import tables
+from moodwire import storage, tables
 from moodwire.operators.joins import broadcast_if_small
 from moodwire.sources.messages import HEADLINE_TOPIC, POSITION, decode
-from moodwire.streaming.dedup import once_per_key
-from moodwire.streaming.target import Target, append_to_table
-
-
-def consume(messages: DataFrame, topic: str = HEADLINE_TOPIC) -> DataFrame:
-    """Each message of the topic once, decoded.
-
-    The shuffle by offset also evens out a busy partition before the decoding and what follows.
-    """
-    own = messages.where(F.col("topic") == topic).select(*POSITION, "broker_ts", "msg_value")
-    return decode(once_per_key(own, POSITION))
+from moodwire.streaming.batch_tables import AppendTable
+from moodwire.streaming.dedup import for_first_arrivals
+from moodwire.streaming.target import Target
 
 
 def latest_offsets(stored: DataFrame, instant: datetime, topic: str = HEADLINE_TOPIC) -> DataFrame:
@@ -35,14 +27,24 @@ def latest_offsets(stored: DataFrame, instant: datetime, topic: str = HEADLINE_T
 def consume_from(
     messages: DataFrame, offsets: DataFrame, target: Target, topic: str = HEADLINE_TOPIC
 ) -> StreamingQuery:
-    """Store the messages above their partition's ``start_offset``; all, if it has none.
+    """Store the messages above their partition's ``start_offset``, once each; all, if it has none.
 
     ``offsets`` is saved at the first start and not looked at again. A restart therefore cannot
     skip what arrived while the job was down.
     """
-    starts = tables.create(offsets, f"{target.folder}/start_offsets")
+    spark, path = messages.sparkSession, f"{target.folder}/start_offsets"
+    if storage.newest_version(spark, path) is None:
+        tables.replace(offsets, path)
     start = F.col("start_offset")
-    wanted = messages.join(broadcast_if_small(starts), "msg_partition", "left").where(
-        start.isNull() | (F.col("msg_offset") > start)
+    wanted = (
+        messages.where(F.col("topic") == topic)
+        .join(broadcast_if_small(tables.read(spark, path, offsets.schema)), "msg_partition", "left")
+        .where(start.isNull() | (F.col("msg_offset") > start))
+        .select(*POSITION, "broker_ts", "msg_value")
     )
-    return append_to_table(consume(wanted, topic).drop("msg_value"), target)
+    table = AppendTable(target, decode(wanted).drop("msg_value"))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        table.write(decode(batch).drop("msg_value"), batch_id)
+
+    return for_first_arrivals(wanted, POSITION, "broker_ts", target, write)

@@ -1,12 +1,23 @@
-"""Parquet tables that batch jobs write. Except for ``append``, repeating a write is harmless."""
+"""Parquet tables that batch jobs write, and can write again after a crash or on grown input.
 
-from pyspark.sql import DataFrame, SparkSession
+A table is a folder of versions. One holds either the whole table or some of its days, which then
+stand in for those days of older versions. A reader never sees a part of a write, and a query that
+is under way is not disturbed by one.
+"""
+
+from collections.abc import Collection
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from moodwire import storage
 
 DAY = "utc_day"
+# Spark's folder name for a null partition value.
+NO_DAY = "__HIVE_DEFAULT_PARTITION__"
+# Marks a version that replaces only the days for which it has a folder, be that empty.
+SOME_DAYS = "_SOME_DAYS"
 
 
 def empty(spark: SparkSession, schema: StructType | str) -> DataFrame:
@@ -14,59 +25,78 @@ def empty(spark: SparkSession, schema: StructType | str) -> DataFrame:
     return spark.createDataFrame([], schema).limit(0)
 
 
-def read(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """The table at ``path``, which is empty until something has been written there."""
-    if not storage.exists(spark, path):
+def read(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+    """The table at ``path``. Given its ``schema``, one that was never written is empty."""
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    folders = current_folders(spark, path)
+    if not folders and schema is not None:
         return empty(spark, schema)
-    return spark.read.schema(schema).parquet(path).select(*schema.names)
+    table = reader.option("basePath", path).parquet(*folders).drop("version")
+    return table if schema is None else table.select(*schema.names)
+
+
+def current_folders(spark: SparkSession, path: str) -> list[str]:
+    """The folders that make up the table now. The rest of ``path`` is history."""
+    days: dict[str, str] = {}
+    for version in storage.versions(spark, path):
+        is_whole = not storage.exists(spark, f"{version}/{SOME_DAYS}")
+        if is_whole and not days:
+            return [version]
+        for name in storage.children(spark, version, f"{DAY}="):
+            days.setdefault(name, f"{version}/{name}")
+        if is_whole:
+            break
+    return list(days.values())
+
+
+def replace(rows: DataFrame, path: str) -> DataFrame:
+    """Make ``rows`` the table's content, and return the table."""
+    storage.write_new(rows, storage.next_version(rows.sparkSession, path))
+    return read(rows.sparkSession, path, rows.schema)
 
 
-def create(rows: DataFrame, path: str, by_day: bool = False) -> DataFrame:
-    """Write ``rows`` as a new table unless a finished one is there, and return the table."""
+def replace_days(rows: DataFrame, path: str, days: Collection[str] | None = None) -> DataFrame:
+    """Replace some ISO ``days``, or else all, of a table laid out by ``utc_day``, and return it.
+
+    A day for which ``rows`` has nothing becomes empty.
+    """
     spark = rows.sparkSession
-    if not storage.is_complete(spark, path):
-        if by_day:
-            storage.write_new(_balanced_by_day(rows), path, DAY)
-        else:
-            storage.write_new(rows, path)
+    version = storage.next_version(spark, path)
+    if days is not None:
+        for name in (SOME_DAYS, *(f"{DAY}={day}" for day in days)):
+            storage.make_folder(spark, f"{version}/{name}")
+        rows = rows.where(_day_name().isin(*days))
+    # Rebalancing gives small days one file each and spreads a large day over many tasks.
+    writer = rows.hint("rebalance", DAY).write.partitionBy(DAY).options(**storage.MARK_SUCCESS)
+    writer.mode("append").parquet(version)
     return read(spark, path, rows.schema)
 
 
-def append(rows: DataFrame, path: str) -> DataFrame:
-    """Add ``rows`` and return the whole table."""
-    rows.write.mode("append").parquet(path)
-    return read(rows.sparkSession, path, rows.schema)
+def sync(rows: DataFrame, path: str) -> DataFrame:
+    """Make a table laid out by ``utc_day`` equal to ``rows``, writing only the days that differ."""
+    spark = rows.sparkSession
+    if storage.newest_version(spark, path) is None:
+        return replace_days(rows, path)
+    held = read(spark, path, rows.schema)
+    changed = {day for day, _ in _day_digests(rows) ^ _day_digests(held)}
+    return replace_days(rows, path, changed) if changed else held
 
 
-def append_missing(rows: DataFrame, path: str, key: str) -> DataFrame:
-    """Add the rows whose unique ``key`` the table does not hold yet, and return the table."""
-    held = read(rows.sparkSession, path, rows.schema).select(key)
-    return append(rows.join(held, key, "left_anti").select(*rows.columns), path)
+def append_missing(rows: DataFrame, folder: str, key: str) -> DataFrame:
+    """Add the rows with a new ``key`` to a plain folder, which a stream can watch, and return it."""
+    spark = rows.sparkSession
+    storage.make_folder(spark, folder)
+    reader = spark.read.schema(rows.schema)
+    missing = rows.join(reader.parquet(folder).select(key), key, "left_anti")
+    missing.select(*rows.columns).write.mode("append").parquet(folder)
+    return reader.parquet(folder)
 
 
-def replace_days(rows: DataFrame, path: str) -> DataFrame:
-    """Replace the ``utc_day`` partitions that occur in ``rows``, and return the whole table."""
-    writer = _balanced_by_day(rows).write.partitionBy(DAY)
-    writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(path)
-    return read(rows.sparkSession, path, rows.schema)
+def _day_name() -> Column:
+    return F.coalesce(F.col(DAY).cast("string"), F.lit(NO_DAY))
 
 
-def upsert(rows: DataFrame, path: str, key: str) -> DataFrame:
-    """Insert or replace rows by their unique ``key`` in a table laid out by ``utc_day``.
-
-    Only the days that occur in ``rows`` are rewritten, so a key must stay on its day.
-    """
-    rows = storage.materialize(rows)
-    table = read(rows.sparkSession, path, rows.schema)
-    day = F.unix_date(DAY)
-    days = [number for (number,) in rows.select(day).distinct().collect()]
-    if not days:
-        return table
-    touched = day.isin(days) | (day.isNull() & F.lit(None in days))
-    kept = table.where(touched).join(rows.select(key), key, "left_anti")
-    return replace_days(rows.unionByName(kept), path)
-
-
-def _balanced_by_day(rows: DataFrame) -> DataFrame:
-    """Rebalancing gives small days one file each and spreads a large day over many tasks."""
-    return rows.hint("rebalance", DAY)
+def _day_digests(rows: DataFrame) -> set[tuple]:
+    """Each day with the sum of its rows' hashes, which their order does not affect."""
+    row_hash = F.xxhash64(*map(F.xxhash64, rows.columns)).cast("decimal(38, 0)")
+    return set(map(tuple, rows.groupBy(_day_name()).agg(F.sum(row_hash)).collect()))
