@@ -1,10 +1,13 @@
 """Building small inputs and comparing results."""
 
+import importlib.util
+import json
 import math
 from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
+import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 
@@ -37,6 +40,23 @@ def at(**offset):
     return START + timedelta(**offset)
 
 
+def headline(seq, title, hours=None, **more):
+    """A queued headline or a prediction."""
+    ingested_at = None if hours is None else at(hours=hours)
+    return {"seq": seq, "title": title, "ingested_at": ingested_at, **more}
+
+
+def response(number, *page, status=200, hours=None, feed=1, lang="en"):
+    """A poll whose articles are titles or whole objects. By default, later ids are earlier polls."""
+    articles = [item if isinstance(item, dict) else {"title": item} for item in page]
+    fetched_at = at(hours=-number if hours is None else hours)
+    return (number, feed, "newsapi", lang, fetched_at, status, json.dumps({"articles": articles}))
+
+
+def message(partition, offset, value, name="news-headlines", hours=None):
+    return (offset, name, partition, at(hours=offset if hours is None else hours), None, value)
+
+
 def arrow_table(schema, records):
     """Records are tuples in the schema's order, or dicts whose missing columns are null."""
     fields = dict(column.split() for column in schema.split(", "))
@@ -91,6 +111,21 @@ def assert_same_rows(actual, expected):
         assert all(map(same, got, wanted)), f"{got} != {wanted}"
 
 
+def sql_of(job):
+    """The DuckDB statement beside a job, if it has one."""
+    module = f"{job.__module__}_sql"
+    if importlib.util.find_spec(module) is None:
+        return None
+    return getattr(importlib.import_module(module), job.__name__.upper(), None)
+
+
+def run_sql(statement, data_dir, datasets=DATASETS):
+    with duckdb.connect() as database:
+        for dataset in datasets:
+            database.read_parquet(f"{data_dir}/{dataset.name}.parquet").create_view(dataset.name)
+        return database.sql(statement).to_arrow_table()
+
+
 def data_files(folder):
     """The Parquet files below a folder with their modification times."""
     return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*.parquet")}

@@ -1,4 +1,5 @@
 import math
+from dataclasses import replace
 
 import pytest
 from pyspark.ml import Pipeline
@@ -7,6 +8,7 @@ from pyspark.ml.feature import IDF, HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
+from moodwire import tables
 from moodwire.functions.analyzer import Analyzer
 from moodwire.functions.sentiment import p_positive
 from moodwire.model import features, labels
@@ -35,7 +37,8 @@ def test_buckets_are_standard_murmur3_for_every_tail_length(spark):
     assert rows(hashed) == expected
 
 
-def test_leaving_out_unused_buckets_gives_the_model_of_the_full_vectors(spark, sample_dir):
+def test_a_fit_over_several_tasks_equals_the_plain_pipeline(spark, sample_dir, monkeypatch):
+    monkeypatch.setattr("moodwire.model.training.MAX_EXAMPLES_PER_TASK", 500)
     examples, analyzer = inputs.examples(spark, sample_dir), inputs.analyzer(spark, sample_dir)
     analysed = examples.withColumn("terms", analyzer.terms("text")).coalesce(1)
     full_width = Pipeline(
@@ -88,14 +91,23 @@ def test_the_second_start_loads_the_same_model_without_training(spark, model, tm
 
     assert load_or_train(spark, folder, lambda: model) is model
     assert load_or_train(spark, folder, lambda: pytest.fail("trained again")) == model
-    with pytest.raises(FileExistsError):
-        model.save(spark, folder)
+
+
+def test_the_newest_finished_version_is_loaded_and_a_crash_blocks_nothing(spark, model, tmp_path):
+    folder, newer = str(tmp_path), replace(model, intercept=7.0)
+    (tmp_path / "version=1" / "_temporary").mkdir(parents=True)
+
+    assert load_or_train(spark, folder, lambda: model) is model
+    newer.save(spark, folder)
+    (tmp_path / "version=10" / "_temporary").mkdir(parents=True)
+
+    assert SentimentModel.load(spark, folder) == newer
 
 
 def test_a_model_with_another_label_order_is_refused(spark, model, tmp_path):
     model.save(spark, f"{tmp_path}/model")
-    saved = spark.read.parquet(f"{tmp_path}/model")
-    saved.withColumn("labels", F.reverse("labels")).write.parquet(f"{tmp_path}/swapped")
+    saved = tables.read(spark, f"{tmp_path}/model")
+    tables.replace(saved.withColumn("labels", F.reverse("labels")), f"{tmp_path}/swapped")
 
     with pytest.raises(ValueError, match="other labels"):
         SentimentModel.load(spark, f"{tmp_path}/swapped")

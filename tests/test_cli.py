@@ -1,10 +1,8 @@
-import json
-
 import pytest
 
 from moodwire import cli
 from moodwire.sources.datasets import RESPONSES
-from tests.support import START, Inbox, rows, write_tables
+from tests.support import START, Inbox, response, rows, write_tables
 
 
 @pytest.fixture(autouse=True)
@@ -40,11 +38,32 @@ def test_a_wrong_parameter_is_explained(setting, complaint):
 def test_serving_once_prints_both_panels(spark, model, tmp_path, capsys):
     model.save(spark, f"{tmp_path}/model")
     polls = Inbox(spark, RESPONSES, tmp_path)
-    body = json.dumps({"articles": [{"title": "Rail soars"}, {"title": "Rail sinks"}]})
-    polls.add([(1, 1, "newsapi", "en", START, 200, body)])
+    polls.add([response(1, "Rail soars", "Rail sinks")])
 
     cli.main(["serve", "queue", "unread", str(tmp_path), "--inbox", str(polls.folder), "--once"])
 
     printed = capsys.readouterr().out.replace(" ", "")
     assert "|Positive|Railsoars|" in printed
     assert "|Negative|1|" in printed
+
+
+def test_serving_takes_a_search_a_rate_and_a_switch_for_repeats(spark, model, tmp_path):
+    model.save(spark, f"{tmp_path}/model")
+    polls = Inbox(spark, RESPONSES, tmp_path)
+    polls.add([response(1, "Rail soars", "Ferry sinks"), response(2, "Rail sinks", lang="de")])
+    polls.add([response(3, "Rail soars")])
+    options = "--once --table searched --terms rail --lang en --all-titles --rate 1".split()
+
+    cli.main(["serve", "queue", "unread", str(tmp_path), "--inbox", str(polls.folder), *options])
+
+    served = rows(spark.table("searched"), "batch_id", "title")
+    assert served == [(0, "Rail soars"), (1, "Rail soars")]
+
+
+def test_a_list_parameter_is_separated_by_commas(spark, tmp_path):
+    data_dir = write_tables(tmp_path / "data", feed_responses=[response(1, "a", "b", "c")])
+    settings = ["page_sizes=1,2", "intervals=60", "--save", f"{tmp_path}/result"]
+
+    cli.main(["run", "polling_tradeoffs", data_dir, *settings])
+
+    assert rows(spark.read.parquet(f"{tmp_path}/result"), "page_size", "lost") == [(1, 2), (2, 1)]

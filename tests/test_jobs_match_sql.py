@@ -1,32 +1,18 @@
 """Every job that has a SQL statement returns exactly what DuckDB computes from it."""
 
-import importlib.util
-
-import duckdb
 import pytest
 
 from moodwire import cli
-from tests.support import DATASETS, assert_same_rows, rows, sorted_tuples
-
-
-def _statement(job):
-    module = f"{job.__module__}_sql"
-    if importlib.util.find_spec(module) is None:
-        return None
-    return getattr(importlib.import_module(module), job.__name__.upper(), None)
-
+from tests.support import assert_same_rows, rows, run_sql, sorted_tuples, sql_of
 
-JOBS = {name: job for name, job in cli.jobs().items() if _statement(job)}
+JOBS = {name: job for name, job in cli.jobs().items() if sql_of(job)}
 
 
 @pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
 @pytest.mark.parametrize("name", JOBS)
 def test_job_matches_its_sql(spark, request, name, tables):
     data_dir = request.getfixturevalue(tables)
-    with duckdb.connect() as database:
-        for dataset in DATASETS:
-            database.read_parquet(f"{data_dir}/{dataset.name}.parquet").create_view(dataset.name)
-        expected = database.sql(_statement(JOBS[name])).to_arrow_table()
+    expected = run_sql(sql_of(JOBS[name]), data_dir)
 
     result = JOBS[name](spark, data_dir)
 

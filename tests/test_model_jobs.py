@@ -7,11 +7,12 @@ from statistics import mean
 import numpy as np
 import pytest
 
+from moodwire import tables
 from moodwire.model import features
-from moodwire.plans import inputs, models, reports, text
-from moodwire.sources.datasets import LABELLED, QUEUE, STOP_WORDS
+from moodwire.plans import inputs, models, predictions, quality, reports, text
+from moodwire.sources.datasets import LABELLED, PREDICTIONS, QUEUE, STOP_WORDS
 from tests import by_hand
-from tests.support import assert_same_rows, dicts, rows, stored, write_tables
+from tests.support import assert_same_rows, dicts, frame, headline, rows, stored, write_tables
 
 
 def ids(records):
@@ -25,7 +26,7 @@ def is_held_out(example):
 def test_training_reports_its_auc_and_sets_unusable_examples_aside(spark, sample_dir, tmp_path):
     scored = dicts(models.train_sentiment_model(spark, sample_dir, str(tmp_path)))
 
-    rejected = dicts(spark.read.parquet(f"{tmp_path}/rejected_examples"))
+    rejected = dicts(tables.read(spark, f"{tmp_path}/rejected_examples"))
     assert ids(scored) == ids(by_hand.examples(sample_dir))
     assert ids(scored + rejected) == ids(stored(sample_dir, LABELLED))
     (auc,) = {row["training_auc"] for row in scored}
@@ -33,6 +34,66 @@ def test_training_reports_its_auc_and_sets_unusable_examples_aside(spark, sample
     assert auc > 0.85
 
 
+def test_retraining_in_one_folder_changes_the_rescored_predictions(spark, tmp_path):
+    out_dir, outcomes = f"{tmp_path}/out", []
+    for names in (["Positive", "Negative"], ["Negative", "Positive"]):
+        data_dir = write_tables(
+            tmp_path / names[0],
+            labelled_headlines=list(zip([1, 2], ["soars", "sinks"], names)),
+            stored_predictions=[headline(1, "soars")],
+        )
+        assert rows(models.train_sentiment_model(spark, data_dir, out_dir), "training_auc")[0] == (1,)
+        rescored = predictions.rescore_stored_predictions(spark, data_dir, out_dir)
+        outcomes += rows(rescored, "prediction")
+
+    assert outcomes == [(1,), (0,)]
+
+
+def test_only_a_good_enough_candidate_goes_into_service(spark, tmp_path):
+    out_dir = f"{tmp_path}/out"
+    scored = [
+        headline(1, "Rail soars", prob=[0.1, 0.9]),
+        headline(2, "Rail sinks", prob=[0.8, 0.2], prediction=2),
+        headline(3, "Trade soars"),
+    ]
+
+    def release(known, soars, sinks):
+        judged = [(1, "Rail soars", "Positive"), (2, "Rail sinks", "Negative")]
+        others = [(3, " Rail soars", "Negative"), (4, "soars", soars), (5, "sinks", sinks)]
+        data_dir = write_tables(
+            tmp_path / soars, labelled_headlines=judged + others, stored_predictions=scored[:known] * 2
+        )
+        return rows(models.retrain_and_promote(spark, data_dir, out_dir).drop("p_candidate"))
+
+    assert release(2, "Positive", "Negative") == [(1, 1, 2, 1, 1, True, 1), (2, 0, 2, 1, 1, True, 0)]
+    serving = inputs.saved_model(spark, "unread", out_dir)
+    rejected = release(3, "Negative", "Positive")
+
+    assert [row[4:] for row in rejected] == [(0, False, 1), (0, False, 0), (0, False, None)]
+    assert inputs.saved_model(spark, "unread", out_dir) == serving
+    candidates = spark.read.parquet(f"{out_dir}/candidates")
+    assert rows(candidates, "version", "promoted") == [(1, True), (2, False)]
+
+
+def test_a_candidate_is_measured_on_titles_that_it_never_saw(spark, sample_dir, tmp_path):
+    distinct = {row["seq"]: row for row in stored(sample_dir, PREDICTIONS)}
+    once = write_tables(
+        tmp_path,
+        stored_predictions=list(distinct.values()),
+        labelled_headlines=stored(sample_dir, LABELLED),
+    )
+
+    result = dicts(models.retrain_and_promote(spark, sample_dir))
+
+    judged = [{**r, "p_positive": r["p_candidate"]} for r in result if r["label"] is not None]
+    titles = {distinct[row["seq"]]["title"].strip() for row in judged}
+    unseen = [row for row in by_hand.examples(sample_dir) if row["text"].strip() not in titles]
+    assert (len(result), result[0]["train_rows"]) == (len(distinct), len(unseen))
+    assert result[0]["stored_auc"] == pytest.approx(quality.prediction_auc(spark, once).first().auc)
+    assert result[0]["candidate_auc"] == pytest.approx(by_hand.auc(judged))
+    assert result[0]["candidate_auc"] > 0.65
+
+
 def test_trained_and_loaded_models_score_alike(spark, sample_dir):
     scored = dicts(models.load_or_train_model(spark, sample_dir))
 
@@ -101,6 +162,10 @@ def test_regularised_weights_minimise_the_objective(spark, sample_dir):
     (bucket, term, intercept), *named = rows(models.regularised_weights(spark, sample_dir))
 
     assert (bucket, term) == (-1, None)
+    stopped = by_hand.stop_words(sample_dir)
+    words = {(t,) for r in by_hand.examples(sample_dir) for t in by_hand.terms(r["text"], stopped)}
+    hashed = rows(features.with_bucket(frame(spark, "term string", words)), "bucket", "term")
+    assert {bucket: term for bucket, term, _ in named} == dict(reversed(hashed))
     labels = dict(rows(examples, "example_id", "label"))
     row_of = {example_id: place for place, example_id in enumerate(labels)}
     column_of = {row[0]: place for place, row in enumerate(named)}

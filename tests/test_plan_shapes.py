@@ -3,13 +3,17 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from moodwire.model.predictions import predict_queue
+from moodwire.operators import joins
+from moodwire.operators.components import connected_components
+from moodwire.operators.ordered import aggregate_earlier
 from moodwire.operators.titles import keyed
-from moodwire.plans import ingest, reports
+from moodwire.plans import ingest, reports, text
 from moodwire.sources import messages, responses
 from moodwire.sources.datasets import MESSAGES, QUEUE, RESPONSES
-from tests.support import final_plan
+from tests.support import final_plan, rows
 
 
 @pytest.mark.parametrize("job", [reports.latest_predictions, reports.recent_sentiment_counts])
@@ -60,3 +64,36 @@ def test_slice_cuts_are_a_literal_and_not_parsed_for_every_row(spark, awkward_di
 
 def test_the_language_filter_reaches_the_scan(spark, awkward_dir):
     assert "EqualTo(lang,en)" in final_plan(ingest.keyword_language_search(spark, awkward_dir))
+
+
+def test_title_searches_offer_no_anchor_that_every_headline_shares(spark, awkward_dir):
+    assert "array_insert" in final_plan(ingest.feed_newest_pages(spark, awkward_dir))
+    assert "array_insert" not in final_plan(reports.feed_sentiment_daily(spark, awkward_dir))
+
+
+def test_slices_are_cut_on_hashes_and_not_on_long_keys(spark):
+    table = spark.range(500).withColumn("title", F.concat(F.lit("lengthy" * 99), "id"))
+
+    plan = final_plan(aggregate_earlier(table, ["title"], ["id"], earlier=(F.sum, F.lit(1))))
+
+    assert "lengthy" not in plan
+
+
+def test_common_terms_are_salted_when_the_vocabulary_is_large(spark, sample_dir, monkeypatch):
+    broadcast = rows(text.vocabulary_coverage(spark, sample_dir))
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(joins, "SAMPLE_SHARE", 0.1)
+
+    salted = text.vocabulary_coverage(spark, sample_dir)
+
+    assert "_salt" in final_plan(salted)
+    assert rows(salted) == broadcast
+
+
+def test_the_hub_of_a_large_component_is_salted(spark):
+    star = spark.range(1, 20_000).select(F.lit(0).cast("bigint").alias("left"), "id")
+
+    components = connected_components(star.toDF("left", "right"))
+
+    assert "_salt" in components._jdf.queryExecution().analyzed().toString()
+    assert rows(components.groupBy("component").count()) == [(0, 20_000)]

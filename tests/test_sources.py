@@ -7,7 +7,7 @@ from moodwire.plans.ingest import publish_headline_messages
 from moodwire.sources import messages, responses
 from moodwire.sources.datasets import MESSAGES, QUEUE, RESPONSES, STOP_WORDS
 from moodwire.sources.stop_lists import load_stop_lists
-from moodwire.streaming.target import append_to_table
+from moodwire.streaming.batch_tables import append_to_table
 from tests.by_hand import title_key
 from tests.support import START, dicts, frame, rows, stored
 
@@ -27,6 +27,7 @@ def test_only_the_results_shape_is_cut_to_one_page(spark):
     counts = responses.articles(polled(spark, *polls)).groupBy("response_id", "title").count()
 
     assert rows(counts) == [(0, "r", 50), (1, "a", 51), (2, "a", 51)]
+    assert responses.articles(polled(spark, polls[0]), page_size=7).count() == 7
 
 
 def test_a_member_of_another_type_does_not_cost_the_page(spark):
@@ -50,6 +51,31 @@ def test_a_member_of_another_type_does_not_cost_the_page(spark):
     ]
 
 
+def test_json_inside_a_string_or_beyond_the_object_gives_no_article(spark):
+    article = json.dumps({"title": "a"})
+    # The damage is made up for the test.
+    bodies = [
+        json.dumps({"articles": f"[{article}]"}),
+        json.dumps({"articles": [article]}),
+        f'{{"articles":[{article}]}}],"junk":[',
+    ]
+
+    found = responses.articles(polled(spark, *(("newsapi", 200, body) for body in bodies)))
+
+    assert rows(found, "response_id", "title") == [(1, "")]
+
+
+def test_a_number_keeps_its_spelling(spark):
+    numbers = ["1.50", "1e3", "12345678.9", "-0", "7", "-1E+999"]
+    expected = {f'{{"url": "a \\"-1", "n": [2.0], "title": {text}}}': text for text in numbers}
+    expected['{"more": {"title": 1.50}, "title": "1.5"}'] = "1.5"
+    values = frame(spark, "msg_value binary", [(text.encode(),) for text in expected])
+
+    decoded = dicts(messages.decode(values))
+
+    assert {row["msg_value"].decode(): row["title"] for row in decoded} == expected
+
+
 def test_failures_have_a_reason_and_an_empty_page_is_none(spark):
     good = '{"articles": [{"title": "a"}]}'
     answers = [(None, good), (429, good), (200, good[:-1]), (200, None), (200, '{"articles": 3}')]
@@ -112,12 +138,11 @@ def test_a_stream_can_decode_the_outbox_and_a_rerun_adds_nothing(
     assert rows(target.read(spark), "title", "ingested_at") == rows(sent, "title", "ingested_at")
 
 
-def test_stop_lists_are_bounded_and_always_have_the_default_language(spark):
+def test_stop_lists_hold_the_languages_asked_for_and_the_default_one(spark):
     words = frame(spark, STOP_WORDS.schema, [("und", "de"), ("der", "de")])
 
     assert load_stop_lists(words) == {"de": ("der", "und"), "en": ()}
-    with pytest.raises(ValueError, match="more than 1 words"):
-        load_stop_lists(words, max_words=1)
+    assert load_stop_lists(words, languages=["fr"]) == {"en": ()}
 
 
 def test_a_small_table_is_spread_over_the_cores(spark, awkward_dir):

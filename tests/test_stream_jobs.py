@@ -1,16 +1,21 @@
 """The streaming jobs whose results SQL cannot state, compared with the batch jobs."""
 
+import threading
 from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, SimpleDataSourceStreamReader
 
+from moodwire import tables
+from moodwire.functions.sentiment import p_positive
 from moodwire.model.predictions import flat_columns, predict, predict_queue
 from moodwire.plans import ingest, inputs, reports, serving, streams
 from moodwire.sources import broker
-from moodwire.sources.datasets import MESSAGES, QUEUE
+from moodwire.sources.datasets import MESSAGES, PREDICTIONS, QUEUE, SEARCHES
 from moodwire.sources.messages import POSITION, distinct_messages
+from moodwire.streaming import service
+from moodwire.streaming.batch_tables import read_folder
 from tests import by_hand
 from tests.by_hand import title_key
 from tests.support import data_files, dicts, rows, stored
@@ -37,7 +42,7 @@ def test_streamed_topic_predictions_equal_the_batch_ones(spark, awkward_dir, tra
     assert rows(streamed) == rows(in_batch, *POSITION, *flat_columns(), "corrupt")
 
 
-def test_a_subscription_passes_its_servers_and_topic_to_the_connector(
+def test_a_subscription_passes_on_its_servers_and_topic_and_drains_before_it_stops(
     spark, sample_dir, trained_dir, monkeypatch
 ):
     class Reader(SimpleDataSourceStreamReader):
@@ -70,13 +75,9 @@ def test_a_subscription_passes_its_servers_and_topic_to_the_connector(
     spark.dataSource.register(StandInConnector)
     monkeypatch.setattr(broker, "CONNECTOR", StandInConnector.name())
 
-    # A slow machine may need longer to start the stand-in.
-    for seconds in (6, 30, 120):
-        scored = serving.live_topic_subscription(
-            spark, sample_dir, trained_dir, "broker.example:9092", "wire", listen_seconds=seconds
-        )
-        if not scored.isEmpty():
-            break
+    scored = serving.live_topic_subscription(
+        spark, sample_dir, trained_dir, "broker.example:9092", "wire", stop_after_seconds=0.01
+    )
 
     assert rows(scored, *POSITION, "title") == [(3, 42, "broker.example:9092 latest")]
 
@@ -91,7 +92,7 @@ def test_the_model_changes_at_the_cutover(spark, sample_dir, tmp_path):
     assert sorted((row["seq"], row["model_version"]) for row in scored) == sorted(expected)
     times = [row["labelled_at"] for row in by_hand.examples(sample_dir) if row["labelled_at"]]
     for version, cutoff in ((1, streams.FIRST_TRAINING), (2, inputs.CUTOVER)):
-        saved = spark.read.parquet(f"{tmp_path}/models/{version}")
+        saved = tables.read(spark, f"{tmp_path}/models/{version}")
         assert rows(saved, "n_docs") == [(sum(time < cutoff for time in times),)]
         own = [row for row in scored if row["model_version"] == version]
         by_hand.assert_consistent_scores(own, sample_dir, min_agreement=0.65)
@@ -123,10 +124,10 @@ def arrivals(spark, data_dir, mode):
     return dicts(articles.withColumnRenamed("fetched_at", "ingested_at"))
 
 
-@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
+@pytest.mark.parametrize("data", ["sample_dir", "awkward_dir"])
 @pytest.mark.parametrize("mode", ["queue", "topic"])
-def test_the_service_shows_the_newest_first_arrivals(spark, request, trained_dir, mode, tables):
-    data_dir, table = request.getfixturevalue(tables), f"served_{mode}_{tables}"
+def test_the_service_shows_the_newest_first_arrivals(spark, request, trained_dir, mode, data):
+    data_dir, table = request.getfixturevalue(data), f"served_{mode}_{data}"
     arrived = arrivals(spark, data_dir, mode)
     firsts = by_hand.first_sightings(
         {**row, "seq": place, "ingested_at": None} for place, row in enumerate(arrived)
@@ -144,7 +145,58 @@ def test_the_service_shows_the_newest_first_arrivals(spark, request, trained_dir
         assert (row["recency"], row["listed"]) == (recency, recency <= 50)
         assert row["sentiment"] == ("Positive" if row["p_positive"] > 0.5 else "Negative")
         assert row["sentiment_cnt"] == bars[row["sentiment"]]
-    assert spark.table(table).count() == len(admitted)
+    served, model = spark.table(table), inputs.saved_model(spark, data_dir, trained_dir)
+    assert rows(served, "seq", "title") == list(enumerate((r["title"] for r in admitted), start=1))
+    assert rows(served, "seq", p_positive()) == rows(model.score(served), "seq", p_positive())
+    assert set(PREDICTIONS.read(spark, data_dir).dtypes) <= set(served.dtypes)
+
+
+def test_reports_run_on_the_table_of_each_mode(spark, awkward_dir, trained_dir):
+    result = serving.service_table_reports(spark, awkward_dir, trained_dir)
+
+    marked = dicts(result.orderBy("seq"))
+    queue, topic = ([row for row in marked if row["stream_mode"] == m] for m in ("queue", "topic"))
+    assert [(row["input_id"], row["input_pos"], row["title"]) for row in topic] == [
+        (row["msg_offset"], row["msg_partition"], row["title"])
+        for row in arrivals(spark, awkward_dir, "topic")
+    ]
+    polled = set(map(title_key, arrivals(spark, awkward_dir, "queue"))) - {""}
+    assert sorted(map(title_key, queue)) == sorted(polled)
+    for table in (queue, topic):
+        newest = sorted(table, key=lambda r: (r["ingested_at"] is not None, r["ingested_at"]))[::-1]
+        bars = Counter(row["sentiment"] for row in newest[:200])
+        firsts = list(by_hand.first_sightings(table).values())
+        for row in table:
+            assert (row["listed"], row["kept"]) == (row in newest[:50], row in firsts)
+            assert row["flagged"] == (not title_key(row) or row["ingested_at"] is None)
+            assert row["sentiment_cnt"] == bars[row["sentiment"]]
+    folders = [f"{trained_dir}/{mode}_table" for mode in ("queue", "topic")]
+    assert read_folder(spark, folders[0]).dtypes == read_folder(spark, folders[1]).dtypes
+    by_folder = reports.latest_predictions(spark, "unread", folders[1])
+    assert rows(by_folder, "seq") == [(row["seq"],) for row in topic if row["listed"]]
+
+
+def test_every_saved_search_has_its_own_titles_and_panels(spark, awkward_dir, trained_dir):
+    articles, expected = arrivals(spark, awkward_dir, "queue"), []
+    for search in stored(awkward_dir, SEARCHES):
+        firsts = {}
+        for row in filter(title_key, articles):
+            held = by_hand.terms(row["title"]) + by_hand.terms(row["description"])
+            in_lang = search["lang"] in (None, row["lang"])
+            if in_lang and set(by_hand.terms(search["search_terms"])) <= set(held):
+                place = (row["ingested_at"], row["response_id"], row["article_pos"])
+                firsts.setdefault(title_key(row), place)
+        for recency, key in enumerate(sorted(firsts, key=firsts.get, reverse=True), start=1):
+            shown = recency if recency <= 200 else None
+            expected.append((search["feed_id"], key, *firsts[key], shown))
+
+    served = serving.saved_search_service(spark, awkward_dir, trained_dir)
+
+    columns = ("feed_id", "title_key", "ingested_at", "response_id", "article_pos", "recency")
+    assert rows(served, *columns) == sorted(expected)
+    assert any(row[-1] is None for row in expected)
+    failed = read_folder(spark, f"{trained_dir}/search_service/quarantine").count()
+    assert failed == sum(row["failed"] for row in dicts(ingest.poll_yield(spark, awkward_dir)))
 
 
 def test_a_second_start_of_the_service_adds_nothing(spark, awkward_dir, trained_dir):
@@ -153,19 +205,38 @@ def test_a_second_start_of_the_service_adds_nothing(spark, awkward_dir, trained_
 
     assert rows(serving.topic_to_dashboard(spark, awkward_dir, trained_dir)) == first
     assert data_files(trained_dir) == files
-    quarantine = spark.read.parquet(f"{trained_dir}/topic_service/quarantine/rows")
+    quarantine = read_folder(spark, f"{trained_dir}/topic_service/quarantine")
     corrupt = distinct_messages(MESSAGES.read(spark, awkward_dir)).where("corrupt")
-    assert rows(quarantine, "arrival.msg_offset", "payload") == rows(
-        corrupt, "msg_offset", "msg_value"
-    )
+    assert rows(quarantine, "input_id", "payload") == rows(corrupt, "msg_offset", "msg_value")
 
 
-def test_the_live_dashboard_moves_on_and_ends_like_the_batch_one(spark, sample_dir):
-    refreshes = serving.dashboard_while_streaming(spark, sample_dir, refresh_seconds=0.1)
-
-    newest = [seq for _, seq in rows(refreshes.where("recency = 1"), "refresh_no", "seq")]
-    assert len(set(newest)) == 3
-    last = refreshes.where(F.col("refresh_no") == 3)
+def test_the_dashboard_refreshes_during_appends_and_ends_like_the_batch_one(
+    spark, sample_dir, monkeypatch
+):
+    write, read_panels = service.ServedTable.write, service.read_panels
+    refreshed, in_flight = threading.Event(), []
+
+    def write_between_refreshes(table, predictions, batch_id):
+        refreshed.clear()
+        in_flight.append(refreshed.wait(120))
+        write(table, predictions, batch_id)
+
+    def read_and_tell(*args):
+        panels = read_panels(*args)
+        refreshed.set()
+        return panels
+
+    monkeypatch.setattr(service.ServedTable, "write", write_between_refreshes)
+    monkeypatch.setattr(service, "read_panels", read_and_tell)
+
+    refreshes = serving.dashboard_while_streaming(spark, sample_dir, refresh_seconds=0.5)
+
+    assert in_flight == [True] * 3
+    shown = dicts(refreshes)
+    assert len({row["seq"] for row in shown if row["recency"] == 1}) == 3
+    bars = Counter((row["refresh_no"], row["sentiment"]) for row in shown)
+    assert all(row["sentiment_cnt"] == bars[row["refresh_no"], row["sentiment"]] for row in shown)
+    last = refreshes.where(F.col("refresh_no") == max(bars)[0])
     listed = reports.latest_predictions(spark, sample_dir)
     assert rows(last.where("listed"), *listed.columns) == rows(listed)
     bars = last.select("sentiment", "sentiment_cnt").distinct()

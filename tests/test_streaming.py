@@ -1,7 +1,7 @@
 """The streaming jobs on hand-made batches, with a crash after every batch."""
 
-import json
 import random
+import re
 from dataclasses import replace
 from datetime import timedelta
 
@@ -9,15 +9,20 @@ import pytest
 from pyspark.sql import functions as F
 
 from moodwire.sources.datasets import LABELLED, MESSAGES, PREDICTIONS, QUEUE, RESPONSES, SEARCHES
-from moodwire.streaming import admission, expiry, feedback, monitors, scoring, titles, topic
-from moodwire.streaming.target import STATE_DEFAULTS, Target, preview, running
+from moodwire.streaming import expiry, feedback, monitors, scoring, service, titles, topic
+from moodwire.streaming.admission import PLACE, QUARANTINE, Intake, Mode, store_headlines
+from moodwire.streaming.target import STATE_DEFAULTS, Target
 from tests.support import (
     START,
     Inbox,
     at,
     data_files,
+    final_plan,
     forget_last_commit,
     frame,
+    headline,
+    message,
+    response,
     rows,
     run_with_crashes,
 )
@@ -28,20 +33,6 @@ def inbox(spark, tmp_path):
     return lambda dataset: Inbox(spark, dataset, tmp_path)
 
 
-def headline(seq, title, hours=None, **more):
-    ingested_at = None if hours is None else at(hours=hours)
-    return {"seq": seq, "title": title, "ingested_at": ingested_at, **more}
-
-
-def response(number, *page, status=200):
-    body = json.dumps({"articles": [{"title": title} for title in page]})
-    return (number, 1, "newsapi", "en", at(hours=-number), status, body)
-
-
-def message(partition, offset, value, name="news-headlines"):
-    return (offset, name, partition, at(hours=offset), None, value)
-
-
 def test_each_title_is_admitted_at_its_first_arrival(spark, inbox, target):
     polls = inbox(RESPONSES)
     batches = [
@@ -50,29 +41,46 @@ def test_each_title_is_admitted_at_its_first_arrival(spark, inbox, target):
         [response(4, "b ", "c")],
     ]
 
-    news = admission.admit(admission.poll_arrivals(polls.stream))
-    run_with_crashes(lambda: admission.store(news, target), target, polls, batches)
+    def start():
+        return store_headlines(Intake(), polls.stream, target)
+
+    run_with_crashes(start, target, polls, batches)
 
-    admitted = rows(target.read(spark), "title", "arrival.*")
+    admitted = rows(target.read(spark), "title", *PLACE)
     assert admitted == [(" a", 1, 1), ("b", 2, 0), ("c", 4, 1)]
-    quarantine = target.beside(admission.QUARANTINE).read(spark)
-    assert rows(quarantine, "arrival.response_id", "problem") == [(3, "http_error")]
+    quarantine = target.beside(QUARANTINE).read(spark)
+    assert rows(quarantine, "input_id", "problem") == [(3, "http_error")]
+
+
+def test_the_state_holds_only_keys_and_counts_reduced_before_the_shuffle(spark, inbox, tmp_path):
+    polls, target = inbox(RESPONSES), Target("keys_only", f"{tmp_path}/table")
+    article = {"title": "a", "description": "lengthy"}
+    polls.add([response(1, *[article] * 9), response(2, article, status=500)])
+
+    query = store_headlines(Intake(), polls.stream, target)
+    query.awaitTermination()
+
+    state = spark.read.format("statestore").load(target.progress_path)
+    assert rows(state, "key.title_key", "value.*") == [("a", 9), (None, 1)]
+    assert "lengthy" not in str(state.collect())
+    plan = query._jsq.explainInternal(False)
+    assert "partial_count" in plan.split("Exchange")[1]
+    assert not re.search("Python|Arrow|timestamp\\(", plan)
 
 
 def test_a_job_finds_its_table_again_when_the_catalog_has_forgotten_it(spark, inbox, target):
     polls = inbox(RESPONSES)
-    news = admission.admit(admission.poll_arrivals(polls.stream))
     polls.add([response(1, "a")])
-    admission.store(news, target).awaitTermination()
+    store_headlines(Intake(), polls.stream, target).awaitTermination()
 
     spark.sql(f"DROP TABLE {target.table}")
     polls.add([response(2, "a", "b")])
-    admission.store(news, target).awaitTermination()
+    store_headlines(Intake(), polls.stream, target).awaitTermination()
 
-    assert rows(target.read(spark), "title", "arrival.response_id") == [("a", 1), ("b", 2)]
+    assert rows(target.read(spark), "title", "input_id") == [("a", 1), ("b", 2)]
     assert all(spark.conf.get(key, None) is None for key in STATE_DEFAULTS)
     with pytest.raises(ValueError, match="is taken"):
-        admission.store(news, replace(target, folder=f"{target.folder}-other"))
+        store_headlines(Intake(), polls.stream, replace(target, folder=f"{target.folder}-other"))
 
 
 def test_a_table_name_cannot_carry_sql():
@@ -120,12 +128,14 @@ def test_topic_scoring_drops_redeliveries_but_keeps_corrupt_messages(spark, inbo
     batches = [[good] * 50 + [message(0, 2, b"\xff")], [good, message(1, 1, b"{}", "staging")]]
 
     def start():
-        return scoring.score_messages(topic.consume(messages.stream), model, target)
+        intake = Intake(Mode.TOPIC, distinct_titles=False)
+        return service.start(intake, messages.stream, model, target)
 
     run_with_crashes(start, target, messages, batches)
 
-    stored = rows(target.read(spark), "msg_offset", "title", "corrupt")
-    assert stored == [(1, "soars", False), (2, None, True)]
+    stored = rows(target.read(spark), "seq", "input_id", "title", "corrupt")
+    assert stored == [(1, 1, "soars", False), (2, 2, None, True)]
+    assert rows(service.read_panels(spark, target), "recency", "seq") == [(1, 2), (2, 1)]
 
 
 def test_start_offsets_are_fixed_at_the_first_start(spark, inbox, target):
@@ -168,12 +178,14 @@ def test_late_rows_correct_the_registry(spark, inbox, target):
     ]
 
 
-def test_a_title_returns_after_exactly_a_day_and_is_then_forgotten(spark, inbox, target):
+def test_a_title_returns_after_exactly_a_day_and_is_forgotten(spark, inbox, target, monkeypatch):
+    monkeypatch.setattr("moodwire.streaming.batch_tables.SEGMENTS_PER_COMPACTION", 2)
     queue = inbox(QUEUE)
     batches = [
         [headline(1, "a", 0), headline(2, "b", 1), headline(3, "a", 23)],
         [headline(4, "untimed")],
         [headline(5, "a", 24), headline(6, "b", 24), headline(7, "a", 47), headline(8, "a", 48)],
+        [headline(9, "a", 49)],
     ]
 
     run_with_crashes(lambda: expiry.admit_with_expiry(queue.stream, target), target, queue, batches)
@@ -270,11 +282,19 @@ def test_a_label_finds_its_latest_prediction_whichever_comes_first(spark, inbox,
     assert matches == [(1, 10, True), (3, 13, True), (4, 12, False), (6, 14, True)]
 
 
-def test_a_preview_holds_a_bounded_number_of_rows(spark, inbox):
-    queue = inbox(QUEUE)
-    queue.add([headline(seq, "t") for seq in range(10)])
+def test_a_batch_takes_from_the_journal_only_what_it_can_match(spark, tmp_path):
+    span = feedback.HORIZON // timedelta(microseconds=1)
+
+    def events(predicted, labelled):
+        judged = [(n, text, "Positive", None, at(hours=hours)) for n, text, hours in labelled]
+        sides = frame(spark, PREDICTIONS.schema, predicted), frame(spark, LABELLED.schema, judged)
+        return feedback.as_events(*sides, span)
+
+    history = [headline(n, title, n) for n in range(500) for title in ("hot", "other")]
+    events(history, [(1, "hot", 100), (2, "hot", 510)]).write.parquet(f"{tmp_path}/journal")
+    batch = events([headline(900, "hot", 505)], [(3, "hot", 499)])
 
-    with running(preview(queue.stream, "first_rows", max_rows=3)) as query:
-        query.processAllAvailable()
+    partners = feedback.possible_partners(spark.read.parquet(f"{tmp_path}/journal"), batch, span)
 
-    assert spark.table("first_rows").count() == 3
+    assert rows(partners, "is_label", "id") == [(False, 499), (True, 2)]
+    assert re.search(r"PushedFilters: .*Or\(.*In\(period", final_plan(partners))
