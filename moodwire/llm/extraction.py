@@ -8,6 +8,7 @@ furniture, adds nothing to a ratio: a reader's comment is as dense as the articl
 """
 
 import re
+from functools import partial
 from itertools import accumulate
 
 import numpy as np
@@ -30,6 +31,7 @@ HEADER = "header"
 ARTICLE_TAGS = frozenset("article main".split())
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
+SIGMA = 1.5
 # An element gets this share of its children's density, so the tightest one around the text wins.
 PARENT_SHARE = 0.5
 # Density counts this many times inside an article element, and again right after a headline.
@@ -39,7 +41,7 @@ HEADLINE_REACH = 4
 MOSTLY_LINKS = 0.5
 
 
-def main_text(html: Column | str, sigma: float = 1.5) -> Column:
+def main_text(html: Column | str, sigma: float = SIGMA) -> Column:
     """A page's article, one block per line, with references decoded and white space collapsed.
 
     ``sigma`` is the width of the smoothing in lines. A ``<br>`` ends a block. Null and empty pages,
@@ -49,7 +51,12 @@ def main_text(html: Column | str, sigma: float = 1.5) -> Column:
     """
     if sigma <= 0:
         raise ValueError("sigma must be positive")
-    return batched(lambda page: _Page(page).main_text(sigma), "string")(valid_text(html))
+    return batched(partial(article_of, sigma=sigma), "string")(valid_text(html))
+
+
+def article_of(html: str, sigma: float = SIGMA) -> str:
+    """``main_text`` for a single page."""
+    return _Page(html).main_text(sigma)
 
 
 def smoothed(values: np.ndarray, sigma: float) -> np.ndarray:
@@ -88,7 +95,8 @@ class _Page:
         # On a logarithmic scale, one huge paragraph does not make all others look sparse.
         levels = smoothed(np.log1p(ratios), sigma)
         dense = (levels >= cluster_threshold(levels[ratios > 0])) & (ratios > 0)
-        return "\n".join(self.lines[n].text for n in self._content(self._region(ratios * dense), dense))
+        content = self._content(self._region(ratios * dense), dense)
+        return "\n".join(self.lines[number].text for number in content)
 
     def _furniture_lines(self) -> list[bool]:
         """Whether each line is furniture. The heading in an article's own header is not."""
@@ -174,20 +182,23 @@ class _Page:
     def _content(self, region: list[int], dense: np.ndarray) -> list[int]:
         """The lines of the region and its headline, less link lists and sparse boxes inside it."""
         start, end = self.elements[region[0]].start, max(self.elements[n].end for n in region)
-        near = range(max(start - HEADLINE_REACH, 0), start)
         if self._headlines[end] == self._headlines[start]:
-            start = max((n for n in near if self._tags[n] == "h1" and not self._furniture[n]), default=start)
+            near = range(max(start - HEADLINE_REACH, 0), start)
+            headlines = (n for n in near if self._tags[n] == "h1" and not self._furniture[n])
+            start = max(headlines, default=start)
         roots = set(region)
-        link_boxes = self._inherited(
-            [
-                number > region[0] and element.end - element.start > 1 and self._is_links(element)
-                for number, element in enumerate(self.elements)
-            ]
-        )
+
+        def is_foreign(number: int, element: Element) -> bool:
+            if number < region[0] or number in roots:
+                return False
+            between_parts = element.parent == self.elements[region[0]].parent
+            return (between_parts and element.tag == "div") or self._is_link_list(element)
+
+        foreign = self._inherited([is_foreign(*numbered) for numbered in enumerate(self.elements)])
 
         def belongs(number: int) -> bool:
             line, tag = self.lines[number], self._tags[number]
-            if self._furniture[number] or link_boxes[line.element]:
+            if self._furniture[number] or foreign[line.element]:
                 return False
             if line.link_chars > MOSTLY_LINKS * len(line.text):
                 return tag in HEADINGS or (tag == "p" and line.container in roots)
@@ -196,8 +207,9 @@ class _Page:
 
         return [number for number in range(start, end) if belongs(number)]
 
-    def _is_links(self, element: Element) -> bool:
-        return _within(self._link_chars, element) > MOSTLY_LINKS * _within(self._chars, element)
+    def _is_link_list(self, element: Element) -> bool:
+        linked, chars = _within(self._link_chars, element), _within(self._chars, element)
+        return element.end - element.start > 1 and linked > MOSTLY_LINKS * chars
 
     def _inherited(self, flags: list[bool]) -> list[bool]:
         """Whether each element or one around it has the flag."""

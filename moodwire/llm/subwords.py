@@ -44,7 +44,9 @@ def buckets(text: str, is_letter: np.ndarray) -> Iterator[np.ndarray]:
         yield np.concatenate(found) >> (32 - BUCKET_BITS)
 
 
-def embedding_sum(text: str, embeddings: np.ndarray, is_letter: np.ndarray) -> tuple[np.ndarray, int, int]:
+def embedding_sum(
+    text: str, embeddings: np.ndarray, is_letter: np.ndarray
+) -> tuple[np.ndarray, int, int]:
     """The sum of a text's subword embeddings, their number, and how many of them were trained."""
     total, count, known = np.zeros(DIMENSION), 0, 0
     for some in buckets(text, is_letter):
