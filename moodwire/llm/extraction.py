@@ -29,6 +29,7 @@ FURNITURE_WORDS = frozenset(
 )
 HEADER = "header"
 ARTICLE_TAGS = frozenset("article main".split())
+ARTICLE_WORDS = frozenset("article entry post story".split())
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
 SIGMA = 1.5
@@ -36,7 +37,7 @@ SIGMA = 1.5
 PARENT_SHARE = 0.5
 # Density counts this many times inside an article element, and again right after a headline.
 ARTICLE_FAVOUR = 8
-# A headline belongs to a region that starts within this many lines of it.
+# A headline belongs to a region in the same element, or one that starts within this many lines.
 HEADLINE_REACH = 4
 MOSTLY_LINKS = 0.5
 
@@ -108,7 +109,7 @@ class _Page:
             for element, holds in zip(self.elements, holds_article)
         ]
         own_header = [
-            found == {HEADER} and (inside or self._titles_its_parent(element))
+            found == {HEADER} and (inside or bool(_name_words(element) & ARTICLE_WORDS))
             for element, found, inside in zip(self.elements, marks, self._in_article)
         ]
         marked = self._inherited([bool(found) and not own for found, own in zip(marks, own_header)])
@@ -130,10 +131,6 @@ class _Page:
             share > 0.9 and self._headlines[-1] == 0 and element.end - element.start > 2
         )
 
-    def _titles_its_parent(self, header: Element) -> bool:
-        """A header with a name like ``post-header``, in contrast to that of the whole site."""
-        return bool(_name_words(header) & {"article", "entry", "post", "story"})
-
     def _region(self, density: np.ndarray) -> list[int]:
         """The densest element or the article around it, and any further parts of that article."""
         scores = [0.0] * len(self.elements)
@@ -152,7 +149,10 @@ class _Page:
         return [outer] if outer else self._parts(best)
 
     def _leads(self, density: np.ndarray) -> set[int]:
-        """The containers in which dense text resumes after a headline."""
+        """The containers in which dense text resumes after a headline.
+
+        One that does not hold the headline may be a mere summary, so its siblings count too.
+        """
         leads, after_headline = set(), False
         for line, tag, value, furniture in zip(self.lines, self._tags, density, self._furniture):
             if tag == "h1":
@@ -160,39 +160,37 @@ class _Page:
             elif after_headline and value and tag not in HEADINGS:
                 leads.add(line.container)
                 after_headline = False
-        return leads
+        apart = (self.elements[number] for number in leads)
+        parents = {lead.parent for lead in apart if not _within(self._headlines, lead)}
+        return leads | {n for n, element in enumerate(self.elements) if element.parent in parents}
 
     def _parts(self, number: int) -> list[int]:
         """An element with its look-alike siblings, if anything says that they belong together."""
         one = self.elements[number]
-        kind = (one.parent, one.tag, one.attributes.get("class"))
         shared_headline = any(
-            tag == "h1" and line.container == one.parent for line, tag in zip(self.lines, self._tags)
+            tag == "h1" and line.container == one.parent
+            for line, tag in zip(self.lines, self._tags)
         )
-        own_headline = _within(self._headlines, one) > 0
-        single_paragraph = one.end - one.start == 1
-        if own_headline or not (kind[2] or shared_headline or single_paragraph):
+        is_part = one.attributes.get("class") or shared_headline or one.end - one.start == 1
+        if one.tag != "section" and (_within(self._headlines, one) or not is_part):
             return [number]
-        return [
-            sibling
-            for sibling, other in enumerate(self.elements)
-            if (other.parent, other.tag, other.attributes.get("class")) == kind
-        ]
+        return [n for n, other in enumerate(self.elements) if _kind(other) == _kind(one)]
 
     def _content(self, region: list[int], dense: np.ndarray) -> list[int]:
         """The lines of the region and its headline, less link lists and sparse boxes inside it."""
-        start, end = self.elements[region[0]].start, max(self.elements[n].end for n in region)
+        first = self.elements[region[0]]
+        start, end = first.start, max(self.elements[number].end for number in region)
         if self._headlines[end] == self._headlines[start]:
-            near = range(max(start - HEADLINE_REACH, 0), start)
-            headlines = (n for n in near if self._tags[n] == "h1" and not self._furniture[n])
-            start = max(headlines, default=start)
+            earliest = min(max(start - HEADLINE_REACH, 0), self.elements[first.parent].start)
+            near = (n for n in range(earliest, start) if not self._furniture[n])
+            start = max((n for n in near if self._tags[n] == "h1"), default=start)
         roots = set(region)
 
         def is_foreign(number: int, element: Element) -> bool:
             if number < region[0] or number in roots:
                 return False
-            between_parts = element.parent == self.elements[region[0]].parent
-            return (between_parts and element.tag == "div") or self._is_link_list(element)
+            between_parts = element.parent == first.parent and element.tag == "div"
+            return (between_parts and len(region) > 1) or self._is_link_list(element)
 
         foreign = self._inherited([is_foreign(*numbered) for numbered in enumerate(self.elements)])
 
@@ -223,6 +221,10 @@ def _within(running_total: list[int], element: Element) -> int:
     return running_total[element.end] - running_total[element.start]
 
 
+def _kind(element: Element) -> tuple:
+    return element.parent, element.tag, element.attributes.get("class")
+
+
 def _name_words(element: Element) -> set[str]:
     names = " ".join(element.attributes.get(name) or "" for name in ("class", "id", "role"))
     return {word.lower() for word in NAME_WORD.findall(names)}

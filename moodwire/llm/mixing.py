@@ -47,7 +47,7 @@ def mix_sources(
 
     A null source is the source ``None``. Rows of a source without positive weight are returned
     once, unselected and without a place; weights of absent sources are ignored. Null ids and
-    repeated rows each get a place. Other columns, texts included, are ignored. No rows give no rows.
+    repeated rows each get a place. Texts and other columns are ignored. No rows give no rows.
     """
     if block_rows < 1 or epochs < 1 or not all(0 <= w < math.inf for w in weights.values()):
         raise ValueError("block rows and epochs must be positive, weights finite and not negative")

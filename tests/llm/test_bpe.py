@@ -13,14 +13,17 @@ PIECES = [*"ab1 \n\t'\x00\x1c\x85\xa0▁﻿́é中🚢²", "'ll", "  ", "<unk>",
 
 
 def encoded(spark, tokenizer, texts):
-    table = documents(spark, list(enumerate(texts)), "ids").withColumn("ids", tokenizer.encode("text"))
+    table = documents(spark, list(enumerate(texts)), "ids")
+    table = table.withColumn("ids", tokenizer.encode("text"))
     return [row[1:] for row in rows(table, "doc_id", "ids", tokenizer.decode("ids"))]
 
 
 def test_ids_equal_those_of_tiktoken_and_decode_to_the_text(spark):
     tokenizer, draw = load_tokenizer(), random.Random(3)
     ranks = {token: rank for rank, token in enumerate(tokenizer.tokens)}
-    peer = tiktoken.Encoding("peer", pat_str=tokenizer.pattern, mergeable_ranks=ranks, special_tokens={})
+    peer = tiktoken.Encoding(
+        "peer", pat_str=tokenizer.pattern, mergeable_ranks=ranks, special_tokens={}
+    )
     texts = ["".join(draw.choices(PIECES, k=30)) for _ in range(300)]
     texts += [text for _, text in ODD_DOCUMENTS] + ["a" * 70_001, " " * 5_000, "=" * 999]
     texts.append("".join(token.decode(errors="ignore") for token in tokenizer.tokens))

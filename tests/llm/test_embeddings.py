@@ -32,7 +32,8 @@ def by_hand(records):
         and units[one] @ units[other] >= 0.93
     ]
     ids = [row[0] for row in records]
-    return zip(ids, np.bincount(np.ravel(links), minlength=len(ids)), smallest_reachable(ids, links))
+    degrees = np.bincount(np.ravel(links), minlength=len(ids))
+    return zip(ids, degrees, smallest_reachable(ids, links))
 
 
 def test_links_and_groups_equal_those_of_comparing_all_pairs(spark):

@@ -27,8 +27,8 @@ def identifier(labelled):
 
 
 def test_unseen_texts_are_identified_and_kept(spark, identifier):
-    lengths = [5, 20, 200] * 10 + [30_000]
-    cases = [(prose(-n - 1, words, lang), lang) for lang in SYLLABLES for n, words in enumerate(lengths)]
+    lengths = list(enumerate([5, 20, 200] * 10 + [30_000], start=1))
+    cases = [(prose(-n, words, lang), lang) for lang in SYLLABLES for n, words in lengths]
 
     results = verdicts(spark, identifier, [text.upper() for text, _ in cases])
 
@@ -37,7 +37,7 @@ def test_unseen_texts_are_identified_and_kept(spark, identifier):
 
 
 def test_letterless_and_foreign_texts_are_rejected(spark, identifier):
-    *letterless, foreign = verdicts(spark, identifier, [None, "", "4 + 2 🚢", "съешь же ещё этих булок"])
+    *letterless, foreign = verdicts(spark, identifier, [None, "", "4 + 2 🚢", "ещё этих булок"])
 
     assert letterless == [("und", 0, True)] * 3
     assert foreign[0] in SYLLABLES and foreign[2]

@@ -54,7 +54,7 @@ def test_small_sources_repeat_over_epochs_in_whole_blocks(spark):
     result = mixing.mix_sources(table, {"large": 1, "small": 1}, block_rows=4, epochs=3)
 
     mixture = rows(result.where("selected"), "position", "source", "doc_id")
-    assert [source for _, source, _ in mixture] == (["large"] * 4 + ["small"] * 4) * 6 + ["large"] * 4
+    assert "".join(source[0] for _, source, _ in mixture) == "llllssss" * 6 + "llll"
     assert Counter(Counter(doc_id for _, _, doc_id in mixture).values()) == {3: 8, 1: 28}
 
 

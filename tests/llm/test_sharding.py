@@ -19,8 +19,9 @@ def test_a_hot_key_overflows_while_small_groups_stay_together(spark):
     records = [*ODD_DOCUMENTS, *enumerate(texts)]
     table = documents(spark, records, "shard", "slot", "row", "point")
 
-    result = rows(sharding.assign_shards(table, 4, key_col="text"), "doc_id", "text", "shard", "slot")
+    assigned = sharding.assign_shards(table, 4, key_col="text")
 
+    result = rows(assigned, "doc_id", "text", "shard", "slot")
     assert_same_bag([row[:2] for row in result], records)
     assert_balanced_and_gapless([row[2:] for row in result], 4)
     shards = defaultdict(set)

@@ -67,7 +67,8 @@ def test_no_link_is_lost_at_any_radius_or_when_stems_are_crowded(spark, radius,
     found = rows(simhash.near_links(table, radius, max_variants))
 
     links = [(prints.index(left), prints.index(right)) for left, right in found]
-    assert smallest_reachable(prints, links) == smallest_reachable(prints, all_links(prints, radius))
+    expected = smallest_reachable(prints, all_links(prints, radius))
+    assert smallest_reachable(prints, links) == expected
 
 
 def test_no_rows_give_no_rows(spark):

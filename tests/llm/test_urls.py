@@ -27,8 +27,9 @@ def test_verdicts_equal_those_of_trying_every_rule(spark):
     rules = draw.sample(list(product(HOSTS, PATHS[1:], ["allow", "block"])), 45)
     hosts = [*HOSTS, "B.A.Test", "é.test", "a.test:80", "test.", "other", "", *["b.a.test"] * 6]
     ends = ["", "x", "?u=http://a.test/a", "#/a"]
-    urls = [f"https://{draw.choice(hosts)}{draw.choice(PATHS)}{draw.choice(ends)}" for _ in range(900)]
-    records = [*enumerate([*urls, None, "", "a.test/a", "://a.test/\n"]), (0, urls[0]), (None, urls[1])]
+    urls = ["https://" + "".join(map(draw.choice, (hosts, PATHS, ends))) for _ in range(900)]
+    urls += [None, "", "a.test/a", "://a.test/\n"]
+    records = [*enumerate(urls), (0, urls[0]), (None, urls[1])]
     ignored = [(None, "/", "block"), ("", "", "block"), ("other", "/", None)]
 
     result = judge_urls(
