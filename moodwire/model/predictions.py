@@ -1,7 +1,6 @@
 """The rows of a predictions table, built the same way in batch and on a stream."""
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from moodwire.functions.sentiment import p_negative, p_positive
 from moodwire.functions.times import utc_day

@@ -47,4 +47,5 @@ def train_candidate(
     scores = model.score(judged).select("label", both)
     areas = dict(roc_auc(scores, ["is_candidate"]).select("is_candidate", "auc").collect())
     stored, candidate = areas.get(0), areas.get(1)
-    return Candidate(model, stored, candidate, stored is not None and candidate >= stored - tolerance)
+    promoted = stored is not None and candidate >= stored - tolerance
+    return Candidate(model, stored, candidate, promoted)

@@ -41,7 +41,7 @@ def aggregate_earlier(
 
     ``order`` is ascending and must be unique within a group. A group's first row gets null. The
     previous row itself is the ``F.max`` of a struct that begins with the order columns. Cuts hold
-    a group's hash in place of its columns, so those may be of any length; ``order`` should be short.
+    a group's hash in place of its columns, so only ``order`` needs to be short.
     """
     tasks = shuffle_partitions(rows.sparkSession)
     rows = storage.materialize(rows.withColumn("_group", F.xxhash64(F.lit(0), *group)))
@@ -70,20 +70,6 @@ def aggregate_earlier(
     )
 
 
-def numbered(rows: DataFrame, order: Sequence[str], name: str, first: int = 1) -> DataFrame:
-    """Add each row's place by a unique ``order``, counted from ``first``, by a distributed sort."""
-    in_order = rows.orderBy(*order).withColumns(
-        {"_part": F.spark_partition_id(), name: F.monotonically_increasing_id()}
-    )
-    in_order = storage.materialize(in_order)
-    parts = sorted(in_order.groupBy("_part").agg(F.min(name), F.count("*")).collect())
-    shifts = [0] * (parts[-1][0] + 1 if parts else 0)
-    for part, lowest, count in parts:
-        shifts[part], first = first - lowest, first + count
-    shift = F.get(F.from_json(F.lit(json.dumps(shifts)), "array<bigint>"), "_part")
-    return in_order.withColumn(name, F.col(name) + shift).drop("_part")
-
-
 def cut_points(rows: DataFrame, order: Sequence[str], slices: int) -> Cuts:
     """Cuts that divide ``rows``, sorted by ``order``, into slices of similar size.
 

@@ -61,7 +61,7 @@ def _delays(polls: DataFrame, kept: DataFrame, settings: list[tuple[int, int]])
     keepers = kept.groupBy("response_id").agg(F.collect_list("interval_seconds").alias("kept_by"))
     sightings = (
         polls.join(keepers, "response_id", "left")
-        .select("feed_id", "fetched_at", "kept_by", F.posexplode("keys").alias("place", "title_key"))
+        .select("*", F.posexplode("keys").alias("place", "title_key"))
         .where(F.col("title_key") != "")
     )
     delays = []

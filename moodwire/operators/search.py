@@ -26,7 +26,7 @@ def matches(terms: str | None = None, lang: str | None = None) -> Column:
 
 
 def search(headlines: DataFrame, terms: str | None = None, lang: str | None = None) -> DataFrame:
-    """The headlines that ``matches`` accepts. ``in_title`` tells whether the title alone would do."""
+    """The headlines that ``matches`` accepts. ``in_title`` tells if the title alone would do."""
     in_title = F.lit(True)
     for token in _search_tokens(terms):
         in_title &= has_token("title", token)

@@ -51,7 +51,7 @@ def trained_model(spark: SparkSession, data_dir: str) -> classifier.SentimentMod
 
 
 def saved_model(spark: SparkSession, data_dir: str, out_dir: str) -> classifier.SentimentModel:
-    """The model in service in ``out_dir``; the standard one is fitted and saved if there is none."""
+    """The model in service in ``out_dir``. If there is none, the standard one is fitted for it."""
     folder = f"{out_dir}/{SERVING_MODEL}"
     return classifier.load_or_train(spark, folder, lambda: trained_model(spark, data_dir))
 

@@ -73,8 +73,8 @@ def retrain_and_promote(
     """Retrain, and put the new model in service unless the stored scores are clearly better.
 
     Both are measured on labelled predictions whose titles the candidate never saw. Every candidate
-    is saved in ``candidates`` with the verdict. Only a promoted one becomes the newest ``model`` and
-    rescores ``released``, a copy of the predictions; otherwise that copy only gains new rows.
+    is saved in ``candidates`` with the verdict. Only a promoted one becomes the newest ``model``
+    and rescores ``released``, a copy of the predictions; otherwise that copy only gains new rows.
     """
     out_dir = inputs.output_folder(spark, out_dir)
     stored = upkeep.without_replays(inputs.predictions(spark, data_dir, table))

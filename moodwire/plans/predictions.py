@@ -101,7 +101,7 @@ def validate_predictions(
 def approx_seen_titles(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, table: str | None = None
 ) -> DataFrame:
-    """Save a Bloom filter of the scored titles as ``seen_filter``, and test the queued ones on it."""
+    """Save a Bloom filter of the scored titles as ``seen_filter``; test the queued ones on it."""
     path = f"{inputs.output_folder(spark, out_dir)}/seen_filter"
     summary = seen_filter.summarise(inputs.predictions(spark, data_dir, table))
     return seen_filter.maybe_seen(QUEUE.read(spark, data_dir), tables.replace(summary, path))

@@ -1,4 +1,4 @@
-"""Stop lists: settings of the text analysis, which travel with a model and do not grow with data."""
+"""Stop lists: settings of the text analysis, which do not grow with the data."""
 
 from collections import defaultdict
 from collections.abc import Collection

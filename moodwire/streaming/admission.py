@@ -1,7 +1,7 @@
 """Admitting headlines from provider responses or topic messages.
 
 Both kinds of input are first brought into one shape, "arrivals": a headline's columns, its place in
-the input, a sortable ``arrival``, and for unusable input a ``problem`` and the ``payload`` as it came.
+the input, a sortable ``arrival``, and for unusable input a ``problem`` and the raw ``payload``.
 """
 
 from dataclasses import dataclass
@@ -38,9 +38,10 @@ class Mode(StrEnum):
 
     def place(self) -> list[Column]:
         """The ``PLACE`` columns under the names that they have in this kind of input."""
+        input_id, input_pos = map(F.col, PLACE)
         if self is Mode.TOPIC:
-            return [F.col("input_pos").alias("msg_partition"), F.col("input_id").alias("msg_offset")]
-        return [F.col("input_id").alias("response_id"), F.col("input_pos").alias("article_pos")]
+            return [input_pos.alias("msg_partition"), input_id.alias("msg_offset")]
+        return [input_id.alias("response_id"), input_pos.alias("article_pos")]
 
 
 @dataclass(frozen=True)

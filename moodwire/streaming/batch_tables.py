@@ -132,7 +132,7 @@ class AppendTable(_SegmentTable):
         batch_id: int,
         shrink: Callable[[DataFrame], DataFrame] | None = None,
     ) -> None:
-        """Store a batch unless it is there. A compaction keeps what ``shrink`` leaves of old rows."""
+        """Store a batch unless it is there. A compaction keeps what ``shrink`` leaves."""
         if self._holds(batch_id):
             return
         if due := self._due_for_compaction():

@@ -44,8 +44,9 @@ def admit_with_expiry(
         def unexpired(suppressions: DataFrame, now: int = start) -> DataFrame:
             return suppressions.where(F.col("until") > now)
 
-        suppressed = unexpired(memory.before(batch_id)).groupBy("title_key")
-        table.write(admissions(batch, suppressed.agg(F.max("until").alias("until")), span), batch_id)
+        remembered = unexpired(memory.before(batch_id))
+        suppressed = remembered.groupBy("title_key").agg(F.max("until").alias("until"))
+        table.write(admissions(batch, suppressed, span), batch_id)
         memory.write(unexpired(_suppressions(table.last_batch(), span), end), batch_id, unexpired)
 
     return for_each_batch(sightings, target, write)

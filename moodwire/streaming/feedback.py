@@ -97,8 +97,8 @@ def _near(batch: DataFrame) -> Column:
     for is_label, periods, buckets in sides.collect():
         steps = range(-PERIODS_PER_HORIZON - 1, 1) if is_label else range(PERIODS_PER_HORIZON + 2)
         reached = ", ".join({str(period + step) for period in periods for step in steps})
-        titles = ", ".join(map(str, buckets))
-        clauses.append(f"is_label = {not is_label} AND period IN ({reached}) AND bucket IN ({titles})")
+        side, titles = f"is_label = {not is_label}", ", ".join(map(str, buckets))
+        clauses.append(f"{side} AND period IN ({reached}) AND bucket IN ({titles})")
     return F.expr(" OR ".join(clauses))
 
 

@@ -17,7 +17,6 @@ from moodwire import tables
 from moodwire.model.classifier import SentimentModel
 from moodwire.model.predictions import predict
 from moodwire.operators import dashboard
-from moodwire.operators.ordered import numbered
 from moodwire.streaming.admission import PLACE, Intake
 from moodwire.streaming.batch_tables import AppendTable, SnapshotTable
 from moodwire.streaming.target import Target
@@ -49,8 +48,10 @@ class ServedTable:
         return (self._predictions.last_batch().agg(F.max("seq")).first()[0] or 0) + 1
 
 
-def start(intake: Intake, stream: DataFrame, model: SentimentModel, target: Target) -> StreamingQuery:
-    """Score every admitted headline into the table. ``seq`` counts them in order of arrival."""
+def start(
+    intake: Intake, stream: DataFrame, model: SentimentModel, target: Target
+) -> StreamingQuery:
+    """Score every admitted headline into the table. ``seq`` rises with arrival, with gaps."""
 
     def scored(headlines: DataFrame) -> DataFrame:
         flagged = headlines.withColumn("corrupt", F.col("problem").isNotNull())
@@ -61,7 +62,8 @@ def start(intake: Intake, stream: DataFrame, model: SentimentModel, target: Targ
     table = ServedTable(target, like, None if intake.searches is None else "feed_id")
 
     def write(headlines: DataFrame, batch_id: int) -> None:
-        in_order = numbered(headlines, ["arrival", "feed_id"], "seq", table.next_seq())
+        seq = F.monotonically_increasing_id() + table.next_seq()
+        in_order = headlines.orderBy("arrival", "feed_id").withColumn("seq", seq)
         table.write(scored(in_order), batch_id)
 
     return intake.admit(arrivals, target, write)

@@ -83,7 +83,7 @@ def sync(rows: DataFrame, path: str) -> DataFrame:
 
 
 def append_missing(rows: DataFrame, folder: str, key: str) -> DataFrame:
-    """Add the rows with a new ``key`` to a plain folder, which a stream can watch, and return it."""
+    """Add the rows with a new ``key`` to a plain folder that a stream can watch, and read it."""
     spark = rows.sparkSession
     storage.make_folder(spark, folder)
     reader = spark.read.schema(rows.schema)

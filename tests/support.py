@@ -47,7 +47,7 @@ def headline(seq, title, hours=None, **more):
 
 
 def response(number, *page, status=200, hours=None, feed=1, lang="en"):
-    """A poll whose articles are titles or whole objects. By default, later ids are earlier polls."""
+    """A poll whose articles are titles or whole objects. By default, a higher id is older."""
     articles = [item if isinstance(item, dict) else {"title": item} for item in page]
     fetched_at = at(hours=-number if hours is None else hours)
     return (number, feed, "newsapi", lang, fetched_at, status, json.dumps({"articles": articles}))

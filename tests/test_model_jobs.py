@@ -42,7 +42,7 @@ def test_retraining_in_one_folder_changes_the_rescored_predictions(spark, tmp_pa
             labelled_headlines=list(zip([1, 2], ["soars", "sinks"], names)),
             stored_predictions=[headline(1, "soars")],
         )
-        assert rows(models.train_sentiment_model(spark, data_dir, out_dir), "training_auc")[0] == (1,)
+        assert models.train_sentiment_model(spark, data_dir, out_dir).first().training_auc == 1
         rescored = predictions.rescore_stored_predictions(spark, data_dir, out_dir)
         outcomes += rows(rescored, "prediction")
 
@@ -61,14 +61,17 @@ def test_only_a_good_enough_candidate_goes_into_service(spark, tmp_path):
         judged = [(1, "Rail soars", "Positive"), (2, "Rail sinks", "Negative")]
         others = [(3, " Rail soars", "Negative"), (4, "soars", soars), (5, "sinks", sinks)]
         data_dir = write_tables(
-            tmp_path / soars, labelled_headlines=judged + others, stored_predictions=scored[:known] * 2
+            tmp_path / soars,
+            labelled_headlines=judged + others,
+            stored_predictions=scored[:known] * 2,
         )
         return rows(models.retrain_and_promote(spark, data_dir, out_dir).drop("p_candidate"))
 
-    assert release(2, "Positive", "Negative") == [(1, 1, 2, 1, 1, True, 1), (2, 0, 2, 1, 1, True, 0)]
+    promoted = release(2, "Positive", "Negative")
     serving = inputs.saved_model(spark, "unread", out_dir)
     rejected = release(3, "Negative", "Positive")
 
+    assert promoted == [(1, 1, 2, 1, 1, True, 1), (2, 0, 2, 1, 1, True, 0)]
     assert [row[4:] for row in rejected] == [(0, False, 1), (0, False, 0), (0, False, None)]
     assert inputs.saved_model(spark, "unread", out_dir) == serving
     candidates = spark.read.parquet(f"{out_dir}/candidates")

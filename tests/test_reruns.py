@@ -41,7 +41,7 @@ def earlier_tables(data_dir, folder, name):
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_a_rerun_catches_up_with_grown_input(spark, awkward_dir, model, tmp_path, monkeypatch, name):
+def test_a_rerun_catches_up(spark, awkward_dir, model, tmp_path, monkeypatch, name):
     monkeypatch.setattr("moodwire.streaming.replay.DELIVERIES", 1)
     job, used, fresh = JOBS[name], f"{tmp_path}/used", f"{tmp_path}/fresh"
     if sql_of(job):

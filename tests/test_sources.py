@@ -1,6 +1,5 @@
 import json
 
-import pytest
 from pyspark.sql import functions as F
 
 from moodwire.plans.ingest import publish_headline_messages

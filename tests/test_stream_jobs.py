@@ -146,7 +146,7 @@ def test_the_service_shows_the_newest_first_arrivals(spark, request, trained_dir
         assert row["sentiment"] == ("Positive" if row["p_positive"] > 0.5 else "Negative")
         assert row["sentiment_cnt"] == bars[row["sentiment"]]
     served, model = spark.table(table), inputs.saved_model(spark, data_dir, trained_dir)
-    assert rows(served, "seq", "title") == list(enumerate((r["title"] for r in admitted), start=1))
+    assert list(dict(rows(served, "seq", "title")).values()) == [row["title"] for row in admitted]
     assert rows(served, "seq", p_positive()) == rows(model.score(served), "seq", p_positive())
     assert set(PREDICTIONS.read(spark, data_dir).dtypes) <= set(served.dtypes)
 

@@ -6,7 +6,16 @@ import pytest
 
 from moodwire.plans import ingest, models, quality, reports, text
 from tests.awkward import SHARING_A_BUCKET
-from tests.support import START, assert_same_rows, at, headline, message, response, rows, write_tables
+from tests.support import (
+    START,
+    assert_same_rows,
+    at,
+    headline,
+    message,
+    response,
+    rows,
+    write_tables,
+)
 
 DAY, NEXT_DAY = START.date(), at(days=1).date()
 STOP_WORDS = [("the", "en"), ("der", "de")]
@@ -114,7 +123,8 @@ def test_sources_with_one_home_host_are_one_outlet(run):
 
 
 def test_tied_sources_are_all_first(run):
-    seen = [("a", 0, "X"), ("a ", 0, "Y"), ("a", 1, "Z"), ("a", 5, "Z"), ("b", 0, "W"), ("b", 0, "")]
+    seen = [("a", 0, "X"), ("a ", 0, "Y"), ("a", 1, "Z"), ("a", 5, "Z")]
+    seen += [("b", 0, "W"), ("b", 0, "")]
     queue = [headline(n, title, hours, source=name) for n, (title, hours, name) in enumerate(seen)]
 
     assert run(ingest.source_first_reports, queued_headlines=queue) == [
