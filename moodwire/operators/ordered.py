@@ -70,13 +70,20 @@ def aggregate_earlier(
     )
 
 
-def cut_points(rows: DataFrame, order: Sequence[str], slices: int) -> Cuts:
+def cut_points(
+    rows: DataFrame,
+    order: Sequence[str],
+    slices: int,
+    with_keys: Callable[[DataFrame], DataFrame] | None = None,
+) -> Cuts:
     """Cuts that divide ``rows``, sorted by ``order``, into slices of similar size.
 
-    They come from a small sample, and decide the balance of the work, never a result.
+    They come from a small sample, and decide the balance of the work, never a result. Costly sort
+    keys can be left to ``with_keys``, which is applied to the sample alone.
     """
     share = min(1.0, slices * SAMPLED_ROWS_PER_SLICE / max(rows.count(), 1))
-    sample = rows.select(*order).sample(share, seed=0)
+    sample = rows.sample(share, seed=0)
+    sample = (with_keys(sample) if with_keys else sample).select(*order)
     # Keys are sorted as JSON gives them back, which differs for text that is not valid UTF-8.
     key = F.from_json(F.to_json(F.struct(*order), EXACT_JSON), sample.schema, EXACT_JSON)
     in_order = sample.agg(F.sort_array(F.collect_list(key)).alias("keys"))
