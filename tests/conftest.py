@@ -11,12 +11,24 @@ from moodwire.streaming.target import Target
 from tests import awkward
 from tests.support import frame
 
+# Without its native library, Hadoop starts a process for every local file and checksum file.
+FEWER_FILE_OPERATIONS = {
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing."
+        "FileSystemBasedCheckpointFileManager"
+    ),
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = build_session(
         {
+            **FEWER_FILE_OPERATIONS,
             "spark.master": "local[*]",
+            "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             # Half an hour off the hour and with summer time: no result may depend on it.

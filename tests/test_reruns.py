@@ -12,6 +12,7 @@ from tests.support import (
     assert_same_rows,
     rows,
     run_sql,
+    settings,
     sorted_tuples,
     sql_of,
     stored,
@@ -23,6 +24,20 @@ JOBS = {
     for name, job in cli.jobs().items()
     if "out_dir" in inspect.signature(job).parameters and name != "serve_history"
 }
+# Columns in which the first run rightly leaves its mark: saved models and earlier choices stay.
+HISTORIC = {
+    "retrain_and_promote": ["prediction"],
+    "stream_model_refresh": ["p_positive", "prediction"],
+    "stream_distinct_titles": ["channel", "title", "source", "url"],
+}
+
+
+@pytest.fixture(autouse=True)
+def short_runs(spark, monkeypatch):
+    """One batch per run, in few tasks: other tests cover many of both."""
+    monkeypatch.setattr("moodwire.streaming.replay.DELIVERIES", 1)
+    with settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+        yield
 
 
 def earlier_tables(data_dir, folder, name):
@@ -41,21 +56,18 @@ def earlier_tables(data_dir, folder, name):
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_a_rerun_catches_up(spark, awkward_dir, model, tmp_path, monkeypatch, name):
-    monkeypatch.setattr("moodwire.streaming.replay.DELIVERIES", 1)
+def test_a_rerun_catches_up(spark, awkward_dir, model, tmp_path, name):
     job, used, fresh = JOBS[name], f"{tmp_path}/used", f"{tmp_path}/fresh"
+
+    def run(data_dir, out_dir):
+        return rows(job(spark, data_dir, out_dir=out_dir).drop(*HISTORIC.get(name, ())))
+
     if sql_of(job):
         expected = sorted_tuples(run_sql(sql_of(job), awkward_dir))
     else:
         for out_dir in (used, fresh):
             model.save(spark, f"{out_dir}/model")
-        expected = rows(job(spark, awkward_dir, out_dir=fresh))
-    first = rows(job(spark, earlier_tables(awkward_dir, tmp_path / "data", name), out_dir=used))
-
-    again = rows(job(spark, awkward_dir, out_dir=used))
+        expected = run(awkward_dir, fresh)
 
-    assert first != expected
-    if name == "stream_model_refresh":
-        # Its saved models stay in service, so only the scores may differ from a first run's.
-        again, expected = ([row[:-2] for row in table] for table in (again, expected))
-    assert_same_rows(again, expected)
+    assert run(earlier_tables(awkward_dir, tmp_path / "data", name), used) != expected
+    assert_same_rows(run(awkward_dir, used), expected)
