@@ -7,30 +7,14 @@ headline and its short paragraphs. Text in links, and in blocks that the page it
 furniture, adds nothing to a ratio: a reader's comment is as dense as the article.
 """
 
-import re
 from functools import partial
-from itertools import accumulate
 
 import numpy as np
 from pyspark.sql import Column
 
-from moodwire.llm import html_lines
 from moodwire.llm.columns import batched, valid_text
-from moodwire.llm.html_lines import HEADINGS, PROSE, Element
-
-# How pages mark what surrounds an article: elements, and words in a class, id or role.
-FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
-FURNITURE_WORDS = frozenset(
-    "ad ads adsense advert advertisement advertising adverts banner breadcrumb breadcrumbs comment "
-    "comments complementary consent contentinfo cookie cookies copyright dialog disclaimer "
-    "discussion foot footer gdpr header login masthead menu modal nav navbar navigation newsletter "
-    "notice pager pagination popup promo recommended related replies reply search share sharing "
-    "side sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
-)
-HEADER = "header"
-ARTICLE_TAGS = frozenset("article main".split())
-ARTICLE_WORDS = frozenset("article entry post story".split())
-NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+from moodwire.llm.furniture import ARTICLE_TAGS, furniture_lines
+from moodwire.llm.html_lines import HEADINGS, PROSE, Element, Page, parse
 
 SIGMA = 1.5
 # An element gets this share of its children's density, so the tightest one around the text wins.
@@ -47,8 +31,8 @@ def main_text(html: Column | str, sigma: float = SIGMA) -> Column:
 
     ``sigma`` is the width of the smoothing in lines. A ``<br>`` ends a block. Null and empty pages,
     and pages of furniture alone, give the empty text. Broken markup is read as far as it makes
-    sense, and long pages are read whole. This is a column function without a shuffle, so repeated
-    rows, empty tables and other columns of any name pass through.
+    sense, and long pages are read whole. Of equally dense regions the first wins. This is a column
+    function without a shuffle, so repeated rows, empty tables and other columns pass through.
     """
     if sigma <= 0:
         raise ValueError("sigma must be positive")
@@ -57,7 +41,19 @@ def main_text(html: Column | str, sigma: float = SIGMA) -> Column:
 
 def article_of(html: str, sigma: float = SIGMA) -> str:
     """``main_text`` for a single page."""
-    return _Page(html).main_text(sigma)
+    page = parse(html)
+    furniture = np.array(furniture_lines(page), bool)
+    ratios = np.array([(len(x.text) - x.link_chars) / max(x.tags, 1) for x in page.lines])
+    ratios[furniture] = 0
+    if not ratios.any():
+        return ""
+    # On a logarithmic scale, one huge paragraph does not make all others look sparse.
+    levels = smoothed(np.log1p(ratios), sigma)
+    dense = (levels >= cluster_threshold(levels[ratios > 0])) & (ratios > 0)
+    headlines = _headlines(page, furniture)
+    region = _parts(page, _densest_element(page, ratios * dense, headlines), headlines)
+    content = _content(page, region, headlines, dense)
+    return "\n".join(page.lines[number].text for number in content if not furniture[number])
 
 
 def smoothed(values: np.ndarray, sigma: float) -> np.ndarray:
@@ -78,158 +74,74 @@ def cluster_threshold(values: np.ndarray) -> float:
     return threshold
 
 
-class _Page:
-    def __init__(self, html: str):
-        self.lines, self.elements = html_lines.parse(html)
-        self._chars = [0, *accumulate(len(line.text) for line in self.lines)]
-        self._link_chars = [0, *accumulate(line.link_chars for line in self.lines)]
-        self._tags = [self.elements[line.element].tag for line in self.lines]
-        self._headlines = [0, *accumulate(tag == "h1" for tag in self._tags)]
-        self._in_article = self._inherited([e.tag in ARTICLE_TAGS for e in self.elements])
-        self._furniture = self._furniture_lines()
-
-    def main_text(self, sigma: float) -> str:
-        ratios = np.array([(len(x.text) - x.link_chars) / max(x.tags, 1) for x in self.lines])
-        ratios[self._furniture] = 0
-        if not ratios.any():
-            return ""
-        # On a logarithmic scale, one huge paragraph does not make all others look sparse.
-        levels = smoothed(np.log1p(ratios), sigma)
-        dense = (levels >= cluster_threshold(levels[ratios > 0])) & (ratios > 0)
-        content = self._content(self._region(ratios * dense), dense)
-        return "\n".join(self.lines[number].text for number in content)
-
-    def _furniture_lines(self) -> list[bool]:
-        """Whether each line is furniture. The heading in an article's own header is not."""
-        holds_article = [element.tag in ARTICLE_TAGS for element in self.elements]
-        for number in reversed(range(len(self.elements))):
-            holds_article[self.elements[number].parent] |= holds_article[number]
-        marks = [
-            set() if self._wraps_page(element, holds) else _furniture_marks(element)
-            for element, holds in zip(self.elements, holds_article)
-        ]
-        own_header = [
-            found == {HEADER} and (inside or bool(_name_words(element) & ARTICLE_WORDS))
-            for element, found, inside in zip(self.elements, marks, self._in_article)
-        ]
-        marked = self._inherited([bool(found) and not own for found, own in zip(marks, own_header)])
-        in_own_header = self._inherited(own_header)
-        return [
-            marked[line.element] or (in_own_header[line.element] and tag not in HEADINGS)
-            for line, tag in zip(self.lines, self._tags)
-        ]
-
-    def _wraps_page(self, element: Element, holds_article: bool) -> bool:
-        """Layouts call the wrapper of everything ``has-sidebar``, or make it a form."""
-        if element.tag in ("html", "body", "main"):
-            return True
-        share = _within(self._chars, element) / max(self._chars[-1], 1)
-        headline = _within(self._headlines, element) > 0
-        if element.tag in FURNITURE_TAGS - {"form"}:
-            return headline and holds_article
-        return (headline and (holds_article or share > 0.5)) or (
-            share > 0.9 and self._headlines[-1] == 0 and element.end - element.start > 2
-        )
-
-    def _region(self, density: np.ndarray) -> list[int]:
-        """The densest element or the article around it, and any further parts of that article."""
-        scores = [0.0] * len(self.elements)
-        for line, value in zip(self.lines, density.tolist()):
-            scores[line.container] += value
-        for number in reversed(range(1, len(self.elements))):
-            scores[self.elements[number].parent] += PARENT_SHARE * scores[number]
-        leads = self._leads(density)
-
-        def favoured(number: int) -> float:
-            return scores[number] * ARTICLE_FAVOUR ** (self._in_article[number] + (number in leads))
-
-        best = outer = max(range(len(self.elements)), key=favoured)
-        while outer and self.elements[outer].tag != "article":
-            outer = self.elements[outer].parent
-        return [outer] if outer else self._parts(best)
-
-    def _leads(self, density: np.ndarray) -> set[int]:
-        """The containers in which dense text resumes after a headline.
-
-        One that does not hold the headline may be a mere summary, so its siblings count too.
-        """
-        leads, after_headline = set(), False
-        for line, tag, value, furniture in zip(self.lines, self._tags, density, self._furniture):
-            if tag == "h1":
-                after_headline = not furniture
-            elif after_headline and value and tag not in HEADINGS:
-                leads.add(line.container)
-                after_headline = False
-        apart = (self.elements[number] for number in leads)
-        parents = {lead.parent for lead in apart if not _within(self._headlines, lead)}
-        return leads | {n for n, element in enumerate(self.elements) if element.parent in parents}
-
-    def _parts(self, number: int) -> list[int]:
-        """An element with its look-alike siblings, if anything says that they belong together."""
-        one = self.elements[number]
-        shared_headline = any(
-            tag == "h1" and line.container == one.parent
-            for line, tag in zip(self.lines, self._tags)
-        )
-        is_part = one.attributes.get("class") or shared_headline or one.end - one.start == 1
-        if one.tag != "section" and (_within(self._headlines, one) or not is_part):
-            return [number]
-        return [n for n, other in enumerate(self.elements) if _kind(other) == _kind(one)]
-
-    def _content(self, region: list[int], dense: np.ndarray) -> list[int]:
-        """The lines of the region and its headline, less link lists and sparse boxes inside it."""
-        first = self.elements[region[0]]
-        start, end = first.start, max(self.elements[number].end for number in region)
-        if self._headlines[end] == self._headlines[start]:
-            earliest = min(max(start - HEADLINE_REACH, 0), self.elements[first.parent].start)
-            near = (n for n in range(earliest, start) if not self._furniture[n])
-            start = max((n for n in near if self._tags[n] == "h1"), default=start)
-        roots = set(region)
-
-        def is_foreign(number: int, element: Element) -> bool:
-            if number < region[0] or number in roots:
-                return False
-            between_parts = element.parent == first.parent and element.tag == "div"
-            return (between_parts and len(region) > 1) or self._is_link_list(element)
-
-        foreign = self._inherited([is_foreign(*numbered) for numbered in enumerate(self.elements)])
-
-        def belongs(number: int) -> bool:
-            line, tag = self.lines[number], self._tags[number]
-            if self._furniture[number] or foreign[line.element]:
-                return False
-            if line.link_chars > MOSTLY_LINKS * len(line.text):
-                return tag in HEADINGS or (tag == "p" and line.container in roots)
-            written = tag in PROSE or tag in ("td", "th") or line.container in roots
-            return dense[number] or written
-
-        return [number for number in range(start, end) if belongs(number)]
-
-    def _is_link_list(self, element: Element) -> bool:
-        linked, chars = _within(self._link_chars, element), _within(self._chars, element)
-        return element.end - element.start > 1 and linked > MOSTLY_LINKS * chars
-
-    def _inherited(self, flags: list[bool]) -> list[bool]:
-        """Whether each element or one around it has the flag."""
-        flags = list(flags)
-        for number, element in enumerate(self.elements):
-            flags[number] |= flags[element.parent]
-        return flags
-
-
-def _within(running_total: list[int], element: Element) -> int:
-    return running_total[element.end] - running_total[element.start]
-
-
-def _kind(element: Element) -> tuple:
-    return element.parent, element.tag, element.attributes.get("class")
-
-
-def _name_words(element: Element) -> set[str]:
-    names = " ".join(element.attributes.get(name) or "" for name in ("class", "id", "role"))
-    return {word.lower() for word in NAME_WORD.findall(names)}
-
-
-def _furniture_marks(element: Element) -> set[str]:
-    words = _name_words(element) & FURNITURE_WORDS if element.attributes else set()
-    return words | ({element.tag} & FURNITURE_TAGS)
+def _headlines(page: Page, furniture: np.ndarray) -> list[int]:
+    """The lines that may head the article: every ``h1``, or else the first ``h2``."""
+    usable = [(line.tag, n) for n, line in enumerate(page.lines) if not furniture[n]]
+    return [n for tag, n in usable if tag == "h1"] or [n for tag, n in usable if tag == "h2"][:1]
+
+
+def _densest_element(page: Page, density: np.ndarray, headlines: list[int]) -> int:
+    """The container with the most dense text, or the ``article`` around it."""
+    scores = np.bincount([line.container for line in page.lines], density, len(page.elements))
+    for number in reversed(range(1, len(scores))):
+        scores[page.elements[number].parent] += PARENT_SHARE * scores[number]
+    scores[page.inside([one.tag in ARTICLE_TAGS for one in page.elements])] *= ARTICLE_FAVOUR
+    scores[_after_headlines(page, density, headlines)] *= ARTICLE_FAVOUR
+    best = outer = int(scores.argmax())
+    while outer and page.elements[outer].tag != "article":
+        outer = page.elements[outer].parent
+    return outer or best
+
+
+def _after_headlines(page: Page, density: np.ndarray, headlines: list[int]) -> list[bool]:
+    """Whether dense text resumes in each element after a headline.
+
+    One that does not hold the headline may be a mere summary, so its siblings count too.
+    """
+    running_text = np.flatnonzero(density * [line.tag not in HEADINGS for line in page.lines])
+    leads, parents = set(), set()
+    for headline, following in zip(headlines, np.searchsorted(running_text, headlines)):
+        if following < len(running_text):
+            leads.add(lead := page.lines[running_text[following]].container)
+            if headline not in page.elements[lead].lines:
+                parents.add(page.elements[lead].parent)
+    return [n in leads or element.parent in parents for n, element in enumerate(page.elements)]
+
+
+def _parts(page: Page, number: int, headlines: list[int]) -> list[int]:
+    """An element with its look-alike siblings, if anything says that they belong together."""
+
+    def kind(element: Element) -> tuple:
+        return element.parent, element.tag, element.classes
+
+    one = page.elements[number]
+    own_headline = any(line in one.lines for line in headlines)
+    shared_headline = any(page.lines[line].container == one.parent for line in headlines)
+    is_part = one.classes or one.tag == "article" or shared_headline or len(one.lines) == 1
+    if one.tag != "section" and (own_headline or not is_part):
+        return [number]
+    return [n for n, other in enumerate(page.elements) if kind(other) == kind(one)]
+
+
+def _content(page: Page, region: list[int], headlines: list[int], dense: np.ndarray) -> list[int]:
+    """The lines of the region and its headline, less link lists and sparse boxes inside it."""
+    first, roots = page.elements[region[0]], set(region)
+    start, end = first.start, max(page.elements[number].end for number in region)
+    if not any(start <= line < end for line in headlines):
+        earliest = min(start - HEADLINE_REACH, page.elements[first.parent].start)
+        start = max((line for line in headlines if earliest <= line < start), default=start)
+
+    def is_foreign(number: int, box: Element) -> bool:
+        between_parts = len(region) > 1 and box.parent == first.parent and box.tag == "div"
+        link_list = len(box.lines) > 1 and box.link_chars > MOSTLY_LINKS * box.chars
+        return number > region[0] and number not in roots and (between_parts or link_list)
+
+    foreign = page.inside([is_foreign(*numbered) for numbered in enumerate(page.elements)])
+
+    def belongs(number: int) -> bool:
+        line = page.lines[number]
+        if line.link_chars > MOSTLY_LINKS * len(line.text):
+            return line.tag in HEADINGS or (line.tag == "p" and line.container in roots)
+        return dense[number] or line.tag in (*PROSE, "td", "th") or line.container in roots
+
+    return [n for n in range(start, end) if not foreign[page.lines[n].element] and belongs(n)]

@@ -21,8 +21,8 @@ BLOCKS = PROSE | CONTAINERS
 BREAKS = frozenset("br hr".split())
 VOID = BREAKS | frozenset("area base col embed img input link meta param source track wbr".split())
 UNSEEN = frozenset(
-    "audio button canvas iframe noscript object script select style svg template textarea title "
-    "video".split()
+    "audio button canvas iframe label noscript object script select style svg template textarea "
+    "title video".split()
 )
 # The open blocks that a start tag closes, besides a paragraph, which every block closes.
 IMPLIED_ENDS = {
@@ -33,6 +33,13 @@ IMPLIED_ENDS = {
     "th": ("td", "th"),
     "tr": ("td", "th", "tr"),
 }
+# Words in a class, id or role that hide even an inline element.
+ADVERT_WORDS = frozenset(
+    "ad ads adsense advert advertisement advertising adverts promo sponsor sponsored".split()
+)
+NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+# A name with digits amid its letters is a hash, and any word in it an accident.
+GENERATED_NAME = re.compile(r"\b[A-Za-z]*+[0-9]++[A-Za-z][A-Za-z0-9]*")
 HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # Python refuses to read a number of thousands of digits. Such a reference names no character.
 OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,}")
@@ -40,26 +47,57 @@ OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,}")
 
 @dataclass(slots=True)
 class Element:
-    """A block. It holds the lines from ``start`` up to ``end``; the root is its own parent."""
+    """A block, with the ``words`` of its class, id and role, and totals over all its lines."""
 
     tag: str
-    attributes: dict[str, str | None]
+    classes: str | None
+    words: frozenset[str]
     parent: int
     start: int
     end: int = 0
+    chars: int = 0
+    link_chars: int = 0
+    h1_lines: int = 0
+
+    @property
+    def lines(self) -> range:
+        return range(self.start, self.end)
 
 
 @dataclass(slots=True)
 class Line:
-    """``tags`` counts those inside the line and those since the line before."""
+    """``tags`` counts those inside the line and since the line before; ``tag`` is its element's."""
 
     text: str
     link_chars: int
     tags: int
+    tag: str
     element: int
     container: int
 
 
+@dataclass
+class Page:
+    """The visible lines and the blocks. Parents come first, and the root is its own."""
+
+    lines: list[Line]
+    elements: list[Element]
+
+    def inside(self, flags: list[bool]) -> list[bool]:
+        """Whether each element has the flag or lies inside one that has."""
+        flags = list(flags)
+        for number, element in enumerate(self.elements):
+            flags[number] |= flags[element.parent]
+        return flags
+
+    def around(self, flags: list[bool]) -> list[bool]:
+        """Whether each element has the flag or lies around one that has."""
+        flags = list(flags)
+        for number in reversed(range(len(flags))):
+            flags[self.elements[number].parent] |= flags[number]
+        return flags
+
+
 @dataclass(slots=True)
 class _OpenTag:
     name: str
@@ -69,19 +107,19 @@ class _OpenTag:
     in_link: bool
 
 
-def parse(html: str) -> tuple[list[Line], list[Element]]:
-    """A page's visible lines, and its blocks with each parent before its children."""
+def parse(html: str) -> Page:
+    """Read a page in one pass over the parser's events."""
     parser = _LineParser()
     parser.feed(OVERLONG_REFERENCE.sub("&#0", html))
     parser.close()
-    return parser.lines, parser.elements
+    return Page(parser.lines, parser.elements)
 
 
 class _LineParser(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.lines: list[Line] = []
-        self.elements = [Element("html", {}, 0, 0)]
+        self.elements = [Element("html", None, frozenset(), 0, 0)]
         self._open = [_OpenTag("", 0, 0, False, False)]
         self._open_names: Counter[str] = Counter()
         self._pieces: list[str] = []
@@ -98,11 +136,13 @@ class _LineParser(HTMLParser):
             while (innermost := self.elements[self._open[-1].element].tag) in ended:
                 self._close(innermost)
         outer, attributes = self._open[-1], dict(attrs)
-        element = outer.element
-        if tag in BLOCKS:
-            element = len(self.elements)
-            self.elements.append(Element(tag, attributes, outer.element, len(self.lines)))
+        element, words = outer.element, _name_words(attributes)
         hidden = "hidden" in attributes or HIDING_STYLE.search(attributes.get("style") or "")
+        if tag in BLOCKS:
+            element, classes = len(self.elements), attributes.get("class")
+            self.elements.append(Element(tag, classes, words, outer.element, len(self.lines)))
+        else:
+            hidden = hidden or words & ADVERT_WORDS
         self._open_names[tag] += 1
         self._open.append(
             _OpenTag(
@@ -135,6 +175,11 @@ class _LineParser(HTMLParser):
         super().close()
         self._flush()
         self._close("")
+        for element in reversed(self.elements[1:]):
+            parent = self.elements[element.parent]
+            parent.chars += element.chars
+            parent.link_chars += element.link_chars
+            parent.h1_lines += element.h1_lines
 
     def _close(self, tag: str) -> None:
         """Close the innermost open ``tag`` and whatever was left open inside it."""
@@ -154,8 +199,18 @@ class _LineParser(HTMLParser):
     def _flush(self, place: _OpenTag | None = None) -> None:
         place = place or self._open[-1]
         if text := " ".join("".join(self._pieces).split()):
-            line = Line(text, self._link_chars, self._tags, place.element, place.container)
-            self.lines.append(line)
+            block = self.elements[place.element]
+            block.chars += len(text)
+            block.link_chars += self._link_chars
+            block.h1_lines += block.tag == "h1"
+            self.lines.append(
+                Line(text, self._link_chars, self._tags, block.tag, place.element, place.container)
+            )
             self._tags = 0
         self._pieces.clear()
         self._link_chars = 0
+
+
+def _name_words(attributes: dict[str, str | None]) -> frozenset[str]:
+    names = " ".join(filter(None, map(attributes.get, ("class", "id", "role"))))
+    return frozenset(map(str.lower, NAME_WORD.findall(GENERATED_NAME.sub("", names))))
