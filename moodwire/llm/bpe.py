@@ -25,6 +25,7 @@ from moodwire.llm.columns import valid_text
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 # Byte b is the letter U+0100 + b, to none of which SentencePiece gives a meaning of its own.
 BYTE_LETTERS = "".join(chr(0x100 + byte) for byte in range(256))
+ID_BYTES = 4
 # A task remembers the ids of this many pre-tokens, each of at most this length.
 CACHED_PRE_TOKENS = 400_000
 CACHED_LENGTH = 64
@@ -40,8 +41,8 @@ NORMALIZER_NAME, ADD_DUMMY_PREFIX, REMOVE_EXTRA_SPACES, ESCAPE_SPACES = 1, 3, 4,
 class ByteBpe:
     """A vocabulary, in which a token's index is both its id and its merge rank.
 
-    ``encode`` and ``decode`` are column functions without a shuffle. So repeated rows, empty tables
-    and other columns of any name pass through as they do for a built-in function.
+    Encoding and decoding are column functions without a shuffle. So repeated rows, empty tables and
+    other columns of any name pass through as they do for a built-in function.
     """
 
     tokens: tuple[bytes, ...]
@@ -66,13 +67,7 @@ class ByteBpe:
 
         @F.arrow_udf("array<int>")
         def encode_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            split, ids_of = regex.compile(pattern).findall, _PreTokenIds(model).__getitem__
-            for texts in batches:
-                packed, ends = bytearray(), [0]
-                for one in texts:
-                    packed += b"".join(map(ids_of, split(one.as_py())))
-                    ends.append(len(packed) // np.int32().itemsize)
-                yield pa.ListArray.from_arrays(ends, np.frombuffer(packed, np.int32))
+            return _encode(model, pattern, batches)
 
         return encode_texts(valid_text(text))
 
@@ -82,15 +77,22 @@ class ByteBpe:
 
         @F.arrow_udf("binary")
         def decode_lists(lists: pa.Array) -> pa.Array:
-            flat = lists.flatten()
-            known = pc.and_(pc.greater_equal(flat, 0), pc.less(flat, len(tokens)))
-            pieces = tokens.take(pc.if_else(known, flat, None))
-            offsets = pc.subtract(lists.offsets, lists.offsets[0])
-            nested = pa.ListArray.from_arrays(offsets, pieces, mask=lists.is_null())
-            return pc.binary_join(nested, b"")
+            return _decode(tokens, lists)
 
         return decode_lists(ids)
 
+    def round_trip(self, text: Column | str) -> Column:
+        """A struct of a text's ``ids`` and their ``decoded`` bytes, in one Python worker."""
+        model, pattern = self.model_proto(), self.pattern
+        tokens = pa.array(self.tokens, pa.binary())
+
+        @F.arrow_udf("struct<ids: array<int>, decoded: binary>")
+        def there_and_back(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            for ids in _encode(model, pattern, batches):
+                yield pa.StructArray.from_arrays([ids, _decode(tokens, ids)], ["ids", "decoded"])
+
+        return there_and_back(valid_text(text))
+
     def model_proto(self) -> bytes:
         """The serialised SentencePiece model, whose ids are the ranks."""
         # Pieces must not be empty, so an empty token gets a name that no text can spell.
@@ -109,6 +111,24 @@ class ByteBpe:
         )
 
 
+def _encode(model: bytes, pattern: str, batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    split, ids_of = regex.compile(pattern).findall, _PreTokenIds(model).__getitem__
+    for texts in batches:
+        packed, ends = bytearray(), [0]
+        for text in texts:
+            packed += b"".join(map(ids_of, split(text.as_py())))
+            ends.append(len(packed) // ID_BYTES)
+        yield pa.ListArray.from_arrays(ends, np.frombuffer(packed, np.int32))
+
+
+def _decode(tokens: pa.Array, lists: pa.Array) -> pa.Array:
+    flat = lists.flatten()
+    known = pc.and_(pc.greater_equal(flat, 0), pc.less(flat, len(tokens)))
+    pieces = tokens.take(pc.if_else(known, flat, None))
+    offsets = pc.subtract(lists.offsets, lists.offsets[0])
+    return pc.binary_join(pa.ListArray.from_arrays(offsets, pieces, mask=lists.is_null()), b"")
+
+
 class _PreTokenIds(dict):
     """The ids of pre-tokens as packed 32-bit integers, computed when first asked for."""
 

@@ -4,11 +4,24 @@ import json
 from collections.abc import Callable
 
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = "2m"
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Send texts to Python in small batches from now on, unless the session has chosen a size.
+
+    Spark's default lets a batch, its results and their copies take hundreds of megabytes per task,
+    all of it outside the executor's heap.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+
 
 def valid_text(column: Column | str) -> Column:
     """The text, empty for null, with U+FFFD in place of bytes that are not UTF-8."""

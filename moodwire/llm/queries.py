@@ -18,6 +18,7 @@ from moodwire.llm import (
     simhash,
     urls,
 )
+from moodwire.llm.columns import use_small_batches
 from moodwire.sources.datasets import Dataset
 
 DOCUMENTS = Dataset(
@@ -45,7 +46,7 @@ URL_RULES = (
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's fingerprint of 4-word shingles, and its group at up to 4 differing bits."""
-    docs = DOCUMENTS.read_spread(spark, data_dir)
+    docs = _read_texts(spark, data_dir)
     groups = simhash.near_duplicates(docs, shingle_words=4, max_distance=4)
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
@@ -64,7 +65,7 @@ def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article of every web page as plain text."""
-    pages = PAGES.read_spread(spark, data_dir)
+    pages = _read_texts(spark, data_dir, PAGES)
     texts = pages.select("page_id", "url", extraction.main_text("html").alias("text"))
     return texts.withColumn("n_chars", F.length("text").cast("bigint"))
 
@@ -80,7 +81,7 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.size(F.filter("spans", lambda span: span.kind == kind)).cast("bigint")
 
     base = F.filter("spans", lambda span: span.kind != privacy.TERM)
-    return privacy.sanitise(DOCUMENTS.read_spread(spark, data_dir)).select(
+    return privacy.sanitise(_read_texts(spark, data_dir)).select(
         "doc_id",
         *(counted(kind).alias(f"n_{kind}") for kind in identifiers.KINDS),
         F.sha2(listed(base), 256).alias("base_sha256"),
@@ -114,7 +115,7 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's language by a model that has not seen the held-out quarter."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % FOLDS == HELD_OUT_FOLD
-    docs = DOCUMENTS.read_spread(spark, data_dir)
+    docs = _read_texts(spark, data_dir)
     model = language.train(docs.where(~held_out))
     return docs.withColumn("verdict", model.identify("text")).select(
         "doc_id",
@@ -141,13 +142,13 @@ def token_round_trip(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Digests of every document's token ids, and of the bytes that they decode to."""
-    tokenizer = load_tokenizer(tokenizer_dir)
-    encoded = DOCUMENTS.read_spread(spark, data_dir).withColumn("ids", tokenizer.encode("text"))
+    tokens = load_tokenizer(tokenizer_dir).round_trip("text")
+    encoded = _read_texts(spark, data_dir).withColumn("tokens", tokens).select("doc_id", "tokens.*")
     return encoded.select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2(tokenizer.decode("ids"), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 
@@ -155,3 +156,9 @@ def load_tokenizer(tokenizer_dir: str | None = None) -> bpe.ByteBpe:
     """The production vocabulary, from the given folder or the one that ``TOKENIZER_DIR`` names."""
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
     return bpe.ByteBpe.from_ranks(os.path.join(folder, RANKS_FILE))
+
+
+def _read_texts(spark: SparkSession, data_dir: str, dataset: Dataset = DOCUMENTS) -> DataFrame:
+    """A table whose texts go to Python workers."""
+    use_small_batches(spark)
+    return dataset.read_spread(spark, data_dir)

@@ -15,7 +15,10 @@ PIECES = [*"ab1 \n\t'\x00\x1c\x85\xa0▁﻿́é中🚢²", "'ll", "  ", "<unk>",
 def encoded(spark, tokenizer, texts):
     table = documents(spark, list(enumerate(texts)), "ids")
     table = table.withColumn("ids", tokenizer.encode("text"))
-    return [row[1:] for row in rows(table, "doc_id", "ids", tokenizer.decode("ids"))]
+    in_two_steps = rows(table, "doc_id", "ids", tokenizer.decode("ids"))
+    in_one = table.withColumn("tokens", tokenizer.round_trip("text"))
+    assert rows(in_one, "doc_id", "tokens.*") == in_two_steps
+    return [row[1:] for row in in_two_steps]
 
 
 def test_ids_equal_those_of_tiktoken_and_decode_to_the_text(spark):
