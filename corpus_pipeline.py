@@ -11,11 +11,13 @@ from pyspark.sql import functions as F
 
 from moodwire import storage
 from moodwire.llm import exact, identity, language, mixing, simhash
+from moodwire.llm.columns import use_small_batches
 from moodwire.llm.queries import DOCUMENTS, load_tokenizer
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a model of the labelled documents rejects, such as null and letterless texts."""
+    use_small_batches(spark)
     return docs.where(~language.train(docs).identify("text")["rejected"])
 
 
@@ -28,6 +30,7 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each SimHash group. Null, empty and blank texts are in one group."""
+    use_small_batches(spark)
     keyed = identity.keyed(docs)
     groups = simhash.near_duplicates(keyed, "key", "row.text", shingle_words=4, max_distance=4)
     kept = groups.select(F.col("component_id").alias("key")).distinct()
@@ -47,16 +50,15 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's token ids, and whether they decode to its text. A null text has none."""
-    tokenizer = load_tokenizer()
-    encoded = docs.select("doc_id", "lang", "source", "text", tokenizer.encode("text").alias("ids"))
+    use_small_batches(spark)
     original = F.coalesce("text", F.lit("")).cast("binary")
-    return encoded.select(
+    return docs.withColumn("tokens", load_tokenizer().round_trip("text")).select(
         "doc_id",
         "lang",
         "source",
-        "ids",
-        F.size("ids").cast("bigint").alias("n_tokens"),
-        (tokenizer.decode("ids") == original).alias("round_trip"),
+        "tokens.ids",
+        F.size("tokens.ids").cast("bigint").alias("n_tokens"),
+        (F.col("tokens.decoded") == original).alias("round_trip"),
     )
 
 
