@@ -20,4 +20,7 @@ def keyed(docs: DataFrame, id_col: str = "doc_id") -> DataFrame:
 
 def with_rows(decisions: DataFrame, keyed_docs: DataFrame) -> DataFrame:
     """Add to every row of ``decisions`` the ``row`` that its ``key`` names."""
-    return decisions.join(keyed_docs.dropDuplicates(["key"]), "key")
+    # On plain columns, unlike on the struct, the join reuses the shuffle of the deduplication.
+    flat = {"_id": F.xxhash64("key.id"), "_content": F.col("key.content")}
+    rows = keyed_docs.withColumns(flat).drop("key").dropDuplicates(list(flat))
+    return decisions.withColumns(flat).join(rows, list(flat)).drop(*flat)
