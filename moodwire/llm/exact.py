@@ -31,8 +31,8 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     rows all count, and exactly one row of each group is ``kept``. A null id is kept only if the
     group has no other. Other columns are ignored. No rows give no rows.
     """
-    contents = docs.select(F.col(id_col).alias("id"), normalised(text_col).alias("content"))
-    runs = storage.materialize(_sorted_runs(contents))
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    runs = storage.materialize(_sorted_runs(texts))
     merged = broadcast_if_small(storage.materialize(_across_ranges(runs)))
     keep_id = F.coalesce("merged_id", "run_id")
     return runs.join(merged, ["range", "run"], "left").select(
@@ -49,13 +49,17 @@ def normalised(text: Column | str) -> Column:
     return F.regexp_replace(F.coalesce(text, F.lit("")), IRREGULAR_SPACE, " ").cast("binary")
 
 
-def _sorted_runs(contents: DataFrame) -> DataFrame:
-    """Each row's run of equal neighbours. Content stays only where a run may go on elsewhere."""
-    ranges = shuffle_partitions(contents.sparkSession)
+def _with_sort_keys(texts: DataFrame) -> DataFrame:
     keys = {"head": F.substring("content", 1, SPLITTER_BYTES), "hash": F.xxhash64("content")}
-    keyed = contents.withColumns(keys)
-    splitters = cut_points(keyed, [*keys, "id"], ranges)
-    in_ranges = with_slice(keyed, splitters, "range").repartitionById(ranges, "range")
+    return texts.select("id", normalised("text").alias("content")).withColumns(keys)
+
+
+def _sorted_runs(texts: DataFrame) -> DataFrame:
+    """Each row's run of equal neighbours. Content stays only where a run may go on elsewhere."""
+    ranges = shuffle_partitions(texts.sparkSession)
+    splitters = cut_points(texts, ["head", "hash", "id"], ranges, _with_sort_keys)
+    ranged = with_slice(_with_sort_keys(texts), splitters, "range")
+    in_ranges = ranged.repartitionById(ranges, "range")
 
     in_order = Window.partitionBy("range").orderBy("content", F.asc_nulls_last("id"))
     starts = ~F.col("content").eqNullSafe(F.lag("content").over(in_order))

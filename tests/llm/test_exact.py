@@ -36,7 +36,7 @@ def test_groups_are_exact_across_ranges(spark, monkeypatch, hashes_collide):
 
 
 def test_copies_of_one_text_are_spread_and_shuffled_once_without_python(spark):
-    copies = spark.range(4_000).withColumn("content", F.lit(b"hot"))
+    copies = spark.range(4_000).withColumn("text", F.lit("hot"))
 
     runs = exact._sorted_runs(copies)
 
