@@ -24,6 +24,7 @@ from moodwire import storage
 from moodwire.llm.columns import batched, constant
 from moodwire.llm.groups import local_roots, with_component_id
 from moodwire.operators.joins import broadcast_if_small, salted_lookup
+from moodwire.session import shuffle_partitions
 
 BITS = 64
 HASH_SEED = 42
@@ -83,7 +84,9 @@ def near_links(prints: DataFrame, max_distance: int, max_variants: int) -> DataF
         raise ValueError("the distance must not be negative, nor its ball exceed max_variants")
     stems = int(prints.count() * ball / (max_variants * USUAL_LOAD))
     width = max(SHORTEST_STEM, stems.bit_length())
-    bundles = _lengthen_stems(prints.withColumn("stem", F.lit(0)), 0, width, reach)
+    # A file split holds millions of fingerprints, too many for one task to fan out.
+    spread = prints.repartition(shuffle_partitions(prints.sparkSession), "node")
+    bundles = _lengthen_stems(spread.withColumn("stem", F.lit(0)), 0, width, reach)
 
     links = []
     while width < BITS:
