@@ -8,10 +8,11 @@ from contextvars import copy_context
 from dataclasses import dataclass
 from typing import TypeVar
 
+import numpy as np
 import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import IDF, CountVectorizer
+from pyspark.ml.feature import IDF, VectorSlicer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +27,8 @@ log = logging.getLogger(__name__)
 MIN_EXAMPLES_PER_TASK = 25_000
 MAX_EXAMPLES_PER_TASK = 1_000_000
 CONCURRENT_FITS = 9
+# With at most this many buckets in use, the solver is spared carrying all the others.
+FEW_BUCKETS = features.BUCKETS // 8
 
 Key = TypeVar("Key")
 Result = TypeVar("Result")
@@ -52,18 +55,18 @@ STANDARD_SOLVER = Solver()
 class TrainingSet:
     """Examples as stored TF-IDF vectors, from which several models can be fitted.
 
-    The vectors leave out the buckets that no example uses: those would get no weight anyway, but
-    the solver would carry them through every step. ``buckets`` describes the places that remain.
+    ``buckets`` describes the buckets in use, and ``places`` says where the vectors hold them.
     """
 
     analyzer: Analyzer
     size: int
     buckets: dict[str, Sequence]
+    places: Sequence[int]
     vectors: DataFrame
 
     def fit(self, solver: Solver = STANDARD_SOLVER) -> SentimentModel:
         """Fit a two-class logistic regression with an intercept."""
-        if self.buckets["bucket"]:
+        if len(self.places):
             regression = LogisticRegression(
                 family="binomial",
                 regParam=solver.penalty,
@@ -71,7 +74,8 @@ class TrainingSet:
                 tol=solver.tolerance,
                 standardization=solver.standardize,
             ).fit(self.vectors)
-            intercept, weights = regression.intercept, regression.coefficients.toArray()
+            intercept = regression.intercept
+            weights = regression.coefficients.toArray()[self.places]
         else:
             log.warning("No terms in %d examples: every text will get the same score", self.size)
             positives = self.vectors.where(F.col("label") == 1).count()
@@ -83,22 +87,20 @@ class TrainingSet:
 def prepare(examples: DataFrame, analyzer: Analyzer) -> TrainingSet:
     """Fit the term weighting on ``text`` and ``label``, which is 0 or 1, and apply it."""
     size = examples.count()
-    documents = _bucket_names(_balanced(examples, size), analyzer).persist()
-    try:
-        counting = CountVectorizer(
-            inputCol="buckets", outputCol="counts", vocabSize=features.BUCKETS
-        ).fit(documents)
-        in_use = [int(name) for name in counting.vocabulary]
-        if not in_use:
-            return TrainingSet(analyzer, size, {"bucket": [], "doc_freq": [], "idf": []}, examples)
-        counts = counting.transform(documents)
-        idf = IDF(inputCol="counts", outputCol="features").fit(counts)
-        # Cut off from its lineage, each solver task is shipped without the fitted stages.
-        vectors = storage.materialize(idf.transform(counts).select("label", "features"))
-    finally:
-        documents.unpersist()
-    buckets = {"bucket": in_use, "doc_freq": idf.docFreq, "idf": idf.idf.toArray()}
-    return TrainingSet(analyzer, size, buckets, vectors)
+    if not size:
+        return TrainingSet(analyzer, 0, {"bucket": [], "doc_freq": [], "idf": []}, [], examples)
+    counts = features.with_counts(_balanced(examples, size), analyzer.terms("text"))
+    idf = IDF(inputCol="counts", outputCol="features").fit(counts)
+    doc_freq = np.array(idf.docFreq)
+    in_use = places = np.flatnonzero(doc_freq)
+    vectors = idf.transform(counts).select("label", "features")
+    if 0 < len(in_use) <= FEW_BUCKETS:
+        slicer = VectorSlicer(inputCol="features", outputCol="in_use", indices=in_use.tolist())
+        narrow = F.col("in_use").alias("features")
+        vectors, places = slicer.transform(vectors).select("label", narrow), np.arange(len(in_use))
+    buckets = {"bucket": in_use, "doc_freq": doc_freq[in_use], "idf": idf.idf.toArray()[in_use]}
+    # Cut off from its lineage, each solver task is shipped without the fitted stages.
+    return TrainingSet(analyzer, size, buckets, places, storage.materialize(vectors))
 
 
 def train(
@@ -126,13 +128,3 @@ def _balanced(examples: DataFrame, size: int) -> DataFrame:
     cores = examples.sparkSession.sparkContext.defaultParallelism
     tasks = max(min(size // MIN_EXAMPLES_PER_TASK, cores), size // MAX_EXAMPLES_PER_TASK + 1)
     return examples.select("text", "label").repartition(tasks).sortWithinPartitions("text", "label")
-
-
-def _bucket_names(examples: DataFrame, analyzer: Analyzer) -> DataFrame:
-    """Each example's ``label`` and, as ``buckets``, the bucket number of each term as text."""
-    names = F.zip_with(
-        *features.entries("counts"),
-        lambda bucket, count: F.array_repeat(bucket.cast("string"), count.cast("int")),
-    )
-    counted = features.with_counts(examples, analyzer.terms("text"))
-    return counted.select("label", F.flatten(names).alias("buckets"))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from moodwire.model import features
 from moodwire.operators import sketches, terms
 from moodwire.plans import inputs
-from moodwire.sources.datasets import PREDICTIONS, QUEUE
+from moodwire.sources.datasets import QUEUE
 
 
 def headline_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,9 +54,9 @@ def vocabulary_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return terms.coverage(queue, examples, inputs.analyzer(spark, data_dir))
 
 
-def term_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+def term_sentiment(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
     """Show for every term how positive the headlines that mention it are."""
-    predictions = PREDICTIONS.read_spread(spark, data_dir)
+    predictions = inputs.predictions(spark, data_dir, table)
     return terms.sentiment_by_term(predictions, inputs.analyzer(spark, data_dir))
 
 
