@@ -7,6 +7,7 @@ from datetime import timedelta
 import pytest
 from pyspark.sql import functions as F
 
+from moodwire import tables
 from moodwire.functions.analyzer import Analyzer
 from moodwire.operators import seen_filter, sketches
 from moodwire.plans import predictions, quality, reports, text
@@ -143,7 +144,7 @@ def test_seen_filter_misses_no_stored_title(spark, data_dir, tmp_path):
     assert [key for key, _ in answers] == sorted(queued)
     assert all(seen for key, seen in answers if key in held)
     assert sum(seen for key, seen in answers if key not in held) <= 0.01 * len(queued - held) + 5
-    assert {kind for _, kind in spark.read.parquet(f"{tmp_path}/seen_filter").dtypes} == {"bigint"}
+    assert {kind for _, kind in tables.read(spark, f"{tmp_path}/seen_filter").dtypes} == {"bigint"}
 
 
 def test_seen_filter_grows_with_distinct_titles_only(spark):
