@@ -22,6 +22,7 @@ from moodwire.llm.groups import local_roots, with_component_id
 from moodwire.operators.joins import hot_keys, salted_lookup
 
 VECTORS_AT_ONCE = 1_024
+SAMPLED_NODES = 2_000
 
 
 def near_duplicates(
@@ -55,9 +56,10 @@ def near_duplicates(
         F.min("id").alias("first_id"), F.count("*").alias("copies")
     )
     nodes = storage.materialize(distinct.withColumn("node", F.monotonically_increasing_id()))
-    filters = CapFilters.design(nodes.count(), min_cosine, recall, seed)
-    shared = _shared_filters(storage.materialize(_passed_filters(nodes, filters)))
-    verified = storage.materialize(_verify(_tiles(nodes, shared, tile_rows), min_cosine))
+    count = nodes.count()
+    shared = _shared_filters(nodes, count, CapFilters.design(count, min_cosine, recall, seed))
+    needed = _needed_filters(storage.materialize(shared))
+    verified = storage.materialize(_verify(_tiles(nodes, needed, tile_rows), min_cosine))
 
     links = verified.select(F.col("root").alias("left"), F.col("node").alias("right")).distinct()
     partners = verified.groupBy("node").agg(F.sum("partners").alias("partners"))
@@ -95,20 +97,40 @@ def _passed_filters(nodes: DataFrame, filters: CapFilters) -> DataFrame:
     return passed.select("node", F.xxhash64("space", "cap").alias("filter"))
 
 
-def _shared_filters(passed: DataFrame) -> DataFrame:
+def _shared_filters(nodes: DataFrame, count: int, filters: CapFilters) -> DataFrame:
+    """The ``node`` and ``filter`` rows of the filters that several nodes pass, in one shuffle.
+
+    A filter that is shared even within a small sample may be huge. It needs no counting, so its
+    rows are scattered. The sample's size bounds the table of these filters.
+    """
+    sample = nodes.sample(min(1.0, SAMPLED_NODES / max(count, 1)), seed=0)
+    common = _passed_filters(sample, filters).groupBy("filter").count().where(F.col("count") > 1)
+    salt = F.when(F.col("count").isNotNull(), F.col("node")).alias("salt")
+    company = F.count("*").over(Window.partitionBy("filter", "salt"))
+    return (
+        _passed_filters(nodes, filters)
+        .join(F.broadcast(common), "filter", "left")
+        .select("node", "filter", salt)
+        .withColumn("is_shared", F.col("salt").isNotNull() | (company > 1))
+        .where("is_shared")
+        .select("node", "filter")
+    )
+
+
+def _needed_filters(shared: DataFrame) -> DataFrame:
     """The rows of the filters that can add a pair, each with its filter's ``size``.
 
     A node's home is its largest filter. If all nodes of a filter have one and the same other
     home, all its pairs meet there. That spares a tight group from being verified many times over.
     """
-    hot = hot_keys(passed, "filter")
-    sizes = passed.groupBy("filter").agg(F.count("*").alias("size")).where(F.col("size") > 1)
+    hot = hot_keys(shared, "filter")
+    sizes = shared.groupBy("filter").agg(F.count("*").alias("size"))
     home = F.max(F.struct("size", "filter")).over(Window.partitionBy("node"))["filter"]
-    shared = salted_lookup(passed, sizes, "filter", hot=hot).withColumn("home", home)
-    shared = storage.materialize(shared)
+    housed = salted_lookup(shared, sizes, "filter", hot=hot).withColumn("home", home)
+    housed = storage.materialize(housed)
     adds_pairs = (F.min("home") != F.max("home")) | (F.min("home") == F.col("filter"))
-    needed = shared.groupBy("filter").agg(adds_pairs.alias("needed")).where("needed")
-    return salted_lookup(shared, needed, "filter", hot=hot).select("node", "filter", "size")
+    needed = housed.groupBy("filter").agg(adds_pairs.alias("needed")).where("needed")
+    return salted_lookup(housed, needed, "filter", hot=hot).select("node", "filter", "size")
 
 
 def _tiles(nodes: DataFrame, shared: DataFrame, tile_rows: int) -> DataFrame:
