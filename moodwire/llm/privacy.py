@@ -21,7 +21,7 @@ from moodwire import storage
 from moodwire.llm import identifiers
 from moodwire.llm.columns import batched, valid_text
 from moodwire.llm.identifiers import Span
-from moodwire.operators.joins import salted_lookup
+from moodwire.operators.joins import broadcast_if_small, measured_lookup, salted_lookup
 
 TERM = "term"
 WORD = re.compile(r"\w+")
@@ -62,12 +62,13 @@ def sanitise(
             "doc", F.xxhash64("text").alias("content"), F.explode(contexts).alias("entity", "terms")
         )
     )
+    mentions = mentions.withColumn("entity", F.xxhash64("entity"))
     meetings = mentions.withColumn("term", F.explode("terms")).select(
         "doc", "content", F.struct("entity", "term").alias("pair")
     )
     risks = _disclosures(texts, mentions, meetings, min_texts)
     revealing = risks.where(F.col("disclosure") > max_disclosure).select("pair")
-    banned = salted_lookup(meetings, revealing, "pair").groupBy("doc")
+    banned = measured_lookup(meetings, storage.materialize(revealing), "pair").groupBy("doc")
     banned = banned.agg(F.collect_set("pair.term").alias("banned"))
 
     rewrite = batched(_rewrite, f"struct<text: string, spans: {SPANS}>")
@@ -89,6 +90,7 @@ def _disclosures(
     )
     entities = mentions.groupBy("entity").agg(F.count("*").alias("with_entity"))
     terms = texts.select("text").mapInArrow(_count_terms, "term string, docs bigint")
+    terms = terms.join(broadcast_if_small(pairs.select("term").distinct()), "term", "left_semi")
     terms = terms.groupBy("term").agg(F.sum("docs").alias("with_term"))
     counted = salted_lookup(salted_lookup(pairs, entities, "entity"), terms, "term")
     information = F.log(texts.count() / F.col("with_entity"))
