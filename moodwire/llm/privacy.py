@@ -37,7 +37,7 @@ def sanitise(
     id_col: str = "doc_id",
     text_col: str = "text",
     max_disclosure: float = 0.9,
-    min_texts: int = 3,
+    min_texts: int = 2,
     window: int = 30,
 ) -> DataFrame:
     """One row per input row: its id, the sanitised ``text`` and the ``spans`` that were replaced.
