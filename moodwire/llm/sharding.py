@@ -4,17 +4,18 @@ Every shard owns many points of a hash ring. A row goes to the owner of the next
 from its key, and if that shard is full, it walks on. So no shard exceeds its capacity, and one more
 shard or a few more rows move few others.
 
-All waiting rows walk at once, in waves, in built-in functions alone. Each wave fills at least one
-more shard, and only the overflow, a few percent, takes part in the next.
+Rows are ranked twice, in built-in functions alone, however many shards a hot key fills. The first
+ranking decides who fits into its own shard. The second lines up the overflow clockwise, and each
+point of the ring takes from the head of that line as many rows as its owner still has room for.
 """
 
 import hashlib
 import math
-from functools import reduce
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructType
 
 from moodwire import storage
 from moodwire.llm import identity
@@ -36,8 +37,8 @@ def assign_shards(
     Without ``slack``, the shards' counts are at most one apart. With it, a shard may exceed the
     mean by that share, and fewer rows move when something changes. The ring is entered at the hash
     of ``key_col``, by default the id. Larger groups of equal keys are placed first, so a group is
-    split only if its shard cannot hold it beside larger ones. All columns travel along: pass narrow
-    rows, or use ``write_shards``.
+    split only if its shard cannot hold it beside larger ones, and each shard splits at most one.
+    All columns travel along: pass narrow rows, or use ``write_shards``.
 
     Null is a key and an id like any other. Repeated rows each get a slot. Input columns named
     ``shard`` or ``slot`` are replaced. No rows give no rows.
@@ -53,20 +54,19 @@ def assign_shards(
         )
     )
     capacity = _capacities(hashed.count(), shards, slack)
+    offered = storage.materialize(_offer_at_home(_in_line(hashed, ring), ring))
+    fits = F.col("slot") < constant(capacity, "array<bigint>")[F.col("shard")]
+
+    # One row per point of the ring at most.
+    counts = offered.groupBy("arc").agg(F.count_if(fits), F.count_if(~fits)).collect()
     load = [0] * shards
-    waiting, placed = _in_line(hashed, ring), []
-    while True:
-        offered = storage.materialize(_offer(waiting, ring, load, capacity))
-        fits = F.col("slot") < constant(capacity, "array<bigint>")[F.col("shard")]
-        placed.append(offered.where(fits))
-        for shard, arrived in offered.groupBy("shard").count().collect():
-            load[shard] += arrived
-        if all(held <= most for held, most in zip(load, capacity)):
-            break
-        load = list(map(min, load, capacity))
-        waiting = offered.where(~fits).drop("shard", "slot")
+    for arc, staying, _ in counts:
+        load[ring[arc][1]] += staying
+    stops = _stops(ring, {arc: leaving for arc, _, leaving in counts}, load, capacity)
+
+    placed = offered.where(fits).unionByName(_walk_on(offered.where(~fits), stops))
     row = F.col("row").withField("shard", F.col("shard")).withField("slot", F.col("slot"))
-    return reduce(DataFrame.union, placed).select(row.alias("row")).select("row.*")
+    return placed.select(row.alias("row")).select("row.*")
 
 
 def write_shards(docs: DataFrame, folder: str, shards: int, id_col: str = "doc_id") -> None:
@@ -97,21 +97,50 @@ def _in_line(hashed: DataFrame, ring: list[tuple[int, int]]) -> DataFrame:
     """Add the ``arc`` where a row enters the ring, and its ``turn``: larger groups come first."""
     sizes = hashed.groupBy("point").count().where(F.col("count") > 1)
     sized = salted_lookup(hashed, sizes, "point", "left")
-    cuts = Cuts([{"point": point} for point, _ in ring], StructType([hashed.schema["point"]]))
-    turn = -F.coalesce("count", F.lit(1))
-    return with_slice(sized.withColumn("turn", turn).drop("count"), cuts, "arc")
+    ordered = sized.withColumn("turn", -F.coalesce("count", F.lit(1))).drop("count")
+    entered = with_slice(ordered, _cuts("point", [point for point, _ in ring]), "arc")
+    return entered.withColumn("arc", F.col("arc") % len(ring))
 
 
-def _offer(
-    waiting: DataFrame, ring: list[tuple[int, int]], load: list[int], capacity: list[int]
-) -> DataFrame:
-    """Send each row to the next shard with room, and number it behind the rows already there."""
-    owners = [shard for _, shard in ring]
-    upcoming = next((shard for shard in owners if load[shard] < capacity[shard]), 0)
-    next_open = [upcoming]
-    for shard in reversed(owners):
-        next_open.append(shard if load[shard] < capacity[shard] else next_open[-1])
-    sent = waiting.withColumn("shard", constant(next_open[::-1], "array<int>")[F.col("arc")])
-    ranked = aggregate_earlier(sent, ["shard"], ["turn", "point", "tie"], ahead=(F.sum, F.lit(1)))
-    slot = constant(load, "array<bigint>")[F.col("shard")] + F.coalesce("ahead", F.lit(0))
-    return ranked.withColumn("slot", slot).drop("ahead")
+def _offer_at_home(in_line: DataFrame, ring: list[tuple[int, int]]) -> DataFrame:
+    """Add the ``shard`` that owns a row's arc, and the ``slot`` that it would have there."""
+    owners = constant([shard for _, shard in ring], "array<int>")
+    return _ranked(in_line.withColumn("shard", owners[F.col("arc")]), ["shard"], [], "slot")
+
+
+def _stops(
+    ring: list[tuple[int, int]], overflow: Mapping[int, int], load: list[int], capacity: list[int]
+) -> list[dict[str, int]]:
+    """Where the line is cut: rows from ``rank`` on go to ``shard``, the first of them to ``slot``.
+
+    ``overflow`` has the number of rows that join the line at each arc. Those left after one lap
+    find room in the second, as the capacities add up to at least all rows.
+    """
+    load, stops, joined, seated = list(load), [], 0, 0
+    for arc, (_, shard) in enumerate(ring * 2):
+        joined += overflow.get(arc, 0)
+        if taken := min(joined - seated, capacity[shard] - load[shard]):
+            stops.append({"rank": seated, "shard": shard, "slot": load[shard]})
+            seated += taken
+            load[shard] += taken
+    return stops
+
+
+def _walk_on(overflow: DataFrame, stops: list[dict[str, int]]) -> DataFrame:
+    """Give each overflowing row the ``shard`` and ``slot`` of its place in the line."""
+    lined_up = _ranked(overflow, [], ["arc"], "rank")
+    located = with_slice(lined_up, _cuts("rank", [stop["rank"] for stop in stops[1:]]), "stop")
+    stop = constant(stops, "array<struct<rank: bigint, shard: int, slot: bigint>>")[F.col("stop")]
+    place = {"shard": stop["shard"], "slot": stop["slot"] + F.col("rank") - stop["rank"]}
+    return located.withColumns(place).drop("rank", "stop")
+
+
+def _ranked(rows: DataFrame, group: list[str], first_by: list[str], name: str) -> DataFrame:
+    """Number the rows of each group from 0, so that equal keys follow each other."""
+    order = [*first_by, "turn", "point", "tie"]
+    ranked = aggregate_earlier(rows, group, order, **{name: (F.sum, F.lit(1))})
+    return ranked.withColumn(name, F.coalesce(name, F.lit(0)))
+
+
+def _cuts(column: str, values: list[int]) -> Cuts:
+    return Cuts([{column: value} for value in values], StructType().add(column, LongType()))

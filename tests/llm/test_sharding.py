@@ -1,6 +1,8 @@
+from bisect import bisect
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from moodwire.llm import sharding
 from tests.llm.corpus import ODD_DOCUMENTS, assert_same_bag, documents
@@ -30,6 +32,24 @@ def test_a_hot_key_overflows_while_small_groups_stay_together(spark):
     assert [text for text, own in shards.items() if len(own) > 1] == ["hot"]
 
 
+@pytest.mark.parametrize(("slack", "capacity"), [(0.0, 40), (0.25, 50)])
+def test_a_row_passes_only_full_shards_when_one_key_fills_dozens(spark, slack, capacity):
+    key = F.when(F.col("id") % 3 == 0, -1).otherwise(F.floor(F.col("id") / 4))
+    table = spark.range(4_000).withColumn("key", key)
+
+    assigned = sharding.assign_shards(table, 100, "id", "key", slack, virtual_nodes=4)
+
+    result = rows(assigned, "id", F.xxhash64("key"), "shard", "slot")
+    loads = Counter(shard for _, _, shard, _ in result)
+    assert [row[0] for row in result] == list(range(4_000))
+    assert {row[2:] for row in result} == {(s, slot) for s in loads for slot in range(loads[s])}
+    assert max(loads.values()) == capacity
+    points, owners = zip(*sharding._ring(100, 4))
+    for _, point, shard, _ in result:
+        clockwise = (owners * 2)[bisect(points, point) :]
+        assert all(loads[passed] == capacity for passed in clockwise[: clockwise.index(shard)])
+
+
 def test_one_more_shard_moves_few_rows_and_loads_stay_bounded(spark):
     table = spark.range(6_000)
 
