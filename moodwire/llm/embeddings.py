@@ -3,8 +3,10 @@
 1. Identical vectors become one node that knows its number of copies.
 2. Each node is list-decoded to all filters that it passes. Only ids are shuffled on the filters,
    and most filters turn out to hold a single node.
-3. A filter whose nodes all lie in one larger filter adds no pair and is left out.
-4. The other filters are cut into tiles of bounded size, each verified by one matrix product. A
+3. Nodes that crowd the same filters are compared with their centre. Those near it form a core, in
+   which all link with each other, so a huge group of near copies costs linear time.
+4. A filter whose nodes all lie in one core or in one larger filter adds no pair and is left out.
+5. The other filters are cut into tiles of bounded size, each verified by one matrix product. A
    pair counts in the first filter that it shares, so links are counted without being listed.
 """
 
@@ -18,6 +20,7 @@ from pyspark.sql import functions as F
 
 from moodwire import storage
 from moodwire.llm.cap_filters import CapFilters, unit
+from moodwire.llm.cores import tight_cores
 from moodwire.llm.groups import local_roots, with_component_id
 from moodwire.operators.joins import hot_keys, salted_lookup
 
@@ -58,8 +61,12 @@ def near_duplicates(
     nodes = storage.materialize(distinct.withColumn("node", F.monotonically_increasing_id()))
     count = nodes.count()
     shared = _shared_filters(nodes, count, CapFilters.design(count, min_cosine, recall, seed))
-    needed = _needed_filters(storage.materialize(shared))
-    verified = storage.materialize(_verify(_tiles(nodes, needed, tile_rows), min_cosine))
+    shared = storage.materialize(shared)
+    hot = hot_keys(shared, "filter")
+    housed = storage.materialize(_housed(shared, hot, tile_rows))
+    cores = storage.materialize(tight_cores(_crowds(nodes, housed), min_cosine))
+    tiles = _tiles(nodes, _needed_filters(housed, cores, hot), tile_rows)
+    verified = storage.materialize(_verify(tiles, min_cosine)).unionByName(cores)
 
     links = verified.select(F.col("root").alias("left"), F.col("node").alias("right")).distinct()
     partners = verified.groupBy("node").agg(F.sum("partners").alias("partners"))
@@ -117,37 +124,78 @@ def _shared_filters(nodes: DataFrame, count: int, filters: CapFilters) -> DataFr
     )
 
 
-def _needed_filters(shared: DataFrame) -> DataFrame:
-    """The rows of the filters that can add a pair, each with its filter's ``size``.
+def _housed(shared: DataFrame, hot: list[int], tile_rows: int) -> DataFrame:
+    """Per ``node``: its ``filters``, the largest of them as its ``home``, and its ``leader``.
 
-    A node's home is its largest filter. If all nodes of a filter have one and the same other
-    home, all its pairs meet there. That spares a tight group from being verified many times over.
+    That is the lowest node with which it shares a filter too large for one tile, if there is one.
     """
-    hot = hot_keys(shared, "filter")
-    sizes = shared.groupBy("filter").agg(F.count("*").alias("size"))
-    home = F.max(F.struct("size", "filter")).over(Window.partitionBy("node"))["filter"]
-    housed = salted_lookup(shared, sizes, "filter", hot=hot).withColumn("home", home)
-    housed = storage.materialize(housed)
-    adds_pairs = (F.min("home") != F.max("home")) | (F.min("home") == F.col("filter"))
-    needed = housed.groupBy("filter").agg(adds_pairs.alias("needed")).where("needed")
-    return salted_lookup(housed, needed, "filter", hot=hot).select("node", "filter", "size")
-
-
-def _tiles(nodes: DataFrame, shared: DataFrame, tile_rows: int) -> DataFrame:
-    """Deal each filter's nodes into parts. A tile holds one part or two, each choice once."""
-    parts = F.ceil(F.col("size") / tile_rows).alias("parts")
-    own_filters = F.sort_array(F.collect_list(F.struct("filter", parts))).alias("filters")
-    members = shared.groupBy("node").agg(own_filters).join(nodes, "node")
+    sizes = shared.groupBy("filter").agg(F.count("*").alias("size"), F.min("node").alias("lowest"))
+    by_node = salted_lookup(shared, sizes, "filter", hot=hot).groupBy("node")
+    return by_node.agg(
+        F.collect_list("filter").alias("filters"),
+        F.max(F.struct("size", "filter"))["filter"].alias("home"),
+        F.min(F.when(F.col("size") > tile_rows, F.col("lowest"))).alias("leader"),
+    )
+
+
+def _crowds(nodes: DataFrame, housed: DataFrame) -> DataFrame:
+    """The nodes that have a leader. Those with the same one are a ``crowd``."""
+    crowd = F.struct("leader", "point.label", F.size("point.vector").alias("length"))
+    led = housed.where(F.col("leader").isNotNull()).join(nodes, "node")
+    return led.select("node", "copies", crowd.alias("crowd"), "point.vector")
+
+
+def _needed_filters(housed: DataFrame, cores: DataFrame, hot: list[int]) -> DataFrame:
+    """The ``node``, ``core`` and ``filter`` rows of the filters that can add a pair.
+
+    If all nodes of a filter have one and the same other home, all its pairs meet there. A node
+    outside every core is one by itself. Each row tells its filter's largest core, ``main``, and
+    how many of the filter's nodes lie ``inside`` and ``outside`` of that.
+    """
+    entries = housed.join(cores, "node", "left").select(
+        "node",
+        "home",
+        F.coalesce("root", "node").alias("core"),
+        F.explode("filters").alias("filter"),
+    )
+    by_core = entries.groupBy("filter", "core").agg(
+        F.count("*").alias("size"), F.min("home").alias("lowest"), F.max("home").alias("highest")
+    )
+    main, home = F.max(F.struct("size", "core")), F.min("lowest")
+    filters = by_core.groupBy("filter").agg(
+        main["core"].alias("main"),
+        main["size"].alias("inside"),
+        (F.sum("size") - main["size"]).alias("outside"),
+        ((home == F.max("highest")) & (home != F.col("filter"))).alias("meets_elsewhere"),
+    )
+    needed = storage.materialize(filters.where((F.col("outside") > 0) & ~F.col("meets_elsewhere")))
+    return salted_lookup(entries, needed, "filter", hot=hot)
+
+
+def _tiles(nodes: DataFrame, needed: DataFrame, tile_rows: int) -> DataFrame:
+    """Deal each filter's nodes into parts. A tile holds one part or two, each choice once.
+
+    The main core has the last parts to itself, and these face only the others.
+    """
+    outer, inner = (F.ceil(F.col(side) / tile_rows) for side in ("outside", "inside"))
+    in_main, draw = F.col("core") == F.col("main"), F.xxhash64("node")
+    part = F.when(in_main, outer + F.pmod(draw, inner)).otherwise(F.pmod(draw, outer))
+    faced = F.when(in_main, outer).otherwise(outer + inner)
+    entry = F.struct("filter", part.alias("part"), faced.alias("faced"))
+    own_filters = F.sort_array(F.collect_list(entry)).alias("filters")
+    by_node = needed.groupBy("node").agg(own_filters, F.min("core").alias("core"))
+    members = by_node.join(nodes, "node")
     entries = members.select("*", F.posexplode("filters").alias("rank", "entry"))
     placed = entries.select(
         "node",
+        "core",
         "copies",
         "point.*",
         "entry.filter",
+        "entry.part",
         F.size("point.vector").alias("length"),
         F.slice("filters.filter", 1, "rank").alias("earlier"),
-        F.pmod(F.xxhash64("node"), "entry.parts").alias("part"),
-        F.explode(F.sequence(F.lit(0), F.col("entry.parts") - 1)).alias("facing"),
+        F.explode(F.sequence(F.lit(0), F.col("entry.faced") - 1)).alias("facing"),
     )
     tile = {"low": F.least("part", "facing"), "high": F.greatest("part", "facing")}
     return placed.withColumns(tile).drop("facing")
@@ -158,13 +206,14 @@ def _verify(tiles: DataFrame, min_cosine: float) -> DataFrame:
 
     def verify_tile(tile: pa.Table) -> pa.Table:
         tile = tile.sort_by("node")
-        nodes, copies, part, low, high = (
-            tile[name].to_numpy() for name in ("node", "copies", "part", "low", "high")
+        nodes, core, copies, part, low, high = (
+            tile[name].to_numpy() for name in ("node", "core", "copies", "part", "low", "high")
         )
         rows, columns = np.flatnonzero(part == low), np.flatnonzero(part == high)
         vectors, earlier = _unit_matrix(tile["vector"]), _incidence(tile["earlier"])
         linked = vectors[rows] @ vectors[columns].T >= min_cosine
         linked &= earlier[rows] @ earlier[columns].T == 0
+        linked &= core[rows, None] != core[columns]
         down, across = np.nonzero(np.triu(linked, 1) if low[0] == high[0] else linked)
         left, right = rows[down], columns[across]
         partners = np.zeros(len(tile), np.int64)

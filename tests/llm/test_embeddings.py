@@ -57,6 +57,28 @@ def test_links_and_groups_equal_those_of_comparing_all_pairs(spark):
     assert_same_bag(rows(result), by_hand(records))
 
 
+def test_a_tight_group_is_counted_without_comparing_its_pairs(spark, monkeypatch):
+    random = np.random.default_rng(4)
+    centre = unit(random.normal(size=64))
+    group = turned(random, np.tile(centre, (600, 1)), 0.995)
+    vectors = [*group, group[0], group[1] * 1e300, group[2] * 1e-300, *random.normal(size=(9, 64))]
+    records = [(n, vector.tolist(), 0) for n, vector in enumerate(vectors)]
+    records += [(1_000 + n, vector.tolist(), 1) for n, vector in enumerate(group[:3])]
+    verify, rows_in_tiles = embeddings._verify, []
+
+    def counting(tiles, min_cosine):
+        rows_in_tiles.append(tiles.count())
+        return verify(tiles, min_cosine)
+
+    monkeypatch.setattr(embeddings, "_verify", counting)
+    table = frame(spark, SCHEMA, records)
+
+    result = embeddings.near_duplicates(table, label_col="label", tile_rows=10)
+
+    assert_same_bag(rows(result), by_hand(records))
+    assert rows_in_tiles[0] < len(records)
+
+
 def test_list_decoding_finds_exactly_the_directions_above_the_threshold():
     filters = CapFilters(words=6, threshold=0.15, codes=1, seed=3)
     vectors = np.random.default_rng(2).normal(size=(20, 64))
