@@ -10,6 +10,8 @@ import math
 from dataclasses import dataclass, replace
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 DIMENSION = 64
 BLOCKS = 4
@@ -61,14 +63,16 @@ class CapFilters:
     def word_scores(self, vectors: np.ndarray, code: int) -> np.ndarray:
         """What each word adds to a direction's inner product, by block, vector and word.
 
-        Vectors longer than the code are projected as they are turned.
+        Vectors longer than the code are projected as they are turned. Single precision is enough
+        here, as the scores only choose candidates.
         """
         random = np.random.default_rng([self.seed, code])
         words = unit(random.normal(size=(BLOCKS, self.words, DIMENSION // BLOCKS)))
         length = vectors.shape[1]
         rotation = np.linalg.qr(random.normal(size=(max(length, DIMENSION), DIMENSION))).Q
         blocks = unit(vectors @ rotation[:length]).reshape(len(vectors), BLOCKS, -1)
-        return blocks.transpose(1, 0, 2) @ (words.transpose(0, 2, 1) / math.sqrt(BLOCKS))
+        blocks, words = blocks.astype(np.float32), words.astype(np.float32) / math.sqrt(BLOCKS)
+        return blocks.transpose(1, 0, 2) @ words.transpose(0, 2, 1)
 
 
 def unit(vectors: np.ndarray) -> np.ndarray:
@@ -77,6 +81,11 @@ def unit(vectors: np.ndarray) -> np.ndarray:
     return scaled / np.linalg.norm(scaled, axis=-1, keepdims=True)
 
 
+def unit_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """Equally long lists as the rows of a matrix of doubles, each at length 1."""
+    return unit(pc.list_flatten(vectors).to_numpy().astype(np.float64).reshape(len(vectors), -1))
+
+
 def _cap_height(share: float) -> float:
     """The inner product with a fixed direction that this share of the sphere exceeds."""
     heights = np.linspace(1, -1, 20_001)
@@ -95,7 +104,8 @@ def _list_decode(scores: np.ndarray, threshold: float) -> tuple[np.ndarray, np.n
     rows = np.flatnonzero(full_slack >= 0)
     slack, directions = full_slack[rows], np.zeros(len(rows), np.int64)
     for block, top in zip(scores, best):
-        owners, words = np.nonzero(block >= (top - full_slack)[:, None])
+        affordable = np.flatnonzero(block >= (top - full_slack)[:, None])
+        owners, words = np.divmod(affordable, block.shape[1])
         first = np.searchsorted(owners, rows)
         counts = np.searchsorted(owners, rows, side="right") - first
         word = words[np.repeat(first - counts.cumsum() + counts, counts) + np.arange(counts.sum())]

@@ -10,8 +10,6 @@
    pair counts in the first filter that it shares, so links are counted without being listed.
 """
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -19,14 +17,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from moodwire import storage
-from moodwire.llm.cap_filters import CapFilters, unit
+from moodwire.llm.cap_filters import CapFilters, unit_matrix
 from moodwire.llm.cores import tight_cores
+from moodwire.llm.filter_join import shared_filters
 from moodwire.llm.groups import local_roots, with_component_id
 from moodwire.operators.joins import hot_keys, salted_lookup
 
-VECTORS_AT_ONCE = 1_024
-SAMPLED_NODES = 2_000
-
 
 def near_duplicates(
     embeddings: DataFrame,
@@ -60,8 +56,8 @@ def near_duplicates(
     )
     nodes = storage.materialize(distinct.withColumn("node", F.monotonically_increasing_id()))
     count = nodes.count()
-    shared = _shared_filters(nodes, count, CapFilters.design(count, min_cosine, recall, seed))
-    shared = storage.materialize(shared)
+    filters = CapFilters.design(count, min_cosine, recall, seed)
+    shared = storage.materialize(shared_filters(_in_spaces(nodes), count, filters))
     hot = hot_keys(shared, "filter")
     housed = storage.materialize(_housed(shared, hot, tile_rows))
     cores = storage.materialize(tight_cores(_crowds(nodes, housed), min_cosine))
@@ -84,44 +80,10 @@ def _is_usable() -> Column:
     return (F.col("point.label").isNotNull() & finite & non_zero).eqNullSafe(True)
 
 
-def _passed_filters(nodes: DataFrame, filters: CapFilters) -> DataFrame:
-    """``node`` and ``filter``. Each label and length has filter numbers of its own."""
-
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            lengths = pc.list_value_length(batch["vector"])
-            for length in lengths.unique():
-                alike = batch.filter(pc.equal(lengths, length))
-                for start in range(0, len(alike), VECTORS_AT_ONCE):
-                    some = alike.slice(start, VECTORS_AT_ONCE)
-                    rows, passed = filters.passed(_unit_matrix(some["vector"]))
-                    yield some.drop_columns("vector").take(rows).append_column("cap", passed)
-
+def _in_spaces(nodes: DataFrame) -> DataFrame:
+    """Each label and length is a ``space`` with filters of its own."""
     space = F.xxhash64("point.label", F.size("point.vector")).alias("space")
-    passed = nodes.select("node", space, "point.vector").mapInArrow(
-        decode, "node bigint, space bigint, cap bigint"
-    )
-    return passed.select("node", F.xxhash64("space", "cap").alias("filter"))
-
-
-def _shared_filters(nodes: DataFrame, count: int, filters: CapFilters) -> DataFrame:
-    """The ``node`` and ``filter`` rows of the filters that several nodes pass, in one shuffle.
-
-    A filter that is shared even within a small sample may be huge. It needs no counting, so its
-    rows are scattered. The sample's size bounds the table of these filters.
-    """
-    sample = nodes.sample(min(1.0, SAMPLED_NODES / max(count, 1)), seed=0)
-    common = _passed_filters(sample, filters).groupBy("filter").count().where(F.col("count") > 1)
-    salt = F.when(F.col("count").isNotNull(), F.col("node")).alias("salt")
-    company = F.count("*").over(Window.partitionBy("filter", "salt"))
-    return (
-        _passed_filters(nodes, filters)
-        .join(F.broadcast(common), "filter", "left")
-        .select("node", "filter", salt)
-        .withColumn("is_shared", F.col("salt").isNotNull() | (company > 1))
-        .where("is_shared")
-        .select("node", "filter")
-    )
+    return nodes.select("node", space, "point.vector")
 
 
 def _housed(shared: DataFrame, hot: list[int], tile_rows: int) -> DataFrame:
@@ -210,7 +172,7 @@ def _verify(tiles: DataFrame, min_cosine: float) -> DataFrame:
             tile[name].to_numpy() for name in ("node", "core", "copies", "part", "low", "high")
         )
         rows, columns = np.flatnonzero(part == low), np.flatnonzero(part == high)
-        vectors, earlier = _unit_matrix(tile["vector"]), _incidence(tile["earlier"])
+        vectors, earlier = unit_matrix(tile["vector"]), _incidence(tile["earlier"])
         linked = vectors[rows] @ vectors[columns].T >= min_cosine
         linked &= earlier[rows] @ earlier[columns].T == 0
         linked &= core[rows, None] != core[columns]
@@ -226,10 +188,6 @@ def _verify(tiles: DataFrame, min_cosine: float) -> DataFrame:
     return by_tile.applyInArrow(verify_tile, "node bigint, partners bigint, root bigint")
 
 
-def _unit_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    return unit(pc.list_flatten(vectors).to_numpy().astype(np.float64).reshape(len(vectors), -1))
-
-
 def _incidence(lists: pa.ChunkedArray) -> np.ndarray:
     """A row per list and a column per value that occurs twice or more: 1 where a list holds it."""
     values = pc.list_flatten(lists).to_numpy()

@@ -4,7 +4,7 @@ from itertools import combinations, product
 import numpy as np
 import pytest
 
-from moodwire.llm import embeddings
+from moodwire.llm import embeddings, filter_join
 from moodwire.llm.cap_filters import BLOCKS, CapFilters, unit
 from tests.llm.corpus import assert_same_bag, smallest_reachable, with_clashes
 from tests.support import frame, rows
@@ -36,7 +36,9 @@ def by_hand(records):
     return zip(ids, degrees, smallest_reachable(ids, links))
 
 
-def test_links_and_groups_equal_those_of_comparing_all_pairs(spark):
+@pytest.mark.parametrize("sampled", [0, 30])
+def test_links_and_groups_equal_those_of_comparing_all_pairs(spark, monkeypatch, sampled):
+    monkeypatch.setattr(filter_join, "SAMPLED_NODES", sampled)
     random = np.random.default_rng(1)
     lone = unit(random.normal(size=(60, 64)))
     crowd = [turned(random, lone[0], cosine) for cosine in np.linspace(0.95, 0.999, 40)]
