@@ -15,17 +15,21 @@ import math
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
+from types import EllipsisType
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from moodwire import storage
 from moodwire.llm.columns import constant
 from moodwire.operators.ordered import aggregate_earlier
 
-# Weights count to one part in this many. It also bounds the number of sources.
+# Weights count to one part in this many.
 RESOLUTION = 50_000
+# The key of the weight that all sources without one of their own share, as if they were one source.
+REST = ...
 
-Weights = Mapping[str | None, float]
+Weights = Mapping[str | None | EllipsisType, float]
 
 
 def mix_sources(
@@ -45,15 +49,21 @@ def mix_sources(
     ends when a source can no longer keep up its weight. A source too light for ``RESOLUTION`` gets
     one slot per period, and leaves it empty when it has run out.
 
-    A null source is the source ``None``. Rows of a source without positive weight are returned
-    once, unselected and without a place; weights of absent sources are ignored. Null ids and
-    repeated rows each get a place. Texts and other columns are ignored. No rows give no rows.
+    There may be any number of sources: those that ``weights`` does not name are scheduled together
+    under its key ``REST``. A null source is the source ``None``. Rows without a positive weight are
+    returned once, unselected and without a place; weights of absent sources are ignored. Null ids
+    and repeated rows each get a place. Texts and other columns are ignored. No rows give no rows.
     """
     if block_rows < 1 or epochs < 1 or not all(0 <= w < math.inf for w in weights.values()):
         raise ValueError("block rows and epochs must be positive, weights finite and not negative")
+    names = sorted(weights.keys() - {REST}, key=lambda name: (name is not None, name))
+    asked = [weights.get(name, 0) for name in (*names, REST)]
     rows = docs.select(F.col(id_col).alias("id"), F.col(source_col).cast("string").alias("source"))
-    sizes = {name: size for name, size in source_sizes(rows).items() if weights.get(name)}
-    exact = _in_lowest_terms([weights[name] for name in sizes])
+    rows = _in_queues(rows, names)
+    # One row per weight at most, and one for the rest.
+    counts = sorted(rows.groupBy("queue").count().collect())
+    sizes = {queue: size for queue, size in counts if asked[queue]}
+    exact = _in_lowest_terms([asked[queue] for queue in sizes])
     shares = [max(1, math.floor(share)) for share in exact]
     period, slots = sum(shares), earliest_deadline_first(shares)
 
@@ -62,41 +72,41 @@ def mix_sources(
 
     blocks = [math.ceil(size * epochs / block_rows) for size in sizes.values()]
     ends = (slot_of(source, count) for source, count in enumerate(blocks) if exact[source] >= 1)
-    plan = [
-        {"name": name, "number": number, "size": size, "share": shares[number]}
-        for number, (name, size) in enumerate(sizes.items())
-    ]
-    entry = "struct<name: string, number: int, size: bigint, share: bigint>"
-    sources = docs.sparkSession.range(1).select(F.inline(constant(plan, f"array<{entry}>")))
+    plan: list[dict[str, int] | None] = [None] * len(asked)
+    for number, (queue, size) in enumerate(sizes.items()):
+        plan[queue] = {"number": number, "size": size, "share": shares[number]}
+    entries = constant(plan, "array<struct<number: int, size: bigint, share: bigint>>")
 
     shuffled = rows.withColumn("draw", F.xxhash64(F.lit(seed), "id"))
-    ranked = aggregate_earlier(shuffled, ["source"], ["draw", "id"], ahead=(F.sum, F.lit(1)))
-    planned = ranked.join(F.broadcast(sources), F.col("source").eqNullSafe(F.col("name")), "left")
+    ranked = aggregate_earlier(
+        shuffled, ["queue"], ["draw", "id", "source"], ahead=(F.sum, F.lit(1))
+    )
+    planned = ranked.withColumn("entry", entries[F.col("queue")]).select("*", "entry.*")
     placed = _place(planned, slots, block_rows, epochs)
     selected = (F.col("slot") < min(ends, default=0)).eqNullSafe(True)
     return placed.withColumn("selected", selected).withColumnRenamed("id", id_col)
 
 
-def source_sizes(docs: DataFrame, source_col: str = "source") -> dict[str | None, int]:
-    """The number of rows of each source, in the order of the names."""
-    counts = docs.groupBy(F.col(source_col).cast("string").alias("name")).count()
-    sizes = dict(counts.orderBy("name").take(RESOLUTION + 1))
-    if len(sizes) > RESOLUTION:
-        raise ValueError(f"cannot weigh over {RESOLUTION} sources; group them first")
-    return sizes
-
-
-def damped_weights(docs: DataFrame, source_col: str = "source", exponent: float = 0.5) -> Weights:
+def damped_weights(
+    docs: DataFrame, source_col: str = "source", exponent: float = 0.5, named: int = 1_000
+) -> Weights:
     """Target weights that keep large sources from drowning out the others.
 
     Up to the mean size a source weighs as much as it has rows, and beyond it the weight grows only
     as the size to the power ``exponent``. So no source is asked for more rows than it has.
+
+    The ``named`` largest sources get a weight each, and the mean is theirs. A longer tail is never
+    damped: it is ``REST``, which weighs as much as it has rows.
     """
-    sizes = source_sizes(docs, source_col)
+    counts = docs.groupBy(F.col(source_col).cast("string").alias("name")).count()
+    counts = storage.materialize(counts)
+    sizes = dict(counts.orderBy(F.desc("count"), "name").take(named))
     mean = sum(sizes.values()) / max(len(sizes), 1)
-    return {
+    weights = {
         name: min(size, round(mean * (size / mean) ** exponent)) for name, size in sizes.items()
     }
+    tail = (counts.agg(F.sum("count")).first()[0] or 0) - sum(sizes.values())
+    return {**weights, REST: tail} if tail else weights
 
 
 def earliest_deadline_first(shares: Sequence[int]) -> list[list[int]]:
@@ -115,6 +125,14 @@ def earliest_deadline_first(shares: Sequence[int]) -> list[list[int]]:
     return slots
 
 
+def _in_queues(rows: DataFrame, names: Sequence[str | None]) -> DataFrame:
+    """Add each row's ``queue``: the index of its source in ``names``, or the one after the last."""
+    listed = F.posexplode(constant(names, "array<string>")).alias("queue", "name")
+    queues = F.broadcast(rows.sparkSession.range(1).select(listed))
+    joined = rows.join(queues, F.col("source").eqNullSafe(F.col("name")), "left")
+    return joined.withColumn("queue", F.coalesce("queue", F.lit(len(names)))).drop("name")
+
+
 def _in_lowest_terms(weights: Sequence[float]) -> list[Fraction]:
     """The smallest whole numbers in the weights' ratio, or else their parts of ``RESOLUTION``."""
     exact = [Fraction(str(weight)) for weight in weights]

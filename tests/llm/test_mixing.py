@@ -69,6 +69,31 @@ def test_damping_trims_the_large_source_and_a_tiny_one_does_not_end_the_mixture(
     assert dict(rows(mixture.groupBy("source").count())) == pytest.approx(weights, rel=0.02)
 
 
+def test_unnamed_sources_share_the_weight_of_the_rest(spark):
+    records = corpus({"hot": 90, "banned": 5, "x": 10, "y": 19, None: 1})
+
+    result = mixing.mix_sources(frame(spark, SCHEMA, records), {"hot": 3, "banned": 0, ...: 1})
+
+    assert_same_bag(rows(result, "doc_id", "source"), records)
+    order = [source for _, source in rows(result.where("selected"), "position", "source")]
+    assert Counter(order) == {"hot": 90, "x": 10, "y": 19, None: 1}
+    assert_fair([source == "hot" for source in order], {True: 3, False: 1})
+
+
+def test_there_may_be_more_sources_than_a_period_has_slots(spark):
+    tail = mixing.RESOLUTION + 10_000
+    source = f"IF(id < {tail}, string(id), 'hot') AS source"
+    table = spark.range(tail * 3 // 2).selectExpr("id AS doc_id", source)
+
+    weights = mixing.damped_weights(table, named=3)
+    places = rows(mixing.mix_sources(table, weights), "position", "source", "selected")
+
+    assert weights == {"hot": 17_321, "0": 1, "1": 1, mixing.REST: tail - 2}
+    assert len({position for position, _, _ in places} - {None}) == table.count()
+    is_hot = Counter(source == "hot" for _, source, selected in places if selected)
+    assert is_hot == pytest.approx({True: weights["hot"], False: tail}, rel=0.001)
+
+
 def test_no_rows_give_no_rows(spark):
     nothing = frame(spark, SCHEMA, [])
 
