@@ -1,8 +1,10 @@
 import random
+import sys
 
 import pytest
 import tiktoken
 
+from moodwire.llm import bpe
 from moodwire.llm.bpe import ByteBpe
 from moodwire.llm.queries import load_tokenizer
 from tests.llm.corpus import ODD_DOCUMENTS, documents
@@ -21,12 +23,16 @@ def encoded(spark, tokenizer, texts):
     return [row[1:] for row in in_two_steps]
 
 
-def test_ids_equal_those_of_tiktoken_and_decode_to_the_text(spark):
-    tokenizer, draw = load_tokenizer(), random.Random(3)
+def by_tiktoken(tokenizer, texts):
     ranks = {token: rank for rank, token in enumerate(tokenizer.tokens)}
     peer = tiktoken.Encoding(
         "peer", pat_str=tokenizer.pattern, mergeable_ranks=ranks, special_tokens={}
     )
+    return [(peer.encode_ordinary(text or ""), (text or "").encode()) for text in texts]
+
+
+def test_ids_equal_those_of_tiktoken_and_decode_to_the_text(spark):
+    tokenizer, draw = load_tokenizer(), random.Random(3)
     texts = ["".join(draw.choices(PIECES, k=30)) for _ in range(300)]
     texts += [text for _, text in ODD_DOCUMENTS] + ["a" * 70_001, " " * 5_000, "=" * 999]
     texts.append("".join(token.decode(errors="ignore") for token in tokenizer.tokens))
@@ -34,7 +40,34 @@ def test_ids_equal_those_of_tiktoken_and_decode_to_the_text(spark):
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "40"}):
         result = encoded(spark, tokenizer, texts)
 
-    assert result == [(peer.encode_ordinary(text or ""), (text or "").encode()) for text in texts]
+    assert result == by_tiktoken(tokenizer, texts)
+
+
+def test_no_run_of_white_space_is_cut_apart(spark):
+    spaces = [char for char in map(chr, range(sys.maxunicode + 1)) if char.isspace()]
+    tokenizer = ByteBpe((*SINGLE_BYTES, *(f"{space} {space}".encode() for space in spaces)))
+    texts = [f"a{space} {space}{end}" for space in spaces for end in ("", "b", " b", " ")]
+
+    assert encoded(spark, tokenizer, texts) == by_tiktoken(tokenizer, texts)
+
+
+def test_another_pattern_may_match_across_words(spark):
+    tokenizer = ByteBpe((*SINGLE_BYTES, b"a b"), pattern=r"[^,]+|,")
+
+    assert encoded(spark, tokenizer, ["a b,a b"]) == [([256, 44, 256], b"a b,a b")]
+
+
+def test_no_merge_crosses_pre_tokens_however_little_is_cached(spark, monkeypatch):
+    monkeypatch.setattr(bpe, "CACHED_PRE_TOKENS", 8)
+    tokenizer = ByteBpe((*SINGLE_BYTES[::-1], b"a\xff", b"\xff ", b"a|", b"| ", b"a ", b"ab"))
+    draw = random.Random(5)
+    texts = ["".join(draw.choices("ab |\x00ÿǿ", k=40)) for _ in range(100)]
+
+    assert encoded(spark, tokenizer, texts) == by_tiktoken(tokenizer, texts)
+
+
+def test_a_batch_without_any_byte_has_no_ids(spark):
+    assert encoded(spark, ByteBpe(SINGLE_BYTES), [None, ""]) == [([], b"")] * 2
 
 
 def test_lower_ranks_merge_first_and_a_whole_token_needs_no_merges(spark):
