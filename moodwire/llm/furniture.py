@@ -1,16 +1,9 @@
 """What a page itself marks as surrounding its article: menus, adverts, comments and the like."""
 
-from moodwire.llm.html_lines import ADVERT_WORDS, HEADINGS, Element, Page
+from moodwire.llm.html_lines import FURNITURE_WORDS, HEADINGS, Element, Page
 
 # Elements, and words in a class, id or role.
 FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
-FURNITURE_WORDS = ADVERT_WORDS | frozenset(
-    "banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie "
-    "cookies copyright dialog disclaimer discussion foot footer gdpr header login masthead menu "
-    "modal nav navbar navigation newsletter notice pager pagination popup recommended related "
-    "replies reply search share sharing side sidebar signup social subscribe toolbar topbar "
-    "widget".split()
-)
 ARTICLE_TAGS = frozenset("article main".split())
 ARTICLE_WORDS = frozenset("article content entry post story".split())
 HEADER = frozenset({"header"})
@@ -34,14 +27,31 @@ def furniture_lines(page: Page) -> list[bool]:
         for element, found, in_article in zip(page.elements, marks, page.inside(is_article))
     ]
     marked = page.inside([bool(found) and not own for found, own in zip(marks, own_header)])
+    in_reply = page.inside(_replies(page))
     in_own_header = page.inside(own_header)
     is_minor = [line.tag not in HEADINGS and len(line.text) < SUMMARY_CHARS for line in page.lines]
     return [
-        marked[line.element] or (in_own_header[line.element] and minor)
+        marked[line.element] or in_reply[line.element] or (in_own_header[line.element] and minor)
         for line, minor in zip(page.lines, is_minor)
     ]
 
 
+def _replies(page: Page) -> list[bool]:
+    """Whether each element is a comment as the HTML standard marks it up.
+
+    That is an ``article`` without a headline inside one that has a headline and its own paragraphs.
+    """
+    nearest = [0] * len(page.elements)
+    for number, element in enumerate(page.elements):
+        nearest[number] = number if element.tag == "article" else nearest[element.parent]
+    with_paragraphs = {nearest[line.element] for line in page.lines if line.tag == "p"}
+    complete = {number for number in with_paragraphs if number and page.elements[number].h1_lines}
+    return [
+        element.tag == "article" and not element.h1_lines and nearest[element.parent] in complete
+        for element in page.elements
+    ]
+
+
 def _marks(page: Page, element: Element, holds_article: bool) -> frozenset[str]:
     found = (element.words & FURNITURE_WORDS) | ({element.tag} & FURNITURE_TAGS)
     return frozenset() if found and _is_wrapper(page, element, holds_article) else found

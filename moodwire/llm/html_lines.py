@@ -37,9 +37,19 @@ IMPLIED_ENDS = {
 ADVERT_WORDS = frozenset(
     "ad ads adsense advert advertisement advertising adverts promo sponsor sponsored".split()
 )
+# Words that mark a block as surrounding the article.
+FURNITURE_WORDS = ADVERT_WORDS | frozenset(
+    "banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie "
+    "cookies copyright dialog disclaimer discussion foot footer gdpr header login masthead menu "
+    "modal nav navbar navigation newsletter notice pager pagination popup recommended related "
+    "replies reply search share sharing side sidebar signup social subscribe toolbar topbar "
+    "widget".split()
+)
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 # A name with digits amid its letters is a hash, and any word in it an accident.
 GENERATED_NAME = re.compile(r"\b[A-Za-z]*+[0-9]++[A-Za-z][A-Za-z0-9]*")
+# Blogs list an article's topics among its classes, which says nothing about the element's role.
+TOPIC_NAME = re.compile(r"(?<!\S)(?:category|tag|topic)-\S*")
 HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # Python refuses to read a number of thousands of digits. Such a reference names no character.
 OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,}")
@@ -126,19 +136,20 @@ class _LineParser(HTMLParser):
         self._link_chars = self._tags = 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag in BLOCKS or tag in BREAKS:
+        is_block = _is_block(tag)
+        if is_block or tag in BREAKS:
             self._end_line()
         self._tags += 1
         if tag in VOID:
             return
-        if tag in BLOCKS and not self._open[-1].unseen:
+        if is_block and not self._open[-1].unseen:
             ended = ("p", *IMPLIED_ENDS.get(tag, ()))
             while (innermost := self.elements[self._open[-1].element].tag) in ended:
                 self._close(innermost)
         outer, attributes = self._open[-1], dict(attrs)
-        element, words = outer.element, _name_words(attributes)
+        element, words = outer.element, _name_words(tag, attributes)
         hidden = "hidden" in attributes or HIDING_STYLE.search(attributes.get("style") or "")
-        if tag in BLOCKS:
+        if is_block:
             element, classes = len(self.elements), attributes.get("class")
             self.elements.append(Element(tag, classes, words, outer.element, len(self.lines)))
         else:
@@ -156,7 +167,7 @@ class _LineParser(HTMLParser):
 
     def handle_endtag(self, tag: str) -> None:
         self._tags += 1
-        if tag in BLOCKS or tag in BREAKS:
+        if _is_block(tag) or tag in BREAKS:
             self._end_line()
         if self._open_names[tag]:
             self._close(tag)
@@ -186,7 +197,7 @@ class _LineParser(HTMLParser):
         while True:
             closed = self._open.pop()
             self._open_names[closed.name] -= 1
-            if closed.name in BLOCKS and not closed.unseen:
+            if _is_block(closed.name) and not closed.unseen:
                 self._flush(closed)
             self.elements[closed.element].end = len(self.lines)
             if closed.name == tag:
@@ -211,6 +222,14 @@ class _LineParser(HTMLParser):
         self._link_chars = 0
 
 
-def _name_words(attributes: dict[str, str | None]) -> frozenset[str]:
-    names = " ".join(filter(None, map(attributes.get, ("class", "id", "role"))))
+def _is_block(tag: str) -> bool:
+    """A custom element is inline, unless its name says that it surrounds the article."""
+    return tag in BLOCKS or ("-" in tag and not FURNITURE_WORDS.isdisjoint(tag.split("-")))
+
+
+def _name_words(tag: str, attributes: dict[str, str | None]) -> frozenset[str]:
+    """The words that tell an element's role. A heading's id only repeats its text, for links."""
+    keys = ("class", "role") if tag in HEADINGS else ("class", "id", "role")
+    given = [tag if "-" in tag else None, *map(attributes.get, keys)]
+    names = TOPIC_NAME.sub("", " ".join(filter(None, given)))
     return frozenset(map(str.lower, NAME_WORD.findall(GENERATED_NAME.sub("", names))))
