@@ -113,8 +113,11 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's language by a model that has not seen the held-out quarter."""
-    held_out = F.crc32(F.col("doc_id").cast("string")) % FOLDS == HELD_OUT_FOLD
+    """Every document's language by a model that has not seen the held-out quarter.
+
+    A document without an id is never held out.
+    """
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % FOLDS).eqNullSafe(HELD_OUT_FOLD)
     docs = _read_texts(spark, data_dir)
     model = language.train(docs.where(~held_out))
     return docs.withColumn("verdict", model.identify("text")).select(

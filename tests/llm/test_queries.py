@@ -6,11 +6,13 @@ import re
 import zlib
 from statistics import mean
 
+import pyarrow.parquet as pq
 import pytest
 
 from moodwire.llm import identifiers, queries
 from moodwire.llm.queries import DOCUMENTS, PAGES
-from tests.support import dicts, rows, run_sql, sorted_tuples, sql_of, stored
+from tests.llm.corpus import prose
+from tests.support import arrow_table, dicts, rows, run_sql, sorted_tuples, sql_of, stored
 
 
 @pytest.mark.parametrize("query", [queries.exact_copies, queries.url_verdicts])
@@ -54,3 +56,12 @@ def test_held_out_documents_get_their_language(spark, sample_dir):
     assert held_out.keys() == {key for key in truth if zlib.crc32(str(key).encode()) % 4 == 2}
     assert mean(truth[key] == lang for key, lang in held_out.items()) > 0.98
     assert mean(row["rejected"] for row in result) < 0.01
+
+
+def test_documents_without_an_id_are_learned_from(spark, tmp_path):
+    records = [(None, prose(n, lang=lang), lang) for n in range(10) for lang in ("aa", "bb")]
+    pq.write_table(arrow_table(DOCUMENTS.schema, records), tmp_path / "documents.parquet")
+
+    result = queries.document_languages(spark, str(tmp_path))
+
+    assert rows(result, "held_out", "lang_pred") == [(False, "aa")] * 10 + [(False, "bb")] * 10
