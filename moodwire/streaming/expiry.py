@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from moodwire import storage
 from moodwire.functions.times import micros_between
-from moodwire.operators.joins import hot_keys, salted_lookup
+from moodwire.operators.joins import broadcast_if_small, hot_keys, salted_lookup
 from moodwire.operators.ranking import top_per_group
 from moodwire.operators.titles import keyed
 from moodwire.streaming.batch_tables import AppendTable
@@ -32,6 +32,7 @@ def admit_with_expiry(
 
     ``<table>_suppressed`` is the job's whole memory: recent admissions, and ``until`` when each
     suppresses its title. A batch adds only its own, and compaction forgets those that have expired.
+    A small batch picks its own titles out of the memory as it is scanned, so the rest never moves.
     """
     span = suppression // timedelta(microseconds=1)
     sightings = keyed(queue.where(F.col("ingested_at").isNotNull())).select(*COLUMNS)
@@ -44,7 +45,8 @@ def admit_with_expiry(
         def unexpired(suppressions: DataFrame, now: int = start) -> DataFrame:
             return suppressions.where(F.col("until") > now)
 
-        remembered = unexpired(memory.before(batch_id))
+        titles = broadcast_if_small(batch.select("title_key").distinct())
+        remembered = unexpired(memory.before(batch_id)).join(titles, "title_key", "left_semi")
         suppressed = remembered.groupBy("title_key").agg(F.max("until").alias("until"))
         table.write(admissions(batch, suppressed, span), batch_id)
         memory.write(unexpired(_suppressions(table.last_batch(), span), end), batch_id, unexpired)
