@@ -1,17 +1,15 @@
 """Sanitising personal data by how much terms disclose (Sánchez and Batet, 2016).
 
 The protected entities are the identifiers in the corpus. Masking one is not enough if the words
-around it give it away, as a rare surname does that appears only beside one address. So the corpus
+of its text give it away, as a rare surname does that appears only with one address. So the corpus
 is asked. An entity ``c`` carries ``IC(c) = -log p(c)`` of information, and a term ``t`` discloses
 ``PMI(c; t) = log(p(c, t) / (p(c) p(t)))`` of it, all in shares of documents. A term that discloses
 too much is generalised to its first letters, or removed if those still do.
 """
 
 import re
-from bisect import bisect
-from collections import Counter, defaultdict
-from collections.abc import Iterable, Iterator
-from functools import partial
+from collections import Counter
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -21,7 +19,7 @@ from moodwire import storage
 from moodwire.llm import identifiers
 from moodwire.llm.columns import batched, valid_text
 from moodwire.llm.identifiers import Span
-from moodwire.operators.joins import broadcast_if_small, measured_lookup, salted_lookup
+from moodwire.operators.joins import broadcast_if_small, measured_lookup
 
 TERM = "term"
 WORD = re.compile(r"\w+")
@@ -38,12 +36,11 @@ def sanitise(
     text_col: str = "text",
     max_disclosure: float = 0.9,
     min_texts: int = 2,
-    window: int = 30,
 ) -> DataFrame:
     """One row per input row: its id, the sanitised ``text`` and the ``spans`` that were replaced.
 
     Spans count code points of the original, and are ordered by kind (email, ip, card, phone, term)
-    and start. A term goes from a document if it stands there within ``window`` words of an entity
+    and start. A term goes from a document that holds, at whatever distance from it, an entity
     of which it discloses more than the share ``max_disclosure``. The two must meet in at least
     ``min_texts`` different texts, or any word that occurs once would seem to give an entity away.
 
@@ -56,17 +53,9 @@ def sanitise(
     affected = storage.materialize(
         texts.where(is_affected).withColumn("doc", F.monotonically_increasing_id())
     )
-    contexts = batched(partial(_contexts, window), "map<string, array<string>>")("text")
-    mentions = storage.materialize(
-        affected.select(
-            "doc", F.xxhash64("text").alias("content"), F.explode(contexts).alias("entity", "terms")
-        )
-    )
-    mentions = mentions.withColumn("entity", F.xxhash64("entity"))
-    meetings = mentions.withColumn("term", F.explode("terms")).select(
-        "doc", "content", F.struct("entity", "term").alias("pair")
-    )
-    risks = _disclosures(texts, mentions, meetings, min_texts)
+    total = texts.count()
+    meetings = _meetings(texts, affected, total, max_disclosure, min_texts)
+    risks = _disclosures(meetings, total, min_texts)
     revealing = risks.where(F.col("disclosure") > max_disclosure).select("pair")
     banned = measured_lookup(meetings, storage.materialize(revealing), "pair").groupBy("doc")
     banned = banned.agg(F.collect_set("pair.term").alias("banned"))
@@ -77,34 +66,78 @@ def sanitise(
     return rewritten.select("id", "new.*").union(clean).toDF(id_col, "text", "spans")
 
 
-def _disclosures(
-    texts: DataFrame, mentions: DataFrame, meetings: DataFrame, min_texts: int
+def _meetings(
+    texts: DataFrame, affected: DataFrame, total: int, max_disclosure: float, min_texts: int
 ) -> DataFrame:
-    """``PMI / IC`` for each ``pair``; null for an entity in all documents, which has no secret."""
+    """Each document's pairs of an entity and a term, less those that cannot disclose too much.
+
+    A pair is in no more texts than either of its halves. So both must be in ``min_texts``, and
+    ``with_term`` must be below ``with_entity * (total / with_entity) ** (1 - max_disclosure)``.
+    """
+    rarity = F.lit(total) / F.col("with_entity")
+    limit = F.ceil(F.col("with_entity") * rarity ** (1 - max_disclosure))
+    mentions = storage.materialize(_mentions(affected, total, min_texts).withColumn("limit", limit))
+    limits = broadcast_if_small(mentions.groupBy("doc").agg(F.max("limit").alias("limit")))
+    terms_of = batched(lambda text: sorted(_terms(text)), "array<string>")
+    uses = storage.materialize(
+        affected.join(limits, "doc").select("doc", "limit", terms_of("text").alias("terms"))
+    ).select("doc", "limit", F.explode("terms").alias("term"))
+
+    highest = mentions.agg(F.max("limit")).first()[0] or 0
+    terms = texts.select("text").mapInArrow(_count_terms, "term string, docs bigint")
+    terms = terms.groupBy("term").agg(F.sum("docs").alias("with_term"))
+    terms = storage.materialize(terms.where(F.col("with_term").between(min_texts, highest)))
+
+    is_rare = F.col("with_term") <= F.col("limit")
+    rare = storage.materialize(measured_lookup(uses, terms, "term").where(is_rare).drop("limit"))
+    pair = F.struct("entity", "term", "with_entity", "with_term")
+    return mentions.join(rare, "doc").where(is_rare).select("doc", "content", pair.alias("pair"))
+
+
+def _mentions(affected: DataFrame, total: int, min_texts: int) -> DataFrame:
+    """Each document's entities that are in ``min_texts``. One in all documents has no secret.
+
+    Entities with the same documents are given away by the same terms, so one stands for them all.
+    """
+    entities_of = batched(_entities, "array<string>")
+    mentions = affected.select(
+        "doc", F.xxhash64("text").alias("content"), F.explode(entities_of("text")).alias("entity")
+    )
+    mentions = storage.materialize(mentions.withColumn("entity", F.xxhash64("entity")))
+    entities = (
+        mentions.groupBy("entity")
+        .agg(
+            F.count("*").alias("with_entity"),
+            F.count_distinct("content").alias("texts"),
+            F.bit_xor(F.xxhash64("doc")).alias("docs_hash"),
+        )
+        .where((F.col("texts") >= min_texts) & (F.col("with_entity") < total))
+        .groupBy("with_entity", "docs_hash")
+        .agg(F.min("entity").alias("entity"))
+    )
+    return measured_lookup(mentions, storage.materialize(entities), "entity")
+
+
+def _disclosures(meetings: DataFrame, total: int, min_texts: int) -> DataFrame:
+    """``PMI / IC`` for each ``pair`` that meets in ``min_texts``."""
     by_text = meetings.groupBy("pair", "content").count()
-    pairs = storage.materialize(
+    pairs = (
         by_text.groupBy("pair")
         .agg(F.sum("count").alias("together"), F.count("*").alias("texts"))
         .where(F.col("texts") >= min_texts)
-        .select("pair", "pair.*", "together")
     )
-    entities = mentions.groupBy("entity").agg(F.count("*").alias("with_entity"))
-    terms = texts.select("text").mapInArrow(_count_terms, "term string, docs bigint")
-    terms = terms.join(broadcast_if_small(pairs.select("term").distinct()), "term", "left_semi")
-    terms = terms.groupBy("term").agg(F.sum("docs").alias("with_term"))
-    counted = salted_lookup(salted_lookup(pairs, entities, "entity"), terms, "term")
-    information = F.log(texts.count() / F.col("with_entity"))
-    mutual = information + F.log(F.col("together") / F.col("with_term"))
-    return counted.select("pair", F.try_divide(mutual, information).alias("disclosure"))
+    information = F.log(total / F.col("pair.with_entity"))
+    mutual = information + F.log(F.col("together") / F.col("pair.with_term"))
+    return pairs.select("pair", F.try_divide(mutual, information).alias("disclosure"))
 
 
 def _stem(word: str) -> str:
     return word[:STEM_LETTERS] + "*"
 
 
-def _terms(words: Iterable[str]) -> set[str]:
-    """The distinct words in lower case and their generalisations, which are judged alike."""
-    lowered = set(map(str.lower, set(words)))
+def _terms(text: str) -> set[str]:
+    """The distinct free words in lower case and their generalisations, which are judged alike."""
+    lowered = set(map(str.lower, set(WORD.findall(_blanked(text, identifiers.find(text))))))
     return lowered.union(map(_stem, {word[:STEM_LETTERS] for word in lowered}))
 
 
@@ -119,35 +152,29 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     for batch in batches:
         for text in batch["text"]:
-            counts.update(_terms(WORD.findall(text.as_py())))
+            counts.update(_terms(text.as_py()))
             if len(counts) >= TERMS_AT_ONCE:
                 yield drained()
     yield drained()
 
 
-def _free_words(text: str, found: list[Span]) -> list[re.Match]:
-    """The words outside all identifiers."""
+def _blanked(text: str, found: list[Span]) -> str:
+    """The text with spaces over its identifiers, which leaves the free words in their places."""
+    if not found:
+        return text
     blanked = list(text)
     for span in found:
         blanked[span.start : span.end] = " " * (span.end - span.start)
-    return list(WORD.finditer("".join(blanked)))
+    return "".join(blanked)
 
 
-def _contexts(window: int, text: str) -> list[tuple[str, list[str]]]:
-    """Each entity of a text with the terms around its mentions."""
-    found = identifiers.find(text)
-    words = _free_words(text, found)
-    around = defaultdict(set)
-    for span in found:
-        at = bisect(words, span.start, key=re.Match.start)
-        near = words[max(at - window, 0) : at + window]
-        around[identifiers.entity(text, span)].update(word[0] for word in near)
-    return [(entity, sorted(_terms(near))) for entity, near in around.items()]
+def _entities(text: str) -> list[str]:
+    return sorted({identifiers.entity(text, span) for span in identifiers.find(text)})
 
 
 def _rewrite(text: str, banned_terms: list[str] | None) -> tuple[str, list[Span]]:
     spans, banned = identifiers.find(text), set(banned_terms or ())
-    for word in _free_words(text, spans) if banned else ():
+    for word in WORD.finditer(_blanked(text, spans)) if banned else ():
         term = word[0].lower()
         if term in banned:
             is_vague = len(term) > STEM_LETTERS and _stem(term) not in banned

@@ -1,7 +1,10 @@
 """All names, addresses and numbers are made up for the tests."""
 
+import math
+import random
 import re
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -66,6 +69,47 @@ def test_terms_that_give_an_entity_away_are_generalised_or_removed(spark):
     )
 
 
+@pytest.mark.parametrize("near", [0, 2])
+def test_a_term_gives_an_entity_away_from_hundreds_of_words_off(spark, near):
+    def letter(n, name, address):
+        body = f"day {'and so on ' * (100 + n)}"
+        return f"{body}{name} {address}" if n < near else f"{name} {body}{address}"
+
+    filler = [(n, "market day and so on") for n in range(10, 60)]
+    letters = [(n, letter(n, "Marlowe", "q@a.example")) for n in range(10)]
+
+    result = rows(privacy.sanitise(documents(spark, letters + filler)).drop("spans"))
+
+    assert_same_bag(result, [(n, letter(n, "Mar*", "<EMAIL>")) for n in range(10)] + filler)
+
+
+def test_the_terms_removed_are_those_found_by_scoring_every_pair(spark):
+    draw = random.Random(0)
+    texts = [
+        [f"w{draw.randrange(90)}" for _ in range(6)]
+        + [f"w{draw.randrange(25)}@a.example" for _ in range(n % 3)]
+        + ["x@b.example", "y@b.example", "xy"] * (n < 3)
+        for n in range(80)
+    ]
+    texts += texts[:10]
+
+    def reveals(term, entity):
+        both = [tuple(text) for text in texts if term in text and entity in text]
+        with_term, with_entity = (sum(word in text for text in texts) for word in (term, entity))
+        mutual = math.log(len(both) * len(texts) / (with_term * with_entity))
+        return len(set(both)) >= 2 and mutual > 0.7 * math.log(len(texts) / with_entity)
+
+    def masked(word, text):
+        if "@" in word:
+            return "<EMAIL>"
+        return "<REMOVED>" if any(reveals(word, other) for other in text if "@" in other) else word
+
+    table = documents(spark, list(enumerate(map(" ".join, texts))))
+    result = rows(privacy.sanitise(table, max_disclosure=0.7).drop("spans"))
+
+    assert result == [(n, " ".join(masked(w, text) for w in text)) for n, text in enumerate(texts)]
+
+
 def test_an_entity_in_every_document_has_nothing_to_disclose(spark):
     records = [(n, f"🚢 signed q@a.example {'x' * n}") for n in range(4)]
 
