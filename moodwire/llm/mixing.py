@@ -6,8 +6,8 @@ slot goes to the released block with the earliest deadline. After any number ``t
 source is then less than one block away from its ``w * t``.
 
 With whole-number weights the order repeats after as many slots as they add up to. That one period
-depends on the weights alone. Everything per document, from its rank in its source to its slot, is
-computed in built-in functions.
+depends on the weights alone, which are never rounded. Everything per document, from its rank in its
+source to its slot, is computed in built-in functions.
 """
 
 import heapq
@@ -15,16 +15,19 @@ import math
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
+from itertools import accumulate
 from types import EllipsisType
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodwire import storage
+from moodwire.llm import long_schedule
 from moodwire.llm.columns import constant
+from moodwire.operators.joins import measured_lookup
 from moodwire.operators.ordered import aggregate_earlier
 
-# Weights count to one part in this many.
+# Slots are resolved this many at a time: a longer period is spread over tasks.
 RESOLUTION = 50_000
 # The key of the weight that all sources without one of their own share, as if they were one source.
 REST = ...
@@ -46,8 +49,9 @@ def mix_sources(
     Returns the id, ``source``, ``target_weight``, ``epoch``, ``block``, ``release``, ``deadline``,
     ``slot``, ``position`` and ``selected``. A source's rows are shuffled by ``seed`` and cut into
     blocks of ``block_rows``. The mixture is the ``selected`` rows in the order of ``position``; it
-    ends when a source can no longer keep up its weight. A source too light for ``RESOLUTION`` gets
-    one slot per period, and leaves it empty when it has run out.
+    ends when a source can no longer keep up its weight. Weights with many digits can have a period
+    far longer than all blocks together. It is then followed until well past the mixture's end, and
+    the unselected blocks still waiting line up behind it, source by source.
 
     There may be any number of sources: those that ``weights`` does not name are scheduled together
     under its key ``REST``. A null source is the source ``None``. Rows without a positive weight are
@@ -63,27 +67,28 @@ def mix_sources(
     # One row per weight at most, and one for the rest.
     counts = sorted(rows.groupBy("queue").count().collect())
     sizes = {queue: size for queue, size in counts if asked[queue]}
-    exact = _in_lowest_terms([asked[queue] for queue in sizes])
-    shares = [max(1, math.floor(share)) for share in exact]
-    period, slots = sum(shares), earliest_deadline_first(shares)
-
-    def slot_of(source: int, block: int) -> int:
-        return block // shares[source] * period + slots[source][block % shares[source]]
+    shares = _in_lowest_terms([asked[queue] for queue in sizes])
+    blocks = [-(-size * epochs // block_rows) for size in sizes.values()]
+    period = sum(shares)
+    if any((n + 2) * period >= min(10**37, share * 2**63) for n, share in zip(blocks, shares)):
+        raise ValueError("the weights are too far apart for their deadlines to be represented")
+    horizon = min(period, sum(blocks) + RESOLUTION)
+    slots = storage.materialize(_schedule(docs.sparkSession, shares, horizon))
 
-    blocks = [math.ceil(size * epochs / block_rows) for size in sizes.values()]
-    ends = (slot_of(source, count) for source, count in enumerate(blocks) if exact[source] >= 1)
     plan: list[dict[str, int] | None] = [None] * len(asked)
-    for number, (queue, size) in enumerate(sizes.items()):
-        plan[queue] = {"number": number, "size": size, "share": shares[number]}
-    entries = constant(plan, "array<struct<number: int, size: bigint, share: bigint>>")
+    lines = list(accumulate(blocks, initial=horizon))
+    for n, (queue, size) in enumerate(sizes.items()):
+        plan[queue] = {"number": n, "size": size, "share": shares[n], "line": lines[n]}
+    fields = f"number: int, size: bigint, share: {long_schedule.WIDE}, line: bigint"
+    entries = constant(plan, f"array<struct<{fields}>>")
 
     shuffled = rows.withColumn("draw", F.xxhash64(F.lit(seed), "id"))
     ranked = aggregate_earlier(
         shuffled, ["queue"], ["draw", "id", "source"], ahead=(F.sum, F.lit(1))
     )
     planned = ranked.withColumn("entry", entries[F.col("queue")]).select("*", "entry.*")
-    placed = _place(planned, slots, block_rows, epochs)
-    selected = (F.col("slot") < min(ends, default=0)).eqNullSafe(True)
+    placed = _place(planned, slots, period, horizon, block_rows, epochs)
+    selected = (F.col("slot") < _end(slots, shares, blocks)).eqNullSafe(True)
     return placed.withColumn("selected", selected).withColumnRenamed("id", id_col)
 
 
@@ -133,32 +138,57 @@ def _in_queues(rows: DataFrame, names: Sequence[str | None]) -> DataFrame:
     return joined.withColumn("queue", F.coalesce("queue", F.lit(len(names)))).drop("name")
 
 
-def _in_lowest_terms(weights: Sequence[float]) -> list[Fraction]:
-    """The smallest whole numbers in the weights' ratio, or else their parts of ``RESOLUTION``."""
+def _in_lowest_terms(weights: Sequence[float]) -> list[int]:
+    """The smallest whole numbers in the weights' ratio."""
     exact = [Fraction(str(weight)) for weight in weights]
     total = sum(exact)
     parts = [weight / total for weight in exact]
-    period = min(math.lcm(*(part.denominator for part in parts)), RESOLUTION)
-    return [part * period for part in parts]
+    period = math.lcm(*(part.denominator for part in parts))
+    return [int(part * period) for part in parts]
+
 
+def _schedule(spark: SparkSession, shares: list[int], horizon: int) -> DataFrame:
+    """The source's ``number`` and its ``turn`` in the period for each ``slot`` to ``horizon``."""
+    if sum(shares) > RESOLUTION:
+        return long_schedule.schedule(spark, shares, horizon, RESOLUTION)
+    slots = constant(earliest_deadline_first(shares), "array<array<bigint>>")
+    sources = spark.range(1).select(F.posexplode(slots).alias("number", "slots"))
+    return sources.select("number", F.posexplode("slots").alias("turn", "slot"))
+
+
+def _end(slots: DataFrame, shares: list[int], blocks: list[int]) -> int:
+    """The first slot that goes to a source which has run out."""
+    period = sum(shares)
+    missing = constant([count % share for count, share in zip(blocks, shares)], "array<bigint>")
+    found = slots.where(F.col("turn") == missing[F.col("number")]).select("number", "slot")
+    return min((blocks[n] // shares[n] * period + slot for n, slot in found.collect()), default=0)
 
-def _place(planned: DataFrame, slots: list[list[int]], block_rows: int, epochs: int) -> DataFrame:
-    period = sum(map(len, slots))
+
+def _place(
+    planned: DataFrame, slots: DataFrame, period: int, horizon: int, block_rows: int, epochs: int
+) -> DataFrame:
     passes = F.when(F.col("share").isNotNull(), F.sequence(F.lit(0), F.lit(epochs - 1)))
-    in_period = constant(slots, "array<array<int>>")[F.col("number")][F.expr("int(block % share)")]
-    return (
+    key = F.struct("number", F.col("turn").cast("bigint").alias("turn")).alias("key")
+    blocks = (
         planned.withColumn("epoch", F.explode_outer(passes))
         .withColumn("rank", F.col("epoch") * F.col("size") + F.coalesce("ahead", F.lit(0)))
         .withColumn("block", F.expr(f"rank div {block_rows}"))
-        .withColumn("slot", F.expr("block div share") * period + in_period)
+        .withColumn("turn", F.expr("block % share"))
+        .withColumn("key", key)
+    )
+    scheduled = F.expr("block div share") * horizon + F.col("slot")
+    weight = F.try_divide(F.col("share").cast("double"), F.lit(float(period)))
+    return (
+        measured_lookup(blocks, slots.select(key, "slot"), "key", "left")
+        .withColumn("slot", F.coalesce(scheduled, F.col("line") + F.col("block")))
         .select(
             "id",
             "source",
-            F.coalesce(F.try_divide("share", F.lit(period)), F.lit(0.0)).alias("target_weight"),
+            F.coalesce(weight, F.lit(0.0)).alias("target_weight"),
             "epoch",
             "block",
-            F.expr(f"block * {period} div share").alias("release"),
-            F.expr(f"((block + 1) * {period} + share - 1) div share").alias("deadline"),
+            F.expr(f"block * {period}BD div share").alias("release"),
+            F.expr(f"((block + 1) * {period}BD + share - 1) div share").alias("deadline"),
             "slot",
             (F.col("slot") * block_rows + F.col("rank") % block_rows).alias("position"),
         )

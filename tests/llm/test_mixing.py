@@ -5,7 +5,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from moodwire.llm import mixing
+from moodwire.llm import long_schedule, mixing
 from tests.llm.corpus import assert_same_bag, with_clashes
 from tests.support import dicts, frame, rows
 
@@ -69,6 +69,41 @@ def test_damping_trims_the_large_source_and_a_tiny_one_does_not_end_the_mixture(
     assert dict(rows(mixture.groupBy("source").count())) == pytest.approx(weights, rel=0.02)
 
 
+def test_a_light_source_keeps_all_its_rows_in_a_large_corpus(spark):
+    source = "IF(id < 5, 'light', string(id % 3)) AS source"
+    table = spark.range(126_005).selectExpr("id AS doc_id", source)
+
+    mixture = mixing.mix_sources(table, mixing.damped_weights(table))
+
+    on_time = mixture.where("selected AND release <= slot AND slot < deadline")
+    kept = dict(rows(on_time.groupBy("source").count()))
+    assert kept == {"light": 5, "0": 42_000, "1": 42_000, "2": 42_000}
+
+
+@pytest.mark.parametrize("length, stretch", [(1_001, 450), (700, 53)])
+def test_a_schedule_in_stretches_equals_the_one_made_slot_by_slot(spark, length, stretch):
+    shares = [1, 2, 2, 3, 7, 500, 1, 40, 41, 97, 307]
+    slots = mixing.earliest_deadline_first(shares)
+
+    result = rows(long_schedule.schedule(spark, shares, length, stretch))
+
+    turns = [(n, turn, slot) for n, own in enumerate(slots) for turn, slot in enumerate(own)]
+    assert result == [turn for turn in turns if turn[2] < length]
+
+
+def test_weights_with_many_digits_are_not_rounded(spark):
+    weights = {"a": 1 / 3, "b": 2 / 3, "faint": 1e-9 / 7}
+    table = frame(spark, SCHEMA, corpus({"a": 30, "b": 90, "faint": 5}))
+
+    result = dicts(mixing.mix_sources(table, weights).orderBy("position"))
+
+    order = [row["source"] for row in result if row["selected"]]
+    assert order.count("a") == 30
+    assert_fair(order, {source: Fraction(str(weight)) for source, weight in weights.items()})
+    assert len({row["position"] for row in result} - {None}) == 125
+    assert all(row["target_weight"] == pytest.approx(weights[row["source"]]) for row in result)
+
+
 def test_unnamed_sources_share_the_weight_of_the_rest(spark):
     records = corpus({"hot": 90, "banned": 5, "x": 10, "y": 19, None: 1})
 
