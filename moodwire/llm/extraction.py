@@ -3,11 +3,14 @@
 Articles have much text per tag and menus little. Each line's ratio is smoothed with its neighbours'
 by a Gaussian kernel, and clustering the smoothed values gives the threshold above which lines are
 dense. The densest region is then widened to the edges of its element, so that an article keeps its
-headline and its short paragraphs. Text in links, and in blocks that the page itself marks as
-furniture, adds nothing to a ratio: a reader's comment is as dense as the article.
+headline and its short paragraphs, and over the dense siblings in which the text goes on. Text in
+links, and in blocks that the page itself marks as furniture, adds nothing to a ratio: a reader's
+comment is as dense as the article.
 """
 
+from collections import Counter
 from functools import partial
+from itertools import takewhile
 
 import numpy as np
 from pyspark.sql import Column
@@ -52,6 +55,7 @@ def article_of(html: str, sigma: float = SIGMA) -> str:
     dense = (levels >= cluster_threshold(levels[ratios > 0])) & (ratios > 0)
     headlines = _headlines(page, furniture)
     region = _parts(page, _densest_element(page, ratios * dense, headlines), headlines)
+    region = _with_neighbours(page, region, headlines, dense, furniture)
     content = _content(page, region, headlines, dense)
     return "\n".join(page.lines[number].text for number in content if not furniture[number])
 
@@ -123,6 +127,46 @@ def _parts(page: Page, number: int, headlines: list[int]) -> list[int]:
     return [n for n, other in enumerate(page.elements) if kind(other) == kind(one)]
 
 
+def _with_neighbours(
+    page: Page, region: list[int], headlines: list[int], dense: np.ndarray, furniture: np.ndarray
+) -> list[int]:
+    """The region with its dense siblings, from its headline up to the next one.
+
+    An ``article`` says itself where it ends. A lone paragraph goes on with the text only beside a
+    region that shares its headline; elsewhere it is a notice, and many in boxes are replies.
+    """
+    first, last = page.elements[region[0]], page.elements[region[-1]]
+    if first.tag in ARTICLE_TAGS or not region[0]:
+        return region
+    head = max((line for line in headlines if line < first.end), default=-1)
+    stop = min((line for line in headlines if line >= last.end), default=len(page.lines))
+    shares_headline = page.elements[first.parent].start <= head < first.start
+    parts = set(region)
+
+    def paragraphs(box: Element) -> list[int]:
+        """The number of dense lines in each container of a sibling that has any."""
+        lines = [page.lines[n] for n in box.lines if dense[n]]
+        return list(Counter(x.container for x in lines if x.tag not in HEADINGS).values())
+
+    siblings = {
+        number: paragraphs(box)
+        for number, box in enumerate(page.elements)
+        if number and box.parent == first.parent and head < box.end <= stop
+        if box.tag not in HEADINGS and not furniture[box.start : box.end].all()
+    }
+    parts.update(n for n, counts in siblings.items() if max(counts, default=0) > 1)
+
+    def goes_on(number: int) -> bool:
+        counts = siblings[number]
+        is_unsigned = bool(counts) and not page.elements[number].link_chars
+        return number in parts or len(counts) == 1 or is_unsigned
+
+    if shares_headline:
+        parts.update(takewhile(goes_on, [n for n in siblings if n > region[-1]]))
+        parts.update(takewhile(goes_on, [n for n in reversed(siblings) if n < region[0]]))
+    return sorted(parts)
+
+
 def _content(page: Page, region: list[int], headlines: list[int], dense: np.ndarray) -> list[int]:
     """The lines of the region and its headline, less link lists and sparse boxes inside it."""
     first, roots = page.elements[region[0]], set(region)
