@@ -3,13 +3,17 @@
 Hashing needs no vocabulary, and it bounds every table with one row per bucket by ``BUCKETS``.
 """
 
-from pyspark.ml.feature import HashingTF
+import numpy as np
+from pyspark.ml.feature import ElementwiseProduct, HashingTF
+from pyspark.ml.linalg import SparseVector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodwire.functions.analyzer import Analyzer
 
 BUCKETS = 2**18
+# The ``type`` that marks a stored MLlib vector as sparse.
+SPARSE = 0
 
 
 def with_counts(rows: DataFrame, terms: Column, name: str = "counts") -> DataFrame:
@@ -24,6 +28,28 @@ def entries(vector: str) -> tuple[Column, Column]:
     return parts["indices"], parts["values"]
 
 
+def narrowed(rows: DataFrame, vector: str, in_use: np.ndarray) -> DataFrame:
+    """Renumber ``vector``, a weighting of ``counts``, by each bucket's place in ``in_use``.
+
+    ``in_use`` rises and holds every bucket that occurs. The column becomes the struct as which a
+    vector is stored. A row costs only its own terms; ``VectorSlicer`` would walk all of ``in_use``.
+    """
+    numbering = ElementwiseProduct(
+        scalingVec=SparseVector(BUCKETS, in_use, np.arange(len(in_use))),
+        inputCol="counts",
+        outputCol="_times_place",
+    )
+    (_, products), (_, counts), (_, values) = map(entries, ("_times_place", "counts", vector))
+    places = F.zip_with(products, counts, lambda product, count: (product / count).cast("int"))
+    narrow = F.struct(
+        F.lit(SPARSE).cast("tinyint").alias("type"),
+        F.lit(len(in_use)).alias("size"),
+        places.alias("indices"),
+        values.alias("values"),
+    )
+    return numbering.transform(rows).withColumn(vector, narrow).drop("_times_place")
+
+
 def term_counts(rows: DataFrame, analyzer: Analyzer, text: str = "title") -> DataFrame:
     """Each row once per ``bucket`` of its text, with ``term_count``. Nothing is shuffled."""
     buckets, counts = entries("_counts")

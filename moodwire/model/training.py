@@ -12,9 +12,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import IDF, VectorSlicer
+from pyspark.ml.feature import IDF
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from moodwire import storage
 from moodwire.functions.analyzer import Analyzer
@@ -27,8 +29,6 @@ log = logging.getLogger(__name__)
 MIN_EXAMPLES_PER_TASK = 25_000
 MAX_EXAMPLES_PER_TASK = 1_000_000
 CONCURRENT_FITS = 9
-# With at most this many buckets in use, the solver is spared carrying all the others.
-FEW_BUCKETS = features.BUCKETS // 8
 
 Key = TypeVar("Key")
 Result = TypeVar("Result")
@@ -55,18 +55,18 @@ STANDARD_SOLVER = Solver()
 class TrainingSet:
     """Examples as stored TF-IDF vectors, from which several models can be fitted.
 
-    ``buckets`` describes the buckets in use, and ``places`` says where the vectors hold them.
+    The vectors have one place for each of the ``buckets`` in use and no others, because every
+    solver step sends the driver a dense gradient of their width.
     """
 
     analyzer: Analyzer
     size: int
     buckets: dict[str, Sequence]
-    places: Sequence[int]
     vectors: DataFrame
 
     def fit(self, solver: Solver = STANDARD_SOLVER) -> SentimentModel:
         """Fit a two-class logistic regression with an intercept."""
-        if len(self.places):
+        if len(self.buckets["bucket"]):
             regression = LogisticRegression(
                 family="binomial",
                 regParam=solver.penalty,
@@ -75,7 +75,7 @@ class TrainingSet:
                 standardization=solver.standardize,
             ).fit(self.vectors)
             intercept = regression.intercept
-            weights = regression.coefficients.toArray()[self.places]
+            weights = regression.coefficients.toArray()
         else:
             log.warning("No terms in %d examples: every text will get the same score", self.size)
             positives = self.vectors.where(F.col("label") == 1).count()
@@ -88,19 +88,17 @@ def prepare(examples: DataFrame, analyzer: Analyzer) -> TrainingSet:
     """Fit the term weighting on ``text`` and ``label``, which is 0 or 1, and apply it."""
     size = examples.count()
     if not size:
-        return TrainingSet(analyzer, 0, {"bucket": [], "doc_freq": [], "idf": []}, [], examples)
+        return TrainingSet(analyzer, 0, {"bucket": [], "doc_freq": [], "idf": []}, examples)
     counts = features.with_counts(_balanced(examples, size), analyzer.terms("text"))
     idf = IDF(inputCol="counts", outputCol="features").fit(counts)
     doc_freq = np.array(idf.docFreq)
-    in_use = places = np.flatnonzero(doc_freq)
-    vectors = idf.transform(counts).select("label", "features")
-    if 0 < len(in_use) <= FEW_BUCKETS:
-        slicer = VectorSlicer(inputCol="features", outputCol="in_use", indices=in_use.tolist())
-        narrow = F.col("in_use").alias("features")
-        vectors, places = slicer.transform(vectors).select("label", narrow), np.arange(len(in_use))
+    in_use = np.flatnonzero(doc_freq)
     buckets = {"bucket": in_use, "doc_freq": doc_freq[in_use], "idf": idf.idf.toArray()[in_use]}
+    vectors = features.narrowed(idf.transform(counts), "features", in_use)
+    schema = StructType([counts.schema["label"]]).add("features", VectorUDT())
     # Cut off from its lineage, each solver task is shipped without the fitted stages.
-    return TrainingSet(analyzer, size, buckets, places, storage.materialize(vectors))
+    stored = storage.materialize(vectors.select(*schema.names), schema)
+    return TrainingSet(analyzer, size, buckets, stored)
 
 
 def train(

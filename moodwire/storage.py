@@ -14,6 +14,7 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from moodwire.session import is_local
 
@@ -63,11 +64,12 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/moodwire/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, schema: StructType | None = None) -> DataFrame:
     """Compute ``rows`` once into a scratch table and return that table.
 
     This cuts the lineage and gives the optimizer a measured size to choose joins by. The folder
     made here is removed at the end of the enclosing ``scratch_scope``, or else of the application.
+    With ``schema``, the columns are read back as those types, which must be stored alike.
     """
     folder = _write_scratch(rows)
     scope = _scratch_scope.get(None)
@@ -75,6 +77,8 @@ def materialize(rows: DataFrame) -> DataFrame:
         folder.remove_at_exit()
     else:
         scope.append(folder)
+    if schema is not None:
+        return rows.sparkSession.read.schema(schema).parquet(folder.path)
     return folder.read()
 
 
