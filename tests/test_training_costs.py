@@ -53,3 +53,10 @@ def test_cross_validation_solves_only_for_the_buckets_in_use(spark, wordy_dir, u
 
     assert rows(scored, "example_id", "candidate") == list(product(range(EXAMPLES), (1, 2, 3)))
     assert unused_places == [0] * 9
+
+
+def test_each_backtest_week_solves_only_for_the_buckets_in_use(spark, wordy_dir, unused_places):
+    scored = models.weekly_retrain_backtest(spark, wordy_dir)
+
+    assert rows(scored.groupBy("train_rows").count()) == [(40, 40), (80, 40)]
+    assert unused_places == [0, 0]
