@@ -7,7 +7,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import functions as F
 
 from moodwire.model import features
-from moodwire.plans import models
+from moodwire.plans import models, streams
 from tests.support import at, headline, rows, write_tables
 
 EXAMPLES = 120
@@ -60,3 +60,10 @@ def test_each_backtest_week_solves_only_for_the_buckets_in_use(spark, wordy_dir,
 
     assert rows(scored.groupBy("train_rows").count()) == [(40, 40), (80, 40)]
     assert unused_places == [0, 0]
+
+
+def test_each_model_version_solves_only_for_the_buckets_in_use(spark, wordy_dir, unused_places):
+    scored = streams.stream_model_refresh(spark, wordy_dir)
+
+    assert rows(scored, "seq", "model_version", "prediction") == [(1, 1, 1), (2, 2, 0)]
+    assert unused_places == [0, 0]
