@@ -67,3 +67,10 @@ def test_each_model_version_solves_only_for_the_buckets_in_use(spark, wordy_dir,
 
     assert rows(scored, "seq", "model_version", "prediction") == [(1, 1, 1), (2, 2, 0)]
     assert unused_places == [0, 0]
+
+
+def test_each_language_solves_only_for_the_buckets_in_use(spark, wordy_dir, unused_places):
+    scored = models.language_models(spark, wordy_dir)
+
+    assert rows(scored, "seq", "model_lang", "prediction") == [(1, "en", 1), (2, None, 0)]
+    assert unused_places == [0, 0]
