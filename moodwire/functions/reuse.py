@@ -1,4 +1,4 @@
-"""Two ways to keep Spark from computing a costly expression several times per row."""
+"""Ways to keep Spark from computing a costly expression several times per row."""
 
 from collections.abc import Callable
 
@@ -18,3 +18,12 @@ def computed_once(value: Column) -> Column:
     cannot look through a generator.
     """
     return F.explode(F.array(value))
+
+
+def computed_if_read(value: Column) -> Column:
+    """Like ``computed_once``, but dropped from a plan that never reads the column.
+
+    The condition always holds. As it is not deterministic, no later filter moves past the column,
+    so filters that should reach the scan must come first.
+    """
+    return F.when(F.spark_partition_id() >= 0, value)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moodwire.functions.json import parse_text_members
-from moodwire.functions.reuse import computed_once
+from moodwire.functions.reuse import computed_if_read
 from moodwire.functions.text import is_blank, or_empty, stripped
 from moodwire.functions.times import format_time, parse_time
 
@@ -31,7 +31,7 @@ def decode(messages: DataFrame) -> DataFrame:
         **{column: parse_time(content[name]) for name, column in TIME_MEMBERS.items()},
         "corrupt": content.isNull() & ~empty,
     }
-    parsed = messages.withColumn("content", computed_once(parse_text_members(text, members)))
+    parsed = messages.withColumn("content", computed_if_read(parse_text_members(text, members)))
     return parsed.withColumns(columns).drop("content")
 
 

@@ -68,6 +68,18 @@ def test_the_state_holds_only_keys_and_counts_reduced_before_the_shuffle(spark,
     assert not re.search("Python|Arrow|timestamp\\(", plan)
 
 
+def test_redeliveries_are_counted_without_a_second_parse(spark, inbox, target):
+    messages = inbox(MESSAGES)
+    messages.add([message(0, offset, b'{"title": "a"}') for offset in (1, 1, 2)])
+
+    query = store_headlines(Intake(Mode.TOPIC, distinct_titles=False), messages.stream, target)
+    query.awaitTermination()
+
+    assert rows(target.read(spark), "input_id", "title") == [(1, "a"), (2, "a")]
+    # Each parse hashes its text once.
+    assert query._jsq.explainInternal(False).count("sha1(") == 1
+
+
 def test_a_job_finds_its_table_again_when_the_catalog_has_forgotten_it(spark, inbox, target):
     polls = inbox(RESPONSES)
     polls.add([response(1, "a")])
